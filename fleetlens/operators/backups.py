@@ -181,8 +181,8 @@ def backup_type_plan(history: DataFrame, modification_level_pct: float = 50.0) -
                   .when(F.coalesce(F.col("n_logs_after"), F.lit(0)) == 0, F.lit("no log chain")).otherwise(F.lit(None)))
     plans = F.array(
         F.struct(F.lit("FULL").alias("requested"), F.lit("FULL").alias("planned"), F.lit(None).cast("string").alias("reason")),
-        F.struct(F.lit("DIFF"), diff_plan, diff_reason),
-        F.struct(F.lit("LOG"), log_plan, log_reason))
+        F.struct(F.lit("DIFF").alias("requested"), diff_plan.alias("planned"), diff_reason.cast("string").alias("reason")),
+        F.struct(F.lit("LOG").alias("requested"), log_plan.alias("planned"), log_reason.cast("string").alias("reason")))
     return s.select(*DB, F.inline(plans), F.round(changed, 2).alias("changed_pct_estimate"))
 
 
