@@ -34,10 +34,22 @@ def distinct_snapshots(states: DataFrame) -> DataFrame:
     return states.dropDuplicates(SNAPSHOT_KEY)
 
 
-def replica_status(states: DataFrame, replicas: DataFrame) -> DataFrame:
-    """Snapshot rows with their replica's server name and commit mode (inner join)."""
+def with_replica_config(snapshots: DataFrame, replicas: DataFrame) -> DataFrame:
+    """Snapshot rows joined to their replica's server name and commit mode (inner join)."""
     cfg = replicas.select("group_id", "replica_id", "replica_server_name", "availability_mode_desc")
-    return distinct_snapshots(states).join(cfg, ["group_id", "replica_id"], "inner")
+    return snapshots.join(cfg, ["group_id", "replica_id"], "inner")
+
+
+def replica_status(states: DataFrame, replicas: DataFrame) -> DataFrame:
+    """Distinct snapshot rows with their replica's server name and commit mode."""
+    return with_replica_config(distinct_snapshots(states), replicas)
+
+
+def latency_rows(snapshots: DataFrame, replicas: DataFrame) -> DataFrame:
+    """Drain-time columns for already de-duplicated snapshot rows (batch or stream)."""
+    return with_replica_config(snapshots, replicas).select(
+        "*", drain_seconds("log_send_queue_size", "log_send_rate").alias("send_latency_sec"),
+        drain_seconds("redo_queue_size", "redo_rate").alias("redo_latency_sec")).select(*LATENCY_COLUMNS)
 
 
 def drain_seconds(queue_kb: str, rate_kb_s: str) -> Column:
