@@ -38,8 +38,12 @@ def parse_range_responses(docs: DataFrame, text_col: str = "value") -> DataFrame
     as doubles, never as integers; values are text and read as doubles.
     """
     parsed = docs.select(F.from_json(F.col(text_col), RANGE_RESPONSE_SCHEMA).alias("doc"))
-    results = parsed.select(F.explode("doc.data.result").alias("r"))
-    pairs = results.select(F.col("r.metric").alias("m"), F.explode("r.values").alias("p"))
+    results = (parsed.select(F.explode("doc.data.result").alias("r"))
+               .select(F.col("r.metric").alias("m"), F.col("r.values").alias("v")))
+    # Exploding ``v`` from its own column keeps only the small label map on each
+    # generated row; exploding ``r.values`` would copy the whole result (with all
+    # of its values) onto every row.
+    pairs = results.select("m", F.explode("v").alias("p"))
     labels = F.map_filter("m", lambda k, v: k != NAME_LABEL)
     epoch = F.col("p")[0].cast("double")
     return pairs.select(
