@@ -62,8 +62,11 @@ def io_delta(file_stats: DataFrame) -> DataFrame:
     """Per file and snapshot interval: reads, writes and stall added since the previous
     snapshot, with per-interval latency.  A counter that went down marks a restart:
     ``reset`` is true and the deltas and latencies are null."""
-    snaps = (file_stats.dropDuplicates(FILE_KEY + ["ts"])
-             .withColumn("chunk", utc_date(F.col("ts"))))
+    # One shuffle on (file, day): the de-duplication and the ordered window both
+    # run inside it.
+    snaps = (file_stats.withColumn("chunk", utc_date(F.col("ts")))
+             .repartition(*FILE_KEY, "chunk")
+             .dropDuplicates(FILE_KEY + ["chunk", "ts"]))
     d = with_neighbor(snaps, FILE_KEY, "ts", IO_COUNTERS).filter(F.col("prev_ts").isNotNull())
     reset = F.lit(False)
     for c in IO_COUNTERS:

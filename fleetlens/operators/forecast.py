@@ -79,14 +79,14 @@ def linear_band(clean: DataFrame, horizon_steps: int = 30, step_seconds: int = 1
     def line(t):
         return F.col("vbar") + F.col("b") * (t - F.col("tbar"))
 
-    history = fitted.select(*SERIES, "ts", F.lit(False).alias("is_future"), *_band(line(F.col("_t")), z))
-    steps = F.sequence(F.lit(1), F.lit(horizon_steps))
-    future = (fitted.filter(F.col("ts") == F.col("_last"))
-              .select("*", F.explode(steps).alias("_k"))
-              .withColumn("_ft", F.col("_t") + F.col("_k") * step_seconds)
-              .select(*SERIES, F.timestamp_micros(F.unix_micros("ts") + F.col("_k") * (step_seconds * 1_000_000)).alias("ts"),
-                      F.lit(True).alias("is_future"), *_band(line(F.col("_ft")), z)))
-    return history.unionByName(future)
+    # Every reading yields its own row (step 0); the last one also yields the
+    # future steps, so history and horizon come out of one pass.
+    steps = F.when(F.col("ts") == F.col("_last"), F.sequence(F.lit(0), F.lit(horizon_steps))).otherwise(
+        F.array(F.lit(0)))
+    out = (fitted.select("*", F.explode(steps).alias("_k"))
+           .withColumn("_ft", F.col("_t") + F.col("_k") * step_seconds))
+    return out.select(*SERIES, F.timestamp_micros(F.unix_micros("ts") + F.col("_k") * (step_seconds * 1_000_000))
+                      .alias("ts"), (F.col("_k") > 0).alias("is_future"), *_band(line(F.col("_ft")), z))
 
 
 def band_breaches(clean: DataFrame, min_points: int = 5, fit_share: float = 0.8,

@@ -10,7 +10,7 @@ to a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SNAPSHOT_KEY = ["instance", "ts", "replica_id", "group_database_id"]
@@ -79,13 +79,17 @@ def replica_lag(states: DataFrame, replicas: DataFrame) -> DataFrame:
     snapshot, group and database; whole seconds are compared (each time
     truncated to the second) and a missing time counts as no lag.
     """
-    snaps = distinct_snapshots(states)
-    secondary = snaps.filter(~F.col("is_local"))
-    primary = (snaps.filter(F.col("is_primary_replica"))
-               .select("instance", "ts", "group_id", "group_database_id",
-                       F.col("last_commit_time").alias("primary_last_commit_time")))
+    # One shuffle by (observer, snapshot, database) serves both the
+    # de-duplication and the per-snapshot window that finds the primary's row,
+    # instead of a self-join that would read and shuffle the states twice.
+    snaps = (states.repartition("instance", "ts", "group_database_id").dropDuplicates(SNAPSHOT_KEY))
+    w = Window.partitionBy("instance", "ts", "group_database_id", "group_id")
+    is_primary = F.coalesce(F.col("is_primary_replica"), F.lit(False))
+    with_primary = (snaps.withColumn("_has_primary", F.max(is_primary.cast("int")).over(w))
+                    .withColumn("primary_last_commit_time",
+                                F.max(F.when(is_primary, F.col("last_commit_time"))).over(w)))
     cfg = replicas.select("group_id", "replica_id", "replica_server_name")
-    joined = (secondary.join(primary, ["instance", "ts", "group_id", "group_database_id"], "inner")
+    joined = (with_primary.filter(~F.col("is_local") & (F.col("_has_primary") == 1))
               .join(cfg, ["group_id", "replica_id"], "inner"))
     behind = F.unix_seconds("primary_last_commit_time") - F.unix_seconds("last_commit_time")
     return joined.select(

@@ -111,6 +111,13 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequ
     cols = list(cols)
     prefix = prefix or ("prev_" if direction == "prev" else "next_")
     carried = [order_col] + cols
+    # Stating the keys' not-null constraint here lets the join below infer no new
+    # filters, so the row branch and the summary branch keep identical plans and
+    # Spark reuses one shuffle of the input for both.
+    not_null = F.lit(True)
+    for k in keys + [chunk_col]:
+        not_null = not_null & F.col(k).isNotNull()
+    df = df.filter(not_null)
     w = Window.partitionBy(*keys, chunk_col).orderBy(order_col)
     shift = F.lag if direction == "prev" else F.lead
     out = df
@@ -210,7 +217,9 @@ def instant_values(clean_daily: DataFrame, grid_start: str, grid_end: str,
     ``ts <= t < min(next ts, ts + lookback)``; each reading expands to the few
     steps it covers, so no step grid is ever joined against the samples.
     """
-    d = with_neighbor(clean_daily, SERIES, "ts", [], direction="next")
+    # Carrying ``value`` (unused) keeps both branches' column pruning the same, so
+    # the summary branch reuses the samples shuffle.
+    d = with_neighbor(clean_daily, SERIES, "ts", ["value"], direction="next")
     step_us = step_seconds * 1_000_000
     ts_us = F.unix_micros("ts")
     end_us = F.least(F.coalesce(F.unix_micros("next_ts"), ts_us + lookback_seconds * 1_000_000),
