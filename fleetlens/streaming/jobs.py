@@ -111,7 +111,9 @@ def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60) -> Callable[[
                  .withColumn("day", utc_date(F.col("ts"))))
         earlier = read_batches(spark, clean_path, batch_id)
         if earlier is not None and seen is not None:
-            recent = earlier.filter(F.col("ts") >= F.lit(seen) - F.expr(f"INTERVAL {watermark_seconds} SECONDS"))
+            mark = F.lit(seen) - F.expr(f"INTERVAL {watermark_seconds} SECONDS")
+            # The day filter prunes whole partitions; only the watermark's day and later are read.
+            recent = earlier.filter((F.col("day") >= utc_date(mark)) & (F.col("ts") >= mark))
             fresh = fresh.join(recent.select(*SERIES, "ts"), [*SERIES, "ts"], "left_anti")
         write_batch(fresh.select(*CLEAN_COLUMNS), clean_path, batch_id, ("day",))
         batch.unpersist()
@@ -266,9 +268,10 @@ def memory_events_batch_writer(out_dir: str, horizon: str = "1 day") -> Callable
         if earlier is not None:
             oldest = rows.agg(F.min("collected_at")).first()[0]
             if oldest is not None:
-                recent = earlier.filter(F.col("collected_at") >= F.lit(oldest) - F.expr(f"INTERVAL {horizon}"))
+                since = F.lit(oldest) - F.expr(f"INTERVAL {horizon}")
+                recent = earlier.filter((F.col("day") >= utc_date(since)) & (F.col("collected_at") >= since))
                 rows = rows.join(recent.select("instance", "ticks"), ["instance", "ticks"], "left_anti")
-        write_batch(rows, events_path, batch_id)
+        write_batch(rows.withColumn("day", utc_date(F.col("collected_at"))), events_path, batch_id, ("day",))
         parsed.unpersist()
 
     return step
@@ -300,7 +303,8 @@ def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent",
         if end is None:
             return
         touched = rows.select(*SERIES).distinct()
-        window = history.filter((F.col("ts") > F.lit(end) - F.expr(f"INTERVAL {lookback_seconds} SECONDS"))
+        start = F.lit(end) - F.expr(f"INTERVAL {lookback_seconds} SECONDS")
+        window = history.filter((F.col("day") >= utc_date(start)) & (F.col("ts") > start)
                                 & (F.col("ts") <= F.lit(end)))
         clean = (window.join(touched, SERIES, "left_semi").groupBy(*SERIES, "ts").agg(F.max("value").alias("value")))
         gauges = fc.band_to_gauges(fc.latest_band(fc.changepoint_band(clean, horizon_steps, 1)))
