@@ -23,3 +23,22 @@ def samples_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     paths = ingest.IngestPaths(os.path.join(out, "clean"), os.path.join(out, "quarantine"),
                                os.path.join(out, "counts"))
     return ingest.ingest_samples(read_table(spark, data_dir, "samples"), paths)
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per metric: raw rows, rows the ingest quarantines, and null, NaN and
+    infinite values it drops (the ingest's data-loss report)."""
+    return ingest.ingest_counts(read_table(spark, data_dir, "samples"))
+
+
+INGEST_COUNTS_SQL = """
+SELECT metric, count(*) AS n_raw,
+       count(*) FILTER (WHERE bad) AS n_quarantined,
+       count(*) FILTER (WHERE NOT bad AND value IS NULL) AS n_null,
+       count(*) FILTER (WHERE NOT bad AND isnan(value)) AS n_nan,
+       count(*) FILTER (WHERE NOT bad AND isinf(value)) AS n_infinite
+FROM (SELECT *, (metric IS NULL OR trim(metric) = '' OR instance IS NULL OR trim(instance) = '' OR ts IS NULL
+                 OR ts < TIMESTAMPTZ '2026-01-01 00:00:00+00' OR ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00') AS bad
+      FROM samples)
+GROUP BY metric
+"""

@@ -17,6 +17,7 @@ from fleetlens.operators import timeseries as ts_ops
 from fleetlens.sources.tables import read_table
 
 READ_BYTES_METRIC = "db_read_bytes_total"
+WRITE_BYTES_METRIC = "db_write_bytes_total"
 WAIT_METRICS = ["db_wait_signal_ms_total", "db_wait_resource_ms_total"]
 CPU_METRIC = "db_cpu_process_percent"
 
@@ -54,19 +55,48 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ read rate panel
 
+def rate_by_database(spark: SparkSession, data_dir: str, metric: str, column: str,
+                     window_seconds: int = 300) -> DataFrame:
+    """Reset-corrected per-second rate of a counter per series and window, summed
+    over the series of each instance and ``database`` label."""
+    clean = ts_ops.clean_samples(_samples(spark, data_dir), [metric], chunk=ts_ops.by_bucket(window_seconds))
+    rates = ts_ops.window_rate(clean)
+    return (rates.groupBy(F.col("chunk").alias("window_start"), "instance",
+                          label("database").alias("database"))
+            .agg(F.sum("rate").alias(column)))
+
+
 def read_rate_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes read per second per instance and database in five-minute windows.
 
     Dashboard panel: reset-corrected rate of ``db_read_bytes_total`` per series
     and window, summed over the series of each instance and ``database`` label.
     """
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), [READ_BYTES_METRIC],
-                                 chunk=ts_ops.by_bucket(300))
-    rates = ts_ops.window_rate(clean)
-    return (rates.groupBy(F.col("chunk").alias("window_start"), "instance",
-                          label("database").alias("database"))
-            .agg(F.sum("rate").alias("read_bytes_per_sec")))
+    return rate_by_database(spark, data_dir, READ_BYTES_METRIC, "read_bytes_per_sec")
+
+
+def write_rate_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes written per second per instance and database in five-minute windows
+    (the write side of the read-rate panel)."""
+    return rate_by_database(spark, data_dir, WRITE_BYTES_METRIC, "write_bytes_per_sec")
+
+
+def _rate_by_database_sql(metric: str, column: str) -> str:
+    return f"""
+WITH clean AS ({clean_samples_sql(f"metric = '{metric}'")}),
+b AS (SELECT *, {_bucket_sql(300)} AS window_start FROM clean),
+p AS (SELECT *, lag(value) OVER (PARTITION BY metric, instance, series, window_start ORDER BY ts) AS pv
+      FROM b),
+r AS (SELECT metric, instance, series, window_start, any_value(labels['database']) AS database,
+             sum(CASE WHEN pv IS NULL THEN 0 WHEN value >= pv THEN value - pv ELSE value END) AS inc,
+             count(*) AS n, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS secs
+      FROM p GROUP BY metric, instance, series, window_start)
+SELECT window_start, instance, database, sum(inc / secs) AS {column}
+FROM r WHERE n >= 2 GROUP BY window_start, instance, database
+"""
+
 
+WRITE_RATE_BY_DATABASE_SQL = _rate_by_database_sql(WRITE_BYTES_METRIC, "write_bytes_per_sec")
 
 READ_RATE_BY_DATABASE_SQL = f"""
 WITH clean AS ({clean_samples_sql("metric = 'db_read_bytes_total'")}),

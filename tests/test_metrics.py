@@ -3,6 +3,7 @@ odd tables (nulls, NaNs, repeated rows and conflicting readings)."""
 
 import pytest
 
+from fleetlens.plans import ingest as i
 from fleetlens.plans import metrics as m
 from tests.conftest import assert_frames_match
 
@@ -17,6 +18,8 @@ CASES = [
     (m.counter_delta, m.COUNTER_DELTA_SQL),
     (m.counter_resets, m.COUNTER_RESETS_SQL),
     (m.scrape_gaps, m.SCRAPE_GAPS_SQL),
+    (m.write_rate_by_database, m.WRITE_RATE_BY_DATABASE_SQL),
+    (i.ingest_counts, i.INGEST_COUNTS_SQL),
 ]
 
 
