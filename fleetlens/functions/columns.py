@@ -31,13 +31,13 @@ def series_key(labels: str | Column = "labels") -> Column:
     Maps are not orderable or groupable in Spark, and the same series arrives
     with its labels in any key order; this string identifies the series.
     """
-    entries = F.array_sort(F.map_entries(col(labels)))
+    entries = F.sort_array(F.map_entries(col(labels)))
     return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"])), ",")
 
 
 def sorted_labels(labels: str | Column = "labels") -> Column:
     """The same label map rebuilt with its keys in sorted order."""
-    return F.map_from_entries(F.array_sort(F.map_entries(col(labels))))
+    return F.map_from_entries(F.sort_array(F.map_entries(col(labels))))
 
 
 def label(name: str, labels: str | Column = "labels") -> Column:

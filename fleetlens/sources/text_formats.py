@@ -111,7 +111,7 @@ def exact_number_text(value: Column) -> Column:
 def render_exposition(samples: DataFrame) -> DataFrame:
     """``name{k="v",...} value timestamp_ms`` lines, labels sorted by key, with quotes
     and backslashes escaped."""
-    pairs = F.transform(F.array_sort(F.map_entries("labels")),
+    pairs = F.transform(F.sort_array(F.map_entries("labels")),
                         lambda e: F.concat(e["key"], F.lit('="'), _escape(e["value"]), F.lit('"')))
     return samples.select(F.concat(F.col("metric"), F.lit("{"), F.array_join(pairs, ","), F.lit("} "),
                                    exact_number_text(F.col("value")), F.lit(" "),
