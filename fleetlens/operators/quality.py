@@ -36,13 +36,18 @@ def inequality_pair_sum(df: DataFrame, value: str) -> DataFrame:
         F.coalesce(((n * (n - 1)) - F.col("same_pairs2")) / 2, F.lit(0).cast(dec)).cast(dec).alias("n_pairs"))
 
 
-def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_statistics(df: DataFrame, columns: Sequence[str], fraction: float | None = None,
+                      seed: int = 7) -> DataFrame:
     """Rows, nulls, distinct non-null values, minimum and maximum of each column.
 
     The columns are unpivoted to ``(column, value)``, counted per distinct
     value (spread over tasks by value), then summarised per column -- no
-    multi-distinct expansion of every row.
+    multi-distinct expansion of every row.  With ``fraction`` the statistics
+    describe a Bernoulli sample of the rows (a sampled statistics update);
+    by default every row counts.
     """
+    if fraction is not None and fraction < 1.0:
+        df = df.sample(withReplacement=False, fraction=fraction, seed=seed)
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("value"))
                                          for c in columns])).alias("kv")).select("kv.*")
     per_value = long.groupBy("column", "value").agg(F.count("*").alias("c"))

@@ -51,6 +51,32 @@ def bad_row_reason(valid_from: str = DEFAULT_VALID_FROM, valid_until: str = DEFA
                   F.lit("ts out of range")))
 
 
+def label_filter(samples: DataFrame, metric: str | None = None,
+                 matchers: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+    """Samples of one metric whose labels satisfy every matcher, as a dashboard
+    selector does: ``(label, op, value)`` with op ``=``, ``!=``, ``=~`` or ``!~``.
+
+    Regexes match the whole label value; a missing label counts as the empty
+    string.  The metric test reaches the Parquet scan; label tests are map
+    lookups evaluated per row.
+    """
+    df = samples if metric is None else samples.filter(F.col("metric") == metric)
+    for name, op, value in matchers:
+        v = F.coalesce(label(name), F.lit(""))
+        if op == "=":
+            cond = v == value
+        elif op == "!=":
+            cond = v != value
+        elif op == "=~":
+            cond = v.rlike(f"^(?:{value})$")
+        elif op == "!~":
+            cond = ~v.rlike(f"^(?:{value})$")
+        else:
+            raise ValueError(f"unknown matcher {op!r}")
+        df = df.filter(cond)
+    return df
+
+
 def keyed_samples(samples: DataFrame, metrics: Sequence[str] | None = None,
                   valid_from: str = DEFAULT_VALID_FROM,
                   valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
@@ -294,3 +320,49 @@ __all__ = [
     "instant_rate", "instant_values", "keyed_samples", "label_values", "scrape_gaps",
     "series_summary", "window_rate", "with_neighbor",
 ]
+
+
+# ---------------------------------------------------------------- as-of alignment
+
+def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
+              right_cols: Sequence[str], tolerance_seconds: float | None = None,
+              prefix: str = "") -> DataFrame:
+    """Pair each left row with the latest right row of the same keys at or before it.
+
+    Both sides are tagged and unioned, partitioned by the keys plus the UTC day
+    (so a hot key is split by day), and ordered by time with right rows first
+    at equal times; ``last(..., ignorenulls)`` over the running frame finds the
+    match.  A left row whose match lies in an earlier day takes it from a
+    one-row-per-day summary.  Matches older than ``tolerance_seconds`` are
+    dropped (left columns kept, right columns null).
+    """
+    keys = list(keys)
+    rcols = list(right_cols)
+    lcols = [c for c in left.columns]
+    l_side = left.select(*[F.col(k) for k in keys], F.col(left_ts).alias("_t"), F.lit(1).alias("_side"),
+                         F.struct(*[F.col(c) for c in lcols]).alias("_l"),
+                         F.lit(None).cast(right.select(F.struct(F.col(right_ts).alias("_rt"),
+                                                                *[F.col(c) for c in rcols])).schema[0].dataType)
+                         .alias("_r"))
+    r_side = right.select(*[F.col(k) for k in keys], F.col(right_ts).alias("_t"), F.lit(0).alias("_side"),
+                          F.lit(None).cast(l_side.schema["_l"].dataType).alias("_l"),
+                          F.struct(F.col(right_ts).alias("_rt"), *[F.col(c) for c in rcols]).alias("_r"))
+    both = l_side.unionByName(r_side).withColumn("_day", utc_date(F.col("_t")))
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    both = both.filter(not_null & F.col("_t").isNotNull())
+    w = (Window.partitionBy(*keys, "_day").orderBy("_t", "_side")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = both.withColumn("_m", F.last("_r", ignorenulls=True).over(w)).filter(F.col("_side") == 1)
+
+    per_day = both.groupBy(*keys, "_day").agg(F.max_by("_r", F.when(F.col("_side") == 0, F.col("_t"))).alias("_e"))
+    wd = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(*keys, "_day", F.last("_e", ignorenulls=True).over(wd).alias("_carry"))
+    out = matched.join(carry, keys + ["_day"], "left")
+    m = F.coalesce(F.col("_m"), F.col("_carry"))
+    if tolerance_seconds is not None:
+        age = (F.unix_micros("_t") - F.unix_micros(m["_rt"])) / 1e6
+        m = F.when(age <= tolerance_seconds, m)
+    return out.select(*[F.col("_l")[c].alias(c) for c in lcols],
+                      m["_rt"].alias(prefix + right_ts), *[m[c].alias(prefix + c) for c in rcols])

@@ -167,3 +167,33 @@ COLUMN_STATISTICS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count(*) AS n, count(*) - count({c}) AS n_null, count(DISTINCT {c}) AS n_distinct, "
     f"min({c}) AS min_value, max({c}) AS max_value FROM volume_perf" for c in PERF_NUMERIC)
 
+
+
+def volume_latency_vs_cpu(spark: SparkSession, data_dir: str, tolerance_seconds: int = 900) -> DataFrame:
+    """Each volume performance reading with its host's latest CPU reading at or
+    before it (within fifteen minutes): storage latency next to database CPU load."""
+    from fleetlens.operators import timeseries as ts_ops
+    from pyspark.sql import functions as F
+
+    perf = storage.distinct_perf(_t(spark, data_dir, "volume_perf")).select(
+        "id", "name", "ts", "usec_per_read_op", "usec_per_write_op", storage.host_of("name").alias("host"))
+    cpu = (ts_ops.clean_samples(_t(spark, data_dir, "samples"), ["db_cpu_process_percent"])
+           .groupBy(F.col("instance").alias("host"), F.col("ts").alias("cpu_ts"))
+           .agg(F.max("value").alias("cpu_percent")))
+    aligned = ts_ops.asof_join(perf, cpu, ["host"], "ts", "cpu_ts", ["cpu_percent"], tolerance_seconds)
+    return aligned.select("id", "name", "ts", "usec_per_read_op", "usec_per_write_op", "cpu_ts", "cpu_percent")
+
+
+VOLUME_LATENCY_VS_CPU_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (id, ts) id, name, ts, usec_per_read_op, usec_per_write_op, {_HOST} AS host
+           FROM volume_perf),
+c AS (SELECT instance AS host, ts AS cpu_ts, max(value) AS cpu_percent
+      FROM samples WHERE metric = 'db_cpu_process_percent' AND value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)
+        AND trim(metric) <> '' AND trim(instance) <> ''
+        AND ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-01 00:00:00+00'
+      GROUP BY ALL)
+SELECT v.id, v.name, v.ts, v.usec_per_read_op, v.usec_per_write_op,
+       CASE WHEN epoch_us(v.ts) - epoch_us(c.cpu_ts) <= 900000000 THEN c.cpu_ts END AS cpu_ts,
+       CASE WHEN epoch_us(v.ts) - epoch_us(c.cpu_ts) <= 900000000 THEN c.cpu_percent END AS cpu_percent
+FROM v ASOF LEFT JOIN c ON v.host = c.host AND v.ts >= c.cpu_ts
+"""

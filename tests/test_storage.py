@@ -22,6 +22,7 @@ CASES = [
     (plans.host_iops_rollup, plans.HOST_IOPS_ROLLUP_SQL),
     (plans.inequality_pair_sum, plans.INEQUALITY_PAIR_SUM_SQL),
     (plans.column_statistics, plans.COLUMN_STATISTICS_SQL),
+    (plans.volume_latency_vs_cpu, plans.VOLUME_LATENCY_VS_CPU_SQL),
 ]
 
 
