@@ -49,12 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write under this folder.
-    When the setting is missing (a local run), a fresh folder under the
+    When the setting is missing in a local run, a fresh folder under the
     system temp directory is made and recorded in the session so that every
-    job of the run shares it.
+    job of the run shares it; on a cluster a machine-local folder would not
+    survive a lost executor, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
