@@ -144,8 +144,9 @@ def stream_rollup(spark: SparkSession, clean_stream: DataFrame, out_dir: str, ch
     Reads the clean sample stream (one reading per series and ts).  Each
     window size is one stateful aggregation in update mode; every micro-batch
     writes the windows it changed, and the current value of a window is its
-    latest write.  ``final`` marks windows the watermark has passed, which no
-    later row can change.
+    latest write.  Windows whose end the watermark has passed are dropped from
+    the state and never change again; the windows still open when the input
+    ends keep their latest values.
     """
     src = clean_stream.filter(F.col("metric") == metric).withWatermark("ts", watermark)
     specs = {"tumbling_5m": F.window("ts", "5 minutes"), "sliding_15m": F.window("ts", "15 minutes", "5 minutes")}
