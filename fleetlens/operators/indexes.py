@@ -123,14 +123,18 @@ def index_catalog(index_stats: DataFrame) -> DataFrame:
 
 
 def maintenance_priority(plan: DataFrame) -> DataFrame:
-    """Planned work numbered per instance, largest indexes first."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("instance").orderBy(F.col("page_count").desc(), "database_name", "schema_name",
-                                               "object_name", "index_id", "partition_number")
-    return (plan.filter(F.col("action").isNotNull())
-            .select(*INDEX_KEY, "partition_number", "action", "page_count",
-                    F.row_number().over(w).cast("int").alias("priority")))
+    """Planned work numbered per instance, largest indexes first.
+
+    Numbered with range partitioning per instance, so a consolidated server
+    with a large share of all indexes is spread over several tasks.
+    """
+    from fleetlens.operators.relational import number_within_groups
+
+    work = plan.filter(F.col("action").isNotNull()).select(*INDEX_KEY, "partition_number", "action", "page_count")
+    order = [F.col("page_count").desc(), F.col("database_name"), F.col("schema_name"), F.col("object_name"),
+             F.col("index_id"), F.col("partition_number")]
+    return number_within_groups(work, ["instance"], order, "priority").select(
+        *INDEX_KEY, "partition_number", "action", "page_count", "priority")
 
 
 def maintenance_candidates(plan: DataFrame, stale: DataFrame) -> DataFrame:

@@ -110,11 +110,14 @@ def stripe_assign(files: DataFrame, targets: DataFrame, by: Sequence[str], file_
     target ``((n - 1) * K) div N + 1``, the integer form of the range rule
     ``(t - 1) * N / K < n <= t * N / K``, so no range join is needed.
     """
+    from fleetlens.operators.relational import number_within_groups
+
     by = list(by)
-    wf = Window.partitionBy(*by).orderBy(*file_order)
     wt = Window.partitionBy(*by).orderBy(*target_order)
-    f = (files.withColumn("file_number", F.row_number().over(wf))
-         .withColumn("n_files", F.count("*").over(Window.partitionBy(*by))))
+    # Files can be many per group, so they are numbered with range partitioning;
+    # targets are few per group and use a plain window.
+    numbered = number_within_groups(files, by, file_order, "file_number")
+    f = numbered.join(files.groupBy(*by).agg(F.count("*").alias("n_files")), by)
     t = (targets.withColumn("target_number", F.row_number().over(wt))
          .withColumn("n_targets", F.count("*").over(Window.partitionBy(*by))))
     counts = t.select(*by, "n_targets").distinct()

@@ -29,30 +29,45 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def number_globally(df: DataFrame, order: Sequence[str | Column], name: str = "order") -> DataFrame:
-    """Number all rows 1..N in ``order`` without moving them into one task.
+def number_within_groups(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
+                         name: str = "order") -> DataFrame:
+    """Number the rows of each ``by`` group 1..n in ``order`` without moving a
+    group into one task.
 
-    Rows are range-partitioned on the order and checkpointed (so the range
-    bounds and partition contents stay fixed); each partition's row count
-    gives its offset (one small row per partition); each row's number is its
-    position in its partition plus that offset.  ``order`` must be a total
-    order (end it with a unique column).
+    Rows are range-partitioned on ``by + order`` and checkpointed (so the range
+    bounds and partition contents stay fixed); a large group spans several
+    partitions.  Each (partition, group) piece's row count gives its offset
+    within the group -- a table of one row per piece, numbered by a window per
+    group -- and each row's number is its position in its piece plus that
+    offset.  ``order`` must be a total order within a group.
     """
+    by = list(by)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     spark = df.sparkSession
     from fleetlens.session import checkpoint_root
 
     checkpoint_root(spark)
-    ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    keys = [F.col(c) for c in by] + order_cols
+    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())).checkpoint()
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    w = Window.partitionBy("_pid").orderBy(*order_cols)
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    pieces = ranged.groupBy(*by, "_pid").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")
+    offsets = pieces.select(*by, "_pid", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
+    if not by:
+        # One row per partition: a proven bound, so the table is broadcast.
+        offsets = F.broadcast(offsets)
+    w = Window.partitionBy("_pid", *by).orderBy(*order_cols)
+    return (ranged.join(offsets, [*by, "_pid"])
             .withColumn(name, (F.row_number().over(w) + F.col("_offset")).cast("int"))
             .drop("_pid", "_offset"))
 
 
+def number_globally(df: DataFrame, order: Sequence[str | Column], name: str = "order") -> DataFrame:
+    """Number all rows 1..N in ``order`` without moving them into one task
+    (see :func:`number_within_groups`; the whole table is one group)."""
+    return number_within_groups(df, [], order, name)
+
+
 def wildcard_filter(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """Rows whose ``column`` matches a ``*`` wildcard pattern, ignoring case; every
     other character, ``_`` and ``%`` included, matches itself."""

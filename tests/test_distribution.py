@@ -21,6 +21,30 @@ def test_global_numbering_spans_partitions(spark):
     assert got == want
 
 
+def test_numbering_within_a_hot_group_spans_partitions(spark):
+    from fleetlens.operators.relational import number_within_groups
+
+    rng = random.Random(4)
+    rows = [("hot" if i % 3 else rng.choice(["a", "b", "c"]), rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, size int, i int").repartition(9)
+    out = number_within_groups(df, ["g"], [F.col("size").desc(), F.col("i")], "n")
+    got = {r.i: r.n for r in out.collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        for k, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))):
+            want[r[2]] = k + 1
+    assert got == want
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        spread = (number_within_groups(df, ["g"], [F.col("size").desc(), F.col("i")], "n")
+                  .filter("g = 'hot'").select(F.spark_partition_id()).distinct().count())
+    finally:
+        spark.conf.set(key, before)
+    assert spread > 1
+
+
 def test_top_k_and_top_k_per_group(spark):
     rows = [(g, i, float((i * 37) % 11)) for g in "abc" for i in range(50)]
     df = spark.createDataFrame(rows, "g string, i int, v double")
