@@ -128,20 +128,28 @@ def band_to_gauges(final_points: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ changepoint trend
 
-def _changepoint_design(s: np.ndarray, knots: np.ndarray) -> np.ndarray:
+def _changepoint_design(s: np.ndarray, knots: np.ndarray, t: np.ndarray | None = None,
+                        fourier_order: int = 0, period_seconds: float = 86400.0) -> np.ndarray:
     cols = [np.ones_like(s), s]
     cols.extend(np.maximum(0.0, s - k) for k in knots)
+    for k in range(1, fourier_order + 1):
+        phase = 2.0 * np.pi * k * t / period_seconds
+        cols.extend([np.sin(phase), np.cos(phase)])
     return np.column_stack(cols)
 
 
 def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, n_changepoints: int = 25,
-                          changepoint_range: float = 0.8, flexibility: float = 1.0):
+                          changepoint_range: float = 0.8, flexibility: float = 1.0,
+                          fourier_order: int = 0, period_seconds: float = 86400.0):
     """Fit a piecewise-linear trend; returns a predictor ``f(t) -> yhat`` and the residual sd.
 
     Changepoints sit at evenly spaced readings of the first ``changepoint_range``
     of the history.  Slope changes carry a ridge penalty ``1e-3 / flexibility``
     (scaled time, so the penalty does not depend on units); with no
-    changepoints the fit is the ordinary least-squares line.
+    changepoints the fit is the ordinary least-squares line.  ``fourier_order``
+    adds that many sine/cosine pairs of ``period_seconds`` (seasonality, phase
+    taken from absolute time so it extrapolates); it needs history covering
+    more than one period to be meaningful, so it is off by default.
     """
     t0, t1 = float(t.min()), float(t.max())
     span = (t1 - t0) or 1.0
@@ -153,9 +161,9 @@ def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, n_changepoints: int = 25
         knots = np.unique(s[idx])
     else:
         knots = np.array([])
-    x = _changepoint_design(s, knots)
+    x = _changepoint_design(s, knots, t, fourier_order, period_seconds)
     penalty = np.zeros(x.shape[1])
-    penalty[2:] = 1e-3 / max(flexibility, 1e-12)
+    penalty[2:2 + len(knots)] = 1e-3 / max(flexibility, 1e-12)
     y_scale = float(np.abs(y).max()) or 1.0
     a = x.T @ x + np.diag(penalty) * n
     beta = np.linalg.solve(a + np.eye(len(a)) * 1e-12, x.T @ (y / y_scale)) * y_scale
@@ -163,14 +171,15 @@ def fit_changepoint_trend(t: np.ndarray, y: np.ndarray, n_changepoints: int = 25
     sd = float(np.sqrt((resid @ resid) / max(n - 2, 1)))
 
     def predict(tq: np.ndarray) -> np.ndarray:
-        return _changepoint_design((tq - t0) / span, knots) @ beta
+        return _changepoint_design((tq - t0) / span, knots, tq, fourier_order, period_seconds) @ beta
 
     return predict, sd
 
 
 def changepoint_band(clean: DataFrame, horizon_steps: int = 30, step_seconds: int = 1,
                      min_points: int = 3, n_changepoints: int = 25, changepoint_range: float = 0.8,
-                     flexibility: float = 1.0, z: float = Z_80) -> DataFrame:
+                     flexibility: float = 1.0, z: float = Z_80, fourier_order: int = 0,
+                     period_seconds: float = 86400.0) -> DataFrame:
     """Changepoint trend fit per series (``applyInPandas``): band for history and future."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -180,7 +189,7 @@ def changepoint_band(clean: DataFrame, horizon_steps: int = 30, step_seconds: in
         ts = pd.to_datetime(pdf["ts"], utc=True)
         t = (ts.astype("int64") // 1000).to_numpy() / 1e6
         predict, sd = fit_changepoint_trend(t, pdf["value"].to_numpy(float), n_changepoints,
-                                            changepoint_range, flexibility)
+                                            changepoint_range, flexibility, fourier_order, period_seconds)
         future_ts = ts.iloc[-1] + pd.to_timedelta(np.arange(1, horizon_steps + 1) * step_seconds, unit="s")
         all_ts = pd.concat([ts, pd.Series(future_ts)], ignore_index=True)
         t_all = np.concatenate([t, t[-1] + np.arange(1, horizon_steps + 1) * step_seconds])

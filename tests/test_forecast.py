@@ -82,3 +82,15 @@ def test_changepoint_band_publishes_three_floored_gauges_per_series(spark):
     gauges = fc.band_to_gauges(fc.latest_band(fc.changepoint_band(df))).collect()
     assert sorted(g.gauge for g in gauges) == ["m_yhat", "m_yhat_lower", "m_yhat_upper"]
     assert all(g.value >= 0 for g in gauges)
+
+
+def test_fourier_terms_capture_a_cycle():
+    t = np.arange(0, 3 * 86400, 300, dtype=float) + 1.77e9
+    y = 40 + 10 * np.sin(2 * np.pi * t / 86400) + 0.00001 * (t - t[0])
+    predict, sd = fc.fit_changepoint_trend(t, y, n_changepoints=0, fourier_order=2)
+    assert sd < 1e-6
+    future = t[-1] + np.arange(1, 31) * 60.0
+    want = 40 + 10 * np.sin(2 * np.pi * future / 86400) + 0.00001 * (future - t[0])
+    assert np.allclose(predict(future), want, atol=1e-4)
+    _, sd_plain = fc.fit_changepoint_trend(t, y, n_changepoints=0)
+    assert sd_plain > 5
