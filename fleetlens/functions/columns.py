@@ -25,14 +25,25 @@ def col(c: str | Column) -> Column:
 
 # ---------------------------------------------------------------- series keys
 
-def series_key(labels: str | Column = "labels") -> Column:
-    """Canonical text of a label map: entries sorted by key, ``key=value``, joined by commas.
+def label_entries(labels: str | Column = "labels") -> Column:
+    """The label map as an array of (key, value) entries sorted by key.
 
     Maps are not orderable or groupable in Spark, and the same series arrives
-    with its labels in any key order; this string identifies the series.
+    with its labels in any key order; the sorted entries identify the label set
+    exactly and can be hashed, grouped and joined.  No lambda is involved, so
+    this is cheap to compute on every raw row.
     """
-    entries = F.sort_array(F.map_entries(col(labels)))
-    return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"])), ",")
+    return F.sort_array(F.map_entries(col(labels)))
+
+
+def series_from_entries(entries: str | Column) -> Column:
+    """``key=value`` text of sorted label entries, joined by commas."""
+    return F.array_join(F.transform(col(entries), lambda e: F.concat(e["key"], F.lit("="), e["value"])), ",")
+
+
+def series_key(labels: str | Column = "labels") -> Column:
+    """Canonical text of a label map: entries sorted by key, ``key=value``, joined by commas."""
+    return series_from_entries(label_entries(labels))
 
 
 def sorted_labels(labels: str | Column = "labels") -> Column:

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import epoch_seconds, floor_at_zero
-
-SERIES = ["metric", "instance", "series"]
+from fleetlens.operators.timeseries import SERIES, series_keys
 
 # Two-sided 80% normal band: the 90th percentile of the standard normal.
 Z_80 = 1.2815516
@@ -71,7 +70,7 @@ def linear_band(clean: DataFrame, horizon_steps: int = 30, step_seconds: int = 1
     centred form ``vbar + b (t - tbar)``, the same line as ``a + b t``
     without the cancellation of a large intercept.
     """
-    w = Window.partitionBy(*SERIES)
+    w = Window.partitionBy(*series_keys(clean))
     fitted = (_line_fit(clean.withColumn("_t", epoch_seconds("ts")), w)
               .filter(F.col("n_fit") >= min_points)
               .withColumn("_last", F.max("ts").over(w)))
@@ -94,8 +93,9 @@ def band_breaches(clean: DataFrame, min_points: int = 5, fit_share: float = 0.8,
     """Flag the latest readings of each series that lie outside the band fitted on
     the earlier ones: the first ``floor(fit_share * n)`` readings form the fit set,
     the rest are checked."""
-    w_all = Window.partitionBy(*SERIES)
-    w_ord = Window.partitionBy(*SERIES).orderBy("ts")
+    keys = series_keys(clean)
+    w_all = Window.partitionBy(*keys)
+    w_ord = Window.partitionBy(*keys).orderBy("ts")
     df = (clean.withColumn("_t", epoch_seconds("ts"))
           .withColumn("_n", F.count("*").over(w_all))
           .withColumn("_rn", F.row_number().over(w_ord))
@@ -202,5 +202,6 @@ def changepoint_band(clean: DataFrame, horizon_steps: int = 30, step_seconds: in
 
     schema = ("metric string, instance string, series string, ts timestamp, is_future boolean, "
               "yhat double, yhat_lower double, yhat_upper double")
-    return (clean.select(*SERIES, "ts", "value")
-            .groupBy(*SERIES).applyInPandas(fit, schema))
+    keys = series_keys(clean)
+    return (clean.select(*keys, "ts", "value")
+            .groupBy(*keys).applyInPandas(fit, schema))

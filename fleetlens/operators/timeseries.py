@@ -8,7 +8,7 @@ Partitioning strategy
 Every operator that orders readings within a series works on *chunks*: the
 series key plus a time bucket (a day for consecutive-reading operators, the
 report's own bucket for windowed rollups).  Clean samples are hash-partitioned
-once on ``(metric, instance, series, chunk)``; de-duplication, the ordered
+once on ``(metric, instance, sorted label entries, chunk)``; de-duplication, the ordered
 window and the per-chunk aggregates all reuse that partitioning, so a report
 costs one shuffle of the raw rows.  A hot series -- or a consolidated server
 holding a large share of all rows -- is spread over as many tasks as it has
@@ -25,10 +25,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
-    bucket_ceil, bucket_floor, epoch_seconds, is_finite, label, seconds_between, series_key,
-    sorted_labels, utc_date)
+    bucket_ceil, bucket_floor, epoch_seconds, is_finite, label, label_entries, seconds_between, series_from_entries,
+    series_key, utc_date)
 
 SERIES = ["metric", "instance", "series"]
+# Sorted label entries: the exact identity of a series' label set.
+ENTRIES = "_entries"
+# Grouping and partitioning keys of series-level work.  Clean samples are
+# hash-partitioned on (metric, instance, entries[, chunk]); ``series`` is a
+# function of the entries, so grouping on all four keys needs no new shuffle.
+KEYS = SERIES + [ENTRIES]
+
+
+def series_keys(df: DataFrame) -> list[str]:
+    """The series keys present in ``df`` (with the entries when it carries them)."""
+    return KEYS if ENTRIES in df.columns else list(SERIES)
+
+
 DAY_SECONDS = 86400
 
 # Timestamps outside this span are rejected at ingest as clock errors.
@@ -80,12 +93,12 @@ def label_filter(samples: DataFrame, metric: str | None = None,
 def keyed_samples(samples: DataFrame, metrics: Sequence[str] | None = None,
                   valid_from: str = DEFAULT_VALID_FROM,
                   valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
-    """Valid raw rows (any value) with the ``series`` key attached; bad rows removed."""
+    """Valid raw rows (any value) with their sorted label entries attached; bad rows removed."""
     df = samples
     if metrics is not None:
         df = df.filter(F.col("metric").isin(list(metrics)))
     return (df.filter(bad_row_reason(valid_from, valid_until).isNull())
-              .withColumn("series", series_key("labels")))
+              .withColumn(ENTRIES, label_entries("labels")))
 
 
 def clean_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *,
@@ -96,18 +109,23 @@ def clean_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *,
     conflicting readings resolved to the largest value.
 
     ``chunk`` maps ``ts`` to the time bucket the caller works in; the result is
-    hash-partitioned on the series key plus that bucket (column ``chunk``), which is
-    what the caller's windows and aggregates need, so no further shuffle follows.
-    Without ``chunk`` the partitioning is the series key alone.
+    hash-partitioned on metric, instance and the sorted label entries plus that
+    bucket (column ``chunk``), which is what the caller's windows and aggregates
+    (keyed on :data:`KEYS`) need, so no further shuffle follows.  Without
+    ``chunk`` the partitioning is the series alone.
     """
     df = keyed_samples(samples, metrics, valid_from, valid_until).filter(is_finite("value"))
-    keys = list(SERIES)
+    keys = ["metric", "instance", ENTRIES]
     if chunk is not None:
         df = df.withColumn("chunk", chunk(F.col("ts")))
         keys.append("chunk")
+    # The shuffle key uses the sorted entries (no per-row lambda before the
+    # shuffle); the series text and the sorted label map are built after the
+    # de-duplication, once per kept reading, in the parallel post-shuffle tasks.
     df = df.repartition(*keys)
-    return (df.groupBy(*keys, "ts")
-              .agg(F.max("value").alias("value"), F.any_value(sorted_labels("labels")).alias("labels")))
+    return (df.groupBy(*keys, "ts").agg(F.max("value").alias("value"))
+              .withColumn("series", series_from_entries(ENTRIES))
+              .withColumn("labels", F.map_from_entries(ENTRIES)))
 
 
 def by_day(ts: Column) -> Column:
@@ -168,7 +186,7 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequ
 def counter_delta(clean: DataFrame) -> DataFrame:
     """Per-second increase between consecutive readings of each series; resets are
     marked (``reset``) and give null delta and rate instead of a negative rate."""
-    d = with_neighbor(clean, SERIES, "ts", ["value"]).filter(F.col("prev_ts").isNotNull())
+    d = with_neighbor(clean, series_keys(clean), "ts", ["value"]).filter(F.col("prev_ts").isNotNull())
     reset = F.col("value") < F.col("prev_value")
     delta = F.when(reset, F.lit(None).cast("double")).otherwise(F.col("value") - F.col("prev_value"))
     return d.select(*SERIES, "ts", "prev_ts", delta.alias("delta"),
@@ -178,14 +196,14 @@ def counter_delta(clean: DataFrame) -> DataFrame:
 
 def counter_resets(clean: DataFrame) -> DataFrame:
     """Every reading lower than the one before it in the same series (a restart)."""
-    d = with_neighbor(clean, SERIES, "ts", ["value"])
+    d = with_neighbor(clean, series_keys(clean), "ts", ["value"])
     return (d.filter(F.col("value") < F.col("prev_value"))
              .select(*SERIES, "ts", "prev_ts", "prev_value", "value"))
 
 
 def scrape_gaps(series_ts: DataFrame, max_gap_seconds: float = 90.0) -> DataFrame:
     """Consecutive readings of a series more than ``max_gap_seconds`` apart."""
-    d = with_neighbor(series_ts, SERIES, "ts", [])
+    d = with_neighbor(series_ts, series_keys(series_ts), "ts", [])
     gap = seconds_between("ts", "prev_ts")
     return (d.filter(F.col("prev_ts").isNotNull() & (gap > max_gap_seconds))
              .select(*SERIES, F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
@@ -206,10 +224,11 @@ def window_rate(clean_bucketed: DataFrame) -> DataFrame:
     between the bucket's first and last reading (no extrapolation).  Buckets
     with fewer than two readings give no row.
     """
-    w = Window.partitionBy(*SERIES, "chunk").orderBy("ts")
+    keys = series_keys(clean_bucketed)
+    w = Window.partitionBy(*keys, "chunk").orderBy("ts")
     inc = _reset_corrected_increase(F.lag("value").over(w), F.col("value"))
     per = (clean_bucketed.withColumn("_inc", inc)
-           .groupBy(*SERIES, "chunk")
+           .groupBy(*keys, "chunk")
            .agg(F.sum("_inc").alias("increase"), F.count("*").alias("n"),
                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
                 F.any_value("labels").alias("labels")))
@@ -223,7 +242,7 @@ def instant_rate(clean_stepped: DataFrame) -> DataFrame:
     Input is :func:`clean_samples` chunked by :func:`by_step`.  A drop between the
     two readings counts the last value alone as the increase.
     """
-    w = Window.partitionBy(*SERIES, "chunk").orderBy(F.col("ts").desc())
+    w = Window.partitionBy(*series_keys(clean_stepped), "chunk").orderBy(F.col("ts").desc())
     d = (clean_stepped.withColumn("_rn", F.row_number().over(w))
          .withColumn("_prev_v", F.lead("value").over(w))
          .withColumn("_prev_ts", F.lead("ts").over(w))
@@ -245,7 +264,7 @@ def instant_values(clean_daily: DataFrame, grid_start: str, grid_end: str,
     """
     # Carrying ``value`` (unused) keeps both branches' column pruning the same, so
     # the summary branch reuses the samples shuffle.
-    d = with_neighbor(clean_daily, SERIES, "ts", ["value"], direction="next")
+    d = with_neighbor(clean_daily, series_keys(clean_daily), "ts", ["value"], direction="next")
     step_us = step_seconds * 1_000_000
     ts_us = F.unix_micros("ts")
     end_us = F.least(F.coalesce(F.unix_micros("next_ts"), ts_us + lookback_seconds * 1_000_000),
@@ -269,7 +288,7 @@ def _ts_micros(text: str) -> int:
 
 def downsample(clean_bucketed: DataFrame) -> DataFrame:
     """Mean value and sample count of each series per bucket (input chunked by the bucket)."""
-    return (clean_bucketed.groupBy(*SERIES, "chunk")
+    return (clean_bucketed.groupBy(*series_keys(clean_bucketed), "chunk")
             .agg(F.avg("value").alias("avg_value"), F.count("*").alias("n"))
             .withColumnRenamed("chunk", "bucket_start"))
 
@@ -281,11 +300,12 @@ def series_summary(clean_daily: DataFrame) -> DataFrame:
     and day), then merged per series, so a long or hot series never meets
     its full history in one task.
     """
-    daily = clean_daily.groupBy(*SERIES, "chunk").agg(
+    keys = series_keys(clean_daily)
+    daily = clean_daily.groupBy(*keys, "chunk").agg(
         F.count("*").alias("n"), F.sum("value").alias("s"), F.max("value").alias("mx"),
         F.max_by("value", "ts").alias("last_value"), F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"))
-    return daily.groupBy(*SERIES).agg(
+    return daily.groupBy(*keys).agg(
         F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("mean_value"),
         F.max("mx").alias("max_value"), F.max_by("last_value", "last_ts").alias("last_value"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
@@ -307,7 +327,7 @@ def bucket_mean_by(clean_bucketed: DataFrame, by: Sequence[str]) -> DataFrame:
     Partial sums per series and bucket come first (no shuffle), then only
     those partials are shuffled to the group.
     """
-    partial = clean_bucketed.groupBy(*SERIES, "chunk").agg(
+    partial = clean_bucketed.groupBy(*series_keys(clean_bucketed), "chunk").agg(
         F.sum("value").alias("s"), F.count("*").alias("n"))
     return (partial.groupBy("chunk", *by)
             .agg((F.sum("s") / F.sum("n")).alias("avg_value"), F.sum("n").alias("n_samples"))
@@ -315,7 +335,7 @@ def bucket_mean_by(clean_bucketed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 __all__ = [
-    "SERIES", "bad_row_reason", "bucket_mean_by", "by_bucket", "by_day", "by_step",
+    "ENTRIES", "KEYS", "SERIES", "bad_row_reason", "series_keys", "bucket_mean_by", "by_bucket", "by_day", "by_step",
     "clean_samples", "counter_delta", "counter_resets", "downsample", "epoch_seconds",
     "instant_rate", "instant_values", "keyed_samples", "label_values", "scrape_gaps",
     "series_summary", "window_rate", "with_neighbor",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import label
+from fleetlens.functions.columns import label, label_entries, series_from_entries
 from fleetlens.operators import timeseries as ts_ops
 from fleetlens.sources.tables import read_table
 
@@ -260,12 +260,13 @@ SELECT metric, instance, series, ts, prev_ts, prev_value, value FROM p WHERE val
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in every series: consecutive readings (any value) more than 90 s apart."""
+    shuffle_keys = ["metric", "instance", ts_ops.ENTRIES, "chunk"]
     keyed = (_samples(spark, data_dir)
-             .select("metric", "instance", "ts", "labels")
-             .withColumn("series", ts_ops.series_key("labels"))
+             .select("metric", "instance", "ts", label_entries("labels").alias(ts_ops.ENTRIES))
              .withColumn("chunk", ts_ops.by_day(F.col("ts")))
-             .repartition(*ts_ops.SERIES, "chunk")
-             .groupBy(*ts_ops.SERIES, "chunk", "ts").agg(F.count("*").alias("_n")))
+             .repartition(*shuffle_keys)
+             .groupBy(*shuffle_keys, "ts").agg(F.count("*").alias("_n"))
+             .withColumn("series", series_from_entries(ts_ops.ENTRIES)))
     return ts_ops.scrape_gaps(keyed, 90.0)
 
 
