@@ -158,8 +158,15 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequ
     # Stating the keys' not-null constraint here lets the join below infer no new
     # filters, so the row branch and the summary branch keep identical plans and
     # Spark reuses one shuffle of the input for both.
+    #
+    # Join on exactly the keys the rows are hash-partitioned on (the series text
+    # is a function of the entries), so a sort-merge join -- when the carry
+    # table is too large to broadcast -- shuffles only the carry table.  The
+    # series text is left out of the filter too: its expression holds a lambda,
+    # whose fresh variable ids would keep the two branches from matching.
+    join_keys = [k for k in keys if not (ENTRIES in keys and k == "series")] + [chunk_col]
     not_null = F.lit(True)
-    for k in keys + [chunk_col]:
+    for k in join_keys:
         not_null = not_null & F.col(k).isNotNull()
     df = df.filter(not_null)
     w = Window.partitionBy(*keys, chunk_col).orderBy(order_col)
@@ -172,8 +179,8 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequ
     summary = df.groupBy(*keys, chunk_col).agg(
         edge(F.struct(*[F.col(c) for c in carried]), F.col(order_col)).alias("_edge"))
     wc = Window.partitionBy(*keys).orderBy(chunk_col)
-    carry = summary.select(*keys, chunk_col, shift("_edge").over(wc).alias("_carry"))
-    out = out.join(carry, keys + [chunk_col], "left")
+    carry = summary.select(*join_keys, shift("_edge").over(wc).alias("_carry"))
+    out = out.join(carry, join_keys, "left")
     at_edge = F.col(prefix + order_col).isNull()
     out = out.select(*[F.when(at_edge, F.col("_carry")[c[len(prefix):]]).otherwise(F.col(c)).alias(c)
                        if c in {prefix + x for x in carried} else F.col(c)
