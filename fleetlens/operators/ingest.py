@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import is_finite, series_key
+from fleetlens.functions.columns import is_finite
 from fleetlens.operators.timeseries import (DEFAULT_VALID_FROM, DEFAULT_VALID_UNTIL, bad_row_reason, by_day,
                                             clean_samples)
 
@@ -92,4 +92,4 @@ def read_clean(spark, path: str) -> DataFrame:
 
 
 __all__ = ["CLEAN_COLUMNS", "CLEAN_SCHEMA", "IngestPaths", "clean_for_table", "ingest_counts", "ingest_samples",
-           "quarantine_rows", "read_clean", "series_key", "write_clean"]
+           "quarantine_rows", "read_clean", "write_clean"]
