@@ -128,6 +128,25 @@ def clean_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *,
               .withColumn("labels", F.map_from_entries(ENTRIES)))
 
 
+def from_clean_table(clean_table: DataFrame, metrics: Sequence[str] | None = None, *,
+                     chunk: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Prepare rows of the clean samples table (written by the ingest) for the
+    series operators, in place of :func:`clean_samples` over raw samples.
+
+    The table already holds one reading per series and ts, so there is no
+    de-duplication; the metric filter reaches the scan and a ``day`` filter
+    applied by the caller prunes whole partitions.  The rows are partitioned
+    the same way as clean samples, so every operator works unchanged.
+    """
+    df = clean_table if metrics is None else clean_table.filter(F.col("metric").isin(list(metrics)))
+    df = df.withColumn(ENTRIES, label_entries("labels"))
+    keys = ["metric", "instance", ENTRIES]
+    if chunk is not None:
+        df = df.withColumn("chunk", chunk(F.col("ts")))
+        keys.append("chunk")
+    return df.repartition(*keys).select(*keys, "ts", "value", "series", "labels")
+
+
 def by_day(ts: Column) -> Column:
     return utc_date(ts)
 

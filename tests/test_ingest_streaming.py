@@ -227,3 +227,14 @@ def test_stream_forecast_publishes_floored_gauges(spark, sf_dir):
     assert {r.gauge for r in got} <= {"db_cpu_process_percent_yhat", "db_cpu_process_percent_yhat_lower",
                                       "db_cpu_process_percent_yhat_upper"}
 
+
+
+def test_reports_from_the_clean_table_match_reports_from_raw_samples(spark, odd_dir):
+    from fleetlens.operators import timeseries as ts_ops
+
+    clean_table = iplans.samples_ingest(spark, odd_dir, _scratch())
+    counters = clean_table.filter(F.col("metric").endswith("_total"))
+    a = ts_ops.counter_delta(ts_ops.from_clean_table(counters, chunk=ts_ops.by_day))
+    b = mplans.counter_delta(spark, odd_dir)
+    cols = ["metric", "instance", "series", "ts", "prev_ts", "delta", "reset"]
+    assert _sorted_rows(a, cols) == _sorted_rows(b, cols)
