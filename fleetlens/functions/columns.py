@@ -58,6 +58,21 @@ def label(name: str, labels: str | Column = "labels") -> Column:
 
 # ---------------------------------------------------------------- time
 
+def utc_ts(text: str) -> Column:
+    """A timestamp literal read as UTC whatever the session time zone is.
+
+    ``"2026-02-09 00:00:00"`` becomes the instant 2026-02-09T00:00Z; the value is
+    a constant, so filters on it still reach the Parquet scan.
+    """
+    import datetime as _dt
+
+    t = _dt.datetime.fromisoformat(text)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=_dt.timezone.utc)
+    micros = int(t.timestamp()) * MICROS_PER_SECOND + t.microsecond
+    return F.timestamp_micros(F.lit(micros))
+
+
 def epoch_micros(ts: str | Column) -> Column:
     return F.unix_micros(col(ts))
 

@@ -13,14 +13,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import remove_path_unsafe, seconds_between
+from fleetlens.functions.columns import remove_path_unsafe, seconds_between, utc_date, utc_ts
 
 DB = ["instance", "database_name"]
 LSN = "decimal(25,0)"
 
 
 def _ts(text: str) -> Column:
-    return F.lit(text).cast("timestamp")
+    return utc_ts(text)
 
 
 def _minus_hours(as_of: str, hours: float) -> str:
@@ -197,6 +197,10 @@ BACKUP_TYPE_NAMES = {"D": "FULL", "I": "DIFF", "L": "LOG"}
 BACKUP_EXTENSIONS = {"D": "bak", "I": "bak", "L": "trn"}
 
 
+def _pad2(c: Column) -> Column:
+    return F.lpad(c.cast("bigint").cast("string"), 2, "0")
+
+
 def _map(d: dict, c: Column) -> Column:
     out = F.lit(None).cast("string")
     for k, v in d.items():
@@ -218,13 +222,16 @@ def render_backup_path(history: DataFrame, template: str = DEFAULT_FILE_NAME_TEM
     instance_name = F.when(inst.contains("\\"), F.substring_index(inst, "\\", -1)).otherwise(F.lit(""))
     db_fs = F.trim(remove_path_unsafe("database_name"))
     ts = F.col("backup_start_date")
+    # Date and time parts in UTC, independent of the session time zone.
+    day = utc_date(ts)
+    secs = F.pmod(F.unix_seconds(ts), F.lit(86400))
     directory = F.regexp_extract("physical_device_name", r"^(.*)[/\\][^/\\]*$", 1)
     fields = {
         "{ServerName}": server, "{InstanceName}": instance_name,
         "{BackupType}": _map(BACKUP_TYPE_NAMES, F.col("type")), "{Partial}": F.lit(""),
         "{CopyOnly}": F.when(F.col("is_copy_only"), F.lit("COPY_ONLY")).otherwise(F.lit("")),
-        "{Year}": F.date_format(ts, "yyyy"), "{Month}": F.date_format(ts, "MM"), "{Day}": F.date_format(ts, "dd"),
-        "{Hour}": F.date_format(ts, "HH"), "{Minute}": F.date_format(ts, "mm"), "{Second}": F.date_format(ts, "ss"),
+        "{Year}": F.year(day).cast("string"), "{Month}": _pad2(F.month(day)), "{Day}": _pad2(F.dayofmonth(day)),
+        "{Hour}": _pad2(F.floor(secs / 3600)), "{Minute}": _pad2(F.floor(secs % 3600 / 60)), "{Second}": _pad2(secs % 60),
         "{FileNumber}": F.lit(""), "{FileExtension}": _map(BACKUP_EXTENSIONS, F.col("type")),
     }
     name = F.lit(template)

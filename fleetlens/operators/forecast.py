@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import epoch_seconds, floor_at_zero
+from fleetlens.functions.columns import epoch_seconds, floor_at_zero, utc_ts
 from fleetlens.operators.timeseries import SERIES, series_keys
 
 # Two-sided 80% normal band: the 90th percentile of the standard normal.
@@ -37,8 +37,7 @@ def trailing(df: DataFrame, as_of: str, lookback_seconds: int) -> DataFrame:
 
     end = dt.datetime.fromisoformat(as_of)
     start = end - dt.timedelta(seconds=lookback_seconds)
-    return df.filter((F.col("ts") > F.lit(start.isoformat(sep=" ")).cast("timestamp"))
-                     & (F.col("ts") <= F.lit(end.isoformat(sep=" ")).cast("timestamp")))
+    return df.filter((F.col("ts") > utc_ts(start.isoformat(sep=" "))) & (F.col("ts") <= utc_ts(end.isoformat(sep=" "))))
 
 
 def _line_fit(df: DataFrame, w: Window, fit: F.Column | None = None) -> DataFrame:

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import duration_text, remove_path_unsafe
+from fleetlens.functions.columns import duration_text, remove_path_unsafe, utc_ts
 
 
 def _ts(text: str) -> Column:
-    return F.lit(text).cast("timestamp")
+    return utc_ts(text)
 
 
 def outcome() -> Column:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import utc_ts
+
 OPERATORS = ("equals", "at_least", "at_most", "pattern", "contains", "in_set", "equals_recommended")
 
 
@@ -78,7 +80,7 @@ def observed_settings(files: DataFrame, history: DataFrame, log: DataFrame, as_o
     hours since the last good full backup and since the last successful
     integrity check, and whether any database file lies on the system drive.
     """
-    a = F.lit(as_of).cast("timestamp")
+    a = utc_ts(as_of)
     tempdb = (files.filter((F.col("database_name") == "tempdb") & (F.col("type") == 0)).groupBy("instance")
               .agg(F.count("*").cast("string").alias("tempdb_data_files"),
                    ((F.count_distinct("size") == 1) & (F.count_distinct("growth") == 1)).cast("string")

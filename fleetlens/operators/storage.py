@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import bucket_floor
+from fleetlens.functions.columns import bucket_floor, utc_ts
 from fleetlens.operators.relational import top_k, top_k_per_group
 
 GIB = float(2 ** 30)
@@ -46,8 +46,7 @@ def top_by_space(volumes: DataFrame, k: int = 10) -> DataFrame:
 def hot_resources(perf: DataFrame, start: str, end: str, bucket_seconds: int = 1800, k: int = 10,
                   name_like: str | None = None) -> DataFrame:
     """Top ``k`` (volume, bucket) pairs by mean total IOPS within ``(start, end]``."""
-    p = distinct_perf(perf).filter((F.col("ts") > F.lit(start).cast("timestamp"))
-                                   & (F.col("ts") <= F.lit(end).cast("timestamp")))
+    p = distinct_perf(perf).filter((F.col("ts") > utc_ts(start)) & (F.col("ts") <= utc_ts(end)))
     if name_like is not None:
         p = p.filter(F.col("name").ilike(name_like))
     per = (p.groupBy("id", bucket_floor("ts", bucket_seconds).alias("bucket_start"))
@@ -126,8 +125,8 @@ def latency_quantiles(perf: DataFrame, bucket_seconds: int = 3600, accuracy: int
 
 def old_snapshot_candidates(snapshots: DataFrame, as_of: str, age_days: int) -> DataFrame:
     """Live snapshots created strictly before ``as_of - age_days``, with whole days of age."""
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_interval(days=F.lit(age_days))
-    age = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("created"))
+    cutoff = F.timestamp_micros(F.unix_micros(utc_ts(as_of)) - F.lit(age_days * 86400 * 1_000_000))
+    age = F.floor((F.unix_micros(utc_ts(as_of)) - F.unix_micros("created"))
                   / F.lit(86400 * 1_000_000.0)).cast("int")
     return (snapshots.filter(~F.col("destroyed") & (F.col("created") < cutoff))
             .select("id", "name", "source_name", "created", age.alias("age_days")))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import utc_ts
+
 
 def _row_hash(cols: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
@@ -54,7 +56,7 @@ def table_as_of(base: DataFrame, changes: DataFrame, keys: Sequence[str], as_of:
     """
     keys = list(keys)
     cols = base.columns
-    t = F.lit(as_of).cast("timestamp")
+    t = utc_ts(as_of)
     last = (changes.filter(F.col(change_ts) <= t)
             .groupBy(*keys).agg(F.max_by(F.struct(op, *[c for c in cols if c not in keys]), F.col(change_ts))
                                 .alias("_last")))

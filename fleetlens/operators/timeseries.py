@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
     bucket_ceil, bucket_floor, epoch_seconds, is_finite, label, label_entries, seconds_between, series_from_entries,
-    series_key, utc_date)
+    series_key, utc_date, utc_ts)
 
 SERIES = ["metric", "instance", "series"]
 # Sorted label entries: the exact identity of a series' label set.
@@ -50,7 +50,7 @@ DEFAULT_VALID_UNTIL = "2026-03-01 00:00:00"
 
 
 def _ts(text: str) -> Column:
-    return F.lit(text).cast("timestamp")
+    return utc_ts(text)
 
 
 # ---------------------------------------------------------------- validation

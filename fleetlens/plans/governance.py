@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import utc_ts
 from fleetlens.operators import quality, tables
 from fleetlens.operators.diagnostics import FILE_KEY, IO_COUNTERS
 from fleetlens.operators.policy import Rule, compliance_check as check_rules, observed_settings, stripe_assign
@@ -43,7 +44,7 @@ def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counters_at(stats: DataFrame, at: str | None) -> DataFrame:
-    s = stats if at is None else stats.filter(F.col("ts") <= F.lit(at).cast("timestamp"))
+    s = stats if at is None else stats.filter(F.col("ts") <= utc_ts(at))
     latest = s.groupBy(*FILE_KEY).agg(F.max_by(F.struct("ts", *IO_COUNTERS), "ts").alias("s"))
     return latest.select(*FILE_KEY, "s.*")
 
@@ -60,7 +61,7 @@ def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     version plus the change log of later snapshots."""
     stats = read_table(spark, data_dir, "file_stats").dropDuplicates(FILE_KEY + ["ts"])
     base = _counters_at(stats, BASE_VERSION_AT)
-    changes = (stats.filter(F.col("ts") > F.lit(BASE_VERSION_AT).cast("timestamp"))
+    changes = (stats.filter(F.col("ts") > utc_ts(BASE_VERSION_AT))
                .withColumn("op", F.lit("U")).withColumn("change_ts", F.col("ts")))
     return tables.table_as_of(base, changes, FILE_KEY, REBUILD_AT)
 
