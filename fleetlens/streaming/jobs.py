@@ -48,13 +48,16 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
     return reader.parquet(folder)
 
 
-def run_available(writer) -> None:
-    """Start a stream writer with an available-now trigger and wait until it has
-    processed everything that was there at start."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_available(*writers) -> None:
+    """Start stream writers with an available-now trigger (all at once, so they
+    run side by side) and wait until each has processed everything that was
+    there at start."""
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -150,13 +153,15 @@ def stream_rollup(spark: SparkSession, clean_stream: DataFrame, out_dir: str, ch
     """
     src = clean_stream.filter(F.col("metric") == metric).withWatermark("ts", watermark)
     specs = {"tumbling_5m": F.window("ts", "5 minutes"), "sliding_15m": F.window("ts", "15 minutes", "5 minutes")}
+    writers = []
     for size, win in specs.items():
         agg = src.groupBy(win.alias("w"), "instance").agg(F.avg("value").alias("avg_cpu"),
                                                             F.count("*").alias("n"),
                                                             F.max("ts").alias("_max_ts"))
         path = os.path.join(out_dir, size)
-        run_available(agg.writeStream.outputMode("update").foreachBatch(rollup_batch_writer(path, size))
-                      .option("checkpointLocation", os.path.join(checkpoint, size)))
+        writers.append(agg.writeStream.outputMode("update").foreachBatch(rollup_batch_writer(path, size))
+                       .option("checkpointLocation", os.path.join(checkpoint, size)))
+    run_available(*writers)
     rows = None
     for s in specs:
         part = spark.read.parquet(os.path.join(out_dir, s))
