@@ -197,3 +197,31 @@ SELECT v.id, v.name, v.ts, v.usec_per_read_op, v.usec_per_write_op,
        CASE WHEN epoch_us(v.ts) - epoch_us(c.cpu_ts) <= 900000000 THEN c.cpu_percent END AS cpu_percent
 FROM v ASOF LEFT JOIN c ON v.host = c.host AND v.ts >= c.cpu_ts
 """
+
+
+def hot_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten host and half-hour pairs by total IOPS (the sum of the host's volume
+    means) on one day: the busiest servers rather than the busiest volumes."""
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions.columns import utc_ts
+    from fleetlens.operators.relational import top_k
+
+    start, end = HOT_WINDOW
+    perf = storage.distinct_perf(_t(spark, data_dir, "volume_perf")).filter(
+        (F.col("ts") > utc_ts(start)) & (F.col("ts") <= utc_ts(end)))
+    hosts = storage.host_rollup(perf, 1800).withColumn("iops", F.col("reads_per_sec") + F.col("writes_per_sec"))
+    return top_k(hosts, [F.col("iops").desc(), F.col("host"), F.col("bucket_start")], 10).select(
+        F.col("rank").cast("int"), "host", "bucket_start", "reads_per_sec", "writes_per_sec", "iops")
+
+
+HOT_HOSTS_SQL = f"""
+WITH p AS (SELECT * FROM {_PERF} WHERE ts > TIMESTAMPTZ '2026-02-06 00:00:00+00'
+                                     AND ts <= TIMESTAMPTZ '2026-02-07 00:00:00+00'),
+b AS (SELECT id, to_timestamp((epoch_us(ts) // 1800000000) * 1800) AS bucket_start, max(name) AS name,
+             avg(reads_per_sec) AS r, avg(writes_per_sec) AS w FROM p GROUP BY ALL),
+h AS (SELECT {_HOST} AS host, bucket_start, sum(r) AS reads_per_sec, sum(w) AS writes_per_sec FROM b GROUP BY ALL)
+SELECT * FROM (SELECT row_number() OVER (ORDER BY reads_per_sec + writes_per_sec DESC, host, bucket_start) AS rank,
+                      host, bucket_start, reads_per_sec, writes_per_sec, reads_per_sec + writes_per_sec AS iops FROM h)
+WHERE rank <= 10
+"""

@@ -19,7 +19,7 @@ REPORTS = [
     storage.volume_capacity_report, storage.top_volumes_by_space, storage.hot_volumes, storage.volume_name_search,
     storage.tagged_volume_perf, storage.low_reduction_volumes, storage.top_volumes_per_host,
     storage.host_iops_rollup, storage.volume_latency_quantiles, storage.inequality_pair_sum,
-    storage.column_statistics, storage.volume_latency_vs_cpu,
+    storage.column_statistics, storage.volume_latency_vs_cpu, storage.hot_hosts,
     indexes.index_maintenance_plan, indexes.stale_statistics, indexes.fragmentation_rollup, indexes.index_catalog,
     indexes.maintenance_priority, indexes.maintenance_candidates,
     backups.backup_with_database_size, backups.backup_retention_plan, backups.restore_chain,
@@ -37,7 +37,7 @@ REPORTS = [
 # The per-series changepoint model is the one place Python runs on rows.
 PYTHON_ALLOWED = {"forecast_band_publish"}
 # Windows without a partition run only over a top-k result (at most k rows).
-GLOBAL_WINDOW_ALLOWED = {"top_volumes_by_space", "hot_volumes"}
+GLOBAL_WINDOW_ALLOWED = {"top_volumes_by_space", "hot_volumes", "hot_hosts"}
 
 
 def _plan(spark, job, data_dir):

@@ -23,6 +23,7 @@ CASES = [
     (plans.inequality_pair_sum, plans.INEQUALITY_PAIR_SUM_SQL),
     (plans.column_statistics, plans.COLUMN_STATISTICS_SQL),
     (plans.volume_latency_vs_cpu, plans.VOLUME_LATENCY_VS_CPU_SQL),
+    (plans.hot_hosts, plans.HOT_HOSTS_SQL),
 ]
 
 
