@@ -248,3 +248,26 @@ def render_backup_path(history: DataFrame, template: str = DEFAULT_FILE_NAME_TEM
                           file_name.alias("file_name"),
                           F.concat(directory, F.lit(separator), file_name).alias("path"),
                           F.length(F.concat(directory, F.lit(separator), file_name)).alias("path_length"))
+
+
+def recovery_point_gaps(history: DataFrame, as_of: str, window_days: int = 7,
+                        objective_hours: float = 1.0) -> DataFrame:
+    """Per database: the longest gap between consecutive good backups (any type,
+    by finish time) in the window, the time since the last one, and whether
+    either exceeds the recovery point objective.
+
+    The window per database holds one database's backups of the window, so no
+    group grows with the fleet.
+    """
+    a = _ts(as_of)
+    since = _ts(_minus_hours(as_of, 24 * window_days))
+    good = history.filter(F.col("backup_finish_date").isNotNull() & ~F.col("is_damaged") & ~F.col("is_copy_only")
+                          & (F.col("backup_finish_date") > since) & (F.col("backup_finish_date") <= a))
+    w = Window.partitionBy(*DB).orderBy("backup_finish_date", "backup_set_id")
+    gaps = good.withColumn("_gap", seconds_between("backup_finish_date", F.lag("backup_finish_date").over(w)) / 3600.0)
+    per_db = gaps.groupBy(*DB).agg(F.count("*").alias("n_backups"), F.max("_gap").alias("max_gap_hours"),
+                                   F.max("backup_finish_date").alias("last_finish"))
+    exposure = seconds_between(a, "last_finish") / 3600.0
+    return per_db.select(*DB, "n_backups", "max_gap_hours", "last_finish", exposure.alias("hours_since_last"),
+                         ((F.coalesce(F.col("max_gap_hours"), F.lit(0.0)) > objective_hours)
+                          | (exposure > objective_hours)).alias("breach"))

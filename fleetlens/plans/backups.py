@@ -143,3 +143,27 @@ SELECT s.instance, s.database_name, s.step, s.backup_set_id, h.type, h.first_lsn
 FROM steps s JOIN backup_history h ON h.backup_set_id = s.backup_set_id
 LEFT JOIN reached r ON r.instance = s.instance AND r.database_name = s.database_name
 """
+
+
+def recovery_point_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per database over the last week: longest gap between good backups, hours since
+    the last one, and whether either passes a one-hour recovery point objective."""
+    return bk.recovery_point_gaps(_history(spark, data_dir), AS_OF, 7, 1.0)
+
+
+RECOVERY_POINT_GAPS_SQL = """
+WITH g AS (SELECT *, (epoch_us(backup_finish_date)
+                      - epoch_us(lag(backup_finish_date) OVER (PARTITION BY instance, database_name
+                                                               ORDER BY backup_finish_date, backup_set_id))) / 3600e6 AS gap
+           FROM backup_history
+           WHERE backup_finish_date IS NOT NULL AND NOT is_damaged AND NOT is_copy_only
+             AND backup_finish_date > TIMESTAMPTZ '2026-02-02 00:00:00+00'
+             AND backup_finish_date <= TIMESTAMPTZ '2026-02-09 00:00:00+00'),
+d AS (SELECT instance, database_name, count(*) AS n_backups, max(gap) AS max_gap_hours,
+             max(backup_finish_date) AS last_finish FROM g GROUP BY ALL)
+SELECT instance, database_name, n_backups, max_gap_hours, last_finish,
+       (epoch_us(TIMESTAMPTZ '2026-02-09 00:00:00+00') - epoch_us(last_finish)) / 3600e6 AS hours_since_last,
+       coalesce(max_gap_hours, 0) > 1.0
+         OR (epoch_us(TIMESTAMPTZ '2026-02-09 00:00:00+00') - epoch_us(last_finish)) / 3600e6 > 1.0 AS breach
+FROM d
+"""

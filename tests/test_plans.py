@@ -24,7 +24,7 @@ REPORTS = [
     indexes.maintenance_priority, indexes.maintenance_candidates,
     backups.backup_with_database_size, backups.backup_retention_plan, backups.restore_chain,
     backups.log_chain_breaks, backups.last_backup_by_type, backups.backup_type_plan, backups.backup_throughput,
-    backups.render_backup_path,
+    backups.render_backup_path, backups.recovery_point_gaps,
     maintenance.command_outcomes, maintenance.last_success, maintenance.maintenance_freshness,
     maintenance.qualified_object_name, maintenance.xml_audit_detail, maintenance.database_inventory,
     maintenance.select_by_patterns, maintenance.unmatched_requests, maintenance.name_collisions,

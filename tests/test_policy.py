@@ -20,6 +20,7 @@ CASES = [
     (bplans.last_backup_by_type, bplans.LAST_BACKUP_BY_TYPE_SQL),
     (bplans.backup_throughput, bplans.BACKUP_THROUGHPUT_SQL),
     (bplans.restore_chain, bplans.RESTORE_CHAIN_SQL),
+    (bplans.recovery_point_gaps, bplans.RECOVERY_POINT_GAPS_SQL),
     (mplans.command_outcomes, mplans.COMMAND_OUTCOMES_SQL),
     (mplans.last_success, mplans.LAST_SUCCESS_SQL),
     (mplans.maintenance_freshness, mplans.MAINTENANCE_FRESHNESS_SQL),
