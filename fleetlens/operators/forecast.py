@@ -201,6 +201,9 @@ def changepoint_band(clean: DataFrame, horizon_steps: int = 30, step_seconds: in
 
     schema = ("metric string, instance string, series string, ts timestamp, is_future boolean, "
               "yhat double, yhat_lower double, yhat_upper double")
+    from fleetlens.session import ship_library_to_workers
+
+    ship_library_to_workers()
     keys = series_keys(clean)
     return (clean.select(*keys, "ts", "value")
             .groupBy(*keys).applyInPandas(fit, schema))

@@ -45,6 +45,20 @@ def apply_required_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def ship_library_to_workers() -> None:
+    """Pickle this package's functions by value when they are sent to Python workers.
+
+    The per-series model and the streaming state function run in Python worker
+    processes; shipping their code with the task means the workers need only
+    NumPy and pandas, not this package on their path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -30,6 +30,7 @@ from fleetlens.operators import forecast as fc
 from fleetlens.operators import replication as rep
 from fleetlens.operators.ingest import CLEAN_COLUMNS
 from fleetlens.operators.timeseries import SERIES, bad_row_reason, bucket_floor
+from fleetlens.session import ship_library_to_workers
 from fleetlens.sources.tables import SCHEMAS
 
 BATCH = "batch_id"
@@ -227,6 +228,7 @@ def stream_counter_rate(spark: SparkSession, raw_stream: DataFrame, out_dir: str
     src = (raw_stream.filter(F.col("metric").endswith("_total") & bad_row_reason().isNull() & is_finite("value"))
            .withColumn("series", series_key("labels")).select(*SERIES, "ts", "value")
            .withWatermark("ts", watermark))
+    ship_library_to_workers()
     rates = src.groupBy(*SERIES).applyInPandasWithState(
         _counter_state_fn(idle_seconds * 1000), RATE_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
