@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 WINDOW = 50
-GRAM = 24  # bytes of an anchor
+GRAM = 20  # bytes of an anchor
 LONGEST = 256  # windows in one passage
 CHUNK_BYTES = 8 << 20
 SHARD_BYTES = 1 << 20
@@ -41,9 +41,9 @@ def _anchor_keys(data: np.ndarray) -> np.ndarray:
     """The anchor of each window of ``data``: the smallest mixed hash of its grams, an even number."""
     h = BYTES[data]
     for size in (1, 2, 4, 8):
-        eight = h
+        four = h if size == 4 else None if size < 4 else four
         h = h[:-size] * power_of_base(size) + h[size:]
-    h = h[:-8] * power_of_base(8) + eight[16:]
+    h = h[:-4] * power_of_base(4) + four[16:]
     h = (h ^ h >> np.uint64(32)) * BASE
     h ^= h >> np.uint64(29)
     span = WINDOW - GRAM + 1
@@ -55,6 +55,24 @@ def _anchor_keys(data: np.ndarray) -> np.ndarray:
     return h & ~np.uint64(1)
 
 
+def content_hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hashes of the strings ``data[start:start + length]``, wherever they lie."""
+    out, step = np.empty(len(start), np.uint64), 1 << 16
+    powers = np.full(min(len(data), step + int(length.max(initial=0))), BASE)
+    powers[:1] = 1
+    powers = np.multiply.accumulate(powers)
+    cuts = np.searchsorted(start, np.arange(0, len(data) + step, step))
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            at, own = start[a:b] - k * step, data[k * step:k * step + len(powers)]
+            sums = np.append(np.uint64(0), np.cumsum(BYTES[own] * powers[:len(own)]))
+            # Multiplying up to the last power makes the hash independent of the place.
+            out[a:b] = (sums[at + length[a:b]] - sums[at]) * powers[step - 1 - at if len(powers) >= step else len(powers) - 1 - at]
+            if len(powers) < step:
+                out[a:b] *= power_of_base(step - len(powers))
+    return out ^ length.astype(np.uint64)
+
+
 class Passages:
     """The passages of some texts: runs of windows with one anchor.
 
@@ -83,15 +101,8 @@ class Passages:
             windows = np.minimum(np.repeat(windows, pieces) - nth * LONGEST, LONGEST)
         self.start, self.windows, self.key = start, windows, keys[start]
         self.doc = np.searchsorted(self.offsets + self.lengths, start, side="right")
-        powers = np.full(len(self.data), BASE)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
-        sums = np.append(np.uint64(0), np.cumsum(BYTES[self.data] * powers))
-        # Multiplying up to the last power makes the hash independent of the place.
-        length = windows + WINDOW - 1
-        self.content = (sums[start + length] - sums[start]) * powers[len(self.data) - 1 - start]
-        self.content *= power_of_base(1 - len(self.data))
-        self.content ^= length.astype(np.uint64)
+        self.content = content_hashes(self.data, start, windows + WINDOW - 1)
+
 
 def _blocks(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, Passages]]:
     """Ids and passages of the chunk's texts, about ``BLOCK_BYTES`` at a time."""
@@ -130,7 +141,12 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _part(keys: np.ndarray, n_parts: int) -> np.ndarray:
-    return ((keys >> np.uint64(8)) * BASE >> np.uint64(20)) % np.uint64(n_parts)
+    return (((keys >> np.uint64(8)) * BASE >> np.uint64(20)) % np.uint64(n_parts)).astype(np.int64)
+
+
+def _short(keys: np.ndarray) -> np.ndarray:
+    """31 bits of an anchor, shifted by one.  A few anchors of a part agree by chance, which costs work only."""
+    return (keys * BYTES[0] >> np.uint64(33)).astype(np.uint32) << np.uint32(1)
 
 
 def _chunk_anchors(n_parts: int):
@@ -141,49 +157,49 @@ def _chunk_anchors(n_parts: int):
         order, first = _grouped(keys)
         least, most = _least_most(order, first, ids)
         keys = keys[order[first]]
-        return _dealt(_part(keys, n_parts).astype(np.int64), key[0], keys=keys | (least != most).astype(np.uint64))
+        return _dealt(_part(keys, n_parts), key[0], keys=_short(keys) | (least != most).astype(np.uint32))
     return of
 
 
 def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
     """For each chunk, its anchors that another document has too."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-    order, first = _grouped(np.concatenate(keys) >> np.uint64(1))
-    every = np.concatenate(keys)[order]
-    shared = (np.diff(np.append(first, len(order))) > 1) | (every[first] & np.uint64(1)).astype(bool)
-    shared = np.unique(every[first][shared] & ~np.uint64(1))
-    return pd.DataFrame({"chunk": rows.chunk, "keys": [(k := own & ~np.uint64(1))[np.isin(k, shared, assume_unique=True)].tobytes()
-                                                       for own in keys]})
+    keys = [np.frombuffer(k, np.uint32) for k in rows["keys"]]
+    every = np.sort(np.concatenate(keys))
+    first = np.flatnonzero(np.append(True, every[1:] >> 1 != every[:-1] >> 1))
+    last = np.append(first[1:], len(every)) - 1
+    shared = every[first][(last > first) | (every[last] & 1 == 1)] & ~np.uint32(1)
+    return pd.DataFrame({"chunk": rows.chunk, "part": rows.part,
+                         "keys": [own[np.isin(own, shared)].tobytes() for own in (k & ~np.uint32(1) for k in keys)]})
 
 
 def _chunk_passages(n_parts: int):
-    """The chunk's passages with a shared anchor, each once, with its smallest and largest document id."""
+    """The chunk's passages with a shared anchor, each once, with the smallest id of their documents and
+    whether there are several."""
     def of(key, rows: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-        wanted = np.sort(np.concatenate([np.frombuffer(k, np.uint64) for k in shared["keys"]] or [np.empty(0, np.uint64)]))
+        wanted = np.sort(np.concatenate([np.frombuffer(k, np.uint32) | np.uint64(p << 32) for k, p in zip(shared["keys"], shared.part)]
+                                        or [np.empty(0, np.uint64)]))
         found = []
         if len(wanted) and len(rows):
             for ids, p in _blocks(rows):
-                own = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, p.key), len(wanted) - 1)] == p.key)
-                content, at = np.unique(p.content[own], return_index=True)
+                full = _short(p.key) | _part(p.key, n_parts).astype(np.uint64) << np.uint64(32)
+                own = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, full), len(wanted) - 1)] == full)
                 order, first = _grouped(p.content[own])
-                least, most = _least_most(order, first, ids[p.doc[own]])
-                at = own[at]
-                text = np.array([p.data[s:s + n + WINDOW - 1].tobytes() for s, n in zip(p.start[at], p.windows[at])], object)
-                found.append((p.key[at], content, least, most, text))
+                if len(first):
+                    at = own[order[first]]
+                    texts = [p.data[s:s + n + WINDOW - 1].tobytes() for s, n in zip(p.start[at], p.windows[at])]
+                    found.append((p.key[at], p.content[at], *_least_most(order, first, ids[p.doc[own]]), np.array(texts, object)))
         if not found:
-            return _dealt(np.empty(0, np.int64), 0, contents=wanted, ids=wanted, lengths=wanted, texts=wanted)
+            return pd.DataFrame({c: [] for c in ("part", "chunk", "slots", "ids", "several", "lengths", "texts")})
         keys, contents, least, most, texts = (np.concatenate(x) for x in zip(*found))
         order, first = _grouped(contents)
         least, most = np.minimum.reduceat(least[order], first), np.maximum.reduceat(most[order], first)
-        at = order[first]
-        part, texts = _part(keys[at], n_parts).astype(np.int64), texts[at]
-        # Within a part, equal anchors stay together, for shards of bounded size.
-        order = np.lexsort((keys[at], part))
-        part, texts = part[order], texts[order]
-        out = _dealt(part, key[0], contents=np.stack([keys[at], contents[at]], axis=1)[order],
-                     ids=np.stack([least, most], axis=1)[order], lengths=np.array([len(t) for t in texts], np.int32))
-        cuts = np.append(np.append(0, np.flatnonzero(part[1:] != part[:-1]) + 1), len(part))
-        out["texts"] = [b"".join(texts[a:b]) for a, b in zip(cuts, cuts[1:])]
+        part, slot = _part(keys, 2 * n_parts)[order[first]], (keys[order[first]] >> np.uint64(12)).astype(np.uint8)
+        texts = texts[order[first]]
+        out = _dealt(part, key[0], slots=slot, ids=least, several=least != most,
+                     lengths=np.array([len(t) for t in texts], np.uint16))
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order])) + 1
+        out["texts"] = [b"".join(own) for own in np.split(texts[order], cuts)]
         return out
     return of
 
@@ -208,23 +224,25 @@ def earliest_owner(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.
 
 def _judge_passages(rows: pd.DataFrame) -> pd.DataFrame:
     """For each chunk, the window ranges of its passages that an earlier document than some of
-    theirs has: rows of content, first window, end window, smallest id."""
-    pairs = [np.frombuffer(c, np.uint64).reshape(-1, 2) for c in rows.contents]
-    chunk = np.repeat(np.arange(len(rows)), [len(p) for p in pairs])
-    keys, contents = np.concatenate(pairs).T
-    ids = np.concatenate([np.frombuffer(i, np.int64).reshape(-1, 2) for i in rows.ids])
-    lengths = np.concatenate([np.frombuffer(n, np.int32) for n in rows.lengths])
-    joined, ends = b"".join(rows.texts), np.cumsum(lengths, dtype=np.int64)
+    theirs has: rows of content, first window, end window, smallest id.
+
+    Equal anchors have equal slots, so the part can be sorted in shards of whole slots."""
+    slots, ids, several, lengths = (np.concatenate([np.frombuffer(x, kind) for x in rows[c]]) for c, kind in
+                                    (("slots", np.uint8), ("ids", np.int64), ("several", bool), ("lengths", np.uint16)))
+    chunk = np.repeat(np.arange(len(rows)), [len(x) for x in rows.slots])
+    lengths, joined = lengths.astype(np.int64), b"".join(rows.texts)
+    ends = np.cumsum(lengths)
+    contents = content_hashes(np.frombuffer(joined, np.uint8), ends - lengths, lengths)
     order, first = _grouped(contents)
-    least = np.minimum.reduceat(ids[order, 0], first)
+    least = np.minimum.reduceat(ids[order], first)
     distinct = order[first]
-    which = np.empty(len(contents), np.int64)  # place of each passage among the distinct ones
-    by_key = np.argsort(keys[distinct], kind="stable")
+    by_slot = np.argsort(slots[distinct], kind="stable")
     place = np.empty(len(distinct), np.int64)
-    place[by_key] = np.arange(len(distinct))
+    place[by_slot] = np.arange(len(distinct))
+    which = np.empty(len(contents), np.int64)  # place of each passage among the distinct ones
     which[order] = np.repeat(place, np.diff(np.append(first, len(order))))
-    distinct, least = distinct[by_key], least[by_key]
-    own, size = keys[distinct], np.cumsum(lengths[distinct], dtype=np.int64)
+    distinct, least = distinct[by_slot], least[by_slot]
+    own, size = slots[distinct], np.cumsum(lengths[distinct])
     new = np.append(True, own[1:] != own[:-1])
     shard = np.maximum.accumulate(np.where(new, size // SHARD_BYTES, 0))
     cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
@@ -243,7 +261,7 @@ def _judge_passages(rows: pd.DataFrame) -> pd.DataFrame:
     times = n_ranges[which]
     entry = np.repeat(np.arange(len(which)), times)
     at = first[which[entry]] + np.arange(len(entry)) - np.repeat(np.cumsum(times) - times, times)
-    useful = owner[at] < ids[entry, 1]
+    useful = several[entry] | (owner[at] < ids[entry])
     entry, at = entry[useful], at[useful]
     table = np.stack([contents[entry].view(np.int64), begin[at], end[at], owner[at]], axis=1)
     cuts = np.searchsorted(chunk[entry], np.arange(len(rows) + 1))
@@ -293,9 +311,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     chunk = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(n_chunks))
     texts = docs.select(F.coalesce("doc_id", F.lit(int(NO_ID))).alias("id"), "text", chunk.alias("chunk")).groupBy("chunk")
     anchors = texts.applyInPandas(_chunk_anchors(n_parts), "part bigint, chunk bigint, keys binary")
-    shared = anchors.groupBy("part").applyInPandas(_shared_anchors, "chunk bigint, keys binary")
+    shared = anchors.groupBy("part").applyInPandas(_shared_anchors, "chunk bigint, part bigint, keys binary")
     passages = texts.cogroup(shared.groupBy("chunk")).applyInPandas(
-        _chunk_passages(2 * n_parts), "part bigint, chunk bigint, contents binary, ids binary, lengths binary, texts binary")
+        _chunk_passages(n_parts),
+        "part bigint, chunk bigint, slots binary, ids binary, several binary, lengths binary, texts binary")
     judged = passages.groupBy("part").applyInPandas(_judge_passages, "chunk bigint, ranges binary")
     cleaned = texts.cogroup(judged.groupBy("chunk")).applyInPandas(
         _cleaned, "doc_id bigint, n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary")

@@ -86,17 +86,30 @@ def substring_names(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -
 
 
 def sort_by_doubling(names: np.ndarray) -> np.ndarray:
-    """Suffix order of a string over a large alphabet, by doubling the sorted prefix."""
-    rank, step, n = names.astype(np.int64), 1, len(names)
+    """Suffix order of a string over a large alphabet, by doubling the sorted prefix.
+
+    The first prefixes are as many names as fit one integer."""
+    n, bits = len(names), int(names.max() + 1).bit_length()
+    rank, step = np.zeros(n, np.int64), max(1, 62 // bits)
+    for k in range(step):
+        rank <<= bits
+        rank[:max(0, n - k)] += names[k:] + 1
+    order = np.argsort(rank)
+    slots, key = np.arange(n), rank[order]
     while True:
-        key = rank * (n + 1)
-        key[:-step] += rank[step:] + 1
-        order = np.argsort(key)
-        key = key[order]
-        new = np.append(0, np.cumsum(key[1:] != key[:-1]))
-        rank[order] = new
-        if new[-1] == n - 1:
+        # A group's rank is the place of its first member, so suffixes that are alone keep theirs.
+        new = np.append(True, key[1:] != key[:-1])
+        first = np.flatnonzero(new)
+        sizes = np.diff(np.append(first, len(slots)))
+        rank[order[slots]] = np.repeat(slots[first], sizes)
+        slots = slots[np.repeat(sizes > 1, sizes)]
+        if not len(slots):
             return order
+        tied = order[slots]
+        after = tied + step
+        key = rank[tied] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        place = np.argsort(key)
+        order[slots], key = tied[place], key[place]
         step *= 2
 
 
@@ -146,9 +159,9 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     a, b = live, before[live]
     while len(live):
         differ = words[a] ^ words[b]
-        equal = np.zeros(len(live), np.int32)
-        for k in range(1, 9):
-            equal += (differ & np.uint64((1 << 8 * k) - 1)) == 0
+        # The lowest differing bit, as a power of two, tells the first differing byte.
+        lowest = (differ & (~differ + np.uint64(1))).astype(np.float64)
+        equal = np.where(differ == 0, 8, np.frexp(lowest)[1] - 1 >> 3)
         shared[live] += equal
         on = (equal == 8) & (np.maximum(a, b) + 8 < n)
         live, a, b = live[on], a[on] + 8, b[on] + 8
