@@ -98,13 +98,19 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: i
     bucket, the latter bounded by :data:`MAX_BUCKETS` besides one per source.
     """
     spark = docs.sparkSession
+
+    def by_source(rows: list[tuple], schema: str) -> DataFrame:
+        """One row per source, broadcast unless there are too many."""
+        table = spark.createDataFrame(rows, schema)
+        return F.broadcast(table) if len(rows) <= MAX_BUCKETS else table
+
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = docs.select("doc_id", source_key("source").alias("key"), size.alias("size"), *columns)
     sizes = saved(sized.select("doc_id", "key", "size"), "sizes")
     stats = {r.key: (r.n, r.words) for r in sizes.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("words")).collect()}
     keys = sorted(stats, key=lambda k: (k == "", k))
     per_bucket = max(100, sum(n for n, _ in stats.values()) // MAX_BUCKETS)
-    n_buckets = spark.createDataFrame([(k, -(-stats[k][0] // per_bucket)) for k in keys], "key string, n_buckets bigint")
+    n_buckets = by_source([(k, -(-stats[k][0] // per_bucket)) for k in keys], "key string, n_buckets bigint")
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), "n_buckets")
 
     def bucketed(df: DataFrame) -> DataFrame:
@@ -146,7 +152,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: i
 
     draws = spark.createDataFrame(draws, "key string, source int, shard int, first bigint, n bigint, n_blocks bigint")
     slots = draws.mapInPandas(fill, "key string, shard int, slot bigint, block bigint")
-    sources = spark.createDataFrame(list(zip(keys, words, targets)), "key string, source_size bigint, target double")
+    sources = by_source(list(zip(keys, words, targets)), "key string, source_size bigint, target double")
     return MixPlan(streams, slots, sources, block_words)
 
 
