@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm.common import read_table, saved
+from fleetlens.llm.common import prepare, read_table, saved
 from fleetlens.llm.decontamination import drop_contaminated
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +23,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group."""
+    prepare(spark)
     return drop_near_duplicates(docs)
 
 
@@ -33,11 +34,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts."""
+    prepare(spark)
     return redact_secrets(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to their weights, in blocks of text per output shard."""
+    prepare(spark)
     return mix_sources(docs)
 
 

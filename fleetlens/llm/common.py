@@ -12,8 +12,18 @@ from fleetlens.session import scratch_path, ship_library_to_workers
 HELD_OUT_FOLD = 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+# Whole texts go to Python in batches of this many rows, which bounds a worker's memory.
+BATCH_ROWS = 1000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Settings that the text operators need in a session."""
     ship_library_to_workers()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

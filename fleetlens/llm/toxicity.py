@@ -75,11 +75,12 @@ class Classifier:
         self.shift = 0.0
         self.thresholds: dict[str | None, float] = {}
 
-    def pooled(self, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
-        """Highest answer of each filter in each text, and its words' vectors by distinct word."""
+    def pooled(self, corpus: Corpus) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Highest answer of each filter in each text, the vectors of the distinct words, and all answers
+        by width."""
         vectors = self.embedding[corpus.buckets].sum(axis=1)
         top = np.empty((len(corpus.starts), len(self.bias)), np.float32)
-        self.answers = []
+        answers = []
         for k, taps in enumerate(self.filters):
             n = len(corpus.codes) - len(taps) + 1
             answer = (vectors @ taps[0])[corpus.codes[:n]]
@@ -92,11 +93,11 @@ class Classifier:
                 own[ends - back] = False
             answer[~own[:n]] = -np.inf
             top[:, k * FILTERS:(k + 1) * FILTERS] = np.maximum.reduceat(answer, corpus.starts, axis=0)
-            self.answers.append(answer)
-        return top, vectors
+            answers.append(answer)
+        return top, vectors, answers
 
     def logits(self, corpus: Corpus) -> np.ndarray:
-        top, _ = self.pooled(corpus)
+        top = self.pooled(corpus)[0]
         return np.maximum(top + self.bias, 0) @ self.output + self.offset
 
     def score(self, corpus: Corpus) -> np.ndarray:
@@ -117,7 +118,7 @@ class Classifier:
         for _ in range(epochs):
             for b in rng.permutation(len(batches)):
                 rows, corpus = batches[b]
-                top, vectors = self.pooled(corpus)
+                top, vectors, answers = self.pooled(corpus)
                 hidden = np.maximum(top + self.bias, 0)
                 p = 1 / (1 + np.exp(-np.clip(hidden @ self.output + self.offset, -40, 40)))
                 wrong = (p - y[rows]) / len(rows)
@@ -127,7 +128,7 @@ class Classifier:
                 spread = np.zeros_like(vectors)
                 ends = np.append(corpus.starts[1:], len(corpus.codes))
                 for k, taps in enumerate(self.filters):
-                    own, answer = back[:, k * FILTERS:(k + 1) * FILTERS], self.answers[k]
+                    own, answer = back[:, k * FILTERS:(k + 1) * FILTERS], answers[k]
                     where = np.stack([s + answer[s:min(e, len(answer))].argmax(axis=0)
                                       for s, e in zip(corpus.starts, ends)])
                     grad = decay * taps
@@ -150,13 +151,11 @@ class Classifier:
                     np.add.at(squares, b, (spread[used] ** 2).mean(axis=1, keepdims=True))
                 for b in corpus.buckets[used].T:
                     np.add.at(self.embedding, b, -0.05 * spread[used] / np.sqrt(squares[b]))
-        self.answers = []
 
     def calibrate(self, texts: list[str], y: np.ndarray, langs: list[str | None], least: int = 40) -> None:
         """Shift the scores so that :data:`DECISION` decides best over all, then find the best
         threshold of each language with at least ``least`` rows of both labels together."""
         logits = np.concatenate([self.logits(Corpus(texts[i:i + 256])) for i in range(0, len(texts), 256)])
-        self.answers = []
         self.shift = best_threshold(logits, y) - np.log(DECISION / (1 - DECISION))
         scores = 1 / (1 + np.exp(-np.clip(logits - self.shift, -40, 40)))
         langs = np.array(langs, object)
@@ -213,8 +212,8 @@ def toxicity_score(model: Classifier | None):
         for texts in batches:
             out = np.zeros(len(texts))
             sizes = texts.map(lambda t: len(t or "") + 1).to_numpy()
-            # About 2 million characters at a time bound the memory.
-            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(np.cumsum(sizes) // 2_000_000)) + 1):
+            # About a million characters at a time bound the memory.
+            for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(np.cumsum(sizes) // 1_000_000)) + 1):
                 if model and len(rows):
                     out[rows] = model.score(Corpus(texts.iloc[rows]))
             yield pd.Series(out)
