@@ -67,8 +67,8 @@ def band_keys(runs: np.ndarray) -> np.ndarray:
     return ((keys ^ keys >> np.uint64(29)) * MIX).view(np.int64)
 
 
-@F.pandas_udf("struct<n:bigint,digest:binary,bands:array<bigint>>")
 def _described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Size, digest and band keys of each text's shingle set."""
     for texts in batches:
         rows = []
         for text in texts:
@@ -159,7 +159,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     75 % of their union.  Documents without words are linked with nothing.  A row
     without an id can follow others but represents none.
     """
-    described = docs.select("doc_id", _described("text").alias("d")).select("doc_id", "d.*")
+    describe = F.pandas_udf(_described, "struct<n:bigint,digest:binary,bands:array<bigint>>")
+    described = docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*")
     described = saved(described, "signatures")
     classes = (described.filter("digest is not null and doc_id is not null").groupBy("digest")
                .agg(F.min(F.struct("doc_id", "n", "bands")).alias("m"))
