@@ -3,12 +3,14 @@
 Validation sends unusable rows (empty names, clock errors) to a quarantine
 table with the reason; rows with a null, NaN or infinite value are dropped and
 counted; one reading remains per series and timestamp (the largest value when
-readings conflict).  Writes replace exactly the days they touch, so re-running
-on the same input -- or on input with repeated rows -- leaves the same table.
+readings conflict).  A run merges its rows into the days they belong to, so late
+rows join what earlier runs accepted, and re-running on the same input -- or on
+input with repeated rows -- leaves the same table.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from fleetlens.functions.columns import is_finite
 from fleetlens.operators.timeseries import (DEFAULT_VALID_FROM, DEFAULT_VALID_UNTIL, bad_row_reason, by_day,
                                             clean_samples)
+from fleetlens.session import scratch_path
 
 CLEAN_COLUMNS = ["metric", "instance", "series", "labels", "ts", "value", "day"]
 
@@ -76,13 +79,37 @@ def write_clean(clean: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
+def with_earlier_rows(samples: DataFrame, path: str, valid_from: str, valid_until: str) -> DataFrame:
+    """``samples`` with what earlier runs accepted for the same days, read from the clean table at ``path``."""
+    spark = samples.sparkSession
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path):
+        return samples
+    valid = samples.filter(bad_row_reason(valid_from, valid_until).isNull())
+    days = [r.day for r in valid.select(F.to_date("ts").alias("day")).distinct().collect()]
+    columns = ["metric", "instance", "labels", "ts", "value"]
+    return samples.select(columns).union(read_clean(spark, path).filter(F.col("day").isin(days)).select(columns))
+
+
 def ingest_samples(samples: DataFrame, paths: IngestPaths, valid_from: str = DEFAULT_VALID_FROM,
                    valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
-    """Run the ingest: quarantine, counts and clean table; returns the clean table as written."""
+    """Run the ingest: quarantine, counts and clean table; returns the clean table as written.
+
+    The merged days are written to a new folder first and replace the old ones
+    from there.  Quarantine and counts keep a partition ``run`` for each
+    different input, named by its counts and times.
+    """
     spark = samples.sparkSession
-    quarantine_rows(samples, valid_from, valid_until).write.mode("overwrite").parquet(paths.quarantine)
-    ingest_counts(samples, valid_from, valid_until).write.mode("overwrite").parquet(paths.counts)
-    write_clean(clean_for_table(samples, valid_from, valid_until), paths.clean)
+    times = samples.groupBy("metric").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    counts = ingest_counts(samples, valid_from, valid_until)
+    state = sorted(map(str, counts.join(times, counts["metric"].eqNullSafe(times["metric"])).collect()))
+    run = hashlib.sha256("\n".join(state).encode()).hexdigest()[:16]
+    for found, path in ((quarantine_rows(samples, valid_from, valid_until), paths.quarantine), (counts, paths.counts)):
+        found.write.mode("overwrite").parquet(f"{path}/run={run}")
+    staged = scratch_path(spark, "samples-staged")
+    merged = with_earlier_rows(samples, paths.clean, valid_from, valid_until)
+    write_clean(clean_for_table(merged, valid_from, valid_until), staged)
+    write_clean(read_clean(spark, staged), paths.clean)
     return read_clean(spark, paths.clean)
 
 
