@@ -9,6 +9,8 @@ the sets.  Per-database windows are bounded by that database's history.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -186,12 +188,12 @@ def backup_type_plan(history: DataFrame, modification_level_pct: float = 50.0) -
     return s.select(*DB, F.inline(plans), F.round(changed, 2).alias("changed_pct_estimate"))
 
 
-# Default backup file name template; tokens are filled per database and backup.
-DEFAULT_FILE_NAME_TEMPLATE = (
-    "{ServerName}${InstanceName}_{DatabaseName}_{BackupType}_{Partial}_{CopyOnly}"
-    "_{Year}{Month}{Day}_{Hour}{Minute}{Second}_{FileNumber}.{FileExtension}")
-# Longest path a backup device may have.
+# Parts of a backup's file name, joined by PART_SEPARATOR; a part with a token that does not apply is left out.
+FILE_NAME_PARTS = ("{database}", "{type}", "{copy_only}", "{date}T{time}Z", "{server}", "{instance}")
+PART_SEPARATOR = "--"
+# Longest path a backup device may have, and the hash digits that keep a shortened name unique.
 MAX_BACKUP_PATH = 259
+HASH_DIGITS = 16
 # Backup type names and file extensions by type code.
 BACKUP_TYPE_NAMES = {"D": "FULL", "I": "DIFF", "L": "LOG"}
 BACKUP_EXTENSIONS = {"D": "bak", "I": "bak", "L": "trn"}
@@ -208,46 +210,39 @@ def _map(d: dict, c: Column) -> Column:
     return out
 
 
-def render_backup_path(history: DataFrame, template: str = DEFAULT_FILE_NAME_TEMPLATE,
+def render_backup_path(history: DataFrame, parts: Sequence[str] = FILE_NAME_PARTS,
                        separator: str = "/") -> DataFrame:
-    """Fill the file-name template per backup set and join it to the set's directory.
+    """Fill the tokens of a file name's ``parts`` per backup set and join it to the set's directory.
 
-    Dates are zero-padded; tokens that do not apply (an unnamed instance, not
-    copy-only, not partial, a single file) are dropped with their separator;
-    when the whole path would pass 259 characters the database name is cut
-    (to at least 20 characters) and marked with ``...``.
+    Dates are zero-padded and in UTC.  A part whose token does not apply (an unnamed
+    instance, a backup that is not copy-only) goes with its separator; names
+    themselves are never altered.  A name too long for the device's limit keeps
+    its beginning and ends in a hash of the whole.
     """
-    inst = F.col("instance")
-    server = F.substring_index(inst, "\\", 1)
-    instance_name = F.when(inst.contains("\\"), F.substring_index(inst, "\\", -1)).otherwise(F.lit(""))
-    db_fs = F.trim(remove_path_unsafe("database_name"))
-    ts = F.col("backup_start_date")
-    # Date and time parts in UTC, independent of the session time zone.
-    day = utc_date(ts)
-    secs = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    inst, day = F.col("instance"), utc_date("backup_start_date")
+    secs = F.pmod(F.unix_seconds("backup_start_date"), F.lit(86400))
     directory = F.regexp_extract("physical_device_name", r"^(.*)[/\\][^/\\]*$", 1)
-    fields = {
-        "{ServerName}": server, "{InstanceName}": instance_name,
-        "{BackupType}": _map(BACKUP_TYPE_NAMES, F.col("type")), "{Partial}": F.lit(""),
-        "{CopyOnly}": F.when(F.col("is_copy_only"), F.lit("COPY_ONLY")).otherwise(F.lit("")),
-        "{Year}": F.year(day).cast("string"), "{Month}": _pad2(F.month(day)), "{Day}": _pad2(F.dayofmonth(day)),
-        "{Hour}": _pad2(F.floor(secs / 3600)), "{Minute}": _pad2(F.floor(secs % 3600 / 60)), "{Second}": _pad2(secs % 60),
-        "{FileNumber}": F.lit(""), "{FileExtension}": _map(BACKUP_EXTENSIONS, F.col("type")),
+    tokens = {
+        "{database}": F.trim(remove_path_unsafe("database_name")), "{server}": F.substring_index(inst, "\\", 1),
+        "{instance}": F.when(inst.contains("\\"), F.substring_index(inst, "\\", -1)),
+        "{type}": _map(BACKUP_TYPE_NAMES, F.col("type")), "{copy_only}": F.when(F.col("is_copy_only"), F.lit("copy")),
+        "{date}": F.concat(F.year(day).cast("string"), _pad2(F.month(day)), _pad2(F.dayofmonth(day))),
+        "{time}": F.concat(_pad2(F.floor(secs / 3600)), _pad2(F.floor(secs % 3600 / 60)), _pad2(secs % 60)),
     }
-    name = F.lit(template)
-    for token, value in fields.items():
-        name = F.replace(name, F.lit(token), F.coalesce(value, F.lit("")))
-    # Dropped tokens leave doubled or dangling separators behind.
-    name = F.regexp_replace(name, "_{2,}", "_")
-    name = F.regexp_replace(F.regexp_replace(name, r"_\.", "."), r"\$_", "_")
-    base_len = F.length(directory) + len(separator) + F.length(F.replace(name, F.lit("{DatabaseName}"), db_fs))
-    keep = F.greatest(F.lit(20), F.length(db_fs) + MAX_BACKUP_PATH - base_len - 3)
-    db_part = F.when(base_len > MAX_BACKUP_PATH, F.concat(db_fs.substr(F.lit(1), keep), F.lit("..."))).otherwise(db_fs)
-    file_name = F.replace(name, F.lit("{DatabaseName}"), db_part)
+
+    def filled(part: str) -> Column:
+        pieces = re.split(r"(\{\w+\})", part)
+        return F.concat(*[tokens[x] if x in tokens else F.lit(x) for x in pieces if x])
+
+    extension = F.concat(F.lit("."), _map(BACKUP_EXTENSIONS, F.col("type")))
+    name = F.concat_ws(PART_SEPARATOR, *map(filled, parts))
+    room = F.lit(MAX_BACKUP_PATH - len(separator)) - F.length(directory) - F.length(extension)
+    digits = F.substring(F.sha2(name, 256), 1, HASH_DIGITS)
+    short = F.concat(F.substring(name, F.lit(1), F.greatest(room - HASH_DIGITS, F.lit(0))), digits)
+    file_name = F.concat(F.when(F.length(name) > room, short).otherwise(name), extension)
+    path = F.concat(directory, F.lit(separator), file_name)
     return history.select("backup_set_id", *DB, "type", "backup_start_date", directory.alias("directory"),
-                          file_name.alias("file_name"),
-                          F.concat(directory, F.lit(separator), file_name).alias("path"),
-                          F.length(F.concat(directory, F.lit(separator), file_name)).alias("path_length"))
+                          file_name.alias("file_name"), path.alias("path"), F.length(path).alias("path_length"))
 
 
 def recovery_point_gaps(history: DataFrame, as_of: str, window_days: int = 7,

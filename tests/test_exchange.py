@@ -271,8 +271,12 @@ def test_backup_paths_shorten_long_database_names(spark):
          (2, "srv", "db", "L", dt.datetime(2026, 2, 3, 4, 5, 6), None, None, None, None, None, False, False, False,
           1, "/var/opt/mssql/backup/y.trn")], SCHEMAS["backup_history"])
     got = {r.backup_set_id: r for r in bk.render_backup_path(h).collect()}
-    assert got[1].path_length <= 259 and "..." in got[1].file_name and "COPY_ONLY" in got[1].file_name
-    assert got[2].file_name == "srv_db_LOG_20260203_040506.trn"
+    assert got[1].path_length == 259 and got[1].file_name.startswith("ddd")
+    assert got[2].file_name == "db--LOG--20260203T040506Z--srv.trn"
+    named = h.filter("backup_set_id = 1").withColumn("database_name", F.lit("db"))
+    names = {bk.render_backup_path(named.withColumn("instance", F.lit(i))).first().file_name
+             for i in ("srv__a\\INST", "srv_a\\INST")}
+    assert names == {"db--FULL--copy--20260203T040506Z--srv__a--INST.bak", "db--FULL--copy--20260203T040506Z--srv_a--INST.bak"}
 
 
 def test_backup_type_plan_escalates(spark):

@@ -92,5 +92,5 @@ def test_exclusion_wins_and_underscore_is_literal(spark):
 
 def test_backup_paths_stay_within_the_device_limit(spark, sf_dir):
     rows = bplans.render_backup_path(spark, sf_dir).collect()
-    assert rows and all(r.path_length <= 259 or len(r.directory) > 200 for r in rows)
+    assert rows and all(r.path_length <= 259 for r in rows)
     assert all("{" not in r.file_name for r in rows)
