@@ -40,9 +40,13 @@ BATCH = "batch_id"
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None,
                 file_glob: str | None = None) -> DataFrame:
-    """A file stream of one fleet table: Parquet files under ``folder`` with the table's schema."""
+    """A file stream of one fleet table: Parquet files under ``folder`` with the table's schema.
+
+    With ``file_glob``, only the files of that name, or those in it if it names a folder."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    if file_glob:
+    if file_glob and _is_folder(spark, f"{folder}/{file_glob}"):
+        folder = f"{folder}/{file_glob}"
+    elif file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -61,6 +65,12 @@ def run_available(*writers) -> None:
             raise query.exception()
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
