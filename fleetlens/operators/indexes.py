@@ -144,3 +144,41 @@ def maintenance_candidates(plan: DataFrame, stale: DataFrame) -> DataFrame:
     both = idx.join(sts, OBJECT_KEY, "full_outer")
     return both.select(*OBJECT_KEY, F.coalesce("needs_index", F.lit(False)).alias("needs_index"),
                        F.coalesce("needs_stats", F.lit(False)).alias("needs_stats"))
+
+
+def _bracketed(*names: str) -> Column:
+    """Dotted names in square brackets, every closing bracket in them doubled."""
+    return F.concat_ws(".", *[F.concat(F.lit("["), F.replace(F.col(n), F.lit("]"), F.lit("]]")), F.lit("]"))
+                              for n in names])
+
+
+def maintenance_commands(index_stats: DataFrame) -> DataFrame:
+    """The ordered commands that carry out each instance's index plan and refresh its
+    stale statistics: indexes first, the largest first, then the most modified statistics.
+
+    A partition is named only where its index has several.  Indexes without a
+    name are left out.
+    """
+    from fleetlens.operators.relational import number_within_groups
+
+    table = _bracketed("database_name", "schema_name", "object_name")
+    names = index_stats.groupBy(*INDEX_KEY).agg(F.min("index_name").alias("index_name"),
+                                                F.countDistinct("partition_number").alias("n_partitions"))
+    rebuild = F.col("action").isin(REBUILD_ONLINE, REBUILD_OFFLINE)
+    index_command = F.concat_ws(
+        " ", F.lit("ALTER INDEX"), _bracketed("index_name"), F.lit("ON"), table,
+        F.when(rebuild, F.lit("REBUILD")).otherwise(F.lit("REORGANIZE")),
+        F.when(F.col("n_partitions") > 1, F.concat(F.lit("PARTITION = "), F.col("partition_number"))),
+        F.when(F.col("action") == REBUILD_ONLINE, F.lit("WITH (ONLINE = ON)")))
+    indexes = (maintenance_plan(index_stats).filter(F.col("action").isNotNull()).join(names, INDEX_KEY)
+               .filter(F.col("index_name").isNotNull())
+               .select(*INDEX_KEY, "partition_number", F.lit("").alias("statistics_name"), F.lit(0).alias("kind"),
+                       F.col("page_count").alias("weight"), index_command.alias("command")))
+    statistics_command = F.concat_ws(" ", F.lit("UPDATE STATISTICS"), table, _bracketed("statistics_name"))
+    statistics = stale_statistics(index_stats).filter("stale").select(
+        *OBJECT_KEY, F.lit(0).alias("index_id"), F.lit(0).alias("partition_number"), "statistics_name",
+        F.lit(1).alias("kind"), F.col("modification_counter").alias("weight"), statistics_command.alias("command"))
+    order = [F.col("kind"), F.col("weight").desc(), F.col("database_name"), F.col("schema_name"), F.col("object_name"),
+             F.col("index_id"), F.col("partition_number"), F.col("statistics_name")]
+    return number_within_groups(indexes.unionByName(statistics), ["instance"], order, "position").select(
+        "instance", "position", "database_name", "command")

@@ -72,6 +72,25 @@ def queue_latency(states: DataFrame, replicas: DataFrame) -> DataFrame:
         drain_seconds("redo_queue_size", "redo_rate").alias("redo_latency_sec"))
 
 
+def with_primary_commit(states: DataFrame) -> DataFrame:
+    """Distinct snapshot rows with their snapshot's primary commit time, and whether it has a primary row.
+
+    One shuffle by (observer, snapshot, database) serves both the de-duplication
+    and the window that finds the primary's row.
+    """
+    snaps = states.repartition("instance", "ts", "group_database_id").dropDuplicates(SNAPSHOT_KEY)
+    w = Window.partitionBy("instance", "ts", "group_database_id", "group_id")
+    is_primary = F.coalesce(F.col("is_primary_replica"), F.lit(False))
+    return (snaps.withColumn("_has_primary", F.max(is_primary.cast("int")).over(w))
+            .withColumn("primary_last_commit_time", F.max(F.when(is_primary, F.col("last_commit_time"))).over(w)))
+
+
+def seconds_behind() -> Column:
+    """Whole seconds a row's last commit is behind its primary's; a missing time counts as no lag."""
+    behind = F.unix_seconds("primary_last_commit_time") - F.unix_seconds("last_commit_time")
+    return F.coalesce(behind, F.lit(0)).cast("bigint")
+
+
 def replica_lag(states: DataFrame, replicas: DataFrame) -> DataFrame:
     """Seconds each secondary's last commit is behind the primary's, per snapshot.
 
@@ -79,21 +98,40 @@ def replica_lag(states: DataFrame, replicas: DataFrame) -> DataFrame:
     snapshot, group and database; whole seconds are compared (each time
     truncated to the second) and a missing time counts as no lag.
     """
-    # One shuffle by (observer, snapshot, database) serves both the
-    # de-duplication and the per-snapshot window that finds the primary's row,
-    # instead of a self-join that would read and shuffle the states twice.
-    snaps = (states.repartition("instance", "ts", "group_database_id").dropDuplicates(SNAPSHOT_KEY))
-    w = Window.partitionBy("instance", "ts", "group_database_id", "group_id")
-    is_primary = F.coalesce(F.col("is_primary_replica"), F.lit(False))
-    with_primary = (snaps.withColumn("_has_primary", F.max(is_primary.cast("int")).over(w))
-                    .withColumn("primary_last_commit_time",
-                                F.max(F.when(is_primary, F.col("last_commit_time"))).over(w)))
     cfg = replicas.select("group_id", "replica_id", "replica_server_name")
-    joined = (with_primary.filter(~F.col("is_local") & (F.col("_has_primary") == 1))
+    joined = (with_primary_commit(states).filter(~F.col("is_local") & (F.col("_has_primary") == 1))
               .join(cfg, ["group_id", "replica_id"], "inner"))
-    behind = F.unix_seconds("primary_last_commit_time") - F.unix_seconds("last_commit_time")
     return joined.select(
         "instance", "ts", "replica_id", "group_database_id", "replica_server_name", "database_name",
-        F.coalesce(behind, F.lit(0)).cast("bigint").alias("secs_behind_primary"),
-        "primary_last_commit_time", F.col("last_commit_time").alias("secondary_last_commit_time"),
+        seconds_behind().alias("secs_behind_primary"), "primary_last_commit_time", F.col("last_commit_time").alias("secondary_last_commit_time"),
         F.col("last_redone_time").alias("secondary_last_redone_time"))
+
+
+def outages(states: DataFrame, replicas: DataFrame) -> DataFrame:
+    """Each outage of a database replica as its observer saw it: a longest run of
+    snapshots that are not healthy, with its worst state, largest commit lag, end
+    and the time at which the replica had caught up.
+
+    A window holds one replica's snapshots of one database.  The time of catching
+    up is found on the reversed order, where it is a running value.
+    """
+    cfg = (replicas.groupBy("group_id", "replica_id")
+           .agg(F.min("replica_server_name").alias("replica_server_name")).withColumn("_known", F.lit(True)))
+    behind = F.when(F.col("_known") & (F.col("_has_primary") == 1), seconds_behind())
+    key = ["instance", "replica_id", "group_database_id"]
+    rows = (with_primary_commit(states).filter(~F.col("is_local")).join(cfg, ["group_id", "replica_id"], "left")
+            .select(*key, "ts", "replica_server_name", behind.alias("behind"),
+                    F.col("synchronization_health_desc").alias("health"),
+                    (~F.col("synchronization_health_desc").eqNullSafe("HEALTHY")).alias("down")))
+    by_time = Window.partitionBy(*key).orderBy("ts")
+    later = Window.partitionBy(*key).orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.col("down") & ~F.lag("down", 1, False).over(by_time)
+    runs = (rows.withColumn("next_ts", F.lead("ts").over(by_time)).withColumn("begins", begins.cast("int"))
+            .withColumn("caught_up", F.min(F.when(F.col("behind") <= 0, F.col("ts"))).over(later))
+            .withColumn("run", F.sum("begins").over(by_time)).filter("down"))
+    return runs.groupBy(*key, "run").agg(
+        F.min("ts").alias("started"), F.max("replica_server_name").alias("replica_server_name"),
+        F.max_by("next_ts", "ts").alias("ended"), F.count("*").alias("n_snapshots"),
+        F.when(F.max((F.col("health") == "NOT_HEALTHY").cast("int")) == 1, "NOT_HEALTHY")
+        .otherwise("PARTIALLY_HEALTHY").alias("worst_health"),
+        F.max("behind").alias("max_secs_behind"), F.max_by("caught_up", "ts").alias("caught_up")).drop("run")

@@ -81,9 +81,9 @@ def label_filter(samples: DataFrame, metric: str | None = None,
         elif op == "!=":
             cond = v != value
         elif op == "=~":
-            cond = v.rlike(f"^(?:{value})$")
+            cond = v.rlike(f"\\A(?:{value})\\z")
         elif op == "!~":
-            cond = ~v.rlike(f"^(?:{value})$")
+            cond = ~v.rlike(f"\\A(?:{value})\\z")
         else:
             raise ValueError(f"unknown matcher {op!r}")
         df = df.filter(cond)

@@ -39,10 +39,10 @@ def ring_buffer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.malformed_records(read_table(spark, data_dir, "ring_buffer"))
 
 
-def buffer_pool_usage(spark: SparkSession, data_dir: str, buffer_pages: DataFrame | None = None) -> DataFrame:
+def buffer_pool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cached MB per instance and database from buffer descriptors (one row per cached
     page), named through the file list."""
-    pages = buffer_pages if buffer_pages is not None else read_table(spark, data_dir, "buffer_pages")
+    pages = read_table(spark, data_dir, "buffer_pages").dropDuplicates(["instance", "database_id", "file_id", "page_id"])
     names = (read_table(spark, data_dir, "db_files").groupBy("instance", "database_id")
              .agg(F.min("database_name").alias("database_name")))
     return (diag.buffer_pool_usage(pages).join(names, ["instance", "database_id"], "left")
@@ -93,3 +93,11 @@ SELECT instance, database_id, file_id, ts, prev_ts,
        reset
 FROM d
 """
+
+BUFFER_POOL_USAGE_SQL = """
+WITH p AS (SELECT instance, database_id, count(*) AS cached_pages
+           FROM (SELECT DISTINCT instance, database_id, file_id, page_id FROM buffer_pages) GROUP BY ALL),
+n AS (SELECT instance, database_id, min(database_name) AS database_name FROM db_files GROUP BY ALL)
+SELECT p.instance, p.database_id, n.database_name, p.cached_pages, p.cached_pages * 8 // 1024 AS cached_mb
+FROM p LEFT JOIN n USING (instance, database_id)
+"""

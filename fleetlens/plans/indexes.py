@@ -44,6 +44,11 @@ def maintenance_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.maintenance_candidates(ix.maintenance_plan(stats), ix.stale_statistics(stats, 10.0))
 
 
+def maintenance_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered index and statistics commands of each instance."""
+    return ix.maintenance_commands(_stats(spark, data_dir))
+
+
 _KEY = "instance, database_name, schema_name, object_name, index_id"
 _OBJ = "instance, database_name, schema_name, object_name"
 
@@ -110,3 +115,23 @@ s AS (SELECT DISTINCT {_OBJ} FROM ({STALE_STATISTICS_SQL}) WHERE stale)
 SELECT {_OBJ}, bool_or(src = 'i') AS needs_index, bool_or(src = 's') AS needs_stats
 FROM (SELECT *, 'i' AS src FROM i UNION ALL SELECT *, 's' FROM s) GROUP BY ALL
 """
+
+_TABLE_SQL = "'[' || replace({0}database_name, ']', ']]') || '].[' || replace({0}schema_name, ']', ']]') || '].[' || " \
+             "replace({0}object_name, ']', ']]') || ']'"
+
+MAINTENANCE_SCRIPT_SQL = f"""
+WITH n AS (SELECT {_KEY}, min(index_name) AS index_name, count(DISTINCT partition_number) AS parts
+           FROM index_stats GROUP BY ALL HAVING min(index_name) IS NOT NULL),
+c AS (SELECT p.instance, p.database_name, 0 AS kind, p.priority AS place,
+             'ALTER INDEX [' || replace(n.index_name, ']', ']]') || '] ON ' || {_TABLE_SQL.format('p.')}
+             || CASE p.action WHEN 'REORGANIZE' THEN ' REORGANIZE' ELSE ' REBUILD' END
+             || CASE WHEN n.parts > 1 THEN ' PARTITION = ' || p.partition_number ELSE '' END
+             || CASE p.action WHEN 'REBUILD_ONLINE' THEN ' WITH (ONLINE = ON)' ELSE '' END AS command
+      FROM ({MAINTENANCE_PRIORITY_SQL}) p JOIN n USING ({_KEY})
+      UNION ALL
+      SELECT instance, database_name, 1, row_number() OVER (ORDER BY modification_counter DESC, database_name, schema_name,
+                                                            object_name, statistics_name),
+             'UPDATE STATISTICS ' || {_TABLE_SQL.format('')} || ' [' || replace(statistics_name, ']', ']]') || ']'
+      FROM ({STALE_STATISTICS_SQL}) WHERE stale)
+SELECT instance, row_number() OVER (PARTITION BY instance ORDER BY kind, place) AS position, database_name, command FROM c
+"""

@@ -9,7 +9,7 @@ result; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import label, label_entries, series_from_entries
@@ -55,14 +55,14 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ read rate panel
 
-def rate_by_database(spark: SparkSession, data_dir: str, metric: str, column: str,
-                     window_seconds: int = 300) -> DataFrame:
+def rate_by_database(samples: DataFrame, metric: str, column: str, window_seconds: int = 300,
+                     database: Column | None = None) -> DataFrame:
     """Reset-corrected per-second rate of a counter per series and window, summed
-    over the series of each instance and ``database`` label."""
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), [metric], chunk=ts_ops.by_bucket(window_seconds))
+    over the series of each instance and ``database`` (by default the label of that name)."""
+    clean = ts_ops.clean_samples(samples, [metric], chunk=ts_ops.by_bucket(window_seconds))
     rates = ts_ops.window_rate(clean)
     return (rates.groupBy(F.col("chunk").alias("window_start"), "instance",
-                          label("database").alias("database"))
+                          (label("database") if database is None else database).alias("database"))
             .agg(F.sum("rate").alias(column)))
 
 
@@ -72,13 +72,13 @@ def read_rate_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
     Dashboard panel: reset-corrected rate of ``db_read_bytes_total`` per series
     and window, summed over the series of each instance and ``database`` label.
     """
-    return rate_by_database(spark, data_dir, READ_BYTES_METRIC, "read_bytes_per_sec")
+    return rate_by_database(_samples(spark, data_dir), READ_BYTES_METRIC, "read_bytes_per_sec")
 
 
 def write_rate_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes written per second per instance and database in five-minute windows
     (the write side of the read-rate panel)."""
-    return rate_by_database(spark, data_dir, WRITE_BYTES_METRIC, "write_bytes_per_sec")
+    return rate_by_database(_samples(spark, data_dir), WRITE_BYTES_METRIC, "write_bytes_per_sec")
 
 
 def _rate_by_database_sql(metric: str, column: str) -> str:
@@ -121,8 +121,12 @@ def wait_irate_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     readings of each series in ``(t - 15 min, t]``, averaged over the series of
     each instance and metric.
     """
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), WAIT_METRICS,
-                                 chunk=ts_ops.by_step(900))
+    return wait_irates(_samples(spark, data_dir))
+
+
+def wait_irates(samples: DataFrame) -> DataFrame:
+    """The instant wait-time rates of :func:`wait_irate_by_instance` over given samples."""
+    clean = ts_ops.clean_samples(samples, WAIT_METRICS, chunk=ts_ops.by_step(900))
     irates = ts_ops.instant_rate(clean)
     return irates.groupBy("step", "instance", "metric").agg(F.avg("irate").alias("per_sec"))
 
@@ -143,7 +147,12 @@ GROUP BY step, instance, metric
 
 def cpu_avg_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average CPU percent per instance in five-minute buckets, with the sample count."""
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), [CPU_METRIC], chunk=ts_ops.by_bucket(300))
+    return cpu_averages(_samples(spark, data_dir))
+
+
+def cpu_averages(samples: DataFrame) -> DataFrame:
+    """The CPU averages of :func:`cpu_avg_by_instance` over given samples."""
+    clean = ts_ops.clean_samples(samples, [CPU_METRIC], chunk=ts_ops.by_bucket(300))
     return (ts_ops.bucket_mean_by(clean, ["instance"])
             .select("bucket_start", "instance", F.col("avg_value").alias("avg_cpu"), "n_samples"))
 

@@ -28,6 +28,12 @@ def replica_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.replica_lag(*_inputs(spark, data_dir))
 
 
+def replica_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage of a database replica: when it began and ended, its largest lag and
+    when the replica had caught up."""
+    return rep.outages(*_inputs(spark, data_dir))
+
+
 _SNAPSHOTS_SQL = """
 SELECT DISTINCT ON (instance, ts, replica_id, group_database_id) * FROM replica_states"""
 
@@ -68,3 +74,24 @@ JOIN s p ON p.instance = rs.instance AND p.ts = rs.ts AND p.group_id = rs.group_
 JOIN replicas r ON rs.group_id = r.group_id AND rs.replica_id = r.replica_id
 WHERE NOT rs.is_local
 """
+
+REPLICA_OUTAGE_REPORT_SQL = f"""
+WITH lag AS ({REPLICA_LAG_REPORT_SQL}),
+s AS (SELECT x.instance, x.replica_id, x.group_database_id, x.ts, r.replica_server_name, lag.secs_behind_primary AS behind,
+             x.synchronization_health_desc AS health, x.synchronization_health_desc IS DISTINCT FROM 'HEALTHY' AS down
+      FROM ({_SNAPSHOTS_SQL}) x LEFT JOIN lag USING (instance, ts, replica_id, group_database_id)
+      LEFT JOIN replicas r ON x.group_id = r.group_id AND x.replica_id = r.replica_id WHERE NOT x.is_local),
+g AS (SELECT *, count(*) FILTER (WHERE NOT down) OVER (PARTITION BY instance, replica_id, group_database_id ORDER BY ts) AS run
+      FROM s),
+o AS (SELECT instance, replica_id, group_database_id, min(ts) AS started, max(ts) AS last_ts,
+             max(replica_server_name) AS replica_server_name, count(*) AS n_snapshots,
+             CASE WHEN bool_or(health = 'NOT_HEALTHY') THEN 'NOT_HEALTHY' ELSE 'PARTIALLY_HEALTHY' END AS worst_health,
+             max(behind) AS max_secs_behind
+      FROM g WHERE down GROUP BY instance, replica_id, group_database_id, run)
+SELECT o.instance, o.replica_id, o.group_database_id, started, any_value(o.replica_server_name) AS replica_server_name,
+       min(s.ts) AS ended, any_value(n_snapshots) AS n_snapshots, any_value(worst_health) AS worst_health,
+       any_value(max_secs_behind) AS max_secs_behind, min(s.ts) FILTER (WHERE s.behind <= 0) AS caught_up
+FROM o LEFT JOIN s ON s.instance = o.instance AND s.replica_id = o.replica_id
+                  AND s.group_database_id = o.group_database_id AND s.ts > o.last_ts
+GROUP BY o.instance, o.replica_id, o.group_database_id, started
+"""

@@ -80,6 +80,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("index_type", T.ShortType()), ("statistics_name", _S), ("partition_number", _I),
         ("extended_info", _S), ("command", _S), ("command_type", _S), ("start_time", _TS),
         ("end_time", _TS), ("error_number", _I), ("error_message", _S)),
+    "buffer_pages": _schema(("instance", _S), ("database_id", _I), ("file_id", _I), ("page_id", _L),
+                            ("page_type", _S), ("is_modified", _B)),
+    "host_logs": _schema(("host", _S), ("collected_at", _TS), ("tool", _S), ("line_no", _I), ("line", _S)),
 }
 
 

@@ -150,25 +150,32 @@ PROCESS_LOG_LAYOUTS = {
 }
 
 
-def parse_process_log(lines: DataFrame, kind: str, host_col: str = "host", text_col: str = "value") -> DataFrame:
-    """Split whitespace-separated tool output into typed columns per host.
+# Words of the header lines that the tools repeat within a listing.
+PROCESS_LOG_HEADERS = {"ps": r"^USER\s", "vmstat": r"^(procs\b|r\s+b\s)", "iostat": r"^(Device\b|Linux\b|avg-cpu)"}
 
-    Header and blank lines, and lines whose fields do not cast, are dropped;
-    the last ``ps`` column keeps the rest of the line (commands contain blanks).
+
+def split_process_log(lines: DataFrame, kind: str, text_col: str = "value") -> DataFrame:
+    """``lines`` without headers, each with its white-space separated ``fields`` (null
+    when their number is not the tool's, as in a line cut short).
+
+    The last ``ps`` field is the rest of the line, as commands contain blanks.
     """
-    layout = PROCESS_LOG_LAYOUTS[kind]
-    n = len(layout)
-    text = F.trim(F.col(text_col))
+    n = len(PROCESS_LOG_LAYOUTS[kind])
+    text = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"^\s+|\s+$", "")
     fields = F.split(text, r"\s+", n if kind == "ps" else -1)
-    cols = [F.col(host_col).alias("host")]
-    checks = [F.size(fields) == n]
-    for i, (name, typ) in enumerate(layout):
-        raw = fields[i]
-        val = raw if typ == "string" else raw.try_cast(typ)
-        cols.append(val.alias(name))
-        if typ != "string":
-            checks.append(val.isNotNull())
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return lines.filter(text != "").select(*cols, ok.alias("_ok")).filter("_ok").drop("_ok")
+    return (lines.filter(~text.rlike(PROCESS_LOG_HEADERS[kind]))
+            .withColumn("fields", F.when((text != "") & (F.size(fields) == n), fields)))
+
+
+def parse_process_log(lines: DataFrame, kind: str, keep: Sequence[str] = ("host",),
+                      text_col: str = "value") -> DataFrame:
+    """Typed columns of the lines that have all fields, beside the columns ``keep``; a
+    field that does not fit its type, like a ``-``, is null."""
+    typed = [F.col("fields")[i].try_cast(t).alias(c) for i, (c, t) in enumerate(PROCESS_LOG_LAYOUTS[kind])]
+    return split_process_log(lines, kind, text_col).filter(F.col("fields").isNotNull()).select(*keep, *typed)
+
+
+def count_cut_lines(lines: DataFrame, kind: str, text_col: str = "value") -> DataFrame:
+    """Per host, the lines that :func:`parse_process_log` leaves out: empty or without all fields."""
+    cut = split_process_log(lines, kind, text_col).filter(F.col("fields").isNull())
+    return cut.groupBy("host").agg(F.count("*").alias("n_lines"))
