@@ -141,8 +141,12 @@ def first_sighting(parsed: DataFrame) -> DataFrame:
 
 def memory_pressure_events(ring: DataFrame) -> DataFrame:
     """Typed resource-monitor events with wall-clock times, once per event."""
-    ev = first_sighting(parse_records(ring, RESOURCE_MONITOR, RESOURCE_RECORD_SCHEMA))
-    return ev.select(
+    return first_sighting(parse_records(ring, RESOURCE_MONITOR, RESOURCE_RECORD_SCHEMA)).select(*memory_event_columns())
+
+
+def memory_event_columns() -> list[str | Column]:
+    """The columns of a memory event, from the row that :func:`first_sighting` gives."""
+    return [
         "instance", "ticks", event_time().alias("event_time"),
         F.col("x.ResourceMonitor.Notification").alias("notification"),
         F.col("x.ResourceMonitor.IndicatorsSystem").alias("indicators_system"),
@@ -152,7 +156,7 @@ def memory_pressure_events(ring: DataFrame) -> DataFrame:
         F.col("x.MemoryRecord.TotalPhysicalMemory").alias("total_physical_kb"),
         F.col("x.MemoryRecord.AvailablePhysicalMemory").alias("available_physical_kb"),
         F.col("x.MemoryRecord.TotalPageFile").alias("total_page_file_kb"),
-        F.col("x.MemoryRecord.AvailablePageFile").alias("available_page_file_kb"))
+        F.col("x.MemoryRecord.AvailablePageFile").alias("available_page_file_kb")]
 
 
 def scheduler_cpu_history(ring: DataFrame) -> DataFrame:

@@ -11,9 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from fleetlens.operators.ingest import CLEAN_SCHEMA
 from fleetlens.plans.metrics import clean_samples_sql
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
@@ -25,37 +23,33 @@ def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str
     return os.path.join(out, "data"), os.path.join(out, "checkpoint")
 
 
-def _source(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+# Part files that a micro-batch reads at most, so that the first one does not hold the whole backlog.
+MAX_FILES = 1000
+
+
+def _source(spark: SparkSession, data_dir: str, table: str, max_files: int = MAX_FILES) -> DataFrame:
     return jobs.read_stream(spark, data_dir, table, max_files, file_glob=f"{table}.parquet")
 
 
 def samples_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream samples into the clean day-partitioned table, dropping repeated
-    readings within a 60-second watermark; late and bad rows go to side tables."""
+    """Stream samples into the clean day-partitioned table, one reading per series and
+    time; bad rows go to a side table, and late ones are listed in one."""
     data, ckpt = _dirs(spark, "samples-stream-ingest", out_dir)
     return jobs.stream_ingest(spark, _source(spark, data_dir, "samples"), data, ckpt)
 
 
-def clean_stream(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The clean samples table read as a stream (it is append-only)."""
-    schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField(jobs.BATCH, T.LongType())])
-    return spark.readStream.schema(schema).parquet(clean_path)
-
-
 def stream_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming CPU rollups per instance in tumbling 5-minute and sliding 15-minute
-    windows, over the stream-ingested clean samples."""
+    windows, published once the watermark passes and complete at the end."""
     data, ckpt = _dirs(spark, "stream-rollup", out_dir)
-    jobs.stream_ingest(spark, _source(spark, data_dir, "samples"), os.path.join(data, "ingest"),
-                       os.path.join(ckpt, "ingest"))
-    clean = clean_stream(spark, os.path.join(data, "ingest", "clean"))
-    return jobs.stream_rollup(spark, clean, os.path.join(data, "rollup"), os.path.join(ckpt, "rollup"))
+    return jobs.stream_rollup(spark, _source(spark, data_dir, "samples"), data, ckpt)
 
 
 def stream_counter_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming per-second counter rates with the previous reading kept as state."""
     data, ckpt = _dirs(spark, "stream-counter-rate", out_dir)
-    return jobs.stream_counter_rate(spark, _source(spark, data_dir, "samples"), data, ckpt)
+    return jobs.stream_counter_rate(spark, _source(spark, data_dir, "samples"), read_table(spark, data_dir, "samples"),
+                                    data, ckpt)
 
 
 def stream_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ on a cluster the same writers run with a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable, Iterator
 
@@ -23,13 +24,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from fleetlens.functions.columns import is_finite, series_key, sorted_labels, utc_date
+from fleetlens.functions.columns import is_finite, label_entries, series_key, utc_date
 from fleetlens.operators import diagnostics as diag
 from fleetlens.operators import forecast as fc
 from fleetlens.operators import replication as rep
-from fleetlens.operators.ingest import CLEAN_COLUMNS
-from fleetlens.operators.timeseries import SERIES, bad_row_reason, bucket_floor
+from fleetlens.operators.ingest import (CLEAN_SCHEMA, clean_for_table, ingest_counts, quarantine_rows, read_clean,
+                                        write_clean)
+from fleetlens.operators.timeseries import (DEFAULT_VALID_FROM, DEFAULT_VALID_UNTIL, SERIES, bad_row_reason,
+                                            bucket_floor, by_day, clean_samples, counter_delta)
 from fleetlens.session import ship_library_to_workers
 from fleetlens.sources.tables import SCHEMAS
 
@@ -83,117 +87,177 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows written by earlier batches (all batches when ``before`` is None)."""
-    if not _exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
+    """Rows written by earlier batches (all batches when ``before`` is None); none if there
+    is no output yet."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    schema = StructType(list(schema.fields)).add(BATCH, "long")
+    df = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
     return df if before is None else df.filter(F.col(BATCH) < before)
 
 
+def _last_batch(spark: SparkSession, path: str) -> int:
+    return read_batches(spark, path, PROGRESS_SCHEMA).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+
+
 # ------------------------------------------------------------------ sample ingest
 
-def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60) -> Callable[[DataFrame, int], None]:
+PROGRESS_SCHEMA = "max_ts timestamp"
+
+
+def _watermark(spark: SparkSession, out_dir: str, before: int | None, seconds: int) -> dt.datetime | None:
+    """The largest ts of the batches before ``before``, less ``seconds``; null before the first reading."""
+    seen = read_batches(spark, os.path.join(out_dir, "progress"), PROGRESS_SCHEMA, before)
+    return seen.agg((F.max("max_ts") - F.make_dt_interval(secs=F.lit(seconds))).alias("mark")).first().mark
+
+
+def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60, valid_from: str = DEFAULT_VALID_FROM,
+                        valid_until: str = DEFAULT_VALID_UNTIL) -> Callable[[DataFrame, int], None]:
     """The per-batch step of the streaming sample ingest.
 
-    The watermark is the largest ``ts`` seen by earlier batches minus
-    ``watermark_seconds``.  Rows older than it are late and go to ``late/``;
-    bad rows go to ``quarantine/``; the rest are reduced to one reading per
-    series and ts (largest value), readings already accepted by earlier
-    batches are dropped, and the new ones are appended to ``clean/``
-    (partitioned by day).  ``progress/`` keeps each batch's largest ts.
+    Each batch adds its clean readings to ``accepted/`` (by day), its bad rows to
+    ``quarantine/``, its counts of dropped values to ``counts/`` and its largest
+    ts to ``progress/``.  Readings older than the watermark -- the largest ts of
+    earlier batches less ``watermark_seconds`` -- are listed in ``late/`` as well.
     """
-    clean_path, late_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "late")
-    quarantine_path, progress_path = os.path.join(out_dir, "quarantine"), os.path.join(out_dir, "progress")
-
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        reason = bad_row_reason()
-        write_batch(batch.withColumn("reason", reason).filter(F.col("reason").isNotNull()),
-                    quarantine_path, batch_id)
-        good = batch.filter(reason.isNull() & is_finite("value")).withColumn("series", series_key("labels"))
-        progress = read_batches(spark, progress_path, batch_id)
-        seen = progress.agg(F.max("max_ts")).first()[0] if progress is not None else None
-        write_batch(good.agg(F.max("ts").alias("max_ts")), progress_path, batch_id)
-        if seen is not None:
-            mark = F.lit(seen) - F.expr(f"INTERVAL {watermark_seconds} SECONDS")
-            write_batch(good.filter(F.col("ts") < mark), late_path, batch_id)
-            good = good.filter(F.col("ts") >= mark)
-        fresh = (good.groupBy(*SERIES, "ts")
-                 .agg(F.max("value").alias("value"), F.any_value(sorted_labels("labels")).alias("labels"))
-                 .withColumn("day", utc_date(F.col("ts"))))
-        earlier = read_batches(spark, clean_path, batch_id)
-        if earlier is not None and seen is not None:
-            mark = F.lit(seen) - F.expr(f"INTERVAL {watermark_seconds} SECONDS")
-            # The day filter prunes whole partitions; only the watermark's day and later are read.
-            recent = earlier.filter((F.col("day") >= utc_date(mark)) & (F.col("ts") >= mark))
-            fresh = fresh.join(recent.select(*SERIES, "ts"), [*SERIES, "ts"], "left_anti")
-        write_batch(fresh.select(*CLEAN_COLUMNS), clean_path, batch_id, ("day",))
+        for name, rows in (("quarantine", quarantine_rows(batch, valid_from, valid_until)),
+                           ("counts", ingest_counts(batch, valid_from, valid_until))):
+            write_batch(rows, os.path.join(out_dir, name), batch_id)
+        good = batch.filter(bad_row_reason(valid_from, valid_until).isNull() & is_finite("value"))
+        mark = _watermark(batch.sparkSession, out_dir, batch_id, watermark_seconds)
+        if mark is not None:
+            write_batch(good.filter(F.col("ts") < F.lit(mark)), os.path.join(out_dir, "late"), batch_id)
+        write_batch(clean_for_table(batch, valid_from, valid_until), os.path.join(out_dir, "accepted"), batch_id, ("day",))
+        write_batch(good.agg(F.max("ts").alias("max_ts")), os.path.join(out_dir, "progress"), batch_id)
         batch.unpersist()
 
     return step
 
 
+def publish_clean(spark: SparkSession, out_dir: str, valid_from: str = DEFAULT_VALID_FROM,
+                  valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+    """Bring the table ``clean/`` up to date: the days that batches since the last call
+    reached are rebuilt from ``accepted/`` with one reading per series and ts, the largest.
+
+    Only then is the last batch noted in ``published/``, so a call that fails is made good by the next.
+    """
+    accepted = read_batches(spark, os.path.join(out_dir, "accepted"), CLEAN_SCHEMA)
+    published, last = os.path.join(out_dir, "published"), _last_batch(spark, os.path.join(out_dir, "progress"))
+    new = accepted.filter((F.col(BATCH) > _last_batch(spark, published)) & (F.col(BATCH) <= last))
+    days = [r.day for r in new.select("day").distinct().collect()]
+    clean = os.path.join(out_dir, "clean")
+    if days:
+        write_clean(clean_for_table(accepted.filter(F.col("day").isin(days)), valid_from, valid_until), clean)
+        write_batch(spark.sql("SELECT CAST(NULL AS TIMESTAMP) AS max_ts"), published, last)
+    return read_clean(spark, clean) if _exists(spark, clean) else spark.createDataFrame([], CLEAN_SCHEMA)
+
+
 def stream_ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
-                  watermark_seconds: int = 60) -> DataFrame:
-    """Run the streaming ingest over what is available; returns the clean table."""
-    run_available(source.writeStream.foreachBatch(ingest_batch_writer(out_dir, watermark_seconds))
-                  .option("checkpointLocation", checkpoint))
-    return spark.read.parquet(os.path.join(out_dir, "clean")).select(*CLEAN_COLUMNS)
+                  watermark_seconds: int = 60, valid_from: str = DEFAULT_VALID_FROM,
+                  valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+    """Run the streaming ingest over what is available; returns the clean table, which
+    does not depend on how the input was cut into batches."""
+    step = ingest_batch_writer(out_dir, watermark_seconds, valid_from, valid_until)
+    run_available(source.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
+    return publish_clean(spark, out_dir, valid_from, valid_until)
 
 
 # ------------------------------------------------------------------ rollups
 
-def rollup_batch_writer(path: str, size: str) -> Callable[[DataFrame, int], None]:
+# Window sizes and their widths in seconds; every window starts on a multiple of five minutes.
+ROLLUP_STEP = 300
+ROLLUP_WIDTHS = {"tumbling_5m": 300, "sliding_15m": 900}
+ROLLUP_KEY = ["size", "window_start", "window_end", "instance"]
+ROLLUP_SCHEMA = ("size string, window_start timestamp, window_end timestamp, instance string, "
+                 "avg_cpu double, n bigint")
+
+
+def in_windows(readings: DataFrame) -> DataFrame:
+    """Each reading once for every window that holds it."""
+    first = F.unix_seconds(bucket_floor("ts", ROLLUP_STEP))
+    windows = F.array(*[F.struct(F.lit(size).alias("size"), F.timestamp_seconds(first - back).alias("window_start"),
+                                 F.timestamp_seconds(first - back + width).alias("window_end"))
+                        for size, width in ROLLUP_WIDTHS.items() for back in range(0, width, ROLLUP_STEP)])
+    return readings.select("*", F.inline(windows))
+
+
+def rollup_windows(accepted: DataFrame) -> DataFrame:
+    """Mean and count of the accepted readings per window and instance; a reading that
+    several batches brought counts once, with its largest value."""
+    once = accepted.groupBy("metric", "instance", label_entries("labels"), "ts").agg(F.max("value").alias("value"))
+    return in_windows(once).groupBy(*ROLLUP_KEY).agg(F.avg("value").alias("avg_cpu"), F.count("*").alias("n"))
+
+
+def rollup_batch_writer(out_dir: str, metric: str, watermark_seconds: int) -> Callable[[DataFrame, int], None]:
+    """Per batch, after its ingest: publish the windows whose end the watermark has passed
+    since the last batch, and again those that late readings of this batch changed.
+
+    Only the days that these windows touch are read again.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("size", F.lit(size)), path, batch_id)
+        spark = batch.sparkSession
+        mark = _watermark(spark, out_dir, batch_id + 1, watermark_seconds)
+        if mark is None:
+            return
+        before = _watermark(spark, out_dir, batch_id, watermark_seconds)
+        accepted = read_batches(spark, os.path.join(out_dir, "accepted"), CLEAN_SCHEMA, batch_id + 1).filter(
+            F.col("metric") == metric)
+        since = F.lit(before) if before is not None else F.lit(None).cast("timestamp")
+        changed = (in_windows(accepted.filter(F.col(BATCH) == batch_id)).filter(F.col("window_end") <= since)
+                   .select(*ROLLUP_KEY).distinct().withColumn("changed", F.lit(True)))
+        if before is not None:
+            longest = F.make_dt_interval(secs=F.lit(max(ROLLUP_WIDTHS.values())))
+            passed = spark.range(1).select((since - longest).alias("window_start"), F.lit(mark).alias("window_end"))
+            spans = changed.select("window_start", "window_end").unionByName(passed)
+            days = spans.select(F.explode(F.sequence(utc_date("window_start"), utc_date("window_end"))).alias("day"))
+            accepted = accepted.filter(F.col("day").isin([r.day for r in days.distinct().collect()]))
+        windows = rollup_windows(accepted).join(changed, ROLLUP_KEY, "left")
+        newly = (F.col("window_end") <= F.lit(mark)) & (since.isNull() | (F.col("window_end") > since))
+        write_batch(windows.filter(newly | F.col("changed")).drop("changed"), os.path.join(out_dir, "windows"), batch_id)
+
     return step
 
 
-def stream_rollup(spark: SparkSession, clean_stream: DataFrame, out_dir: str, checkpoint: str,
-                  metric: str = "db_cpu_process_percent", watermark: str = "60 seconds") -> DataFrame:
-    """Per-instance averages in tumbling 5-minute and sliding 15-minute windows.
+def stream_rollup(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
+                  metric: str = "db_cpu_process_percent", watermark_seconds: int = 60) -> DataFrame:
+    """Per-instance averages in tumbling 5-minute and sliding 15-minute windows over the
+    sample stream, which is ingested on the way.
 
-    Reads the clean sample stream (one reading per series and ts).  Each
-    window size is one stateful aggregation in update mode; every micro-batch
-    writes the windows it changed, and the current value of a window is its
-    latest write.  Windows whose end the watermark has passed are dropped from
-    the state and never change again; the windows still open when the input
-    ends keep their latest values.
+    ``windows/`` receives every window once the watermark passes its end, and a
+    corrected row when late readings change it.  The result is the latest row of
+    each published window and the windows still open.
     """
-    src = clean_stream.filter(F.col("metric") == metric).withWatermark("ts", watermark)
-    specs = {"tumbling_5m": F.window("ts", "5 minutes"), "sliding_15m": F.window("ts", "15 minutes", "5 minutes")}
-    writers = []
-    for size, win in specs.items():
-        agg = src.groupBy(win.alias("w"), "instance").agg(F.avg("value").alias("avg_cpu"),
-                                                            F.count("*").alias("n"),
-                                                            F.max("ts").alias("_max_ts"))
-        path = os.path.join(out_dir, size)
-        writers.append(agg.writeStream.outputMode("update").foreachBatch(rollup_batch_writer(path, size))
-                       .option("checkpointLocation", os.path.join(checkpoint, size)))
-    run_available(*writers)
-    rows = None
-    for s in specs:
-        part = spark.read.parquet(os.path.join(out_dir, s))
-        rows = part if rows is None else rows.unionByName(part)
-    latest = rows.groupBy("size", "w", "instance").agg(F.max_by(F.struct("avg_cpu", "n"), BATCH).alias("v"))
-    return latest.select("size", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "instance", "v.avg_cpu", "v.n")
+    ingest = ingest_batch_writer(out_dir, watermark_seconds)
+    publish = rollup_batch_writer(out_dir, metric, watermark_seconds)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        ingest(batch, batch_id)
+        publish(batch, batch_id)
+
+    run_available(source.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
+    published = (read_batches(spark, os.path.join(out_dir, "windows"), ROLLUP_SCHEMA).groupBy(*ROLLUP_KEY)
+                 .agg(F.max_by(F.struct("avg_cpu", "n"), BATCH).alias("v")).select(*ROLLUP_KEY, "v.*"))
+    mark = _watermark(spark, out_dir, None, watermark_seconds)
+    if mark is None:
+        return published
+    since = F.lit(mark) - F.make_dt_interval(secs=F.lit(max(ROLLUP_WIDTHS.values())))
+    recent = read_batches(spark, os.path.join(out_dir, "accepted"), CLEAN_SCHEMA).filter(
+        (F.col("metric") == metric) & (F.col("day") >= utc_date(since)) & (F.col("ts") >= since))
+    return published.unionByName(rollup_windows(recent).filter(F.col("window_end") > F.lit(mark)))
 
 
 # ------------------------------------------------------------------ counter rates
 
 STATE_SCHEMA = "last_us long, last_value double"
 RATE_SCHEMA = ("metric string, instance string, series string, ts timestamp, prev_ts timestamp, "
-               "delta double, per_sec double, reset boolean")
+               "delta double, per_sec double, reset boolean, late boolean")
 
 
-def _counter_state_fn(idle_ms: int):
+def _counter_state_fn():
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         frames = list(pdfs)
         if not frames:
             return
@@ -204,6 +268,13 @@ def _counter_state_fn(idle_ms: int):
         pdf = pdf.groupby("us", as_index=False)["value"].max().sort_values("us")
         last_us, last_value = state.get if state.exists else (None, None)
         if last_us is not None:
+            late = pdf[pdf["us"] <= last_us]
+            if not late.empty:
+                ts = pd.to_datetime(late["us"], unit="us", utc=True)
+                no_value = pd.Series(pd.NA, late.index, "Float64")
+                yield pd.DataFrame({
+                    "metric": key[0], "instance": key[1], "series": key[2], "ts": ts, "prev_ts": ts.where(ts.isna()),
+                    "delta": no_value, "per_sec": no_value, "reset": no_value.astype("boolean"), "late": True})
             pdf = pdf[pdf["us"] > last_us]
         if pdf.empty:
             return
@@ -213,7 +284,6 @@ def _counter_state_fn(idle_ms: int):
             prev_us.iloc[0], prev_v.iloc[0] = last_us, last_value
         out = pdf.assign(prev_us=prev_us, prev_v=prev_v).dropna(subset=["prev_us"])
         state.update((int(pdf["us"].iloc[-1]), float(pdf["value"].iloc[-1])))
-        state.setTimeoutTimestamp(int(pdf["us"].iloc[-1] // 1000) + idle_ms)
         if out.empty:
             return
         reset = out["value"] < out["prev_v"]
@@ -223,28 +293,39 @@ def _counter_state_fn(idle_ms: int):
             "metric": key[0], "instance": key[1], "series": key[2],
             "ts": pd.to_datetime(out["us"], unit="us", utc=True),
             "prev_ts": pd.to_datetime(out["prev_us"].astype("int64"), unit="us", utc=True),
-            "delta": delta, "per_sec": delta / secs, "reset": reset})
+            "delta": delta, "per_sec": delta / secs, "reset": reset, "late": False})
     return fn
 
 
-def stream_counter_rate(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str,
-                        idle_seconds: int = 3600, watermark: str = "60 seconds") -> DataFrame:
-    """Per-second counter rates with each series' previous reading kept as state.
+def stream_counter_rate(spark: SparkSession, raw_stream: DataFrame, readings: DataFrame, out_dir: str,
+                        checkpoint: str) -> DataFrame:
+    """Per-second counter rates with each series' previous reading kept as state, however
+    long the series pauses.  Rows go to an exactly-once file sink.
 
-    Each micro-batch is taken in ts order per series; readings at or before the
-    kept one are dropped; series idle for ``idle_seconds`` of event time lose
-    their state.  Rows go to an exactly-once file sink.
+    A reading that arrives after a later one is only noted there.  When the
+    result is read, it takes its place: its own row and that of its successor
+    come from ``readings``, the stream's source read as a table, of which only
+    the series with such readings are compared again.
     """
-    src = (raw_stream.filter(F.col("metric").endswith("_total") & bad_row_reason().isNull() & is_finite("value"))
-           .withColumn("series", series_key("labels")).select(*SERIES, "ts", "value")
-           .withWatermark("ts", watermark))
+    counters = F.col("metric").endswith("_total")
+    src = (raw_stream.filter(counters & bad_row_reason().isNull() & is_finite("value"))
+           .withColumn("series", series_key("labels")).select(*SERIES, "ts", "value"))
     ship_library_to_workers()
     rates = src.groupBy(*SERIES).applyInPandasWithState(
-        _counter_state_fn(idle_seconds * 1000), RATE_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        _counter_state_fn(), RATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     run_available(rates.writeStream.format("parquet").option("path", out_dir)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
-    return spark.read.parquet(out_dir)
+    rows = spark.read.schema(RATE_SCHEMA).parquet(out_dir)
+    in_order, late = rows.filter(~F.col("late")).drop("late"), rows.filter("late").select(*SERIES, "ts").distinct()
+    if late.isEmpty():
+        return in_order
+    affected = readings.filter(counters).withColumn("series", series_key("labels")).join(
+        late.select(*SERIES).distinct(), SERIES, "left_semi")
+    again = counter_delta(clean_samples(affected.drop("series"), chunk=by_day))
+    own = again.join(late, [*SERIES, "ts"], "left_semi")
+    successor = again.join(late.withColumnRenamed("ts", "prev_ts"), [*SERIES, "prev_ts"], "left_semi")
+    corrected = own.unionByName(successor).dropDuplicates([*SERIES, "ts"])
+    return in_order.join(corrected, [*SERIES, "ts"], "left_anti").unionByName(corrected)
 
 
 # ------------------------------------------------------------------ replica latency
@@ -262,48 +343,45 @@ def stream_replica_latency(spark: SparkSession, states_stream: DataFrame, replic
 
 # ------------------------------------------------------------------ memory events
 
-MEMORY_EVENT_COLUMNS = ["instance", "ticks", "event_time", "notification", "memory_utilization_pct",
-                        "available_physical_kb"]
+MEMORY_EVENT_SCHEMA = (
+    "instance string, ticks bigint, event_time timestamp, notification string, indicators_system int, "
+    "memory_utilization_pct bigint, reserved_kb bigint, committed_kb bigint, total_physical_kb bigint, "
+    "available_physical_kb bigint, total_page_file_kb bigint, available_page_file_kb bigint")
 
 
-def memory_events_batch_writer(out_dir: str, horizon: str = "1 day") -> Callable[[DataFrame, int], None]:
-    """Per batch: malformed records to ``malformed/``; each event (instance, ticks)
-    from its earliest collection, minus events already written by earlier batches
-    within ``horizon`` of collection time, to ``events/``."""
-    events_path, bad_path = os.path.join(out_dir, "events"), os.path.join(out_dir, "malformed")
-
+def memory_events_batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Per batch: malformed records to ``malformed/`` and their counts to ``malformed_counts/``;
+    each event of the batch, from its earliest collection, to ``events/``."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = diag.parse_records(batch, diag.RESOURCE_MONITOR, diag.RESOURCE_RECORD_SCHEMA).persist()
-        write_batch(parsed.filter(~F.col("well_formed")).select("instance", "collected_at", "ticks", "record"),
-                    bad_path, batch_id)
-        ev = diag.first_sighting(parsed)
-        rows = ev.select("instance", "ticks", "collected_at", diag.event_time().alias("event_time"),
-                         F.col("x.ResourceMonitor.Notification").alias("notification"),
-                         F.col("x.MemoryRecord.MemoryUtilization").alias("memory_utilization_pct"),
-                         F.col("x.MemoryRecord.AvailablePhysicalMemory").alias("available_physical_kb"))
-        earlier = read_batches(spark, events_path, batch_id)
-        if earlier is not None:
-            oldest = rows.agg(F.min("collected_at")).first()[0]
-            if oldest is not None:
-                since = F.lit(oldest) - F.expr(f"INTERVAL {horizon}")
-                recent = earlier.filter((F.col("day") >= utc_date(since)) & (F.col("collected_at") >= since))
-                rows = rows.join(recent.select("instance", "ticks"), ["instance", "ticks"], "left_anti")
-        write_batch(rows.withColumn("day", utc_date(F.col("collected_at"))), events_path, batch_id, ("day",))
+        bad = parsed.filter(~F.col("well_formed")).select("instance", "collected_at", "ticks", "record")
+        write_batch(bad, os.path.join(out_dir, "malformed"), batch_id)
+        write_batch(bad.groupBy("instance").agg(F.count("*").alias("n_malformed")),
+                    os.path.join(out_dir, "malformed_counts"), batch_id)
+        events = diag.first_sighting(parsed).select("collected_at", *diag.memory_event_columns())
+        write_batch(events, os.path.join(out_dir, "events"), batch_id)
         parsed.unpersist()
 
     return step
 
 
 def stream_memory_events(spark: SparkSession, ring_stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
-    """Memory-pressure events from ring-buffer collections, each written once."""
+    """Memory-pressure events from ring-buffer collections, each once: of the batches that
+    collected an event, the earliest collection counts, in whatever order they came."""
     run_available(ring_stream.writeStream.foreachBatch(memory_events_batch_writer(out_dir))
                   .option("checkpointLocation", checkpoint))
-    return spark.read.parquet(os.path.join(out_dir, "events")).select(*MEMORY_EVENT_COLUMNS)
+    seen = read_batches(spark, os.path.join(out_dir, "events"), "collected_at timestamp, " + MEMORY_EVENT_SCHEMA)
+    columns = [f.name for f in StructType.fromDDL(MEMORY_EVENT_SCHEMA)]
+    return (seen.groupBy("instance", "ticks").agg(F.min_by(F.struct(*columns), "collected_at").alias("e"))
+            .select("e.*"))
 
 
 # ------------------------------------------------------------------ forecast
 
+HISTORY_SCHEMA = "metric string, instance string, series string, ts timestamp, value double, day date"
+GAUGE_SCHEMA = "gauge string, instance string, series string, ts timestamp, value double"
+
+
 def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent", lookback_seconds: int = 86400,
                           horizon_steps: int = 30) -> Callable[[DataFrame, int], None]:
     """Per batch: append the batch's readings to ``history/``; refit the series seen
@@ -316,8 +394,8 @@ def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent",
         rows = (batch.filter((F.col("metric") == metric) & bad_row_reason().isNull() & is_finite("value"))
                 .withColumn("series", series_key("labels")).select(*SERIES, "ts", "value"))
         write_batch(rows.withColumn("day", utc_date(F.col("ts"))), history_path, batch_id, ("day",))
-        history = read_batches(spark, history_path, batch_id + 1)
-        end = history.agg(F.max("ts")).first()[0] if history is not None else None
+        history = read_batches(spark, history_path, HISTORY_SCHEMA, batch_id + 1)
+        end = history.agg(F.max("ts")).first()[0]
         if end is None:
             return
         touched = rows.select(*SERIES).distinct()
@@ -336,10 +414,7 @@ def stream_forecast(spark: SparkSession, raw_stream: DataFrame, out_dir: str, ch
     current gauges (each series' latest publication)."""
     run_available(raw_stream.writeStream.foreachBatch(forecast_batch_writer(out_dir))
                   .option("checkpointLocation", checkpoint))
-    gauges_path = os.path.join(out_dir, "gauges")
-    if not _exists(spark, gauges_path):
-        return spark.createDataFrame([], "gauge string, instance string, series string, ts timestamp, value double")
-    g = spark.read.parquet(gauges_path)
+    g = read_batches(spark, os.path.join(out_dir, "gauges"), GAUGE_SCHEMA)
     latest = g.groupBy("gauge", "instance", "series").agg(F.max_by(F.struct("ts", "value"), BATCH).alias("v"))
     return latest.select("gauge", "instance", "series", "v.ts", "v.value")
 

@@ -70,9 +70,14 @@ def test_ingest_quarantines_bad_rows_and_counts_dropped_values(spark):
     assert (sum(r.n_null for r in c), sum(r.n_nan for r in c), sum(r.n_infinite for r in c)) == (1, 1, 1)
 
 
+# Rows arrive latest first, so nearly all of them are late.
+ORDER = "latest first"
+
+
 def _split_table(src_file, out_dir, table, n_parts, order_col):
     """Copy a table into ``n_parts`` files in order of ``order_col`` (a staged arrival)."""
-    t = pq.read_table(src_file).sort_by(order_col)
+    time = "ts" if table == "samples" else "collected_at"
+    t = pq.read_table(src_file).sort_by([(time, "descending")] if order_col == ORDER else order_col)
     os.makedirs(out_dir, exist_ok=True)
     step = (t.num_rows + n_parts - 1) // n_parts
     paths = []
@@ -138,7 +143,8 @@ def test_stream_ingest_sends_late_rows_to_side_table(spark):
     got = sorted(r.s for r in final.select(((F.unix_micros("ts") - t0_us) / 1_000_000).alias("s")).collect())
     late = sorted(r.value for r in spark.read.parquet(os.path.join(data, "late")).collect())
     assert late == [5.0, 99.0]
-    assert got == [0, 30, 570, 600, 630]
+    assert got == [0, 30, 120, 570, 600, 630]
+    assert final.filter(F.unix_micros("ts") == t0_us + 30_000_000).first().value == 99.0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -163,26 +169,13 @@ def test_stream_memory_events_equal_batch(spark, folder):
 
 def test_stream_memory_events_over_staged_collections(spark, odd_dir):
     src = os.path.join(_scratch(), "src")
-    paths = _split_table(os.path.join(odd_dir, "ring_buffer.parquet"), src, "ring_buffer", 3, "collected_at")
+    paths = _split_table(os.path.join(odd_dir, "ring_buffer.parquet"), src, "ring_buffer", 3, ORDER)
     _arrive(paths, 3)
     out = _scratch()
     got = jobs.stream_memory_events(spark, jobs.read_stream(spark, src, "ring_buffer", 1, "*.parquet"),
                                     os.path.join(out, "d"), os.path.join(out, "c"))
     batch = dplans.memory_pressure_events(spark, odd_dir)
-    assert {(r.instance, r.ticks) for r in got.collect()} == {(r.instance, r.ticks) for r in batch.collect()}
-    # An event is written again only when it is re-collected more than a day
-    # (the de-duplication horizon) after it was first written.
-    repeats = (got.groupBy("instance", "ticks")
-               .agg(F.count("*").alias("n"), F.min("event_time").alias("a"), F.max("event_time").alias("b"))
-               .filter("n > 1").collect())
-    first_seen = {(r.instance, r.ticks): r for r in batch.collect()}
-    assert all(first_seen[(r.instance, r.ticks)] is not None for r in repeats)
-    written = got.groupBy("instance", "ticks").agg(F.count("*").alias("n")).filter("n > 1")
-    ring = read_table(spark, odd_dir, "ring_buffer")
-    spans = (ring.join(written, ["instance", "ticks"])
-             .groupBy("instance", "ticks").agg((F.max(F.unix_seconds("collected_at"))
-                                                - F.min(F.unix_seconds("collected_at"))).alias("span")))
-    assert all(r.span > 86400 for r in spans.collect())
+    assert _sorted_rows(got, got.columns) == _sorted_rows(batch, got.columns)
 
 
 def test_stream_counter_rate_equals_counter_delta(spark, odd_dir, duck_odd):
@@ -190,24 +183,22 @@ def test_stream_counter_rate_equals_counter_delta(spark, odd_dir, duck_odd):
     assert_frames_match(a, duck_odd, mplans.COUNTER_DELTA_SQL)
 
 
-def test_stream_counter_rate_keeps_state_across_batches(spark, odd_dir):
+@pytest.mark.parametrize("order", ["ts", ORDER])
+def test_stream_counter_rate_keeps_state_across_batches(spark, odd_dir, order):
     src = os.path.join(_scratch(), "src")
-    paths = _split_table(os.path.join(odd_dir, "samples.parquet"), src, "samples", 3, "ts")
+    paths = _split_table(os.path.join(odd_dir, "samples.parquet"), src, "samples", 3, order)
     out = _scratch()
     _arrive(paths, 1)
-    jobs.stream_counter_rate(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), os.path.join(out, "d"),
-                             os.path.join(out, "c"))
+    table = spark.read.schema(SCHEMAS["samples"]).option("pathGlobFilter", "*.parquet")
+    jobs.stream_counter_rate(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), table.parquet(src),
+                             os.path.join(out, "d"), os.path.join(out, "c"))
     _arrive(paths, 3)
-    staged = jobs.stream_counter_rate(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), os.path.join(out, "d"),
-                                      os.path.join(out, "c"))
+    staged = jobs.stream_counter_rate(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), table.parquet(src),
+                                      os.path.join(out, "d"), os.path.join(out, "c"))
     batch = mplans.counter_delta(spark, odd_dir)
     cols = ["metric", "instance", "series", "ts", "prev_ts", "reset"]
     assert staged.groupBy("metric", "instance", "series", "ts").count().filter("count > 1").count() == 0
-    got, want = set(_sorted_rows(staged, cols)), set(_sorted_rows(batch, cols))
-    assert got <= want
-    # Readings missing from the staged run follow an idle gap past the one-hour
-    # state timeout, after which a series starts again without a predecessor.
-    assert all(r[3] - r[4] > 3600 for r in want - got)
+    assert _sorted_rows(staged, cols) == _sorted_rows(batch, cols)
 
 
 def test_stream_rollup_tumbling_rows_equal_cpu_average(spark, sf_dir):
@@ -238,3 +229,32 @@ def test_reports_from_the_clean_table_match_reports_from_raw_samples(spark, odd_
     b = mplans.counter_delta(spark, odd_dir)
     cols = ["metric", "instance", "series", "ts", "prev_ts", "delta", "reset"]
     assert _sorted_rows(a, cols) == _sorted_rows(b, cols)
+
+
+@pytest.mark.parametrize("order", ["ts", ORDER])
+def test_staged_samples_give_the_batch_results_after_a_restart(spark, odd_dir, duck_odd, order):
+    src = os.path.join(_scratch(), "src")
+    paths = _split_table(os.path.join(odd_dir, "samples.parquet"), src, "samples", 4, order)
+    data, ckpt = os.path.join(_scratch(), "data"), os.path.join(_scratch(), "ckpt")
+    for n in (2, 4):
+        _arrive(paths, n)
+        windows = jobs.stream_rollup(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt)
+    assert_frames_match(windows, duck_odd, streams.STREAM_ROLLUP_SQL)
+    clean = jobs.publish_clean(spark, data)
+    cols = ["metric", "instance", "series", "ts", "value", "day"]
+    assert _sorted_rows(clean, cols) == _sorted_rows(iplans.samples_ingest(spark, odd_dir, _scratch()), cols)
+
+
+def test_streams_survive_batches_without_usable_rows(spark):
+    # Made-up rows for the test: one without a value, one record that is no XML.
+    src, out = _scratch(), _scratch()
+    row = ("db_cpu_process_percent", "i", {"sql_instance": "i"}, dt.datetime(2026, 2, 3), None)
+    record = ("i", dt.datetime(2026, 2, 3), 5, "RING_BUFFER_RESOURCE_MONITOR", 1, "<Record")
+    for name, value in (("samples", row), ("ring_buffer", record)):
+        spark.createDataFrame([value], SCHEMAS[name]).write.parquet(f"{src}/{name}.parquet")
+    for _ in range(2):
+        for job in (streams.samples_stream_ingest, streams.stream_rollup, streams.stream_forecast,
+                    streams.stream_counter_rate, streams.stream_memory_events):
+            assert job(spark, src, f"{out}/{job.__name__}").count() == 0
+        for name, value in (("samples", row), ("ring_buffer", record)):
+            spark.createDataFrame([value], SCHEMAS[name]).write.mode("append").parquet(f"{src}/{name}.parquet")
