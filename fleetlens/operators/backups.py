@@ -82,22 +82,7 @@ def restore_chain(history: DataFrame, target: str) -> DataFrame:
     logs = (usable(history).filter(F.col("type") == "L")
             .join(base.select(*DB, "base_last_lsn"), DB)
             .filter(F.col("last_lsn") > F.col("base_last_lsn")))
-    w = Window.partitionBy(*DB).orderBy("first_lsn", "backup_set_id")
-    started = F.max(F.when(F.col("first_lsn") <= F.col("base_last_lsn"), 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))
-    logs = logs.withColumn("_started", started).filter(F.col("_started") == 1)
-    wr = Window.partitionBy(*DB).orderBy("first_lsn", "backup_set_id")
-    prev_last = F.lag("last_lsn").over(wr)
-    first_row = F.row_number().over(wr) == 1
-    linked = first_row | (F.col("first_lsn") == prev_last)
-    logs = logs.withColumn("_linked", linked.cast("int")).withColumn("_late", (F.col("backup_start_date") >= t).cast("int"))
-    upto = Window.partitionBy(*DB).orderBy("first_lsn", "backup_set_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(*DB).orderBy("first_lsn", "backup_set_id").rowsBetween(Window.unboundedPreceding, -1)
-    logs = (logs.withColumn("_broken", F.sum(1 - F.col("_linked")).over(upto))
-            .withColumn("_late_before", F.coalesce(F.sum("_late").over(before), F.lit(0)))
-            .filter((F.col("_broken") == 0) & (F.col("_late_before") == 0)))
-    log_steps = logs.select(*DB, F.row_number().over(wr).alias("_n"), "backup_set_id", "type", "first_lsn",
-                            "last_lsn", "_late")
+    log_steps = linked_logs(logs.withColumn("_late", (F.col("backup_start_date") >= t).cast("int")))
     reached = log_steps.groupBy(*DB).agg(F.max("_late").alias("_reached"))
 
     offset = F.when(F.col("diff").isNull(), F.lit(1)).otherwise(F.lit(2))
@@ -116,6 +101,29 @@ def restore_chain(history: DataFrame, target: str) -> DataFrame:
                         F.coalesce(F.col("_reached") == 1, F.lit(False)).alias("complete"))
 
 
+def linked_logs(logs: DataFrame) -> DataFrame:
+    """The chain of each database's ``logs`` from its ``base_last_lsn``, numbered ``_n``.
+
+    One pass over a database's logs in LSN order keeps each log that starts where
+    the chain ends, so logs that overlap the chain are stepped over.  The chain
+    stops after its first ``_late`` log.
+    """
+    row = F.struct("first_lsn", "backup_set_id", "last_lsn", "type", "_late")
+    per_db = logs.groupBy(*DB, "base_last_lsn").agg(F.array_sort(F.collect_list(row)).alias("logs"))
+    row_type = per_db.schema["logs"].dataType.simpleString()
+    start = F.struct(F.col("base_last_lsn").alias("end"), F.lit(0).alias("late"), F.array().cast(row_type).alias("chain"))
+
+    def follow(state: Column, log: Column) -> Column:
+        fits = F.when(F.size(state["chain"]) == 0, log["first_lsn"] <= state["end"]).otherwise(
+            log["first_lsn"] == state["end"])
+        longer = F.struct(log["last_lsn"].alias("end"), log["_late"].alias("late"),
+                          F.concat(state["chain"], F.array(log)).alias("chain"))
+        return F.when(fits & (state["late"] == 0), longer).otherwise(state)
+
+    chain = per_db.select(*DB, F.posexplode(F.aggregate("logs", start, follow)["chain"]).alias("_i", "log"))
+    return chain.select(*DB, (F.col("_i") + 1).alias("_n"), "log.*")
+
+
 def log_chain_breaks(history: DataFrame) -> DataFrame:
     """Log backups that do not start where the previous log of the database ended
     (ordered by first LSN); damaged sets still count as links."""
@@ -153,12 +161,12 @@ def backup_type_plan(history: DataFrame, modification_level_pct: float = 50.0) -
 
     A requested log backup becomes differential when the database has no log
     chain since its last full (never backed up by log, as in simple
-    recovery); a requested differential becomes full when there is no
-    undamaged full base, the base is a snapshot, or the share of changed
+    recovery), and is then judged as one; a differential becomes full when there is no
+    usable full base (a copy-only full is none), the base is a snapshot, or the share of changed
     pages -- estimated as the last differential's size over the full's --
     reaches ``modification_level_pct``.  Full stays full.
     """
-    good = history.filter(~F.col("is_damaged") & F.col("backup_finish_date").isNotNull())
+    good = usable(history)
     fulls = good.filter(F.col("type") == "D").groupBy(*DB).agg(
         F.max_by(F.struct("backup_start_date", "is_snapshot", "backup_size", "checkpoint_lsn"),
                  "backup_start_date").alias("f"))
@@ -177,10 +185,9 @@ def backup_type_plan(history: DataFrame, modification_level_pct: float = 50.0) -
     diff_reason = (F.when(no_base, F.lit("no full base")).when(F.col("f.is_snapshot"), F.lit("snapshot base"))
                    .when(F.coalesce(changed >= modification_level_pct, F.lit(False)), F.lit("many changed pages"))
                    .otherwise(F.lit(None)))
-    log_plan = (F.when(no_base, F.lit("FULL"))
-                .when(F.coalesce(F.col("n_logs_after"), F.lit(0)) == 0, F.lit("DIFF")).otherwise(F.lit("LOG")))
-    log_reason = (F.when(no_base, F.lit("no full base"))
-                  .when(F.coalesce(F.col("n_logs_after"), F.lit(0)) == 0, F.lit("no log chain")).otherwise(F.lit(None)))
+    no_chain = F.coalesce(F.col("n_logs_after"), F.lit(0)) == 0
+    log_plan = F.when(no_chain, diff_plan).otherwise(F.lit("LOG"))
+    log_reason = F.when(no_chain, F.concat_ws(", ", F.lit("no log chain"), diff_reason))
     plans = F.array(
         F.struct(F.lit("FULL").alias("requested"), F.lit("FULL").alias("planned"), F.lit(None).cast("string").alias("reason")),
         F.struct(F.lit("DIFF").alias("requested"), diff_plan.alias("planned"), diff_reason.cast("string").alias("reason")),

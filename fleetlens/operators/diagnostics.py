@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import utc_date
 from fleetlens.operators.timeseries import with_neighbor
 
 FILE_KEY = ["instance", "database_id", "file_id"]
@@ -62,11 +61,8 @@ def io_delta(file_stats: DataFrame) -> DataFrame:
     """Per file and snapshot interval: reads, writes and stall added since the previous
     snapshot, with per-interval latency.  A counter that went down marks a restart:
     ``reset`` is true and the deltas and latencies are null."""
-    # One shuffle on (file, day): the de-duplication and the ordered window both
-    # run inside it.
-    snaps = (file_stats.withColumn("chunk", utc_date(F.col("ts")))
-             .repartition(*FILE_KEY, "chunk")
-             .dropDuplicates(FILE_KEY + ["chunk", "ts"]))
+    # One shuffle by file serves both the de-duplication and the ordered window.
+    snaps = file_stats.repartition(*FILE_KEY).dropDuplicates(FILE_KEY + ["ts"])
     d = with_neighbor(snaps, FILE_KEY, "ts", IO_COUNTERS).filter(F.col("prev_ts").isNotNull())
     reset = F.lit(False)
     for c in IO_COUNTERS:

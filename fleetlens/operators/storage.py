@@ -17,6 +17,13 @@ def distinct_perf(perf: DataFrame) -> DataFrame:
     return perf.dropDuplicates(["id", "ts"])
 
 
+def bucketed_perf(perf: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Distinct volume performance with its time ``bucket``, partitioned by volume and
+    bucket, so that aggregates per volume and bucket need no further shuffle."""
+    return (perf.withColumn("bucket", bucket_floor("ts", bucket_seconds)).repartition("id", "bucket")
+            .dropDuplicates(["id", "bucket", "ts"]))
+
+
 def host_of(name: str | Column = "name") -> Column:
     """Host part of a volume name: the name without its last ``-`` and what follows."""
     n = F.col(name) if isinstance(name, str) else name
@@ -46,10 +53,10 @@ def top_by_space(volumes: DataFrame, k: int = 10) -> DataFrame:
 def hot_resources(perf: DataFrame, start: str, end: str, bucket_seconds: int = 1800, k: int = 10,
                   name_like: str | None = None) -> DataFrame:
     """Top ``k`` (volume, bucket) pairs by mean total IOPS within ``(start, end]``."""
-    p = distinct_perf(perf).filter((F.col("ts") > utc_ts(start)) & (F.col("ts") <= utc_ts(end)))
+    p = perf.filter((F.col("ts") > utc_ts(start)) & (F.col("ts") <= utc_ts(end)))
     if name_like is not None:
         p = p.filter(F.col("name").ilike(name_like))
-    per = (p.groupBy("id", bucket_floor("ts", bucket_seconds).alias("bucket_start"))
+    per = (bucketed_perf(p, bucket_seconds).groupBy("id", F.col("bucket").alias("bucket_start"))
            .agg(F.max("name").alias("name"), F.avg("reads_per_sec").alias("avg_reads"),
                 F.avg("writes_per_sec").alias("avg_writes"))
            .withColumn("iops", F.col("avg_reads") + F.col("avg_writes")))
@@ -89,7 +96,7 @@ def low_reduction(volumes: DataFrame, snapshots: DataFrame, max_reduction: float
 
 def top_volumes_per_host(perf: DataFrame, k: int = 3) -> DataFrame:
     """For each host, its ``k`` volumes with the highest mean read rate."""
-    per = (distinct_perf(perf).groupBy("id")
+    per = (perf.repartition("id").dropDuplicates(["id", "ts"]).groupBy("id")
            .agg(F.max("name").alias("name"), F.avg("reads_per_sec").alias("avg_reads"))
            .withColumn("host", host_of("name")))
     return top_k_per_group(per, ["host"], [F.col("avg_reads").desc(), F.col("id").asc()], k).select(
@@ -101,7 +108,7 @@ PERF_RATES = ["reads_per_sec", "writes_per_sec", "read_bytes_per_sec", "write_by
 
 def host_rollup(perf: DataFrame, bucket_seconds: int = 1800) -> DataFrame:
     """Sum of per-volume bucket means to hosts: reads, writes and bytes per second."""
-    per = (distinct_perf(perf).groupBy("id", bucket_floor("ts", bucket_seconds).alias("bucket_start"))
+    per = (bucketed_perf(perf, bucket_seconds).groupBy("id", F.col("bucket").alias("bucket_start"))
            .agg(F.max("name").alias("name"), *[F.avg(c).alias(c) for c in PERF_RATES]))
     return (per.groupBy(host_of("name").alias("host"), "bucket_start")
             .agg(*[F.sum(c).alias(c) for c in PERF_RATES]))
@@ -110,13 +117,12 @@ def host_rollup(perf: DataFrame, bucket_seconds: int = 1800) -> DataFrame:
 def latency_quantiles(perf: DataFrame, bucket_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile read latency per volume and bucket.
 
-    ``percentile_approx`` is a mergeable sketch: each task summarises its rows
-    and only the sketches are shuffled, so a busy volume costs no more than a
-    quiet one.  The returned quantiles are values present in the bucket, with a
+    ``percentile_approx`` summarises a volume's bucket as a sketch, in the shuffle
+    that removes repeated rows.  The returned quantiles are values present in the bucket, with a
     rank error of at most ``n / accuracy``.
     """
-    p = distinct_perf(perf).filter(F.col("usec_per_read_op").isNotNull())
-    agg = (p.groupBy("id", bucket_floor("ts", bucket_seconds).alias("hour"))
+    p = bucketed_perf(perf.filter(F.col("usec_per_read_op").isNotNull()), bucket_seconds)
+    agg = (p.groupBy("id", F.col("bucket").alias("hour"))
            .agg(F.count("*").alias("n"),
                 F.percentile_approx("usec_per_read_op", [0.5, 0.99], accuracy).alias("q")))
     return agg.select("id", "hour", "n", F.col("q")[0].cast("bigint").alias("p50_usec"),

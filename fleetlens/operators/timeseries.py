@@ -162,49 +162,16 @@ def by_step(seconds: int) -> Callable[[Column], Column]:
 # ---------------------------------------------------------------- neighbours
 
 def with_neighbor(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
-                  chunk_col: str = "chunk", direction: str = "prev",
-                  prefix: str | None = None) -> DataFrame:
-    """Attach the previous (or next) row's ``order_col`` and ``cols`` within each key group.
+                  direction: str = "prev") -> DataFrame:
+    """Attach the previous (or next) row's ``order_col`` and ``cols`` within each key group,
+    as ``prev_...`` or ``next_...``.
 
-    Rows are ordered inside ``keys + chunk`` partitions; the neighbour of a
-    chunk's first (or last) row comes from the nearest non-empty chunk, taken
-    from a per-chunk summary.  ``order_col`` must be unique within a key group.
+    One window per group, which the scrape interval bounds: it reuses the
+    partitioning of clean samples, so the data is scanned and shuffled once.
     """
-    keys = list(keys)
-    cols = list(cols)
-    prefix = prefix or ("prev_" if direction == "prev" else "next_")
-    carried = [order_col] + cols
-    # Stating the keys' not-null constraint here lets the join below infer no new
-    # filters, so the row branch and the summary branch keep identical plans and
-    # Spark reuses one shuffle of the input for both.
-    #
-    # Join on exactly the keys the rows are hash-partitioned on (the series text
-    # is a function of the entries), so a sort-merge join -- when the carry
-    # table is too large to broadcast -- shuffles only the carry table.  The
-    # series text is left out of the filter too: its expression holds a lambda,
-    # whose fresh variable ids would keep the two branches from matching.
-    join_keys = [k for k in keys if not (ENTRIES in keys and k == "series")] + [chunk_col]
-    not_null = F.lit(True)
-    for k in join_keys:
-        not_null = not_null & F.col(k).isNotNull()
-    df = df.filter(not_null)
-    w = Window.partitionBy(*keys, chunk_col).orderBy(order_col)
+    w = Window.partitionBy(*keys).orderBy(order_col)
     shift = F.lag if direction == "prev" else F.lead
-    out = df
-    for c in carried:
-        out = out.withColumn(prefix + c, shift(c).over(w))
-
-    edge = F.max_by if direction == "prev" else F.min_by
-    summary = df.groupBy(*keys, chunk_col).agg(
-        edge(F.struct(*[F.col(c) for c in carried]), F.col(order_col)).alias("_edge"))
-    wc = Window.partitionBy(*keys).orderBy(chunk_col)
-    carry = summary.select(*join_keys, shift("_edge").over(wc).alias("_carry"))
-    out = out.join(carry, join_keys, "left")
-    at_edge = F.col(prefix + order_col).isNull()
-    out = out.select(*[F.when(at_edge, F.col("_carry")[c[len(prefix):]]).otherwise(F.col(c)).alias(c)
-                       if c in {prefix + x for x in carried} else F.col(c)
-                       for c in out.columns if c != "_carry"])
-    return out
+    return df.select("*", *[shift(c).over(w).alias(f"{direction}_{c}") for c in [order_col, *cols]])
 
 
 # ---------------------------------------------------------------- consecutive readings
@@ -280,7 +247,7 @@ def instant_rate(clean_stepped: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- grids and rollups
 
-def instant_values(clean_daily: DataFrame, grid_start: str, grid_end: str,
+def instant_values(clean: DataFrame, grid_start: str, grid_end: str,
                    step_seconds: int = 60, lookback_seconds: int = 300) -> DataFrame:
     """The latest reading at or before each grid step within the lookback.
 
@@ -288,9 +255,7 @@ def instant_values(clean_daily: DataFrame, grid_start: str, grid_end: str,
     ``ts <= t < min(next ts, ts + lookback)``; each reading expands to the few
     steps it covers, so no step grid is ever joined against the samples.
     """
-    # Carrying ``value`` (unused) keeps both branches' column pruning the same, so
-    # the summary branch reuses the samples shuffle.
-    d = with_neighbor(clean_daily, series_keys(clean_daily), "ts", ["value"], direction="next")
+    d = with_neighbor(clean, series_keys(clean), "ts", [], direction="next")
     step_us = step_seconds * 1_000_000
     ts_us = F.unix_micros("ts")
     end_us = F.least(F.coalesce(F.unix_micros("next_ts"), ts_us + lookback_seconds * 1_000_000),

@@ -169,7 +169,7 @@ FROM clean GROUP BY ALL
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CPU series sampled on a one-minute grid over the fleet week, with a
     five-minute lookback: the latest reading at or before each step."""
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), [CPU_METRIC], chunk=ts_ops.by_day)
+    clean = ts_ops.clean_samples(_samples(spark, data_dir), [CPU_METRIC])
     return ts_ops.instant_values(clean, "2026-02-02 00:01:00", WEEK_END, 60, 300)
 
 
@@ -233,7 +233,7 @@ GROUP BY value
 
 def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = _samples(spark, data_dir).filter(F.col("metric").endswith("_total"))
-    return ts_ops.clean_samples(samples, chunk=ts_ops.by_day)
+    return ts_ops.clean_samples(samples)
 
 
 def counter_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,10 +269,9 @@ SELECT metric, instance, series, ts, prev_ts, prev_value, value FROM p WHERE val
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in every series: consecutive readings (any value) more than 90 s apart."""
-    shuffle_keys = ["metric", "instance", ts_ops.ENTRIES, "chunk"]
+    shuffle_keys = ["metric", "instance", ts_ops.ENTRIES]
     keyed = (_samples(spark, data_dir)
              .select("metric", "instance", "ts", label_entries("labels").alias(ts_ops.ENTRIES))
-             .withColumn("chunk", ts_ops.by_day(F.col("ts")))
              .repartition(*shuffle_keys)
              .groupBy(*shuffle_keys, "ts").agg(F.count("*").alias("_n"))
              .withColumn("series", series_from_entries(ts_ops.ENTRIES)))

@@ -169,25 +169,36 @@ COLUMN_STATISTICS_SQL = " UNION ALL ".join(
 
 
 
+# Suffix of the volume groups of a server with many volumes.
+VOLUME_GROUP = "-p[0-9]+$"
+
+
 def volume_latency_vs_cpu(spark: SparkSession, data_dir: str, tolerance_seconds: int = 900) -> DataFrame:
     """Each volume performance reading with its host's latest CPU reading at or
-    before it (within fifteen minutes): storage latency next to database CPU load."""
+    before it (within fifteen minutes): storage latency next to database CPU load.
+
+    An instance belongs to the server in its ``host`` label, and so do the
+    numbered volume groups of a large server.
+    """
+    from fleetlens.functions.columns import label
     from fleetlens.operators import timeseries as ts_ops
     from pyspark.sql import functions as F
 
     perf = storage.distinct_perf(_t(spark, data_dir, "volume_perf")).select(
-        "id", "name", "ts", "usec_per_read_op", "usec_per_write_op", storage.host_of("name").alias("host"))
+        "id", "name", "ts", "usec_per_read_op", "usec_per_write_op",
+        F.regexp_replace(storage.host_of("name"), VOLUME_GROUP, "").alias("host"))
     cpu = (ts_ops.clean_samples(_t(spark, data_dir, "samples"), ["db_cpu_process_percent"])
-           .groupBy(F.col("instance").alias("host"), F.col("ts").alias("cpu_ts"))
+           .groupBy(F.substring_index(label("host"), ".", 1).alias("host"), F.col("ts").alias("cpu_ts"))
            .agg(F.max("value").alias("cpu_percent")))
     aligned = ts_ops.asof_join(perf, cpu, ["host"], "ts", "cpu_ts", ["cpu_percent"], tolerance_seconds)
     return aligned.select("id", "name", "ts", "usec_per_read_op", "usec_per_write_op", "cpu_ts", "cpu_percent")
 
 
 VOLUME_LATENCY_VS_CPU_SQL = f"""
-WITH v AS (SELECT DISTINCT ON (id, ts) id, name, ts, usec_per_read_op, usec_per_write_op, {_HOST} AS host
+WITH v AS (SELECT DISTINCT ON (id, ts) id, name, ts, usec_per_read_op, usec_per_write_op,
+             regexp_replace({_HOST}, '{VOLUME_GROUP}', '') AS host
            FROM volume_perf),
-c AS (SELECT instance AS host, ts AS cpu_ts, max(value) AS cpu_percent
+c AS (SELECT split_part(labels['host'], '.', 1) AS host, ts AS cpu_ts, max(value) AS cpu_percent
       FROM samples WHERE metric = 'db_cpu_process_percent' AND value IS NOT NULL AND NOT isnan(value) AND NOT isinf(value)
         AND trim(metric) <> '' AND trim(instance) <> ''
         AND ts >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-01 00:00:00+00'
@@ -208,7 +219,7 @@ def hot_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetlens.operators.relational import top_k
 
     start, end = HOT_WINDOW
-    perf = storage.distinct_perf(_t(spark, data_dir, "volume_perf")).filter(
+    perf = _t(spark, data_dir, "volume_perf").filter(
         (F.col("ts") > utc_ts(start)) & (F.col("ts") <= utc_ts(end)))
     hosts = storage.host_rollup(perf, 1800).withColumn("iops", F.col("reads_per_sec") + F.col("writes_per_sec"))
     return top_k(hosts, [F.col("iops").desc(), F.col("host"), F.col("bucket_start")], 10).select(

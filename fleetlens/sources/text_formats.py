@@ -56,7 +56,8 @@ def parse_range_responses(docs: DataFrame, text_col: str = "value") -> DataFrame
 # ------------------------------------------------------------------ exposition text
 
 _EXPOSITION_LINE = r'^([A-Za-z_:][A-Za-z0-9_:]*)\{(.*)\}\s+(\S+)\s+(-?\d+)\s*$'
-_LABEL_PAIR = r'([A-Za-z_][A-Za-z0-9_]*)="((?:[^"\\]|\\.)*)"'
+_LABEL_PAIR = r'([A-Za-z_][A-Za-z0-9_]*)="((?:[^"\\]++|\\.)*+)"'
+_LABEL_LIST = f"^(?:{_LABEL_PAIR}(?:,{_LABEL_PAIR})*+,?)?$"
 
 
 def _unescape(c: Column) -> Column:
@@ -66,7 +67,8 @@ def _unescape(c: Column) -> Column:
 def parse_exposition(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Parse exposition lines into samples; blank and ``#`` lines are skipped.
 
-    Returns every candidate line with ``parsed`` telling whether it parsed;
+    Returns every candidate line with ``parsed`` telling whether all of it parsed
+    and no label repeats;
     use :func:`exposition_samples` for the samples and
     :func:`count_unparsable` for the rejects.
     """
@@ -81,8 +83,9 @@ def parse_exposition(lines: DataFrame, text_col: str = "value") -> DataFrame:
     vals = F.transform(F.regexp_extract_all("label_text", F.lit(_LABEL_PAIR), 2), _unescape)
     value = F.col("value_text").try_cast("double")
     ts_ms = F.col("ts_text").try_cast("long")
-    labels = F.map_from_arrays(keys, vals)
-    ok = (F.col("metric") != "") & value.isNotNull() & ts_ms.isNotNull()
+    ok = ((F.col("metric") != "") & value.isNotNull() & ts_ms.isNotNull() & F.col("label_text").rlike(_LABEL_LIST)
+          & (F.size(F.array_distinct(keys)) == F.size(keys)))
+    labels = F.when(ok, F.map_from_arrays(keys, vals))
     return m.select("line", F.col("metric"), labels.alias("labels"), value.alias("value"),
                     F.timestamp_millis(ts_ms).alias("ts"), ok.alias("parsed"))
 

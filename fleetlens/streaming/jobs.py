@@ -33,7 +33,7 @@ from fleetlens.operators import replication as rep
 from fleetlens.operators.ingest import (CLEAN_SCHEMA, clean_for_table, ingest_counts, quarantine_rows, read_clean,
                                         write_clean)
 from fleetlens.operators.timeseries import (DEFAULT_VALID_FROM, DEFAULT_VALID_UNTIL, SERIES, bad_row_reason,
-                                            bucket_floor, by_day, clean_samples, counter_delta)
+                                            bucket_floor, clean_samples, counter_delta)
 from fleetlens.session import ship_library_to_workers
 from fleetlens.sources.tables import SCHEMAS
 
@@ -321,7 +321,7 @@ def stream_counter_rate(spark: SparkSession, raw_stream: DataFrame, readings: Da
         return in_order
     affected = readings.filter(counters).withColumn("series", series_key("labels")).join(
         late.select(*SERIES).distinct(), SERIES, "left_semi")
-    again = counter_delta(clean_samples(affected.drop("series"), chunk=by_day))
+    again = counter_delta(clean_samples(affected.drop("series")))
     own = again.join(late, [*SERIES, "ts"], "left_semi")
     successor = again.join(late.withColumnRenamed("ts", "prev_ts"), [*SERIES, "prev_ts"], "left_semi")
     corrected = own.unionByName(successor).dropDuplicates([*SERIES, "ts"])

@@ -1,5 +1,5 @@
 """The distributed building blocks against brute force: global numbering over
-range partitions, and neighbour lookup across chunk edges, empty days and a
+range partitions, and neighbour lookup across empty days and a
 hot series spread over many tasks."""
 
 import datetime as dt
@@ -72,7 +72,7 @@ def _series_rows(n_hot, seed=3):
 def test_neighbours_cross_empty_days(spark):
     rows = _series_rows(3000)
     df = (spark.createDataFrame(rows, "metric string, instance string, series string, ts timestamp, value double")
-          .withColumn("chunk", ts_ops.by_day(F.col("ts"))).repartition(16, "metric", "instance", "series", "chunk"))
+          .repartition(16, "metric", "instance", "series"))
     prev = {(r.instance, r.ts): (r.prev_ts, r.prev_value)
             for r in ts_ops.with_neighbor(df, ts_ops.SERIES, "ts", ["value"]).collect()}
     nxt = {(r.instance, r.ts): r.next_ts

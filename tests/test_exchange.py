@@ -65,6 +65,14 @@ def test_exposition_round_trip_keeps_odd_label_values(spark, odd_dir):
     assert bad.collect()[0].n_unparsable == 2
 
 
+def test_exposition_lines_with_broken_or_repeated_labels_are_counted(spark):
+    # Made-up lines for the test.
+    lines = ["m{garbage here} 1 1000", 'm{a="1",a="2"} 1 1000', 'm{a="1",b="x, y"} 2 1000', "m{} 3 1000"]
+    parsed = text_formats.parse_exposition(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [r.value for r in text_formats.exposition_samples(parsed).collect()] == [2.0, 3.0]
+    assert text_formats.count_unparsable(parsed).first().n_unparsable == 2
+
+
 def test_exposition_sink_escapes_and_handles_empty_input(spark, sf_dir):
     out = _scratch()
     rows = exchange.exposition_sink(spark, sf_dir, os.path.join(out, "a")).collect()
@@ -135,6 +143,12 @@ def test_file_listing_filters_by_pattern_and_age(spark):
 
 # ------------------------------------------------------------------ named tables, rewrites, exports
 
+def test_materialize_replaces_files_of_a_forgotten_table(spark):
+    for n in (3, 5):
+        assert files.materialize(spark.range(n), "forgotten_test").count() == n
+        spark.sql("DROP TABLE forgotten_test")  # the catalog forgets the table, its files stay
+
+
 def test_materialize_reload_never_doubles(spark, sf_dir):
     first = exchange.materialize_table(spark, sf_dir, "series_30m_test").count()
     b = exchange.materialize_table(spark, sf_dir, "series_30m_test")

@@ -225,7 +225,7 @@ def test_reports_from_the_clean_table_match_reports_from_raw_samples(spark, odd_
 
     clean_table = iplans.samples_ingest(spark, odd_dir, _scratch())
     counters = clean_table.filter(F.col("metric").endswith("_total"))
-    a = ts_ops.counter_delta(ts_ops.from_clean_table(counters, chunk=ts_ops.by_day))
+    a = ts_ops.counter_delta(ts_ops.from_clean_table(counters))
     b = mplans.counter_delta(spark, odd_dir)
     cols = ["metric", "instance", "series", "ts", "prev_ts", "delta", "reset"]
     assert _sorted_rows(a, cols) == _sorted_rows(b, cols)
