@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import epoch_seconds, floor_at_zero, utc_ts
+from fleetlens.functions.columns import bucket_floor, epoch_seconds, floor_at_zero, utc_ts
 from fleetlens.operators.timeseries import SERIES, series_keys
 
 # Two-sided 80% normal band: the 90th percentile of the standard normal.
@@ -207,3 +207,54 @@ def changepoint_band(clean: DataFrame, horizon_steps: int = 30, step_seconds: in
     keys = series_keys(clean)
     return (clean.select(*keys, "ts", "value")
             .groupBy(*keys).applyInPandas(fit, schema))
+
+
+HOUR = 3600
+
+
+def hourly_trailing_fits(clean: DataFrame, lookback_hours: int = 24, min_points: int = 30) -> DataFrame:
+    """The straight line through each series' readings of the ``lookback_hours`` before
+    every clock hour: value at the hour's start, slope per hour and residual deviation.
+
+    Readings are summed up once per hour; each hour's sums then count for the hours
+    that look back on it, shifted to their start.
+    """
+    keys = [*series_keys(clean), "hour"]
+    x, y = (F.unix_micros("ts") - F.unix_micros("hour")) / (HOUR * 1e6), F.col("value")
+    sums = clean.withColumn("hour", bucket_floor("ts", HOUR)).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"),
+        F.sum(x * y).alias("xy"), F.sum(y * y).alias("yy"))
+    k, n = F.col("k"), F.col("n")
+    fits = (sums.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(lookback_hours))))
+            .withColumn("hour", F.timestamp_seconds(F.unix_seconds("hour") + k * HOUR)).groupBy(*keys)
+            .agg(F.sum(n).alias("n"), F.sum(F.col("x") - k * n).alias("x"), F.sum("y").alias("y"),
+                 F.sum(F.col("xx") - 2 * k * F.col("x") + k * k * n).alias("xx"),
+                 F.sum(F.col("xy") - k * F.col("y")).alias("xy"), F.sum("yy").alias("yy"))
+            .filter(n >= min_points))
+    cross = F.col("xy") - F.col("x") * F.col("y") / n
+    slope = F.try_divide(cross, F.col("xx") - F.col("x") * F.col("x") / n)
+    residual = F.greatest(F.lit(0.0), F.col("yy") - F.col("y") * F.col("y") / n - slope * cross)
+    return fits.select(*keys, ((F.col("y") - slope * F.col("x")) / n).alias("at_start"), slope.alias("slope"),
+                       F.sqrt(residual / (n - 2)).alias("s"))
+
+
+def anomaly_episodes(clean: DataFrame, min_run: int = 5, z: float = Z_80) -> DataFrame:
+    """Runs of at least ``min_run`` successive readings of a series on one side of the
+    band forecast from the day before their hour."""
+    keys = series_keys(clean)
+    on = [c for c in keys if c != "series" or len(keys) == len(SERIES)] + ["hour"]
+    hours = (F.unix_micros("ts") - F.unix_micros("hour")) / (HOUR * 1e6)
+    off = F.col("value") - (F.col("at_start") + F.col("slope") * hours)
+    fits = hourly_trailing_fits(clean).select(*on, "at_start", "slope", "s")
+    excess = F.abs(off) - z * F.col("s")
+    judged = (clean.withColumn("hour", bucket_floor("ts", HOUR)).join(fits, on, "left")
+              .select(*keys, "ts", "value", excess.alias("excess"),
+                      F.when(excess > 0, F.when(off > 0, "high").otherwise("low")).alias("side")))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("ts"))
+    same_side = F.row_number().over(Window.partitionBy(*keys, "side").orderBy("ts"))
+    runs = judged.withColumn("place", place).filter(F.col("side").isNotNull()).withColumn("run", F.col("place") - same_side)
+    return runs.groupBy(*keys, "side", "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_samples"),
+        F.when(F.col("side") == "high", F.max("value")).otherwise(F.min("value")).alias("peak_value"),
+        F.max("excess").alias("max_excess")).filter(F.col("n_samples") >= min_run).select(
+        *SERIES, "start_ts", "end_ts", "side", "n_samples", "peak_value", "max_excess")

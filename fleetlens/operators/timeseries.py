@@ -5,16 +5,12 @@ text of the label map (see :func:`fleetlens.functions.series_key`).
 
 Partitioning strategy
 ---------------------
-Every operator that orders readings within a series works on *chunks*: the
-series key plus a time bucket (a day for consecutive-reading operators, the
-report's own bucket for windowed rollups).  Clean samples are hash-partitioned
-once on ``(metric, instance, sorted label entries, chunk)``; de-duplication, the ordered
-window and the per-chunk aggregates all reuse that partitioning, so a report
-costs one shuffle of the raw rows.  A hot series -- or a consolidated server
-holding a large share of all rows -- is spread over as many tasks as it has
-chunks, instead of landing in a single task.  Operators that need the reading
-before the first one of a chunk fetch it from a one-row-per-chunk summary
-(:func:`with_neighbor`), which is tiny next to the samples.
+Clean samples are hash-partitioned once on ``(metric, instance, sorted label
+entries)``, and on a time bucket (*chunk*) as well where the operator works per
+bucket.  De-duplication, ordered windows and aggregates all reuse that
+partitioning, so a report costs one shuffle of the raw rows.  Operators that
+compare neighbouring readings (:func:`with_neighbor`) hold one series in a
+window, which the scrape interval bounds.
 """
 
 from __future__ import annotations

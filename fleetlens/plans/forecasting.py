@@ -52,6 +52,31 @@ def forecast_band_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.band_to_gauges(fc.latest_band(band)).select("gauge", "instance", "series", "ts", "value")
 
 
+def workload_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a server's CPU stays outside the band forecast from its preceding day."""
+    return fc.anomaly_episodes(ts_ops.clean_samples(read_table(spark, data_dir, "samples"), [CPU_METRIC]))
+
+
+WORKLOAD_ANOMALY_EPISODES_SQL = f"""
+WITH c AS (SELECT metric, instance, series, ts, value, epoch_us(ts) // 3600000000 AS h
+           FROM ({clean_samples_sql("metric = 'db_cpu_process_percent'")})),
+f AS (SELECT a.metric, a.instance, a.series, a.h, regr_slope(c.value, epoch_us(c.ts) / 1e6 - a.h * 3600) AS b,
+             regr_intercept(c.value, epoch_us(c.ts) / 1e6 - a.h * 3600) AS a,
+             sqrt((regr_syy(c.value, epoch_us(c.ts) / 1e6 - a.h * 3600) - regr_sxy(c.value, epoch_us(c.ts) / 1e6 - a.h * 3600) ** 2
+                   / regr_sxx(c.value, epoch_us(c.ts) / 1e6 - a.h * 3600)) / (count(*) - 2)) AS s
+      FROM (SELECT DISTINCT metric, instance, series, h FROM c) a
+      JOIN c ON c.metric = a.metric AND c.instance = a.instance AND c.series = a.series AND c.h >= a.h - 24 AND c.h < a.h
+      GROUP BY ALL HAVING count(*) >= 30),
+d AS (SELECT c.*, value - (a + b * (epoch_us(ts) / 1e6 - c.h * 3600)) AS off, abs(off) - 1.2815516 * s AS excess,
+             CASE WHEN excess > 0 THEN CASE WHEN off > 0 THEN 'high' ELSE 'low' END ELSE '' END AS side
+      FROM c LEFT JOIN f USING (metric, instance, series, h)),
+r AS (SELECT *, row_number() OVER (PARTITION BY metric, instance, series ORDER BY ts)
+                - row_number() OVER (PARTITION BY metric, instance, series, side ORDER BY ts) AS run FROM d)
+SELECT metric, instance, series, min(ts) AS start_ts, max(ts) AS end_ts, side, count(*) AS n_samples,
+       CASE side WHEN 'high' THEN max(value) ELSE min(value) END AS peak_value, max(excess) AS max_excess
+FROM r WHERE side <> '' GROUP BY metric, instance, series, side, run HAVING count(*) >= 5
+"""
+
 _CPU_DAY = clean_samples_sql(
     "metric = 'db_cpu_process_percent' AND ts > TIMESTAMPTZ '2026-02-08 00:00:00+00' "
     "AND ts <= TIMESTAMPTZ '2026-02-09 00:00:00+00'")

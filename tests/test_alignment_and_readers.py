@@ -62,12 +62,12 @@ def test_json_inventory_round_trip(spark, odd_dir):
     loc = os.path.join(tempfile.mkdtemp(prefix="fleetlens-test-"), "volumes")
     vols.write.mode("overwrite").json(loc)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS["volumes"].fields)
-    back = files.read_json_records(spark, loc, schema)
+    back = files.read_json_records(spark, loc, schema).drop(files.MISFIT)
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(vols.collect(), key=lambda r: r["id"])
     wrapped = os.path.join(os.path.dirname(loc), "wrapped")
     vols.select(F.struct(*vols.columns).alias("v")).agg(F.collect_list("v").alias("items")) \
         .write.mode("overwrite").json(wrapped)
-    items = files.read_json_records(spark, wrapped, f"items array<struct<{schema.replace('` ', '`: ')}>>", "items")
+    items = files.read_json_records(spark, wrapped, f"items array<struct<{schema.replace('` ', '`: ')}>>").select(F.inline("items"))
     assert items.count() == vols.count()
 
 

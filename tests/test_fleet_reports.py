@@ -2,11 +2,12 @@
 
 import pytest
 
-from fleetlens.plans import dashboard, diagnostics, host_logs, indexes, replication
+from fleetlens.plans import dashboard, diagnostics, forecasting, host_logs, indexes, replication
 from fleetlens.sources import text_formats
 from tests.conftest import assert_frames_match
 
 CASES = [
+    (forecasting.workload_anomaly_episodes, forecasting.WORKLOAD_ANOMALY_EPISODES_SQL),
     (replication.replica_outage_report, replication.REPLICA_OUTAGE_REPORT_SQL),
     (host_logs.top_processes_by_host, host_logs.TOP_PROCESSES_BY_HOST_SQL),
     (indexes.maintenance_script, indexes.MAINTENANCE_SCRIPT_SQL),
