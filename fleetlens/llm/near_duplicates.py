@@ -119,7 +119,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     as many tasks as it needs.
     """
     members = classes.select("doc", "n", F.posexplode("bands").alias("band", "key"),
-                             "bands").select("doc", "n", "key", F.element_at("bands", F.col("band") % (BANDS - 1) + 1).alias("next"))
+                             "bands").select("doc", "n", "key", F.element_at("bands", (F.col("band") + 1) % BANDS + 1).alias("next"))
     order = ["key", "next", "n", "doc"]
     found = (members.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "doc", "n")
              .mapInPandas(_neighbours, "a bigint, b bigint, key bigint"))

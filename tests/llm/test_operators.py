@@ -73,6 +73,18 @@ def test_near_duplicates_group_by_similarity(odd):
     assert near_duplicates.drop_near_duplicates(odd).columns == odd.columns
 
 
+def test_documents_that_agree_on_two_bands_are_neighbours(spark):
+    # Documents 10 and 30 agree on the first two bands; others lie between them by size in either bucket.
+    def bands(doc, first, second):
+        return [first, second, *(1000 * doc + k for k in range(2, near_duplicates.BANDS))]
+
+    rows = [(doc, 100 + doc, bands(doc, 7, 8)) for doc in (10, 30)]
+    rows += [(doc, 100 + doc, bands(doc, 7, 1000 * doc + 1)) for doc in (1, 15, 20)]
+    rows += [(doc, 100 + doc, bands(doc, 1000 * doc, 8)) for doc in (2, 16, 21)]
+    pairs = near_duplicates.candidate_pairs(spark.createDataFrame(rows, "doc bigint, n bigint, bands array<bigint>"))
+    assert (10, 30) in {tuple(r) for r in pairs.collect()}
+
+
 def test_secrets_are_found_and_redacted(spark, odd):
     # Credentials made up for the test.
     text = 'x PASSWORD = "abcdefgh1" y token: short AKIAABCDEFGHIJKL12 ' + "0f" * 20
