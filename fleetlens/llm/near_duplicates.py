@@ -5,9 +5,10 @@ the smallest and the largest, so half the permutations do.  Documents that agree
 on a band of values are candidates; links are confirmed on the full shingle sets.
 
 Documents with equal sets are one class from the start.  In a band's bucket each
-member is compared with the first one and with its neighbour in an order that
-puts members that agree on the next band side by side, so the number of
-comparisons grows with the number of members, not its square.
+member is first compared with the first one and with its neighbour in an order
+that puts members that agree on the next band side by side.  This joins most of a
+large group with few comparisons.  Then all pairs of a bucket's members that are
+still in different components are compared, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from fleetlens.llm.components import connected_components
 SHINGLE = 5
 PERCENT = 75
 ROWS, BANDS = 4, 32
+# Shingles on each side of a block, a document counting as at least DOC_COST.
+BLOCK, DOC_COST = 1 << 18, 512
+# The first few bands join most of what is left of a group, so the others find little to compare.
+FIRST_BANDS = 4
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(1).integers(1, 1 << 62, ROWS * BANDS // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,7 +118,7 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of documents worth comparing, from ``classes`` (doc, n, bands).
+    """Distinct pairs ``a < b`` of documents to compare first, from ``classes`` (doc, n, bands).
 
     Members are dealt out in ranges of their band key, so a bucket of any size spans
     as many tasks as it needs.
@@ -130,12 +135,18 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     return found.filter("b is not null").select("a", "b").union(joined.select("a", "b")).distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
+def shingle_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets (``doc``, ``runs``) of the ``wanted`` documents."""
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t).tobytes())
 
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    return saved(wanted.join(texts, "doc").select("doc", packed("text").alias("runs")), "shingles")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough."""
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         def check(a, b):
@@ -145,12 +156,76 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return pd.Series([check(a, b) for a, b in zip(left, right)], dtype=bool)
 
     wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").alias("doc"), "text")
-    sets = saved(wanted.join(texts, "doc").select("doc", packed("text").alias("runs")), "shingles")
+    sets = shingle_sets(wanted, docs)
     a, b = sets.toDF("a", "runs_a"), sets.toDF("b", "runs_b")
     return pairs.join(a, "a").join(b, "b").filter(similar("runs_a", "runs_b")).select("a", "b")
 
 
+def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between a block's two sides that join different components.
+
+    Every pair across the sides is compared on its full shingle sets, unless both
+    are in one component already, by earlier links of this block too."""
+    rows = rows.sort_values("left", kind="stable")
+    n_right = int((~rows.left).sum())
+    found = []
+    if 0 < n_right < len(rows):
+        sets = [np.frombuffer(r, np.uint64) for r in rows.runs]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        doc, group = rows.doc.to_numpy(), rows.component.to_numpy().copy()
+        right, n = codes[:starts[n_right]], sizes[:n_right]
+        has = np.zeros(codes.max() + 1, np.int32)
+        for i in range(n_right, len(rows)):
+            other = (group[:n_right] != group[i]) & (100 * np.minimum(n, sizes[i]) >= PERCENT * np.maximum(n, sizes[i]))
+            if not other.any():
+                continue
+            own = codes[starts[i]:starts[i] + sizes[i]]
+            has[own] = 1
+            common = np.add.reduceat(has[right], starts[:n_right])
+            has[own] = 0
+            linked = np.flatnonzero(other & (100 * common >= PERCENT * (n + sizes[i] - common)))
+            if len(linked):
+                joined, first = np.unique(group[linked], return_index=True)
+                found += [(doc[i], doc[k]) for k in linked[first]]
+                group[np.isin(group, joined)] = group[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def remaining_links(classes: DataFrame, components: DataFrame, docs: DataFrame, bands: range) -> DataFrame:
+    """Links that join ``components`` (doc, component), from all pairs that agree on one of ``bands``.
+
+    A bucket's members outside its largest component meet all its members, each
+    side dealt into blocks, so a bucket of any size spans as many tasks as it needs.
+    """
+    chosen = F.slice("bands", bands.start + 1, len(bands))
+    members = (classes.join(components, "doc", "left")
+               .select("doc", F.coalesce("component", "doc").alias("component"),
+                       F.greatest("n", F.lit(DOC_COST)).alias("cost"), F.explode(chosen).alias("key")))
+    shares = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("cost").alias("cost"))
+    # Both members of a bucket of two have been compared.
+    buckets = (shares.groupBy("key").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.count("*").alias("parts"),
+                                         F.max(F.struct("cost", "component")).alias("main"))
+               .filter("parts > 1 and n > 2")
+               .select("key", F.col("main.component").alias("main"), F.ceil(F.col("cost") / BLOCK).alias("rights"),
+                       F.ceil((F.col("cost") - F.col("main.cost")) / BLOCK).alias("lefts")))
+    members = saved(members.drop("cost").join(buckets, "key"), "open_buckets")
+
+    def dealt(n: str):
+        return F.pmod(F.xxhash64("doc"), F.col(n))
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+
+    right = members.select("key", "doc", "component", F.lit(False).alias("left"), every("lefts").alias("l"), dealt("rights").alias("r"))
+    left = (members.filter("component != main")
+            .select("key", "doc", "component", F.lit(True).alias("left"), dealt("lefts").alias("l"), every("rights").alias("r")))
+    sets = shingle_sets(members.select("doc").distinct(), docs)
+    return (right.union(left).join(sets, "doc").groupBy("key", "l", "r")
+            .applyInPandas(_joining_links, "a bigint, b bigint"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, ``n_shingles``, ``component_id`` (the smallest doc_id
     reachable over links, itself included) and ``kept``, whether that is its own.
@@ -166,8 +241,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                .agg(F.min(F.struct("doc_id", "n", "bands")).alias("m"))
                .select("digest", F.col("m.doc_id").alias("doc"), "m.n", "m.bands"))
     classes = saved(classes, "classes")
-    links = confirmed(candidate_pairs(classes.select("doc", "n", "bands")), docs)
+    classes_only = classes.select("doc", "n", "bands")
+    links = saved(confirmed(candidate_pairs(classes_only), docs), "links")
     components = connected_components(links).toDF("doc", "component")
+    for bands in (range(FIRST_BANDS), range(FIRST_BANDS, BANDS)):
+        more = saved(remaining_links(classes_only, components, docs, bands), "links")
+        if not more.isEmpty():
+            links = components.toDF("a", "b").union(more)
+            components = connected_components(links).toDF("doc", "component")
     named = (classes.select("digest", "doc").join(components, "doc", "left")
              .select("digest", F.coalesce("component", "doc").alias("component")))
     component = F.coalesce("component", "doc_id")

@@ -73,6 +73,20 @@ def test_near_duplicates_group_by_similarity(odd):
     assert near_duplicates.drop_near_duplicates(odd).columns == odd.columns
 
 
+def test_copies_that_resemble_only_their_original_follow_it(spark):
+    # Copies of one text, each with words added, dropped and replaced in places of its own; made up for the test.
+    rng, base = random.Random(3), words(6, 600).split()
+    rows = [(500, " ".join(base), "en", "a")]
+    for k in range(300):
+        text = list(base)
+        for at in sorted(rng.sample(range(5, 595), 14), reverse=True):
+            old, new = rng.choice([(0, 1), (1, 0), (1, 1)])
+            text[at:at + old] = [f"w{k}x{at}"] * new
+        rows.append((k + 1000, " ".join(text), "en", "a"))
+    got = near_duplicates.near_duplicate_groups(table(spark, rows)).collect()
+    assert {r.component_id for r in got} == {500}
+
+
 def test_documents_that_agree_on_two_bands_are_neighbours(spark):
     # Documents 10 and 30 agree on the first two bands; others lie between them by size in either bucket.
     def bands(doc, first, second):
