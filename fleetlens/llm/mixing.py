@@ -133,7 +133,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: i
     words = [stats[k][1] for k in keys]
     targets = target_sizes(words, [weights[i % len(weights)] for i in range(len(keys))])
     n_blocks = [-(-w // block_words) for w in words]
-    wanted = [min(MAX_REPEATS * n, round(t / block_words)) for t, n in zip(targets, n_blocks)]
+    # A source's last block may be short, so a slot holds size / n_blocks words on average.
+    wanted = [min(MAX_REPEATS * n, round(n * t / w)) if w else 0 for t, n, w in zip(targets, n_blocks, words)]
     counts = draw_counts(np.array(wanted, np.int64), n_shards, seed)
     first = np.cumsum(counts, axis=0) - counts
     draws = [(k, i, shard, int(first[shard, i]), int(counts[shard, i]), n_blocks[i])

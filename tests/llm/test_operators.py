@@ -167,6 +167,12 @@ def test_mix_reaches_targets_and_repeats_at_most_thrice(spark, odd, empty):
     assert mixing.words_taken(odd).count() == odd.count() and mixing.words_taken(empty).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    docs = table(spark, [(1, words(1, 20), "en", "a"), (2, words(2, 130), "en", "b"), *((k, words(k, 500), "en", "c") for k in range(3, 30))])
+    taken = {r.doc_id: (r.taken, r.target) for r in mixing.words_taken(docs).collect()}
+    assert taken[1] == (60, 60) and taken[2] == (390, 390)
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 7, 100, 1025):
         assert sorted(mixing.permuted(np.arange(n), n, 5)) == list(range(n))
