@@ -15,6 +15,7 @@ from fleetlens.llm.repeated_passages import remove_repeated_passages
 from fleetlens.llm.secret_scan import KINDS, find_secrets, spans_digest
 from fleetlens.llm.toxicity import DECISION, learn_toxicity, score_toxicity
 from fleetlens.llm.url_filter import judge_urls
+from fleetlens.llm.vector_codes import encode_vectors, learn_codebooks, with_label_error
 from fleetlens.llm.vector_search import top_k_inner
 
 URL_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -87,3 +88,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("bigint"), lambda x, y: x + y)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("bigint").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector, its label's summed error and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = learn_codebooks(vectors)
+    codes = with_label_error(encode_vectors(vectors.select("vec_id", "embedding", "label"), books))
+    return codes.select("vec_id", "code", "error", "label_error",
+                        F.lit(books.digest() if books else "").alias("codebooks_sha256"))
