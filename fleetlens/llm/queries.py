@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import held_out, read_table
 from fleetlens.llm.decontamination import contamination
 from fleetlens.llm.language import identify_languages, learn_languages
+from fleetlens.llm.language_model import score_texts
 from fleetlens.llm.mixing import words_taken
 from fleetlens.llm.near_duplicates import near_duplicate_groups
 from fleetlens.llm.repeated_passages import remove_repeated_passages
@@ -97,3 +98,10 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = with_label_error(encode_vectors(vectors.select("vec_id", "embedding", "label"), books))
     return codes.select("vec_id", "code", "error", "label_error",
                         F.lit(books.digest() if books else "").alias("codebooks_sha256"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them, and by words alone."""
+    apart = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    scores = score_texts(read_table(spark, data_dir, "documents"), ~apart)
+    return scores.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
