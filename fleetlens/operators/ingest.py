@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import is_finite
-from fleetlens.operators.timeseries import (DEFAULT_VALID_FROM, DEFAULT_VALID_UNTIL, bad_row_reason, by_day,
-                                            clean_samples)
+from fleetlens.functions.columns import is_finite, utc_date
+from fleetlens.operators.timeseries import Span, bad_row_reason, by_day, clean_samples
 from fleetlens.session import scratch_path
 
 CLEAN_COLUMNS = ["metric", "instance", "series", "labels", "ts", "value", "day"]
@@ -41,24 +40,21 @@ class IngestPaths:
     counts: str
 
 
-def clean_for_table(samples: DataFrame, valid_from: str = DEFAULT_VALID_FROM,
-                    valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+def clean_for_table(samples: DataFrame, valid: Span) -> DataFrame:
     """The rows of the clean table, with the ``day`` partition column (UTC date)."""
-    clean = clean_samples(samples, chunk=by_day, valid_from=valid_from, valid_until=valid_until)
+    clean = clean_samples(samples, chunk=by_day, valid=valid)
     return clean.withColumnRenamed("chunk", "day").select(*CLEAN_COLUMNS)
 
 
-def quarantine_rows(samples: DataFrame, valid_from: str = DEFAULT_VALID_FROM,
-                    valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+def quarantine_rows(samples: DataFrame, valid: Span) -> DataFrame:
     """Unusable raw rows with the reason they were rejected."""
-    reason = bad_row_reason(valid_from, valid_until)
+    reason = bad_row_reason(valid)
     return samples.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
-def ingest_counts(samples: DataFrame, valid_from: str = DEFAULT_VALID_FROM,
-                  valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+def ingest_counts(samples: DataFrame, valid: Span) -> DataFrame:
     """Per metric: raw rows, quarantined rows and dropped null / NaN / infinite values."""
-    bad = bad_row_reason(valid_from, valid_until).isNotNull()
+    bad = bad_row_reason(valid).isNotNull()
     return samples.groupBy("metric").agg(
         F.count("*").alias("n_raw"), F.count_if(bad).alias("n_quarantined"),
         F.count_if(~bad & F.col("value").isNull()).alias("n_null"),
@@ -79,20 +75,19 @@ def write_clean(clean: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
-def with_earlier_rows(samples: DataFrame, path: str, valid_from: str, valid_until: str) -> DataFrame:
+def with_earlier_rows(samples: DataFrame, path: str, valid: Span) -> DataFrame:
     """``samples`` with what earlier runs accepted for the same days, read from the clean table at ``path``."""
     spark = samples.sparkSession
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path):
         return samples
-    valid = samples.filter(bad_row_reason(valid_from, valid_until).isNull())
-    days = [r.day for r in valid.select(F.to_date("ts").alias("day")).distinct().collect()]
+    valid = samples.filter(bad_row_reason(valid).isNull())
+    days = [r.day for r in valid.select(utc_date("ts").alias("day")).distinct().collect()]
     columns = ["metric", "instance", "labels", "ts", "value"]
     return samples.select(columns).union(read_clean(spark, path).filter(F.col("day").isin(days)).select(columns))
 
 
-def ingest_samples(samples: DataFrame, paths: IngestPaths, valid_from: str = DEFAULT_VALID_FROM,
-                   valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+def ingest_samples(samples: DataFrame, paths: IngestPaths, valid: Span) -> DataFrame:
     """Run the ingest: quarantine, counts and clean table; returns the clean table as written.
 
     The merged days are written to a new folder first and replace the old ones
@@ -101,14 +96,14 @@ def ingest_samples(samples: DataFrame, paths: IngestPaths, valid_from: str = DEF
     """
     spark = samples.sparkSession
     times = samples.groupBy("metric").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    counts = ingest_counts(samples, valid_from, valid_until)
+    counts = ingest_counts(samples, valid)
     state = sorted(map(str, counts.join(times, counts["metric"].eqNullSafe(times["metric"])).collect()))
     run = hashlib.sha256("\n".join(state).encode()).hexdigest()[:16]
-    for found, path in ((quarantine_rows(samples, valid_from, valid_until), paths.quarantine), (counts, paths.counts)):
+    for found, path in ((quarantine_rows(samples, valid), paths.quarantine), (counts, paths.counts)):
         found.write.mode("overwrite").parquet(f"{path}/run={run}")
     staged = scratch_path(spark, "samples-staged")
-    merged = with_earlier_rows(samples, paths.clean, valid_from, valid_until)
-    write_clean(clean_for_table(merged, valid_from, valid_until), staged)
+    merged = with_earlier_rows(samples, paths.clean, valid)
+    write_clean(clean_for_table(merged, valid), staged)
     write_clean(read_clean(spark, staged), paths.clean)
     return read_clean(spark, paths.clean)
 

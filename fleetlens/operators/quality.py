@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import series_key, utc_date
+from fleetlens.functions.columns import label_entries, utc_date
 
 
 def inequality_pair_sum(df: DataFrame, value: str) -> DataFrame:
@@ -60,18 +60,18 @@ def sample_integrity(samples: DataFrame) -> DataFrame:
     """Data-quality problems of the samples table per metric: repeated rows,
     conflicting readings, null and NaN values, out-of-domain values and label
     values with leading or trailing blanks."""
-    # One shuffle on (series, day); both per-reading aggregations below group by
+    # One shuffle on (label entries, day); both per-reading aggregations below group by
     # supersets of those keys and run inside it.  The day splits hot series.
-    keyed = (samples.withColumn("series", series_key("labels")).withColumn("day", utc_date(F.col("ts")))
-             .repartition("metric", "instance", "series", "day"))
+    keyed = (samples.withColumn("entries", label_entries("labels")).withColumn("day", utc_date(F.col("ts")))
+             .repartition("metric", "instance", "entries", "day"))
     v = F.col("value")
     finite = v.isNotNull() & ~F.isnan(v)
     bad_domain = finite & ((v < 0) | (F.col("metric").endswith("_percent") & (v > 100)))
     blank = F.exists(F.map_values("labels"), lambda x: x != F.trim(x))
     # NaN equals NaN in Spark grouping, so a repeated NaN row is a repeat, as any other copy.
-    per_row = (keyed.groupBy("metric", "instance", "series", "day", "ts", "value")
+    per_row = (keyed.groupBy("metric", "instance", "entries", "day", "ts", "value")
                .agg(F.count("*").alias("copies"), F.max(F.when(blank, 1).otherwise(0)).alias("blank")))
-    per_key = (per_row.groupBy("metric", "instance", "series", "day", "ts")
+    per_key = (per_row.groupBy("metric", "instance", "entries", "day", "ts")
                .agg(F.sum("copies").alias("rows"), F.count("*").alias("distinct_rows"),
                     F.count_if(finite).alias("distinct_finite"),
                     F.sum(F.when(v.isNull(), F.col("copies")).otherwise(0)).alias("n_null"),

@@ -16,13 +16,14 @@ window, which the scrape interval bounds.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
     bucket_ceil, bucket_floor, epoch_seconds, is_finite, label, label_entries, seconds_between, series_from_entries,
-    series_key, utc_date, utc_ts)
+    utc_date, utc_ts)
 
 SERIES = ["metric", "instance", "series"]
 # Sorted label entries: the exact identity of a series' label set.
@@ -40,9 +41,11 @@ def series_keys(df: DataFrame) -> list[str]:
 
 DAY_SECONDS = 86400
 
-# Timestamps outside this span are rejected at ingest as clock errors.
-DEFAULT_VALID_FROM = "2026-01-01 00:00:00"
-DEFAULT_VALID_UNTIL = "2026-03-01 00:00:00"
+class Span(NamedTuple):
+    """UTC times that readings can have, the end excluded; others are clock errors."""
+
+    start: str
+    end: str
 
 
 def _ts(text: str) -> Column:
@@ -51,12 +54,12 @@ def _ts(text: str) -> Column:
 
 # ---------------------------------------------------------------- validation
 
-def bad_row_reason(valid_from: str = DEFAULT_VALID_FROM, valid_until: str = DEFAULT_VALID_UNTIL) -> Column:
+def bad_row_reason(valid: Span) -> Column:
     """Why a raw sample is unusable (null when it is fine): empty names or a clock error."""
     return (F.when(F.col("metric").isNull() | (F.trim("metric") == ""), F.lit("empty metric"))
             .when(F.col("instance").isNull() | (F.trim("instance") == ""), F.lit("empty instance"))
             .when(F.col("ts").isNull(), F.lit("missing ts"))
-            .when((F.col("ts") < _ts(valid_from)) | (F.col("ts") >= _ts(valid_until)),
+            .when((F.col("ts") < _ts(valid.start)) | (F.col("ts") >= _ts(valid.end)),
                   F.lit("ts out of range")))
 
 
@@ -86,21 +89,17 @@ def label_filter(samples: DataFrame, metric: str | None = None,
     return df
 
 
-def keyed_samples(samples: DataFrame, metrics: Sequence[str] | None = None,
-                  valid_from: str = DEFAULT_VALID_FROM,
-                  valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+def keyed_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *, valid: Span) -> DataFrame:
     """Valid raw rows (any value) with their sorted label entries attached; bad rows removed."""
     df = samples
     if metrics is not None:
         df = df.filter(F.col("metric").isin(list(metrics)))
-    return (df.filter(bad_row_reason(valid_from, valid_until).isNull())
+    return (df.filter(bad_row_reason(valid).isNull())
               .withColumn(ENTRIES, label_entries("labels")))
 
 
 def clean_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *,
-                  chunk: Callable[[Column], Column] | None = None,
-                  valid_from: str = DEFAULT_VALID_FROM,
-                  valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+                  chunk: Callable[[Column], Column] | None = None, valid: Span) -> DataFrame:
     """One reading per series and ts: bad rows and null, NaN or infinite values dropped,
     conflicting readings resolved to the largest value.
 
@@ -110,7 +109,7 @@ def clean_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *,
     (keyed on :data:`KEYS`) need, so no further shuffle follows.  Without
     ``chunk`` the partitioning is the series alone.
     """
-    df = keyed_samples(samples, metrics, valid_from, valid_until).filter(is_finite("value"))
+    df = keyed_samples(samples, metrics, valid=valid).filter(is_finite("value"))
     keys = ["metric", "instance", ENTRIES]
     if chunk is not None:
         df = df.withColumn("chunk", chunk(F.col("ts")))
@@ -172,15 +171,16 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequ
 
 # ---------------------------------------------------------------- consecutive readings
 
-def counter_delta(clean: DataFrame) -> DataFrame:
+def counter_delta(clean: DataFrame, *kept: str) -> DataFrame:
     """Per-second increase between consecutive readings of each series; resets are
-    marked (``reset``) and give null delta and rate instead of a negative rate."""
+    marked (``reset``) and give null delta and rate instead of a negative rate.
+    Columns of ``clean`` named in ``kept`` come last."""
     d = with_neighbor(clean, series_keys(clean), "ts", ["value"]).filter(F.col("prev_ts").isNotNull())
     reset = F.col("value") < F.col("prev_value")
     delta = F.when(reset, F.lit(None).cast("double")).otherwise(F.col("value") - F.col("prev_value"))
     return d.select(*SERIES, "ts", "prev_ts", delta.alias("delta"),
                     (delta / seconds_between("ts", "prev_ts")).alias("per_sec"),
-                    reset.alias("reset"))
+                    reset.alias("reset"), *kept)
 
 
 def counter_resets(clean: DataFrame) -> DataFrame:
@@ -301,10 +301,8 @@ def series_summary(clean_daily: DataFrame) -> DataFrame:
 def label_values(samples: DataFrame, metric: str, label_name: str) -> DataFrame:
     """Distinct values of one label for a metric, with the number of series carrying each."""
     keyed = (samples.filter(F.col("metric") == metric)
-             .select("metric", "instance", label(label_name).alias("value"), "labels")
-             .filter(F.col("value").isNotNull())
-             .withColumn("series", series_key("labels")).drop("labels")
-             .distinct())
+             .select("metric", "instance", label(label_name).alias("value"), label_entries("labels").alias(ENTRIES))
+             .filter(F.col("value").isNotNull()).distinct())
     return keyed.groupBy("value").agg(F.count("*").alias("n_series"))
 
 

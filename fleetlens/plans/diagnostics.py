@@ -3,10 +3,13 @@ ring-buffer memory and scheduler events, buffer-pool use."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import diagnostics as diag
+from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
 
@@ -22,11 +25,18 @@ def io_delta_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.io_delta(read_table(spark, data_dir, "file_stats"))
 
 
-def memory_pressure_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_pressure_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resource-monitor ring-buffer records shredded into typed memory events, once
-    per event although collections overlap; malformed records are left out (see
-    :func:`ring_buffer_quality` for their count)."""
-    return diag.memory_pressure_events(read_table(spark, data_dir, "ring_buffer"))
+    per event although collections overlap.
+
+    Malformed records are left out; their number per instance is written to
+    ``malformed_counts/`` under ``out_dir``, by default a new folder in the shared
+    checkpoint location.
+    """
+    ring = read_table(spark, data_dir, "ring_buffer").filter(F.col("ring_buffer_type") == diag.RESOURCE_MONITOR)
+    counts = diag.malformed_records(ring).filter("n_malformed > 0").select("instance", "n_malformed")
+    counts.write.mode("overwrite").parquet(os.path.join(out_dir or scratch_path(spark, "memory-events"), "malformed_counts"))
+    return diag.memory_pressure_events(ring)
 
 
 def scheduler_cpu_history(spark: SparkSession, data_dir: str) -> DataFrame:

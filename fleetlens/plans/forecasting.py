@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import forecast as fc
 from fleetlens.operators import timeseries as ts_ops
 from fleetlens.plans.metrics import CPU_METRIC, clean_samples_sql
+from fleetlens.plans.ingest import VALID
 from fleetlens.sources.tables import read_table
 
 AS_OF = "2026-02-09 00:00:00"
@@ -21,7 +22,7 @@ HORIZON_STEPS = 30
 
 def _trailing_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = fc.trailing(read_table(spark, data_dir, "samples"), AS_OF, LOOKBACK_SECONDS)
-    return ts_ops.clean_samples(raw, [CPU_METRIC])
+    return ts_ops.clean_samples(raw, [CPU_METRIC], valid=VALID)
 
 
 def forecast_linear_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def forecast_band_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workload_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a server's CPU stays outside the band forecast from its preceding day."""
-    return fc.anomaly_episodes(ts_ops.clean_samples(read_table(spark, data_dir, "samples"), [CPU_METRIC]))
+    return fc.anomaly_episodes(ts_ops.clean_samples(read_table(spark, data_dir, "samples"), [CPU_METRIC], valid=VALID))
 
 
 WORKLOAD_ANOMALY_EPISODES_SQL = f"""

@@ -105,8 +105,7 @@ FROM f JOIN t ON t.instance = f.instance AND t.target_number = ((f.file_number -
 """
 
 INTEGRITY_CHECK_SQL = """
-WITH k AS (SELECT *, array_to_string(list_transform(list_sort(map_entries(labels)),
-                      lambda e: e.key || '=' || e.value), ',') AS series,
+WITH k AS (SELECT *, list_sort(map_entries(labels)) AS series,
                   len(list_filter(map_values(labels), lambda v: v <> trim(v, ' '))) > 0 AS blank
            FROM samples),
 r AS (SELECT metric, instance, series, ts, value, count(*) AS copies, bool_or(blank) AS blank

@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import ingest
+from fleetlens.operators.timeseries import Span
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
+# The times that the fleet's readings can have.
+VALID = Span("2026-01-01 00:00:00", "2026-03-01 00:00:00")
+
 
 def samples_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw samples, quarantine bad rows, drop and count unusable values,
@@ -22,13 +26,13 @@ def samples_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or scratch_path(spark, "samples-ingest")
     paths = ingest.IngestPaths(os.path.join(out, "clean"), os.path.join(out, "quarantine"),
                                os.path.join(out, "counts"))
-    return ingest.ingest_samples(read_table(spark, data_dir, "samples"), paths)
+    return ingest.ingest_samples(read_table(spark, data_dir, "samples"), paths, VALID)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metric: raw rows, rows the ingest quarantines, and null, NaN and
     infinite values it drops (the ingest's data-loss report)."""
-    return ingest.ingest_counts(read_table(spark, data_dir, "samples"))
+    return ingest.ingest_counts(read_table(spark, data_dir, "samples"), VALID)
 
 
 INGEST_COUNTS_SQL = """

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import label, label_entries, series_from_entries
+from fleetlens.functions.columns import label, label_entries, series_from_entries, utc_ts
 from fleetlens.operators import timeseries as ts_ops
+from fleetlens.operators.sliding import sliding_rates
+from fleetlens.plans.ingest import VALID
 from fleetlens.sources.tables import read_table
 
 READ_BYTES_METRIC = "db_read_bytes_total"
@@ -59,7 +61,7 @@ def rate_by_database(samples: DataFrame, metric: str, column: str, window_second
                      database: Column | None = None) -> DataFrame:
     """Reset-corrected per-second rate of a counter per series and window, summed
     over the series of each instance and ``database`` (by default the label of that name)."""
-    clean = ts_ops.clean_samples(samples, [metric], chunk=ts_ops.by_bucket(window_seconds))
+    clean = ts_ops.clean_samples(samples, [metric], chunk=ts_ops.by_bucket(window_seconds), valid=VALID)
     rates = ts_ops.window_rate(clean)
     return (rates.groupBy(F.col("chunk").alias("window_start"), "instance",
                           (label("database") if database is None else database).alias("database"))
@@ -126,7 +128,7 @@ def wait_irate_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_irates(samples: DataFrame) -> DataFrame:
     """The instant wait-time rates of :func:`wait_irate_by_instance` over given samples."""
-    clean = ts_ops.clean_samples(samples, WAIT_METRICS, chunk=ts_ops.by_step(900))
+    clean = ts_ops.clean_samples(samples, WAIT_METRICS, chunk=ts_ops.by_step(900), valid=VALID)
     irates = ts_ops.instant_rate(clean)
     return irates.groupBy("step", "instance", "metric").agg(F.avg("irate").alias("per_sec"))
 
@@ -152,7 +154,7 @@ def cpu_avg_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_averages(samples: DataFrame) -> DataFrame:
     """The CPU averages of :func:`cpu_avg_by_instance` over given samples."""
-    clean = ts_ops.clean_samples(samples, [CPU_METRIC], chunk=ts_ops.by_bucket(300))
+    clean = ts_ops.clean_samples(samples, [CPU_METRIC], chunk=ts_ops.by_bucket(300), valid=VALID)
     return (ts_ops.bucket_mean_by(clean, ["instance"])
             .select("bucket_start", "instance", F.col("avg_value").alias("avg_cpu"), "n_samples"))
 
@@ -169,7 +171,7 @@ FROM clean GROUP BY ALL
 def instant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CPU series sampled on a one-minute grid over the fleet week, with a
     five-minute lookback: the latest reading at or before each step."""
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), [CPU_METRIC])
+    clean = ts_ops.clean_samples(_samples(spark, data_dir), [CPU_METRIC], valid=VALID)
     return ts_ops.instant_values(clean, "2026-02-02 00:01:00", WEEK_END, 60, 300)
 
 
@@ -189,7 +191,7 @@ SELECT metric, instance, series, step, value, sample_ts FROM j WHERE rn = 1
 
 def downsample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series downsampled to 30-minute buckets: mean value and sample count."""
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), chunk=ts_ops.by_bucket(1800))
+    clean = ts_ops.clean_samples(_samples(spark, data_dir), chunk=ts_ops.by_bucket(1800), valid=VALID)
     return ts_ops.downsample(clean).select(*ts_ops.SERIES, "bucket_start", "avg_value", "n")
 
 
@@ -202,7 +204,7 @@ FROM clean GROUP BY ALL
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series over the whole table: count, mean, max and last value, time range."""
-    clean = ts_ops.clean_samples(_samples(spark, data_dir), chunk=ts_ops.by_day)
+    clean = ts_ops.clean_samples(_samples(spark, data_dir), chunk=ts_ops.by_day, valid=VALID)
     return ts_ops.series_summary(clean).select(
         *ts_ops.SERIES, "n", "mean_value", "max_value", "last_value", "first_ts", "last_ts")
 
@@ -221,9 +223,9 @@ def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts_ops.label_values(_samples(spark, data_dir), READ_BYTES_METRIC, "database")
 
 
-LABEL_VALUES_SQL = f"""
+LABEL_VALUES_SQL = """
 SELECT value, count(*) AS n_series FROM (
-  SELECT DISTINCT metric, instance, {_SERIES_SQL} AS series, labels['database'] AS value
+  SELECT DISTINCT metric, instance, list_sort(map_entries(labels)) AS series, labels['database'] AS value
   FROM samples WHERE metric = 'db_read_bytes_total' AND labels['database'] IS NOT NULL)
 GROUP BY value
 """
@@ -233,7 +235,7 @@ GROUP BY value
 
 def _counters(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = _samples(spark, data_dir).filter(F.col("metric").endswith("_total"))
-    return ts_ops.clean_samples(samples)
+    return ts_ops.clean_samples(samples, valid=VALID)
 
 
 def counter_delta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,3 +287,35 @@ SELECT metric, instance, series, prev_ts AS gap_start, ts AS gap_end,
        (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS gap_seconds
 FROM p WHERE prev_ts IS NOT NULL AND (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 > 90
 """
+
+
+# ------------------------------------------------------------------ zoomed-in rates
+
+def sliding_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute, each counter's rate and instant rate over the last 15 minutes, summed per
+    instance and database."""
+    week = ts_ops.Span(WEEK_START, WEEK_END)
+    samples = _samples(spark, data_dir).filter(F.col("metric").endswith("_total") & (F.col("ts") <= utc_ts(week.end)))
+    rates = sliding_rates(ts_ops.clean_samples(samples, valid=VALID), range_seconds=900, step_seconds=60)
+    in_week = (F.col("step") > utc_ts(week.start)) & (F.col("step") <= utc_ts(week.end))
+    database = F.coalesce(label("database"), F.lit(""))
+    return (rates.filter(in_week).groupBy("step", "metric", "instance", database.alias("database"))
+            .agg(F.sum("rate").alias("rate_per_sec"), F.sum("irate").alias("irate_per_sec")))
+
+
+SLIDING_COUNTER_RATES_SQL = f"""
+WITH clean AS ({clean_samples_sql("metric LIKE '%\\_total' ESCAPE '\\'")}),
+pairs AS (SELECT *, lag(ts) OVER w AS prev_ts, lag(value) OVER w AS prev FROM clean
+          WINDOW w AS (PARTITION BY metric, instance, series ORDER BY ts)),
+increases AS (SELECT *, CASE WHEN value < prev THEN value ELSE value - prev END AS increase,
+                     (epoch_us(ts) + 59999999) // 60000000 AS first_step,
+                     (epoch_us(prev_ts) + 899999999) // 60000000 AS last_step FROM pairs WHERE prev_ts IS NOT NULL),
+ranges AS (SELECT metric, instance, series, any_value(labels) AS labels, k.step AS step,
+                  sum(increase) / ((epoch_us(max(ts)) - epoch_us(min(prev_ts))) / 1e6) AS rate,
+                  max_by(increase / ((epoch_us(ts) - epoch_us(prev_ts)) / 1e6), ts) AS irate
+           FROM increases, unnest(range(first_step, last_step + 1)) k(step) GROUP BY ALL)
+SELECT to_timestamp(step * 60) AS step, metric, instance, coalesce(labels['database'], '') AS database,
+       sum(rate) AS rate_per_sec, sum(irate) AS irate_per_sec
+FROM ranges WHERE to_timestamp(step * 60) > TIMESTAMPTZ '{WEEK_START}+00' AND to_timestamp(step * 60) <= TIMESTAMPTZ '{WEEK_END}+00'
+GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.columns import star_pattern_to_like
 from fleetlens.operators import quality, storage
 from fleetlens.operators.relational import number_globally, wildcard_filter
+from fleetlens.plans.ingest import VALID
 from fleetlens.sources.tables import read_table
 
 AS_OF = "2026-02-09 00:00:00"
@@ -187,7 +188,7 @@ def volume_latency_vs_cpu(spark: SparkSession, data_dir: str, tolerance_seconds:
     perf = storage.distinct_perf(_t(spark, data_dir, "volume_perf")).select(
         "id", "name", "ts", "usec_per_read_op", "usec_per_write_op",
         F.regexp_replace(storage.host_of("name"), VOLUME_GROUP, "").alias("host"))
-    cpu = (ts_ops.clean_samples(_t(spark, data_dir, "samples"), ["db_cpu_process_percent"])
+    cpu = (ts_ops.clean_samples(_t(spark, data_dir, "samples"), ["db_cpu_process_percent"], valid=VALID)
            .groupBy(F.substring_index(label("host"), ".", 1).alias("host"), F.col("ts").alias("cpu_ts"))
            .agg(F.max("value").alias("cpu_percent")))
     aligned = ts_ops.asof_join(perf, cpu, ["host"], "ts", "cpu_ts", ["cpu_percent"], tolerance_seconds)

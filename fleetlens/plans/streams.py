@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.plans.ingest import VALID
 from fleetlens.plans.metrics import clean_samples_sql
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
@@ -35,27 +36,27 @@ def samples_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Stream samples into the clean day-partitioned table, one reading per series and
     time; bad rows go to a side table, and late ones are listed in one."""
     data, ckpt = _dirs(spark, "samples-stream-ingest", out_dir)
-    return jobs.stream_ingest(spark, _source(spark, data_dir, "samples"), data, ckpt)
+    return jobs.stream_ingest(spark, _source(spark, data_dir, "samples"), data, ckpt, valid=VALID)
 
 
 def stream_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming CPU rollups per instance in tumbling 5-minute and sliding 15-minute
     windows, published once the watermark passes and complete at the end."""
     data, ckpt = _dirs(spark, "stream-rollup", out_dir)
-    return jobs.stream_rollup(spark, _source(spark, data_dir, "samples"), data, ckpt)
+    return jobs.stream_rollup(spark, _source(spark, data_dir, "samples"), data, ckpt, valid=VALID)
 
 
 def stream_counter_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming per-second counter rates with the previous reading kept as state."""
     data, ckpt = _dirs(spark, "stream-counter-rate", out_dir)
     return jobs.stream_counter_rate(spark, _source(spark, data_dir, "samples"), read_table(spark, data_dir, "samples"),
-                                    data, ckpt)
+                                    data, ckpt, VALID)
 
 
 def stream_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming refit of each CPU series at every micro-batch; current gauges."""
     data, ckpt = _dirs(spark, "stream-forecast", out_dir)
-    return jobs.stream_forecast(spark, _source(spark, data_dir, "samples"), data, ckpt)
+    return jobs.stream_forecast(spark, _source(spark, data_dir, "samples"), data, ckpt, valid=VALID)
 
 
 def stream_replica_latency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

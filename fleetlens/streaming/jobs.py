@@ -20,6 +20,7 @@ import datetime as dt
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ from fleetlens.operators import forecast as fc
 from fleetlens.operators import replication as rep
 from fleetlens.operators.ingest import (CLEAN_SCHEMA, clean_for_table, ingest_counts, quarantine_rows, read_clean,
                                         write_clean)
-from fleetlens.operators.timeseries import (DEFAULT_VALID_FROM, DEFAULT_VALID_UNTIL, SERIES, bad_row_reason,
-                                            bucket_floor, clean_samples, counter_delta)
+from fleetlens.operators.timeseries import (ENTRIES, SERIES, Span, bad_row_reason, bucket_floor, clean_samples,
+                                            counter_delta)
 from fleetlens.session import ship_library_to_workers
 from fleetlens.sources.tables import SCHEMAS
 
@@ -112,8 +113,7 @@ def _watermark(spark: SparkSession, out_dir: str, before: int | None, seconds: i
     return seen.agg((F.max("max_ts") - F.make_dt_interval(secs=F.lit(seconds))).alias("mark")).first().mark
 
 
-def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60, valid_from: str = DEFAULT_VALID_FROM,
-                        valid_until: str = DEFAULT_VALID_UNTIL) -> Callable[[DataFrame, int], None]:
+def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60, *, valid: Span) -> Callable[[DataFrame, int], None]:
     """The per-batch step of the streaming sample ingest.
 
     Each batch adds its clean readings to ``accepted/`` (by day), its bad rows to
@@ -123,22 +123,21 @@ def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60, valid_from: s
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for name, rows in (("quarantine", quarantine_rows(batch, valid_from, valid_until)),
-                           ("counts", ingest_counts(batch, valid_from, valid_until))):
+        for name, rows in (("quarantine", quarantine_rows(batch, valid)),
+                           ("counts", ingest_counts(batch, valid))):
             write_batch(rows, os.path.join(out_dir, name), batch_id)
-        good = batch.filter(bad_row_reason(valid_from, valid_until).isNull() & is_finite("value"))
+        good = batch.filter(bad_row_reason(valid).isNull() & is_finite("value"))
         mark = _watermark(batch.sparkSession, out_dir, batch_id, watermark_seconds)
         if mark is not None:
             write_batch(good.filter(F.col("ts") < F.lit(mark)), os.path.join(out_dir, "late"), batch_id)
-        write_batch(clean_for_table(batch, valid_from, valid_until), os.path.join(out_dir, "accepted"), batch_id, ("day",))
+        write_batch(clean_for_table(batch, valid), os.path.join(out_dir, "accepted"), batch_id, ("day",))
         write_batch(good.agg(F.max("ts").alias("max_ts")), os.path.join(out_dir, "progress"), batch_id)
         batch.unpersist()
 
     return step
 
 
-def publish_clean(spark: SparkSession, out_dir: str, valid_from: str = DEFAULT_VALID_FROM,
-                  valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+def publish_clean(spark: SparkSession, out_dir: str, valid: Span) -> DataFrame:
     """Bring the table ``clean/`` up to date: the days that batches since the last call
     reached are rebuilt from ``accepted/`` with one reading per series and ts, the largest.
 
@@ -150,19 +149,18 @@ def publish_clean(spark: SparkSession, out_dir: str, valid_from: str = DEFAULT_V
     days = [r.day for r in new.select("day").distinct().collect()]
     clean = os.path.join(out_dir, "clean")
     if days:
-        write_clean(clean_for_table(accepted.filter(F.col("day").isin(days)), valid_from, valid_until), clean)
+        write_clean(clean_for_table(accepted.filter(F.col("day").isin(days)), valid), clean)
         write_batch(spark.sql("SELECT CAST(NULL AS TIMESTAMP) AS max_ts"), published, last)
     return read_clean(spark, clean) if _exists(spark, clean) else spark.createDataFrame([], CLEAN_SCHEMA)
 
 
 def stream_ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
-                  watermark_seconds: int = 60, valid_from: str = DEFAULT_VALID_FROM,
-                  valid_until: str = DEFAULT_VALID_UNTIL) -> DataFrame:
+                  watermark_seconds: int = 60, *, valid: Span) -> DataFrame:
     """Run the streaming ingest over what is available; returns the clean table, which
     does not depend on how the input was cut into batches."""
-    step = ingest_batch_writer(out_dir, watermark_seconds, valid_from, valid_until)
+    step = ingest_batch_writer(out_dir, watermark_seconds, valid=valid)
     run_available(source.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
-    return publish_clean(spark, out_dir, valid_from, valid_until)
+    return publish_clean(spark, out_dir, valid)
 
 
 # ------------------------------------------------------------------ rollups
@@ -222,7 +220,7 @@ def rollup_batch_writer(out_dir: str, metric: str, watermark_seconds: int) -> Ca
 
 
 def stream_rollup(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
-                  metric: str = "db_cpu_process_percent", watermark_seconds: int = 60) -> DataFrame:
+                  metric: str = "db_cpu_process_percent", watermark_seconds: int = 60, *, valid: Span) -> DataFrame:
     """Per-instance averages in tumbling 5-minute and sliding 15-minute windows over the
     sample stream, which is ingested on the way.
 
@@ -230,7 +228,7 @@ def stream_rollup(spark: SparkSession, source: DataFrame, out_dir: str, checkpoi
     corrected row when late readings change it.  The result is the latest row of
     each published window and the windows still open.
     """
-    ingest = ingest_batch_writer(out_dir, watermark_seconds)
+    ingest = ingest_batch_writer(out_dir, watermark_seconds, valid=valid)
     publish = rollup_batch_writer(out_dir, metric, watermark_seconds)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -251,94 +249,114 @@ def stream_rollup(spark: SparkSession, source: DataFrame, out_dir: str, checkpoi
 
 # ------------------------------------------------------------------ counter rates
 
-STATE_SCHEMA = "last_us long, last_value double"
-RATE_SCHEMA = ("metric string, instance string, series string, ts timestamp, prev_ts timestamp, "
-               "delta double, per_sec double, reset boolean, late boolean")
+# Readings that a series keeps in its state, in time before its latest one.
+KEPT_SECONDS = 3 * 3600
+STATE_SCHEMA = "us array<long>, value array<double>, cut boolean, revision long"
+RATE_SCHEMA = ("metric string, instance string, series string, labels_id string, ts timestamp, prev_ts timestamp, "
+               "delta double, per_sec double, reset boolean, late boolean, revision long")
 
 
-def _counter_state_fn():
+def _compared(us: np.ndarray, value: np.ndarray, rows: np.ndarray) -> pd.DataFrame:
+    """Rate rows of the readings at ``rows``, each compared with the one before it."""
+    drop = value[rows] < value[rows - 1]
+    delta = pd.Series(value[rows] - value[rows - 1], dtype="Float64").mask(drop)
+    return pd.DataFrame({"ts": pd.to_datetime(us[rows], unit="us", utc=True), "prev_ts": pd.to_datetime(us[rows - 1], unit="us", utc=True),
+                         "delta": delta, "per_sec": delta / ((us[rows] - us[rows - 1]) / 1e6), "reset": pd.array(drop, "boolean"),
+                         "late": False})
+
+
+def _counter_state_fn(kept_seconds: int):
+    """Keeps a series' recent readings in order, so that a late one takes its place among them.
+
+    It gives a row for each new reading and, again, for the reading after it.  ``revision`` orders
+    the rows of one reading.  A reading older than the kept ones is only noted as ``late``.
+    """
+    columns = [field.split()[0] for field in RATE_SCHEMA.split(", ")]
+
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = list(pdfs)
+        frames = [f for f in pdfs if len(f)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        pdf["us"] = pd.to_datetime(pdf["ts"], utc=True).astype("int64") // 1000
-        pdf = pdf.groupby("us", as_index=False)["value"].max().sort_values("us")
-        last_us, last_value = state.get if state.exists else (None, None)
-        if last_us is not None:
-            late = pdf[pdf["us"] <= last_us]
-            if not late.empty:
-                ts = pd.to_datetime(late["us"], unit="us", utc=True)
-                no_value = pd.Series(pd.NA, late.index, "Float64")
-                yield pd.DataFrame({
-                    "metric": key[0], "instance": key[1], "series": key[2], "ts": ts, "prev_ts": ts.where(ts.isna()),
-                    "delta": no_value, "per_sec": no_value, "reset": no_value.astype("boolean"), "late": True})
-            pdf = pdf[pdf["us"] > last_us]
-        if pdf.empty:
+        own_us, own_value, cut, revision = state.get if state.exists else ([], [], False, 0)
+        known = pd.Series(own_value, np.array(own_us, np.int64), dtype=float)
+        new = pd.concat(frames, ignore_index=True)
+        new = new["value"].groupby(pd.to_datetime(new["ts"], utc=True).dt.as_unit("us").astype("int64")).max()
+        names = dict(zip(("metric", "instance", "series", "labels_id"), key))
+        new = new[~(new <= known.reindex(new.index))]
+        if cut:
+            late = new.index[new.index <= known.index[0]]
+            if len(late):
+                yield pd.DataFrame({**names, "ts": pd.to_datetime(late, unit="us", utc=True), "late": True, "revision": revision}).reindex(
+                    columns=columns)
+            new = new[new.index >= known.index[0]]
+        if new.empty:
             return
-        prev_us = pdf["us"].shift(1)
-        prev_v = pdf["value"].shift(1)
-        if last_us is not None:
-            prev_us.iloc[0], prev_v.iloc[0] = last_us, last_value
-        out = pdf.assign(prev_us=prev_us, prev_v=prev_v).dropna(subset=["prev_us"])
-        state.update((int(pdf["us"].iloc[-1]), float(pdf["value"].iloc[-1])))
-        if out.empty:
-            return
-        reset = out["value"] < out["prev_v"]
-        delta = (out["value"] - out["prev_v"]).astype("Float64").mask(reset)
-        secs = (out["us"] - out["prev_us"]) / 1e6
-        yield pd.DataFrame({
-            "metric": key[0], "instance": key[1], "series": key[2],
-            "ts": pd.to_datetime(out["us"], unit="us", utc=True),
-            "prev_ts": pd.to_datetime(out["prev_us"].astype("int64"), unit="us", utc=True),
-            "delta": delta, "per_sec": delta / secs, "reset": reset, "late": False})
+        known = pd.concat([known.drop(new.index, errors="ignore"), new]).sort_index()
+        us, value = known.index.to_numpy(), known.to_numpy()
+        at = np.searchsorted(us, new.index)
+        rows = np.unique(np.concatenate([at, at + 1]))
+        rows = rows[(rows > 0) & (rows < len(us))]
+        if len(rows):
+            yield _compared(us, value, rows).assign(**names, revision=revision)
+        first = max(int(np.searchsorted(us, us[-1] - kept_seconds * 1_000_000)) - 1, 0)
+        state.update((us[first:].tolist(), value[first:].tolist(), bool(cut or first), revision + 1))
     return fn
 
 
 def stream_counter_rate(spark: SparkSession, raw_stream: DataFrame, readings: DataFrame, out_dir: str,
-                        checkpoint: str) -> DataFrame:
-    """Per-second counter rates with each series' previous reading kept as state, however
-    long the series pauses.  Rows go to an exactly-once file sink.
-
-    A reading that arrives after a later one is only noted there.  When the
-    result is read, it takes its place: its own row and that of its successor
-    come from ``readings``, the stream's source read as a table, of which only
-    the series with such readings are compared again.
+                        checkpoint: str, valid: Span, kept_seconds: int = KEPT_SECONDS) -> DataFrame:
+    """Per-second counter rates; each series keeps its readings of the last ``kept_seconds`` as state,
+    and its latest one however long it pauses.  Rows go to an exactly-once file sink.
+
+    A late reading is put in its place there, which corrects the row of its successor.  Only one
+    older than the kept readings is left to the end: its series is then compared again from
+    ``readings``, the stream's source read as a table.
     """
     counters = F.col("metric").endswith("_total")
-    src = (raw_stream.filter(counters & bad_row_reason().isNull() & is_finite("value"))
-           .withColumn("series", series_key("labels")).select(*SERIES, "ts", "value"))
+    identity = F.to_json(label_entries("labels")).alias("labels_id")
+    keys = [*SERIES, "labels_id"]
+    src = (raw_stream.filter(counters & bad_row_reason(valid).isNull() & is_finite("value"))
+           .select("metric", "instance", series_key("labels").alias("series"), identity, "ts", "value"))
     ship_library_to_workers()
-    rates = src.groupBy(*SERIES).applyInPandasWithState(
-        _counter_state_fn(), RATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    rates = src.groupBy(*keys).applyInPandasWithState(
+        _counter_state_fn(kept_seconds), RATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     run_available(rates.writeStream.format("parquet").option("path", out_dir)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
     rows = spark.read.schema(RATE_SCHEMA).parquet(out_dir)
-    in_order, late = rows.filter(~F.col("late")).drop("late"), rows.filter("late").select(*SERIES, "ts").distinct()
+    columns = ["prev_ts", "delta", "per_sec", "reset"]
+    latest = (rows.filter(~F.col("late")).groupBy(*keys, "ts").agg(F.max_by(F.struct(*columns), "revision").alias("r"))
+              .select(*keys, "ts", "r.*"))
+    late = rows.filter("late").select(*keys, "ts").distinct()
+    result = [*SERIES, "ts", *columns]
     if late.isEmpty():
-        return in_order
-    affected = readings.filter(counters).withColumn("series", series_key("labels")).join(
-        late.select(*SERIES).distinct(), SERIES, "left_semi")
-    again = counter_delta(clean_samples(affected.drop("series")))
-    own = again.join(late, [*SERIES, "ts"], "left_semi")
-    successor = again.join(late.withColumnRenamed("ts", "prev_ts"), [*SERIES, "prev_ts"], "left_semi")
-    corrected = own.unionByName(successor).dropDuplicates([*SERIES, "ts"])
-    return in_order.join(corrected, [*SERIES, "ts"], "left_anti").unionByName(corrected)
+        return latest.select(*result)
+    affected = readings.filter(counters).select("*", identity).join(
+        late.select("metric", "instance", "labels_id").distinct(), ["metric", "instance", "labels_id"], "left_semi")
+    again = counter_delta(clean_samples(affected, valid=valid), ENTRIES).withColumn("labels_id", F.to_json(ENTRIES)).select(*keys, "ts", *columns)
+    own = again.join(late, [*keys, "ts"], "left_semi")
+    successor = again.join(late.withColumnRenamed("ts", "prev_ts"), [*keys, "prev_ts"], "left_semi").select(own.columns)
+    corrected = own.unionByName(successor).dropDuplicates([*keys, "ts"])
+    return latest.join(corrected, [*keys, "ts"], "left_anti").unionByName(corrected).select(*result)
 
 
 # ------------------------------------------------------------------ replica latency
 
+LATENCY_SCHEMA = ("instance string, ts timestamp, replica_id string, group_database_id string, replica_server_name string, "
+                  "database_name string, is_primary_replica boolean, log_send_queue_size bigint, send_latency_sec decimal(10,2), "
+                  "redo_queue_size bigint, redo_latency_sec decimal(10,2)")
+
+
 def stream_replica_latency(spark: SparkSession, states_stream: DataFrame, replicas: DataFrame, out_dir: str,
-                           checkpoint: str, watermark: str = "10 minutes") -> DataFrame:
-    """Latency rows of each replica-state snapshot as it arrives; repeated snapshot
-    rows are written once (de-duplicated within the watermark)."""
-    snaps = states_stream.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(rep.SNAPSHOT_KEY)
-    rows = rep.latency_rows(snaps, replicas)
-    run_available(rows.writeStream.format("parquet").option("path", out_dir)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
-    return spark.read.parquet(out_dir).select(*rep.LATENCY_COLUMNS)
+                           checkpoint: str) -> DataFrame:
+    """Latency rows of each replica-state snapshot, written as it arrives, in whatever order that is.
+
+    A snapshot row that several batches brought is read once.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(rep.latency_rows(rep.distinct_snapshots(batch), replicas), out_dir, batch_id)
+
+    run_available(states_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint))
+    return rep.distinct_snapshots(read_batches(spark, out_dir, LATENCY_SCHEMA)).select(*rep.LATENCY_COLUMNS)
 
 
 # ------------------------------------------------------------------ memory events
@@ -383,7 +401,7 @@ GAUGE_SCHEMA = "gauge string, instance string, series string, ts timestamp, valu
 
 
 def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent", lookback_seconds: int = 86400,
-                          horizon_steps: int = 30) -> Callable[[DataFrame, int], None]:
+                          horizon_steps: int = 30, *, valid: Span) -> Callable[[DataFrame, int], None]:
     """Per batch: append the batch's readings to ``history/``; refit the series seen
     in the batch on their trailing day (ending at the latest reading so far) and
     write their current gauges to ``gauges/`` for this batch."""
@@ -391,7 +409,7 @@ def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent",
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = (batch.filter((F.col("metric") == metric) & bad_row_reason().isNull() & is_finite("value"))
+        rows = (batch.filter((F.col("metric") == metric) & bad_row_reason(valid).isNull() & is_finite("value"))
                 .withColumn("series", series_key("labels")).select(*SERIES, "ts", "value"))
         write_batch(rows.withColumn("day", utc_date(F.col("ts"))), history_path, batch_id, ("day",))
         history = read_batches(spark, history_path, HISTORY_SCHEMA, batch_id + 1)
@@ -409,10 +427,10 @@ def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent",
     return step
 
 
-def stream_forecast(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def stream_forecast(spark: SparkSession, raw_stream: DataFrame, out_dir: str, checkpoint: str, valid: Span) -> DataFrame:
     """Refit each CPU series on its trailing day at every micro-batch; returns the
     current gauges (each series' latest publication)."""
-    run_available(raw_stream.writeStream.foreachBatch(forecast_batch_writer(out_dir))
+    run_available(raw_stream.writeStream.foreachBatch(forecast_batch_writer(out_dir, valid=valid))
                   .option("checkpointLocation", checkpoint))
     g = read_batches(spark, os.path.join(out_dir, "gauges"), GAUGE_SCHEMA)
     latest = g.groupBy("gauge", "instance", "series").agg(F.max_by(F.struct("ts", "value"), BATCH).alias("v"))

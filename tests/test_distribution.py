@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from fleetlens.plans.ingest import VALID
 from fleetlens.operators import timeseries as ts_ops
 from fleetlens.operators.relational import number_globally, top_k, top_k_per_group
 
@@ -100,7 +101,7 @@ def test_hot_series_is_spread_over_day_partitions(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        clean = ts_ops.clean_samples(df, chunk=ts_ops.by_day)
+        clean = ts_ops.clean_samples(df, chunk=ts_ops.by_day, valid=VALID)
         per_task = (clean.filter(F.col("instance") == "hot")
                     .select(F.spark_partition_id().alias("p"), "chunk").distinct()
                     .groupBy().agg(F.countDistinct("p").alias("tasks"), F.countDistinct("chunk").alias("days"))

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.plans.ingest import VALID
 from fleetlens.operators import backups as bk
 from fleetlens.operators import maintenance as mt
 from fleetlens.operators import policy, tables
@@ -46,7 +47,7 @@ def test_range_responses_parse_times_as_doubles(spark):
 # ------------------------------------------------------------------ exposition text
 
 def test_exposition_round_trip_keeps_odd_label_values(spark, odd_dir):
-    clean = ts_ops.clean_samples(read_table(spark, odd_dir, "samples"), chunk=ts_ops.by_day)
+    clean = ts_ops.clean_samples(read_table(spark, odd_dir, "samples"), chunk=ts_ops.by_day, valid=VALID)
     # Made-up labels with quotes, backslashes and blanks for the test.
     extra = spark.createDataFrame(
         [("m_total", "sq\\l", {"sql_instance": 'a "quoted" \\ name ', "env": "prod "},

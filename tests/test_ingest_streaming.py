@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.plans.ingest import VALID
 from fleetlens.operators import ingest
 from fleetlens.plans import diagnostics as dplans
 from fleetlens.plans import ingest as iplans
@@ -47,8 +48,8 @@ def test_ingest_matches_clean_reference_and_is_idempotent(spark, odd_dir, duck_o
 def test_ingest_with_repeated_rows_gives_the_same_table(spark, odd_dir):
     raw = read_table(spark, odd_dir, "samples")
     doubled = raw.unionByName(raw.limit(500))
-    a = ingest.ingest_samples(raw, ingest.IngestPaths(*[os.path.join(_scratch(), x) for x in "abc"]))
-    b = ingest.ingest_samples(doubled, ingest.IngestPaths(*[os.path.join(_scratch(), x) for x in "abc"]))
+    a = ingest.ingest_samples(raw, ingest.IngestPaths(*[os.path.join(_scratch(), x) for x in "abc"]), VALID)
+    b = ingest.ingest_samples(doubled, ingest.IngestPaths(*[os.path.join(_scratch(), x) for x in "abc"]), VALID)
     cols = ["metric", "instance", "series", "ts", "value"]
     assert _sorted_rows(a, cols) == _sorted_rows(b, cols)
 
@@ -62,7 +63,7 @@ def test_ingest_quarantines_bad_rows_and_counts_dropped_values(spark):
     raw = spark.createDataFrame(rows, SCHEMAS["samples"])
     out = _scratch()
     paths = ingest.IngestPaths(os.path.join(out, "clean"), os.path.join(out, "q"), os.path.join(out, "c"))
-    clean = ingest.ingest_samples(raw, paths)
+    clean = ingest.ingest_samples(raw, paths, VALID)
     assert clean.count() == 1
     reasons = sorted(r.reason for r in spark.read.parquet(paths.quarantine).collect())
     assert reasons == ["empty instance", "empty metric", "ts out of range"]
@@ -108,13 +109,13 @@ def test_stream_ingest_restart_writes_no_row_twice(spark, odd_dir):
     out = _scratch()
     data, ckpt = os.path.join(out, "data"), os.path.join(out, "ckpt")
     _arrive(paths, 2)
-    jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt)
+    jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt, valid=VALID)
     _arrive(paths, 4)
-    final = jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt)
+    final = jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt, valid=VALID)
     assert final.groupBy(*KEY).count().filter("count > 1").count() == 0
     one = _scratch()
     whole = jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), os.path.join(one, "d"),
-                               os.path.join(one, "c"))
+                               os.path.join(one, "c"), valid=VALID)
     cols = ["metric", "instance", "series", "ts", "value"]
     assert _sorted_rows(final, cols) == _sorted_rows(whole, cols)
 
@@ -135,10 +136,10 @@ def test_stream_ingest_sends_late_rows_to_side_table(spark):
                                  "value": float(s)} for s in (0, 30, 600)])
     out = _scratch()
     data, ckpt = os.path.join(out, "data"), os.path.join(out, "ckpt")
-    jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt)
+    jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt, valid=VALID)
     write("b.samples.parquet", [{"metric": "m", "instance": "i", "labels": lab, "ts": t0 + dt.timedelta(seconds=s),
                                  "value": v} for s, v in ((30, 99.0), (120, 5.0), (570, 7.0), (630, 8.0))])
-    final = jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt)
+    final = jobs.stream_ingest(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt, valid=VALID)
     t0_us = int(t0.timestamp()) * 1_000_000
     got = sorted(r.s for r in final.select(((F.unix_micros("ts") - t0_us) / 1_000_000).alias("s")).collect())
     late = sorted(r.value for r in spark.read.parquet(os.path.join(data, "late")).collect())
@@ -191,10 +192,10 @@ def test_stream_counter_rate_keeps_state_across_batches(spark, odd_dir, order):
     _arrive(paths, 1)
     table = spark.read.schema(SCHEMAS["samples"]).option("pathGlobFilter", "*.parquet")
     jobs.stream_counter_rate(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), table.parquet(src),
-                             os.path.join(out, "d"), os.path.join(out, "c"))
+                             os.path.join(out, "d"), os.path.join(out, "c"), valid=VALID)
     _arrive(paths, 3)
     staged = jobs.stream_counter_rate(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), table.parquet(src),
-                                      os.path.join(out, "d"), os.path.join(out, "c"))
+                                      os.path.join(out, "d"), os.path.join(out, "c"), valid=VALID)
     batch = mplans.counter_delta(spark, odd_dir)
     cols = ["metric", "instance", "series", "ts", "prev_ts", "reset"]
     assert staged.groupBy("metric", "instance", "series", "ts").count().filter("count > 1").count() == 0
@@ -238,9 +239,9 @@ def test_staged_samples_give_the_batch_results_after_a_restart(spark, odd_dir, d
     data, ckpt = os.path.join(_scratch(), "data"), os.path.join(_scratch(), "ckpt")
     for n in (2, 4):
         _arrive(paths, n)
-        windows = jobs.stream_rollup(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt)
+        windows = jobs.stream_rollup(spark, jobs.read_stream(spark, src, "samples", 1, "*.parquet"), data, ckpt, valid=VALID)
     assert_frames_match(windows, duck_odd, streams.STREAM_ROLLUP_SQL)
-    clean = jobs.publish_clean(spark, data)
+    clean = jobs.publish_clean(spark, data, VALID)
     cols = ["metric", "instance", "series", "ts", "value", "day"]
     assert _sorted_rows(clean, cols) == _sorted_rows(iplans.samples_ingest(spark, odd_dir, _scratch()), cols)
 

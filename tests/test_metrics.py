@@ -18,6 +18,7 @@ CASES = [
     (m.counter_delta, m.COUNTER_DELTA_SQL),
     (m.counter_resets, m.COUNTER_RESETS_SQL),
     (m.scrape_gaps, m.SCRAPE_GAPS_SQL),
+    (m.sliding_counter_rates, m.SLIDING_COUNTER_RATES_SQL),
     (m.write_rate_by_database, m.WRITE_RATE_BY_DATABASE_SQL),
     (i.ingest_counts, i.INGEST_COUNTS_SQL),
 ]
