@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import remove_path_unsafe, seconds_between, utc_date, utc_ts
+from fleetlens.operators.relational import top_k_per_group
 
 DB = ["instance", "database_name"]
 LSN = "decimal(25,0)"
@@ -156,43 +157,42 @@ def throughput(history: DataFrame) -> DataFrame:
                     F.when(dur == 0, F.lit(None)).otherwise(F.col("backup_size") / 1048576.0 / dur).alias("mb_per_sec")))
 
 
-def backup_type_plan(history: DataFrame, modification_level_pct: float = 50.0) -> DataFrame:
-    """The backup type to run next for each database and requested type.
+def backup_type_plan(databases: DataFrame, history: DataFrame, requested: str, as_of: str, changed_level_pct: float = 50.0,
+                     small_log_mb: float = 64.0, recent_hours: float = 1.0) -> DataFrame:
+    """What a backup run that asks for ``requested`` (FULL, DIFF or LOG) does with each database.
 
-    A requested log backup becomes differential when the database has no log
-    chain since its last full (never backed up by log, as in simple
-    recovery), and is then judged as one; a differential becomes full when there is no
-    usable full base (a copy-only full is none), the base is a snapshot, or the share of changed
-    pages -- estimated as the last differential's size over the full's --
-    reaches ``modification_level_pct``.  Full stays full.
+    A log backup becomes a differential while the database has no log chain, and is then judged as
+    one; a differential becomes full for ``master``, without a full base, on a snapshot base, or once
+    ``changed_level_pct`` of the pages changed since (if that is known).  ``reason`` says why.
+
+    ``skipped`` is null for the databases to back up.  The others are ``tempdb``, databases in simple
+    recovery when a log is asked for, and logs that are both smaller than ``small_log_mb`` and backed
+    up less than ``recent_hours`` ago.
     """
-    good = usable(history)
-    fulls = good.filter(F.col("type") == "D").groupBy(*DB).agg(
-        F.max_by(F.struct("backup_start_date", "is_snapshot", "backup_size", "checkpoint_lsn"),
-                 "backup_start_date").alias("f"))
-    dbs = history.select(*DB).distinct().join(fulls, DB, "left")
-    after = (good.join(fulls, DB)
-             .filter(F.col("backup_start_date") > F.col("f.backup_start_date"))
-             .groupBy(*DB).agg(F.count_if(F.col("type") == "L").alias("n_logs_after"),
-                               F.max_by(F.when(F.col("type") == "I", F.col("backup_size")),
-                                        F.when(F.col("type") == "I", F.col("backup_start_date"))).alias("last_diff_size")))
-    s = dbs.join(after, DB, "left")
-    no_base = F.col("f").isNull()
-    changed = F.try_divide(F.col("last_diff_size") * 100.0, F.col("f.backup_size"))
-    diff_plan = (F.when(no_base, F.lit("FULL")).when(F.col("f.is_snapshot"), F.lit("FULL"))
-                 .when(F.coalesce(changed >= modification_level_pct, F.lit(False)), F.lit("FULL"))
-                 .otherwise(F.lit("DIFF")))
-    diff_reason = (F.when(no_base, F.lit("no full base")).when(F.col("f.is_snapshot"), F.lit("snapshot base"))
-                   .when(F.coalesce(changed >= modification_level_pct, F.lit(False)), F.lit("many changed pages"))
-                   .otherwise(F.lit(None)))
-    no_chain = F.coalesce(F.col("n_logs_after"), F.lit(0)) == 0
-    log_plan = F.when(no_chain, diff_plan).otherwise(F.lit("LOG"))
-    log_reason = F.when(no_chain, F.concat_ws(", ", F.lit("no log chain"), diff_reason))
-    plans = F.array(
-        F.struct(F.lit("FULL").alias("requested"), F.lit("FULL").alias("planned"), F.lit(None).cast("string").alias("reason")),
-        F.struct(F.lit("DIFF").alias("requested"), diff_plan.alias("planned"), diff_reason.cast("string").alias("reason")),
-        F.struct(F.lit("LOG").alias("requested"), log_plan.alias("planned"), log_reason.cast("string").alias("reason")))
-    return s.select(*DB, F.inline(plans), F.round(changed, 2).alias("changed_pct_estimate"))
+    if requested not in BACKUP_TYPE_NAMES.values():
+        raise ValueError(f"unknown backup type {requested!r}")
+    snapshots = (history.filter((F.col("type") == "D") & F.col("is_snapshot"))
+                 .select(*DB, F.col("checkpoint_lsn").alias("differential_base_lsn"), F.lit(True).alias("on_snapshot")).distinct())
+    state = databases.dropDuplicates(["instance", "database_id"]).join(snapshots, [*DB, "differential_base_lsn"], "left")
+    logged = F.col("recovery_model") != "SIMPLE"
+    no_chain = logged & F.col("last_log_backup_lsn").isNull()
+    changed = F.try_divide(F.col("modified_pages") * 100.0, F.col("allocated_pages"))
+    no_diff = (F.when(F.lower("database_name") == "master", F.lit("master"))
+               .when(F.col("differential_base_lsn").isNull(), F.lit("no full base"))
+               .when(F.col("on_snapshot"), F.lit("snapshot base"))
+               .when(changed >= changed_level_pct, F.lit("many changed pages")))
+    as_diff = F.when(no_diff.isNull(), F.lit("DIFF")).otherwise(F.lit("FULL"))
+    planned, reason = {
+        "FULL": (F.lit("FULL"), F.lit(None).cast("string")), "DIFF": (as_diff, no_diff),
+        "LOG": (F.when(no_chain, as_diff).otherwise(F.lit("LOG")), F.when(no_chain, F.concat_ws(", ", F.lit("no log chain"), no_diff)))}[requested]
+    is_log = F.col("backup_type") == "LOG"
+    age = seconds_between(_ts(as_of), "last_log_backup_time") / 3600
+    skipped = (F.when(F.lower("database_name") == "tempdb", F.lit("tempdb"))
+               .when(is_log & ~logged, F.lit("simple recovery"))
+               .when(is_log & (F.col("log_since_last_backup_mb") < small_log_mb) & (age < recent_hours), F.lit("small and recent log")))
+    return (state.withColumn("backup_type", planned)
+            .select("instance", "database_id", "database_name", F.lit(requested).alias("requested"), "backup_type",
+                    reason.alias("reason"), skipped.alias("skipped"), F.round(changed, 2).alias("changed_pct")))
 
 
 # Parts of a backup's file name, joined by PART_SEPARATOR; a part with a token that does not apply is left out.
@@ -217,18 +217,16 @@ def _map(d: dict, c: Column) -> Column:
     return out
 
 
-def render_backup_path(history: DataFrame, parts: Sequence[str] = FILE_NAME_PARTS,
-                       separator: str = "/") -> DataFrame:
-    """Fill the tokens of a file name's ``parts`` per backup set and join it to the set's directory.
+def _file_name(directory: Column, separator: Column, number: Column | None = None, parts: Sequence[str] = FILE_NAME_PARTS) -> Column:
+    """File name of a backup (instance, database_name, type, is_copy_only, backup_start_date) that goes to ``directory``.
 
     Dates are zero-padded and in UTC.  A part whose token does not apply (an unnamed
     instance, a backup that is not copy-only) goes with its separator; names
     themselves are never altered.  A name too long for the device's limit keeps
-    its beginning and ends in a hash of the whole.
+    its beginning and ends in a hash of the whole.  ``number`` goes before the extension.
     """
     inst, day = F.col("instance"), utc_date("backup_start_date")
     secs = F.pmod(F.unix_seconds("backup_start_date"), F.lit(86400))
-    directory = F.regexp_extract("physical_device_name", r"^(.*)[/\\][^/\\]*$", 1)
     tokens = {
         "{database}": F.trim(remove_path_unsafe("database_name")), "{server}": F.substring_index(inst, "\\", 1),
         "{instance}": F.when(inst.contains("\\"), F.substring_index(inst, "\\", -1)),
@@ -242,11 +240,20 @@ def render_backup_path(history: DataFrame, parts: Sequence[str] = FILE_NAME_PART
         return F.concat(*[tokens[x] if x in tokens else F.lit(x) for x in pieces if x])
 
     extension = F.concat(F.lit("."), _map(BACKUP_EXTENSIONS, F.col("type")))
+    if number is not None:
+        extension = F.concat(F.lit("_"), number.cast("string"), extension)
     name = F.concat_ws(PART_SEPARATOR, *map(filled, parts))
-    room = F.lit(MAX_BACKUP_PATH - len(separator)) - F.length(directory) - F.length(extension)
+    room = F.lit(MAX_BACKUP_PATH) - F.length(separator) - F.length(directory) - F.length(extension)
     digits = F.substring(F.sha2(name, 256), 1, HASH_DIGITS)
     short = F.concat(F.substring(name, F.lit(1), F.greatest(room - HASH_DIGITS, F.lit(0))), digits)
-    file_name = F.concat(F.when(F.length(name) > room, short).otherwise(name), extension)
+    return F.concat(F.when(F.length(name) > room, short).otherwise(name), extension)
+
+
+def render_backup_path(history: DataFrame, parts: Sequence[str] = FILE_NAME_PARTS,
+                       separator: str = "/") -> DataFrame:
+    """File name by the template ``parts``, and full path in the set's own directory, of every backup set."""
+    directory = F.regexp_extract("physical_device_name", r"^(.*)[/\\][^/\\]*$", 1)
+    file_name = _file_name(directory, F.lit(separator), parts=parts)
     path = F.concat(directory, F.lit(separator), file_name)
     return history.select("backup_set_id", *DB, "type", "backup_start_date", directory.alias("directory"),
                           file_name.alias("file_name"), path.alias("path"), F.length(path).alias("path_length"))
@@ -273,3 +280,33 @@ def recovery_point_gaps(history: DataFrame, as_of: str, window_days: int = 7,
     return per_db.select(*DB, "n_backups", "max_gap_hours", "last_finish", exposure.alias("hours_since_last"),
                          ((F.coalesce(F.col("max_gap_hours"), F.lit(0.0)) > objective_hours)
                           | (exposure > objective_hours)).alias("breach"))
+
+
+def recent_backups(databases: DataFrame, history: DataFrame, k: int) -> DataFrame:
+    """Each database with its ``k`` latest finished, undamaged backups, ranked from 1; a database
+    without any keeps one row, with rank 0 and no backup.
+
+    Details are cut to ``k`` per database before the join, map-side first, so a database that is
+    backed up every minute sends few rows.
+    """
+    good = history.filter(F.col("backup_finish_date").isNotNull() & ~F.col("is_damaged"))
+    latest = top_k_per_group(good, DB, [F.desc("backup_start_date"), F.desc("backup_set_id")], k)
+    return (databases.join(latest, DB, "left")
+            .select("instance", "database_id", "database_name", F.coalesce("rank", F.lit(0)).alias("rank"), "backup_set_id", "type",
+                    "backup_start_date", "backup_size", "physical_device_name"))
+
+
+def backup_run_files(due: DataFrame, stripes: DataFrame, at: str) -> DataFrame:
+    """The files of a backup run: each database of ``due`` (instance, database_id, database_name,
+    backup_type) on every mirror of its instance in ``stripes``.
+
+    Each target holds a few files, so they are spread out from its range without a range join.
+    """
+    codes = {name: code for code, name in BACKUP_TYPE_NAMES.items()}
+    files = (due.join(stripes, "instance")
+             .select("instance", "database_id", "database_name", "backup_type", "mirror", "target_number", "directory",
+                     _map(codes, F.col("backup_type")).alias("type"), F.lit(False).alias("is_copy_only"), _ts(at).alias("backup_start_date"),
+                     F.explode(F.sequence("first_file", "last_file")).alias("file_number")))
+    separator = F.when(F.col("directory").startswith("\\"), F.lit("\\")).otherwise(F.lit("/"))
+    path = F.concat("directory", separator, _file_name(F.col("directory"), separator, F.col("file_number")))
+    return files.select("instance", "database_id", "mirror", "file_number", "backup_type", "target_number", path.alias("path"))

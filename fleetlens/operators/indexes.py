@@ -7,9 +7,13 @@ decide; they never act on a server.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import percent_pattern_to_like
+
 OBJECT_KEY = ["instance", "database_name", "schema_name", "object_name"]
 INDEX_KEY = OBJECT_KEY + ["index_id"]
 STAT_KEY = OBJECT_KEY + ["statistics_name"]
@@ -182,3 +186,59 @@ def maintenance_commands(index_stats: DataFrame) -> DataFrame:
              F.col("index_id"), F.col("partition_number"), F.col("statistics_name")]
     return number_within_groups(indexes.unionByName(statistics), ["instance"], order, "position").select(
         "instance", "position", "database_name", "command")
+
+
+INDEX_PARTS = ("database_name", "schema_name", "object_name", "index_name")
+ALL_INDEXES = "%.%.%.%"
+
+
+@dataclass(frozen=True)
+class IndexRule:
+    """One item of a rule list: its place, whether it excludes, and a lower-case pattern for each part."""
+
+    position: int
+    excludes: bool
+    patterns: tuple[str, ...]
+
+    def anchor(self) -> tuple[int, str]:
+        """The part that begins with the longest literal text, and that text."""
+        starts = [pattern.split("%")[0] for pattern in self.patterns]
+        part = max(range(len(starts)), key=lambda i: len(starts[i]))
+        return part, starts[part]
+
+
+def parse_index_rules(rules: str) -> list[IndexRule]:
+    """Rules of a comma-separated list of ``database.schema.object[.index]``, ``-`` before those that exclude."""
+    found = []
+    for position, item in enumerate((item.strip() for item in rules.split(",")), 1):
+        if not item:
+            continue
+        name = item.removeprefix("-").strip()
+        parts = (ALL_INDEXES if name.upper() == "ALL_INDEXES" else name).lower().split(".")
+        if len(parts) not in (3, 4):
+            raise ValueError(f"{item!r} names no database, schema and object")
+        found.append(IndexRule(position, item.startswith("-"), (*parts, "%")[:4]))
+    return found
+
+
+def select_indexes(stats: DataFrame, rules: list[IndexRule]) -> DataFrame:
+    """Indexes that some rule includes and none excludes, with the ``position`` of the first including rule.
+
+    ``%`` in a pattern matches any text and case is ignored.  Each rule is filed under the longest
+    literal beginning of one of its parts.  An index looks up the beginnings of its own names, of the
+    few lengths that occur, and only the rules found there are compared in full; so thousands of
+    specific rules cost an index a few look-ups.
+    """
+    names = stats.filter(F.col("index_name").isNotNull()).select("instance", *INDEX_PARTS).distinct()
+    filed = names.sparkSession.createDataFrame(
+        [(*rule.anchor(), rule.position, rule.excludes, *map(percent_pattern_to_like, rule.patterns)) for rule in rules],
+        "part int, start string, position int, excludes boolean, " + ", ".join(f"p{i} string" for i in range(len(INDEX_PARTS))))
+    shapes = sorted({(part, len(start)) for part, start in (rule.anchor() for rule in rules)})
+    starts = F.array(*[F.struct(F.lit(part).alias("part"), F.substring(F.lower(INDEX_PARTS[part]), 1, n).alias("start")) for part, n in shapes])
+    fits = F.lit(True)
+    for i, name in enumerate(INDEX_PARTS):
+        fits = fits & F.like(F.lower(name), F.col(f"p{i}"))
+    found = names.select("*", F.inline(starts)).join(filed, ["part", "start"]).filter(fits)
+    return (found.groupBy("instance", *INDEX_PARTS)
+            .agg(F.min(F.when(~F.col("excludes"), F.col("position"))).alias("position"), F.bool_or("excludes").alias("excluded"))
+            .filter(F.col("position").isNotNull() & ~F.col("excluded")).drop("excluded"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import utc_ts
@@ -104,25 +104,47 @@ def observed_settings(files: DataFrame, history: DataFrame, log: DataFrame, as_o
     return wide.select("instance", F.inline(rows)).filter(F.col("running").isNotNull())
 
 
-def stripe_assign(files: DataFrame, targets: DataFrame, by: Sequence[str], file_order: Sequence[str],
-                  target_order: Sequence[str]) -> DataFrame:
-    """Number targets within each group and give each an equal contiguous range of files.
+# Where the directories of each copy of a backup are configured: the first, and its mirror.
+DIRECTORY_SETTINGS = ("backup_directories", "mirror_directories")
 
-    Files are numbered ``1..N`` and targets ``1..K`` per group; file ``n`` goes to
-    target ``((n - 1) * K) div N + 1``, the integer form of the range rule
-    ``(t - 1) * N / K < n <= t * N / K``, so no range join is needed.
+
+def backup_targets(settings: DataFrame, n_files: int) -> DataFrame:
+    """The configured backup directories of each instance, in ``targets`` (mirror, target_number, directory),
+    and why they can't be used, in ``rejected`` (null if they can).
+
+    The latest value of each setting counts.  Lists are separated by commas; blanks around a directory and
+    empty items are ignored.  All directories must differ, a mirror needs as many as the first copy, and
+    ``n_files`` must divide evenly over them.
     """
-    from fleetlens.operators.relational import number_within_groups
-
-    by = list(by)
-    wt = Window.partitionBy(*by).orderBy(*target_order)
-    # Files can be many per group, so they are numbered with range partitioning;
-    # targets are few per group and use a plain window.
-    numbered = number_within_groups(files, by, file_order, "file_number")
-    f = numbered.join(files.groupBy(*by).agg(F.count("*").alias("n_files")), by)
-    t = (targets.withColumn("target_number", F.row_number().over(wt))
-         .withColumn("n_targets", F.count("*").over(Window.partitionBy(*by))))
-    counts = t.select(*by, "n_targets").distinct()
-    f = f.join(counts, by).withColumn("target_number",
-                                      F.expr("((file_number - 1) * n_targets) div n_files + 1").cast("int"))
-    return f.join(t.drop("n_targets"), by + ["target_number"])
+    latest = (settings.filter(F.col("name").isin(*DIRECTORY_SETTINGS)).groupBy("instance", "name")
+              .agg(F.max_by("configured", "collected_at").alias("value")))
+    lists = latest.groupBy("instance").agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in DIRECTORY_SETTINGS])
+
+    def directories(name: str) -> Column:
+        items = F.transform(F.split(F.coalesce(name, F.lit("")), ","), lambda d: F.trim(d))
+        return F.filter(items, lambda d: d != "")
+
+    first, mirror = F.col("first"), F.col("mirror")
+    every = F.concat(first, mirror)
+    rejected = (F.when(F.size(first) == 0, F.lit("no directories"))
+                .when(F.size(F.array_distinct(every)) < F.size(every), F.lit("a directory is listed twice"))
+                .when((F.size(mirror) > 0) & (F.size(mirror) != F.size(first)), F.lit("mirrors differ in their number of directories"))
+                .when(F.lit(n_files) % F.size(first) != 0, F.lit("files do not divide evenly over the directories")))
+
+    def numbered(items: Column, copy: int) -> Column:
+        return F.transform(items, lambda d, i: F.struct(F.lit(copy).alias("mirror"), (i + 1).alias("target_number"), d.alias("directory")))
+
+    return (settings.select("instance").distinct().join(lists, "instance", "left")
+            .select("instance", *[directories(n).alias(a) for n, a in zip(DIRECTORY_SETTINGS, ("first", "mirror"))])
+            .select("instance", F.concat(numbered(first, 0), numbered(mirror, 1)).alias("targets"), F.size(first).alias("n_targets"),
+                    rejected.alias("rejected")))
+
+
+def stripe_targets(settings: DataFrame, n_files: int) -> DataFrame:
+    """One row per backup directory of the instances whose :func:`backup_targets` can be used, with its
+    equal, contiguous range of the ``n_files`` files of a backup."""
+    share = (F.lit(n_files) / F.col("n_targets")).cast("int")
+    return (backup_targets(settings, n_files).filter("rejected is null")
+            .select("instance", share.alias("share"), F.inline("targets"))
+            .select("instance", "mirror", "target_number", "directory", ((F.col("target_number") - 1) * F.col("share") + 1).alias("first_file"),
+                    (F.col("target_number") * F.col("share")).alias("last_file")))

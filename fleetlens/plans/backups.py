@@ -3,9 +3,17 @@ backups, next backup type, throughput and file names."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import remove_path_unsafe
 from fleetlens.operators import backups as bk
+from fleetlens.operators import inventory
+from fleetlens.operators.policy import backup_targets, stripe_targets
+from fleetlens.plans.governance import BACKUP_FILES
+from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
 AS_OF = "2026-02-09 00:00:00"
@@ -45,8 +53,45 @@ def last_backup_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backup_type_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per database and requested type, the backup type to run next and why it was escalated."""
-    return bk.backup_type_plan(_history(spark, data_dir))
+    """What the next log backup run does with each database: the type it runs, why it was
+    escalated, and why it is skipped."""
+    return bk.backup_type_plan(read_table(spark, data_dir, "databases"), _history(spark, data_dir), "LOG", AS_OF)
+
+
+def backup_run_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every file that the next backup run writes, on every mirror.
+
+    Databases whose names would clash in paths are listed in ``name_clashes/`` under ``out_dir`` (by
+    default a new folder in the shared checkpoint location), and instances without usable backup
+    directories in ``rejected_targets/``.
+    """
+    out = out_dir or scratch_path(spark, "backup-run")
+    settings = read_table(spark, data_dir, "server_settings")
+    due = backup_type_plan(spark, data_dir).filter("skipped is null")
+    clashes = inventory.name_collisions(inventory.database_inventory(read_table(spark, data_dir, "db_files")))
+    clean = due.withColumn("clean_name", F.upper(remove_path_unsafe("database_name")))
+    left_out = clean.join(clashes, ["instance", "clean_name"]).select("instance", "database_id", "database_name", "names")
+    left_out.write.mode("overwrite").parquet(os.path.join(out, "name_clashes"))
+    targets = backup_targets(settings, BACKUP_FILES)
+    rejected = due.select("instance").distinct().join(targets, "instance", "left").select(
+        "instance", F.when(F.col("targets").isNull(), F.lit("no settings")).otherwise(F.col("rejected")).alias("reason"))
+    rejected.filter("reason is not null").write.mode("overwrite").parquet(os.path.join(out, "rejected_targets"))
+    return bk.backup_run_files(clean.join(clashes, ["instance", "clean_name"], "left_anti"), stripe_targets(settings, BACKUP_FILES), AS_OF)
+
+
+def recent_backups_per_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every database with its three latest good backups; one without any has a row of its own."""
+    return bk.recent_backups(read_table(spark, data_dir, "databases"), _history(spark, data_dir), 3)
+
+
+RECENT_BACKUPS_PER_DATABASE_SQL = """
+WITH good AS (SELECT *, row_number() OVER (PARTITION BY instance, database_name
+                                           ORDER BY backup_start_date DESC, backup_set_id DESC) AS place
+              FROM backup_history WHERE backup_finish_date IS NOT NULL AND NOT is_damaged)
+SELECT d.instance, d.database_id, d.database_name, coalesce(g.place, 0) AS rank, g.backup_set_id, g.type, g.backup_start_date,
+       g.backup_size, g.physical_device_name
+FROM databases d LEFT JOIN good g ON g.instance = d.instance AND g.database_name = d.database_name AND g.place <= 3
+"""
 
 
 def backup_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

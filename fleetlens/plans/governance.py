@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import utc_ts
 from fleetlens.operators import quality, tables
 from fleetlens.operators.diagnostics import FILE_KEY, IO_COUNTERS
-from fleetlens.operators.policy import Rule, compliance_check as check_rules, observed_settings, stripe_assign
+from fleetlens.operators.policy import Rule, compliance_check as check_rules, observed_settings, stripe_targets
 from fleetlens.sources.tables import read_table
 
 AS_OF = "2026-02-09 00:00:00"
@@ -80,30 +80,28 @@ def apply_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.apply_tags(current, normalise.unionByName(retire))
 
 
-def stripe_backup_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each instance's backup files over its backup directories: directories
-    are numbered per instance and each gets an equal contiguous range of files."""
-    h = read_table(spark, data_dir, "backup_history")
-    directory = F.regexp_extract("physical_device_name", r"^(.*)[/\\][^/\\]*$", 1)
-    files = h.select("instance", "backup_set_id", "backup_start_date")
-    targets = h.select("instance", directory.alias("directory")).distinct()
-    out = stripe_assign(files, targets, ["instance"], ["backup_start_date", "backup_set_id"], ["directory"])
-    return out.select("instance", "backup_set_id", "file_number", "n_files", "target_number", "directory")
-
-
-STRIPE_BACKUP_FILES_SQL = """
-WITH f AS (SELECT instance, backup_set_id,
-                  row_number() OVER (PARTITION BY instance ORDER BY backup_start_date, backup_set_id) AS file_number,
-                  count(*) OVER (PARTITION BY instance) AS n_files
-           FROM backup_history),
-d AS (SELECT DISTINCT instance, regexp_extract(physical_device_name, '^(.*)[/\\\\][^/\\\\]*$', 1) AS directory
-      FROM backup_history),
-t AS (SELECT instance, directory, row_number() OVER (PARTITION BY instance ORDER BY directory) AS target_number,
-             count(*) OVER (PARTITION BY instance) AS n_targets FROM d)
-SELECT f.instance, f.backup_set_id, f.file_number, f.n_files, t.target_number, t.directory
-FROM f JOIN t ON t.instance = f.instance AND t.target_number = ((f.file_number - 1) * t.n_targets) // f.n_files + 1
+# Files that every backup is written to.
+BACKUP_FILES = 8
+
+
+def stripe_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each instance's backup directories per mirror and give each an equal, contiguous range of files."""
+    return stripe_targets(read_table(spark, data_dir, "server_settings"), BACKUP_FILES)
+
+
+STRIPE_ASSIGN_SQL = """
+WITH latest AS (SELECT instance, name, arg_max(configured, collected_at) AS value FROM server_settings
+                WHERE name IN ('backup_directories', 'mirror_directories') GROUP BY ALL),
+lists AS (SELECT instance, CASE WHEN name = 'backup_directories' THEN 0 ELSE 1 END AS mirror,
+                 list_filter(list_transform(string_split(value, ','), lambda d: trim(d, ' ')), lambda d: d <> '') AS items FROM latest),
+per AS (SELECT instance, coalesce(max(len(items)) FILTER (WHERE mirror = 0), 0) AS n, coalesce(max(len(items)) FILTER (WHERE mirror = 1), 0) AS m,
+               len(list_distinct(flatten(list(items)))) AS n_distinct FROM lists GROUP BY instance),
+usable AS (SELECT instance, n FROM per WHERE n > 0 AND m IN (0, n) AND n_distinct = n + m AND 8 % n = 0)
+SELECT instance, mirror, t AS target_number, items[t] AS directory, (t - 1) * 8 // n + 1 AS first_file, t * 8 // n AS last_file
+FROM lists JOIN usable USING (instance), unnest(range(1, len(items) + 1)) r(t)
 """
 
+
 INTEGRITY_CHECK_SQL = """
 WITH k AS (SELECT *, list_sort(map_entries(labels)) AS series,
                   len(list_filter(map_values(labels), lambda v: v <> trim(v, ' '))) > 0 AS blank

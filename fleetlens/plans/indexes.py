@@ -135,3 +135,24 @@ c AS (SELECT p.instance, p.database_name, 0 AS kind, p.priority AS place,
       FROM ({STALE_STATISTICS_SQL}) WHERE stale)
 SELECT instance, row_number() OVER (PARTITION BY instance ORDER BY kind, place) AS position, database_name, command FROM c
 """
+
+
+# The indexes that nightly maintenance may touch.
+INDEX_RULES = "crm%.dbo.Orders%, %.sales.%, %.%.%.PK_%, -%.Audit.%, -%.%.Stock_1%.IX_%"
+
+
+def select_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexes that a maintenance job may touch, by include and exclude rules on their full names."""
+    return ix.select_indexes(read_table(spark, data_dir, "index_stats"), ix.parse_index_rules(INDEX_RULES))
+
+
+SELECT_INDEXES_SQL = """
+WITH names AS (SELECT DISTINCT instance, database_name, schema_name, object_name, index_name FROM index_stats WHERE index_name IS NOT NULL),
+rules(position, excludes, d, s, o, i) AS (VALUES
+  (1, FALSE, 'crm%', 'dbo', 'Orders%', '%'), (2, FALSE, '%', 'sales', '%', '%'), (3, FALSE, '%', '%', '%', 'PK!_%'),
+  (4, TRUE, '%', 'Audit', '%', '%'), (5, TRUE, '%', '%', 'Stock!_1%', 'IX!_%'))
+SELECT n.*, min(position) FILTER (WHERE NOT excludes) AS position
+FROM names n JOIN rules ON database_name ILIKE d ESCAPE '!' AND schema_name ILIKE s ESCAPE '!'
+                       AND object_name ILIKE o ESCAPE '!' AND index_name ILIKE i ESCAPE '!'
+GROUP BY ALL HAVING position IS NOT NULL AND NOT bool_or(excludes)
+"""

@@ -80,6 +80,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("index_type", T.ShortType()), ("statistics_name", _S), ("partition_number", _I),
         ("extended_info", _S), ("command", _S), ("command_type", _S), ("start_time", _TS),
         ("end_time", _TS), ("error_number", _I), ("error_message", _S)),
+    "server_settings": _schema(("instance", _S), ("name", _S), ("configured", _S), ("running", _S), ("recommended", _S),
+                               ("collected_at", _TS)),
+    "databases": _schema(
+        ("instance", _S), ("database_id", _I), ("database_name", _S), ("recovery_model", _S), ("differential_base_lsn", _LSN),
+        ("last_log_backup_lsn", _LSN), ("last_log_backup_time", _TS), ("log_since_last_backup_mb", _D), ("allocated_pages", _L),
+        ("modified_pages", _L)),
     "buffer_pages": _schema(("instance", _S), ("database_id", _I), ("file_id", _I), ("page_id", _L),
                             ("page_type", _S), ("is_modified", _B)),
     "host_logs": _schema(("host", _S), ("collected_at", _TS), ("tool", _S), ("line_no", _I), ("line", _S)),

@@ -31,7 +31,7 @@ REPORTS = [
     maintenance.database_list_per_instance, maintenance.tempdb_file_uniformity, maintenance.missing_on_replica,
     maintenance.split_instance_name,
     governance.compliance_check, governance.integrity_check, governance.table_diff, governance.table_as_of,
-    governance.apply_tags, governance.stripe_backup_files,
+    governance.apply_tags, governance.stripe_assign,
 ]
 
 # The per-series changepoint model is the one place Python runs on rows.
