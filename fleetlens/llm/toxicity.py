@@ -3,11 +3,15 @@
 A word's embedding is the sum of hashed vectors of the word and its prefixes, so
 unseen forms of a known word still count.  Filters one, two and three words wide
 run over the whole text; the highest answer of each filter feeds a logistic
-output.  Thresholds are calibrated for each language of the labelled documents.
+output.  Languages written without spaces are read character by character.
+
+A bounded sample of labelled documents trains the network.  Thresholds come from the
+scores of all labelled documents that are kept apart from it, for each language.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,21 +30,29 @@ DIMENSION = 12
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 PREFIXES = (4, 6, 7)  # in bytes
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+MIX = np.array([0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 DECISION = 0.3
 
 
+# Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which are written without spaces.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+# Logits are counted in steps of this size.
+BIN = 1 / 16
+
+
 def split_words(text: str | None) -> list[bytes]:
-    return word_bytes((text or "").lower()).split()
+    return word_bytes(UNSPACED.sub(r" \g<0> ", (text or "").lower())).split()
 
 
 def word_buckets(words: list[bytes]) -> np.ndarray:
-    """Hash buckets of each word's first 24 bytes and of its prefixes, one row per word."""
-    parts = np.array(words, "S24").view("<u8").reshape(-1, 3)
-    whole = parts[:, 0] * MIX[0] ^ parts[:, 1] * MIX[1] ^ parts[:, 2] * MIX[2]
-    prefixes = [(parts[:, 0] & np.uint64((1 << 8 * n) - 1)) * MIX[2] + np.uint64(n) for n in PREFIXES]
+    """Hash buckets of each whole word and of its prefixes, one row per word."""
+    import xxhash
+
+    start = np.array(words, "S8").view("<u8")
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    prefixes = [(start & np.uint64((1 << 8 * n) - 1)) * MIX[1] + np.uint64(n) for n in PREFIXES]
     mixed = np.stack([whole, *prefixes], axis=1)
-    return ((mixed ^ mixed >> np.uint64(29)) * MIX[1] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    return ((mixed ^ mixed >> np.uint64(29)) * MIX[0] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
 class Corpus:
@@ -152,56 +164,55 @@ class Classifier:
                 for b in corpus.buckets[used].T:
                     np.add.at(self.embedding, b, -0.05 * spread[used] / np.sqrt(squares[b]))
 
-    def calibrate(self, texts: list[str], y: np.ndarray, langs: list[str | None], least: int = 40) -> None:
+    def calibrate(self, counts: pd.DataFrame, least: int = 40) -> None:
         """Shift the scores so that :data:`DECISION` decides best over all, then find the best
-        threshold of each language with at least ``least`` rows of both labels together."""
-        logits = np.concatenate([self.logits(Corpus(texts[i:i + 256])) for i in range(0, len(texts), 256)])
-        self.shift = best_threshold(logits, y) - np.log(DECISION / (1 - DECISION))
-        scores = 1 / (1 + np.exp(-np.clip(logits - self.shift, -40, 40)))
-        langs = np.array(langs, object)
-        self.thresholds = {}
-        for lang in {x for x in langs if x is not None}:
-            own = langs == lang
-            if own.sum() >= least and 0 < y[own].sum() < own.sum():
-                self.thresholds[lang] = float(best_threshold(scores[own], y[own]))
-
-
-def best_threshold(scores: np.ndarray, y: np.ndarray) -> float:
-    """The threshold with the fewest errors, in the middle of its gap between scores."""
-    order = np.argsort(scores, kind="stable")
-    s, labels = scores[order], np.asarray(y)[order]
-    errors = np.concatenate(([0], np.cumsum(labels))) + np.concatenate((np.cumsum((1 - labels)[::-1])[::-1], [0]))
-    errors[1:-1][s[1:] == s[:-1]] = len(s) + 1
+        threshold of each language with at least ``least`` rows of both labels together.
+
+        ``counts`` holds lang, bin (the logit in steps of :data:`BIN`), toxic and n."""
+        if not len(counts):
+            return
+        self.shift = best_threshold(counts) - np.log(DECISION / (1 - DECISION))
+        for lang, own in counts.groupby("lang"):
+            if own.n.sum() >= least and own.toxic.nunique() == 2:
+                self.thresholds[lang] = float(1 / (1 + np.exp(self.shift - best_threshold(own))))
+
+
+def best_threshold(counts: pd.DataFrame) -> float:
+    """The logit with the fewest errors, in the middle of its gap."""
+    n = counts.pivot_table("n", "bin", "toxic", "sum", fill_value=0).reindex(columns=[0, 1], fill_value=0).sort_index()
+    errors = np.append(0, n[1].cumsum()) + np.append(n[0][::-1].cumsum()[::-1], 0)
+    bins = n.index.to_numpy()
+    ends = np.concatenate(([bins[0] - 1], bins, [bins[-1] + 1]))
     best = np.flatnonzero(errors == errors.min())
-    ends = np.concatenate(([s[0] - 1e-3], s, [s[-1] + 1e-3]))
-    gaps = ends[best + 1] - ends[best]
-    k = best[gaps.argmax()]
-    return float((ends[k] + ends[k + 1]) / 2)
+    k = best[(ends[best + 1] - ends[best]).argmax()]
+    return float(ends[k] + ends[k + 1]) / 2 * BIN
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2_500, seed: int = 11) -> Classifier | None:
     """Train on ``labels`` (doc_id, toxic 0/1) of documents outside the held-out fold.
 
-    About ``per_label`` documents of each label reach the driver, picked by a
-    hash of their ids; four in five train the network, the others calibrate it.
-    ``lang``, if there, only groups the calibration rows.  None if either label
-    has no document.
+    A fifth of them, by a hash of their ids, is kept for the thresholds and scored in full
+    where it lies.  About ``per_label`` of each label among the others reach the driver and train
+    the network.  ``lang``, if there, only groups the thresholds.  None if either label has no
+    document to train on.
     """
-    known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-    chosen = labelled_sample(known.select("doc_id", "toxic"), "doc_id", "toxic", per_label)
+    known = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id")).select("doc_id", "toxic")
+             .withColumn("apart", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(5)) == 0))
+    chosen = labelled_sample(known.filter("not apart").drop("apart"), "doc_id", "toxic", per_label)
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    texts = docs.select("doc_id", "text", lang.alias("lang")).filter(F.col("text").isNotNull())
     # The sample's size is bounded by ``per_label``, so it is broadcast.
-    rows = (docs.select("doc_id", "text", lang.alias("lang")).filter(F.col("text").isNotNull())
-            .join(F.broadcast(chosen), "doc_id").collect())
+    rows = texts.join(F.broadcast(chosen), "doc_id").collect()
     rows = sorted(rows, key=lambda r: (zlib.crc32(f"{seed}:{r.doc_id}".encode()), r.text))
     y = np.array([r.toxic for r in rows])
-    cut = len(rows) * 4 // 5
-    if cut == 0 or len(set(y[:cut])) < 2:
+    if len(set(y)) < 2:
         return None
-    texts = [r.text for r in rows]
     model = Classifier()
-    model.fit(texts[:cut], y[:cut])
-    model.calibrate(texts[cut:], y[cut:], [r.lang for r in rows[cut:]])
+    model.fit([r.text for r in rows], y)
+    score = toxicity_score(model)("text")
+    logit = F.round(F.log(score / (1 - score)) / BIN).cast("int")
+    counts = texts.join(known.filter("apart"), "doc_id").groupBy("lang", logit.alias("bin"), "toxic").agg(F.count("*").alias("n"))
+    model.calibrate(counts.toPandas())
     return model
 
 
