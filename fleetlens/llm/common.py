@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,34 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Bits of the filter that thins out a table before a join, 8 MB in all.
+SIEVE_BITS = 1 << 26
+
+
+def sieved(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` may be among those of ``wanted``'s only column.
+
+    A join with ``wanted`` then shuffles few other rows.  The filter has a fixed size, so with
+    very many wanted keys it lets more through; it never drops a wanted one.
+    """
+    place = F.pmod(F.xxhash64(F.col(wanted.columns[0]).cast("bigint")), F.lit(SIEVE_BITS))
+    maps = (wanted.select(place.alias("h")).groupBy(F.bitmap_bucket_number("h").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("h")).alias("bits")).collect())
+    # Spark's bitmaps hold 2**15 bits each and are numbered from one.
+    table = np.zeros((SIEVE_BITS // (1 << 15) + 2, 1 << 12), np.uint8)
+    for row in maps:
+        table[row.bucket] = np.frombuffer(row.bits, np.uint8)
+    table = df.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def may_be_wanted(bucket: pd.Series, bit: pd.Series) -> pd.Series:
+        bit = bit.to_numpy()
+        return pd.Series((table.value[bucket.to_numpy(), bit >> 3] >> (bit & 7) & 1).astype(bool))
+
+    own = F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(0)).cast("bigint")), F.lit(SIEVE_BITS))
+    return df.filter(may_be_wanted(F.bitmap_bucket_number(own), F.bitmap_bit_position(own)))
+
+
 def fold(doc_id: Column | str) -> Column:
     """A document's fold 0..3, from the CRC-32 of its id as text (a null id counts as empty text)."""
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -9,6 +9,9 @@ member is first compared with the first one and with its neighbour in an order
 that puts members that agree on the next band side by side.  This joins most of a
 large group with few comparisons.  Then all pairs of a bucket's members that are
 still in different components are compared, in blocks of bounded size.
+
+Full sets are many times larger than signatures.  So signatures go first, and only
+documents that have a likely partner are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import saved
+from fleetlens.llm.common import saved, sieved
 from fleetlens.llm.components import connected_components
 
 SHINGLE = 5
@@ -31,6 +34,9 @@ ROWS, BANDS = 4, 32
 BLOCK, DOC_COST = 1 << 18, 512
 # The first few bands join most of what is left of a group, so the others find little to compare.
 FIRST_BANDS = 4
+# Share of equal signature values from which a pair is compared in full.  A pair at 75 % lies below it
+# about once in ten million times, far less often than it shares no band.
+LIKELY = 0.55
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MULTIPLIERS = np.random.default_rng(1).integers(1, 1 << 62, ROWS * BANDS // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,9 +69,9 @@ def signature(runs: np.ndarray) -> np.ndarray:
     return np.stack([low, high], axis=1).ravel()
 
 
-def band_keys(runs: np.ndarray) -> np.ndarray:
+def band_keys(values: np.ndarray) -> np.ndarray:
     """One key for each band of :data:`ROWS` signature values."""
-    values = signature(runs).reshape(BANDS, ROWS)
+    values = values.reshape(BANDS, ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
         keys = (keys ^ keys >> np.uint64(32)) * MIX + values[:, k]
@@ -73,14 +79,15 @@ def band_keys(runs: np.ndarray) -> np.ndarray:
 
 
 def _described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Size, digest and band keys of each text's shingle set."""
+    """Size, digest and band keys of each text's shingle set, and the low bits of its signature."""
     for texts in batches:
         rows = []
         for text in texts:
             runs = shingles(text)
-            rows.append((len(runs), hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), band_keys(runs))
-                        if len(runs) else (0, None, None))
-        yield pd.DataFrame(rows, columns=["n", "digest", "bands"])
+            values = signature(runs)
+            rows.append((len(runs), hashlib.blake2b(runs.tobytes(), digest_size=16).digest(), band_keys(values),
+                         values.astype(np.uint16).tobytes()) if len(runs) else (0, None, None, None))
+        yield pd.DataFrame(rows, columns=["n", "digest", "bands", "marks"])
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,10 +148,21 @@ def shingle_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t).tobytes())
 
-    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    texts = sieved(docs.select(F.col("doc_id").alias("doc"), "text"), "doc", wanted)
     return saved(wanted.join(texts, "doc").select("doc", packed("text").alias("runs")), "shingles")
 
 
+def likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``pairs`` whose signatures agree on :data:`LIKELY` of their values."""
+    @F.pandas_udf("boolean")
+    def agree(left: pd.Series, right: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(s), np.uint16).reshape(len(s), -1) for s in (left, right))
+        return pd.Series((a == b).mean(axis=1) >= LIKELY if len(left) else [], dtype=bool)
+
+    a, b = (classes.select(F.col("doc").alias(side), F.col("marks").alias(f"marks_{side}")) for side in "ab")
+    return pairs.join(a, "a").join(b, "b").filter(agree("marks_a", "marks_b")).select("a", "b")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` whose full shingle sets are similar enough."""
     @F.pandas_udf("boolean")
@@ -155,12 +173,30 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             return 100 * common >= PERCENT * (len(a) + len(b) - common)
         return pd.Series([check(a, b) for a, b in zip(left, right)], dtype=bool)
 
-    wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
+    wanted = saved(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), "wanted")
     sets = shingle_sets(wanted, docs)
     a, b = sets.toDF("a", "runs_a"), sets.toDF("b", "runs_b")
     return pairs.join(a, "a").join(b, "b").filter(similar("runs_a", "runs_b")).select("a", "b")
 
 
+def _with_likely_partner(rows: pd.DataFrame) -> pd.DataFrame:
+    """The members of a block that have a likely partner of another component on its other side.
+
+    A pair counts in the first band on which it agrees, so it is compared in full once."""
+    left, band = rows.left.to_numpy(), int(rows.band.iloc[0])
+    marks = np.frombuffer(b"".join(rows.marks), np.uint16).reshape(len(rows), -1)
+    group, n = rows.component.to_numpy(), rows.n.to_numpy()
+    right, keep = np.flatnonzero(~left), np.zeros(len(rows), bool)
+    for i in np.flatnonzero(left):
+        other = right[(group[right] != group[i]) & (100 * np.minimum(n[right], n[i]) >= PERCENT * np.maximum(n[right], n[i]))]
+        equal = marks[other] == marks[i]
+        seen = equal[:, :band * ROWS].reshape(len(other), band, ROWS).all(axis=2).any(axis=1)
+        found = other[(equal.mean(axis=1) >= LIKELY) & ~seen]
+        keep[found] = True
+        keep[i] = len(found) > 0
+    return rows.loc[keep, ["key", "l", "r", "doc", "component", "left"]]
+
+
 def _joining_links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between a block's two sides that join different components.
 
@@ -199,10 +235,11 @@ def remaining_links(classes: DataFrame, components: DataFrame, docs: DataFrame,
     A bucket's members outside its largest component meet all its members, each
     side dealt into blocks, so a bucket of any size spans as many tasks as it needs.
     """
-    chosen = F.slice("bands", bands.start + 1, len(bands))
+    chosen = F.posexplode(F.slice("bands", bands.start + 1, len(bands))).alias("band", "key")
     members = (classes.join(components, "doc", "left")
-               .select("doc", F.coalesce("component", "doc").alias("component"),
-                       F.greatest("n", F.lit(DOC_COST)).alias("cost"), F.explode(chosen).alias("key")))
+               .select("doc", "n", F.coalesce("component", "doc").alias("component"),
+                       F.greatest("n", F.lit(DOC_COST)).alias("cost"), chosen)
+               .withColumn("band", F.col("band") + bands.start))
     shares = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("cost").alias("cost"))
     # Both members of a bucket of two have been compared.
     buckets = (shares.groupBy("key").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.count("*").alias("parts"),
@@ -211,6 +248,7 @@ def remaining_links(classes: DataFrame, components: DataFrame, docs: DataFrame,
                .select("key", F.col("main.component").alias("main"), F.ceil(F.col("cost") / BLOCK).alias("rights"),
                        F.ceil((F.col("cost") - F.col("main.cost")) / BLOCK).alias("lefts")))
     members = saved(members.drop("cost").join(buckets, "key"), "open_buckets")
+    marks = classes.select("doc", "marks")
 
     def dealt(n: str):
         return F.pmod(F.xxhash64("doc"), F.col(n))
@@ -218,12 +256,13 @@ def remaining_links(classes: DataFrame, components: DataFrame, docs: DataFrame,
     def every(n: str):
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
 
-    right = members.select("key", "doc", "component", F.lit(False).alias("left"), every("lefts").alias("l"), dealt("rights").alias("r"))
+    right = members.select("key", "band", "doc", "n", "component", F.lit(False).alias("left"), every("lefts").alias("l"), dealt("rights").alias("r"))
     left = (members.filter("component != main")
-            .select("key", "doc", "component", F.lit(True).alias("left"), dealt("lefts").alias("l"), every("rights").alias("r")))
-    sets = shingle_sets(members.select("doc").distinct(), docs)
-    return (right.union(left).join(sets, "doc").groupBy("key", "l", "r")
-            .applyInPandas(_joining_links, "a bigint, b bigint"))
+            .select("key", "band", "doc", "n", "component", F.lit(True).alias("left"), dealt("lefts").alias("l"), every("rights").alias("r")))
+    blocks = saved(right.union(left).join(marks, "doc").groupBy("key", "l", "r").applyInPandas(
+        _with_likely_partner, "key bigint, l bigint, r bigint, doc bigint, component bigint, left boolean"), "likely_members")
+    sets = shingle_sets(saved(blocks.select("doc").distinct(), "wanted"), docs)
+    return blocks.join(sets, "doc").groupBy("key", "l", "r").applyInPandas(_joining_links, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -234,15 +273,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     75 % of their union.  Documents without words are linked with nothing.  A row
     without an id can follow others but represents none.
     """
-    describe = F.pandas_udf(_described, "struct<n:bigint,digest:binary,bands:array<bigint>>")
+    describe = F.pandas_udf(_described, "struct<n:bigint,digest:binary,bands:array<bigint>,marks:binary>")
     described = docs.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*")
     described = saved(described, "signatures")
     classes = (described.filter("digest is not null and doc_id is not null").groupBy("digest")
-               .agg(F.min(F.struct("doc_id", "n", "bands")).alias("m"))
-               .select("digest", F.col("m.doc_id").alias("doc"), "m.n", "m.bands"))
+               .agg(F.min(F.struct("doc_id", "n", "bands", "marks")).alias("m"))
+               .select("digest", F.col("m.doc_id").alias("doc"), "m.n", "m.bands", "m.marks"))
     classes = saved(classes, "classes")
-    classes_only = classes.select("doc", "n", "bands")
-    links = saved(confirmed(candidate_pairs(classes_only), docs), "links")
+    classes_only = classes.select("doc", "n", "bands", "marks")
+    links = saved(confirmed(saved(likely(candidate_pairs(classes_only), classes_only), "likely_pairs"), docs), "links")
     components = connected_components(links).toDF("doc", "component")
     for bands in (range(FIRST_BANDS), range(FIRST_BANDS, BANDS)):
         more = saved(remaining_links(classes_only, components, docs, bands), "links")
