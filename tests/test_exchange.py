@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import series_key
 from fleetlens.operators import backups as bk
 from fleetlens.operators import maintenance as mt
 from fleetlens.operators import policy, tables
@@ -53,7 +54,7 @@ def test_exposition_round_trip_keeps_odd_label_values(spark, odd_dir):
         [("m_total", "sq\\l", {"sql_instance": 'a "quoted" \\ name ', "env": "prod "},
           dt.datetime(2026, 2, 3, 1, 2, 3, 456789), 0.1 + 0.2)],
         "metric string, instance string, labels map<string,string>, ts timestamp, value double")
-    extra = extra.withColumn("series", ts_ops.series_key("labels"))
+    extra = extra.withColumn("series", series_key("labels"))
     both = clean.select("metric", "instance", "series", "labels", "ts", "value").unionByName(extra)
     loc = _scratch()
     lines = text_formats.render_exposition(both)
