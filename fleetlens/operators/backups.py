@@ -310,3 +310,26 @@ def backup_run_files(due: DataFrame, stripes: DataFrame, at: str) -> DataFrame:
     separator = F.when(F.col("directory").startswith("\\"), F.lit("\\")).otherwise(F.lit("/"))
     path = F.concat("directory", separator, _file_name(F.col("directory"), separator, F.col("file_number")))
     return files.select("instance", "database_id", "mirror", "file_number", "backup_type", "target_number", path.alias("path"))
+
+
+def restore_script(chain: DataFrame, history: DataFrame, target: str) -> DataFrame:
+    """The ordered restore commands of each database in ``chain`` (from :func:`restore_chain`), and one that opens it.
+
+    Only a complete chain stops at ``target``; another is scripted as far as it reaches.
+    """
+    name = F.concat(F.lit("["), F.replace("database_name", F.lit("]"), F.lit("]]")), F.lit("]"))
+    device = F.concat(F.when(F.lower("physical_device_name").startswith("https://"), F.lit("URL")).otherwise(F.lit("DISK")),
+                      F.lit(" = N'"), F.replace("physical_device_name", F.lit("'"), F.lit("''")), F.lit("'"))
+    is_full, is_log = F.col("type") == "D", F.col("type") == "L"
+    last_step = F.max("step").over(Window.partitionBy(*DB))
+    options = F.concat_ws(", ", F.when(is_full & F.col("is_snapshot"), F.lit("METADATA_ONLY")), F.when(is_full, F.lit("REPLACE")),
+                          F.lit("NORECOVERY"), F.when(is_log & F.col("complete") & (F.col("step") == last_step),
+                                                      F.lit(f"STOPAT = N'{target.replace(' ', 'T')}'")))
+    command = F.concat(F.when(is_log, F.lit("RESTORE LOG ")).otherwise(F.lit("RESTORE DATABASE ")), name, F.lit(" FROM "), device,
+                       F.lit(" WITH "), options)
+    sets = history.select("backup_set_id", "physical_device_name", "is_snapshot")
+    steps = chain.join(sets, "backup_set_id").select(*DB, F.col("step").alias("position"), "backup_set_id", command.alias("command"), "complete")
+    opening = chain.groupBy(*DB).agg((F.max("step") + 1).alias("position"), F.bool_and("complete").alias("complete")).select(
+        *DB, "position", F.lit(None).cast("bigint").alias("backup_set_id"),
+        F.concat(F.lit("RESTORE DATABASE "), name, F.lit(" WITH RECOVERY")).alias("command"), "complete")
+    return steps.unionByName(opening)

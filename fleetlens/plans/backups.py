@@ -42,6 +42,17 @@ def restore_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.restore_chain(_history(spark, data_dir), RESTORE_TARGET)
 
 
+def restore_script(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The commands that bring every database back to the restore target, also written as one script
+    per server to ``scripts/`` under ``out_dir`` (by default a new folder in the shared checkpoint location)."""
+    history = _history(spark, data_dir)
+    commands = bk.restore_script(bk.restore_chain(history, RESTORE_TARGET), history, RESTORE_TARGET)
+    order = ["instance", "database_name", "position"]
+    scripts = commands.repartition("instance").sortWithinPartitions(*order).select("instance", F.concat("command", F.lit(";")).alias("value"))
+    scripts.write.mode("overwrite").partitionBy("instance").text(os.path.join(out_dir or scratch_path(spark, "restore"), "scripts"))
+    return commands
+
+
 def log_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every break in each database's log backup chain."""
     return bk.log_chain_breaks(_history(spark, data_dir))
@@ -212,3 +223,21 @@ SELECT instance, database_name, n_backups, max_gap_hours, last_finish,
          OR (epoch_us(TIMESTAMPTZ '2026-02-09 00:00:00+00') - epoch_us(last_finish)) / 3600e6 > 1.0 AS breach
 FROM d
 """
+
+
+RESTORE_SCRIPT_SQL = f"""
+WITH chain AS ({RESTORE_CHAIN_SQL}),
+steps AS (SELECT c.instance, c.database_name, c.step, c.backup_set_id, c.complete, h.type, h.is_snapshot, h.physical_device_name AS device,
+                 '[' || replace(c.database_name, ']', ']]') || ']' AS name,
+                 c.step = max(c.step) OVER (PARTITION BY c.instance, c.database_name) AS is_last
+          FROM chain c JOIN backup_history h USING (backup_set_id))
+SELECT instance, database_name, step AS position, backup_set_id, complete,
+       'RESTORE ' || CASE type WHEN 'L' THEN 'LOG ' ELSE 'DATABASE ' END || name || ' FROM '
+       || CASE WHEN lower(device) LIKE 'https://%' THEN 'URL' ELSE 'DISK' END || ' = N''' || replace(device, '''', '''''') || ''' WITH '
+       || CASE WHEN type = 'D' AND is_snapshot THEN 'METADATA_ONLY, ' ELSE '' END || CASE type WHEN 'D' THEN 'REPLACE, ' ELSE '' END
+       || 'NORECOVERY' || CASE WHEN type = 'L' AND complete AND is_last THEN ', STOPAT = N''2026-02-08T12:00:00''' ELSE '' END AS command
+FROM steps
+UNION ALL
+SELECT instance, database_name, max(step) + 1, NULL, bool_and(complete), 'RESTORE DATABASE ' || name || ' WITH RECOVERY'
+FROM steps GROUP BY instance, database_name, name
+"""

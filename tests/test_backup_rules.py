@@ -93,6 +93,7 @@ def test_whole_run_keeps_its_promises(spark, sf_dir, odd_dir, folder, tmp_path):
 
 
 @pytest.mark.parametrize("job,sql", [(governance.stripe_assign, governance.STRIPE_ASSIGN_SQL),
+                                     (backups.restore_script, backups.RESTORE_SCRIPT_SQL),
                                      (backups.recent_backups_per_database, backups.RECENT_BACKUPS_PER_DATABASE_SQL)])
 def test_reports_match_reference_sql(spark, sf_dir, odd_dir, duck, duck_odd, job, sql):
     assert_frames_match(job(spark, sf_dir), duck, sql)
@@ -106,3 +107,15 @@ def test_restore_chain_steps_over_overlapping_logs(spark):
         [tuple(x if i not in (6, 7, 8) or x is None else Decimal(x) for i, x in enumerate(r))
          for r in rows], SCHEMAS["backup_history"]), "2026-02-03 04:00:00").orderBy("step").collect()
     assert [r.backup_set_id for r in chain] == [1, 2, 4, 5] and all(r.complete for r in chain)
+
+
+def test_restore_commands_quote_names_and_devices(spark, tmp_path):
+    rows = [(1, "s", "a]b", "D", T, T, 5, 10, 5, None, True, False, False, 1, "HTTPS://x/it's.bak"),
+            (2, "s", "a]b", "L", T, T, 8, 20, None, None, False, False, False, 1, "/b/1.trn")]
+    history = spark.createDataFrame([tuple(Decimal(x) if i in (6, 7, 8) and x is not None else x for i, x in enumerate(r)) for r in rows],
+                                    SCHEMAS["backup_history"])
+    for target, stop in (("2026-02-03 00:00:00", ", STOPAT = N'2026-02-03T00:00:00'"), ("2026-02-04 00:00:00", "")):
+        found = bk.restore_script(bk.restore_chain(history, target), history, target).orderBy("position").collect()
+        assert [r.command for r in found] == [
+            "RESTORE DATABASE [a]]b] FROM URL = N'HTTPS://x/it''s.bak' WITH METADATA_ONLY, REPLACE, NORECOVERY",
+            "RESTORE LOG [a]]b] FROM DISK = N'/b/1.trn' WITH NORECOVERY" + stop, "RESTORE DATABASE [a]]b] WITH RECOVERY"]
