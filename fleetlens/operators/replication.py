@@ -135,3 +135,26 @@ def outages(states: DataFrame, replicas: DataFrame) -> DataFrame:
         F.when(F.max((F.col("health") == "NOT_HEALTHY").cast("int")) == 1, "NOT_HEALTHY")
         .otherwise("PARTIALLY_HEALTHY").alias("worst_health"),
         F.max("behind").alias("max_secs_behind"), F.max_by("caught_up", "ts").alias("caught_up")).drop("run")
+
+
+def failover_plan(states: DataFrame, replicas: DataFrame) -> DataFrame:
+    """Each group's secondary replicas in the order in which it should fail over to them.
+
+    Only the latest snapshot row of each replica's database counts.  A replica is ``ready`` if it commits
+    synchronously and all databases of its group are synchronized and healthy on it; one that it lacks is not.
+    Ready replicas come first, then those least behind.
+    """
+    cfg = replicas.select("group_id", "replica_id", "replica_server_name", "availability_mode_desc")
+    rows = with_primary_commit(states).filter(~F.col("is_local") & ~F.col("is_primary_replica")).join(cfg, ["group_id", "replica_id"])
+    synchronized = (F.col("synchronization_state_desc") == "SYNCHRONIZED") & (F.col("synchronization_health_desc") == "HEALTHY")
+    latest = F.min_by(F.struct(synchronized.alias("synchronized"), F.when(F.col("_has_primary") == 1, seconds_behind()).alias("behind")),
+                      F.struct(-F.unix_micros("ts"), "instance"))
+    per_database = rows.groupBy(*cfg.columns, "group_database_id").agg(latest.alias("s"))
+    databases = per_database.groupBy("group_id").agg(F.count_distinct("group_database_id").alias("n_databases"))
+    per_replica = per_database.groupBy(*cfg.columns).agg(F.count_if("s.synchronized").alias("n_synchronized"),
+                                                         F.max("s.behind").alias("max_secs_behind")).join(databases, "group_id")
+    ready = (F.col("n_synchronized") == F.col("n_databases")) & (F.col("availability_mode_desc") == "SYNCHRONOUS_COMMIT")
+    order = Window.partitionBy("group_id").orderBy(F.desc("ready"), F.asc_nulls_last("max_secs_behind"), "replica_id")
+    return per_replica.withColumn("ready", ready).select(
+        "group_id", "replica_id", F.row_number().over(order).alias("candidate"), "replica_server_name", "ready", "n_databases",
+        "n_synchronized", "max_secs_behind")

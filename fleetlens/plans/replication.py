@@ -28,6 +28,11 @@ def replica_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.replica_lag(*_inputs(spark, data_dir))
 
 
+def failover_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replicas that each availability group could fail over to now, best first, and how far each is behind."""
+    return rep.failover_plan(*_inputs(spark, data_dir))
+
+
 def replica_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage of a database replica: when it began and ended, its largest lag and
     when the replica had caught up."""
@@ -95,3 +100,23 @@ FROM o LEFT JOIN s ON s.instance = o.instance AND s.replica_id = o.replica_id
                   AND s.group_database_id = o.group_database_id AND s.ts > o.last_ts
 GROUP BY o.instance, o.replica_id, o.group_database_id, started
 """
+
+
+FAILOVER_PLAN_SQL = f"""
+WITH lag AS ({REPLICA_LAG_REPORT_SQL}),
+s AS ({_SNAPSHOTS_SQL}),
+latest AS (SELECT s.*, r.replica_server_name, r.availability_mode_desc,
+                  row_number() OVER (PARTITION BY s.group_id, s.replica_id, s.group_database_id ORDER BY s.ts DESC, s.instance) AS place
+           FROM s JOIN replicas r ON r.group_id = s.group_id AND r.replica_id = s.replica_id
+           WHERE NOT s.is_local AND NOT s.is_primary_replica),
+d AS (SELECT group_id, count(DISTINCT group_database_id) AS n_databases FROM latest GROUP BY group_id),
+p AS (SELECT l.group_id, l.replica_id, l.replica_server_name, d.n_databases,
+             count(*) FILTER (WHERE synchronization_state_desc = 'SYNCHRONIZED' AND synchronization_health_desc = 'HEALTHY') AS n_synchronized,
+             max(lag.secs_behind_primary) AS max_secs_behind,
+             n_synchronized = d.n_databases AND l.availability_mode_desc = 'SYNCHRONOUS_COMMIT' AS ready
+      FROM latest l JOIN d ON d.group_id = l.group_id
+      LEFT JOIN lag ON lag.instance = l.instance AND lag.ts = l.ts AND lag.replica_id = l.replica_id
+                   AND lag.group_database_id = l.group_database_id
+      WHERE place = 1 GROUP BY l.group_id, l.replica_id, l.replica_server_name, l.availability_mode_desc, d.n_databases)
+SELECT *, row_number() OVER (PARTITION BY group_id ORDER BY ready DESC, max_secs_behind ASC NULLS LAST, replica_id) AS candidate FROM p
+"""

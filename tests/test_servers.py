@@ -17,6 +17,7 @@ CASES = [
     (rplans.replica_status, rplans.REPLICA_STATUS_SQL),
     (rplans.replica_latency_report, rplans.REPLICA_LATENCY_REPORT_SQL),
     (rplans.replica_lag_report, rplans.REPLICA_LAG_REPORT_SQL),
+    (rplans.failover_plan, rplans.FAILOVER_PLAN_SQL),
     (dplans.io_latency_by_drive, dplans.IO_LATENCY_BY_DRIVE_SQL),
     (dplans.io_delta_by_file, dplans.IO_DELTA_BY_FILE_SQL),
 ]
