@@ -4,8 +4,9 @@ Every job keeps its progress in a checkpoint folder, so it can be stopped at
 any point and restarted without losing or repeating rows:
 
 * sinks are either Spark's exactly-once file sink, or ``foreachBatch``
-  writers that replace exactly their own batch's partition (``batch_id``),
-  so a batch replayed after a failure overwrites what it wrote before;
+  writers that replace exactly their own batch's rows, so a batch replayed
+  after a failure overwrites what it wrote before (:mod:`fleetlens.streaming.batches`,
+  which also merges old batches into few files);
 * state carried between micro-batches (the watermark of the ingest, the
   previous reading of a counter) lives in the checkpoint or in the job's own
   output, never on the driver.
@@ -37,8 +38,7 @@ from fleetlens.operators.timeseries import (ENTRIES, SERIES, Span, bad_row_reaso
                                             counter_delta)
 from fleetlens.session import ship_library_to_workers
 from fleetlens.sources.tables import SCHEMAS
-
-BATCH = "batch_id"
+from fleetlens.streaming.batches import BATCH, read_batches, write_batch
 
 
 # ------------------------------------------------------------------ plumbing
@@ -82,22 +82,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows so that a replay of the batch replaces them."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, BATCH).parquet(path))
-
-
-def read_batches(spark: SparkSession, path: str, schema: str | StructType, before: int | None = None) -> DataFrame:
-    """Rows written by earlier batches (all batches when ``before`` is None); none if there
-    is no output yet."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    schema = StructType(list(schema.fields)).add(BATCH, "long")
-    df = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-    return df if before is None else df.filter(F.col(BATCH) < before)
-
-
 def _last_batch(spark: SparkSession, path: str) -> int:
     return read_batches(spark, path, PROGRESS_SCHEMA).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
 
@@ -402,7 +386,8 @@ GAUGE_SCHEMA = "gauge string, instance string, series string, ts timestamp, valu
 
 def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent", lookback_seconds: int = 86400,
                           horizon_steps: int = 30, *, valid: Span) -> Callable[[DataFrame, int], None]:
-    """Per batch: append the batch's readings to ``history/``; refit the series seen
+    """Per batch: append the batch's readings to ``history/`` and its largest ts to
+    ``progress/``; refit the series seen
     in the batch on their trailing day (ending at the latest reading so far) and
     write their current gauges to ``gauges/`` for this batch."""
     history_path, gauges_path = os.path.join(out_dir, "history"), os.path.join(out_dir, "gauges")
@@ -412,8 +397,9 @@ def forecast_batch_writer(out_dir: str, metric: str = "db_cpu_process_percent",
         rows = (batch.filter((F.col("metric") == metric) & bad_row_reason(valid).isNull() & is_finite("value"))
                 .withColumn("series", series_key("labels")).select(*SERIES, "ts", "value"))
         write_batch(rows.withColumn("day", utc_date(F.col("ts"))), history_path, batch_id, ("day",))
+        write_batch(rows.agg(F.max("ts").alias("max_ts")), os.path.join(out_dir, "progress"), batch_id)
         history = read_batches(spark, history_path, HISTORY_SCHEMA, batch_id + 1)
-        end = history.agg(F.max("ts")).first()[0]
+        end = _watermark(spark, out_dir, batch_id + 1, 0)
         if end is None:
             return
         touched = rows.select(*SERIES).distinct()
