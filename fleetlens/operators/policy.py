@@ -72,6 +72,18 @@ def compliance_check(settings: DataFrame, rules: Sequence[Rule], instances: Data
     return wide.select("instance", F.inline(results))
 
 
+def latest_settings(reported: DataFrame) -> DataFrame:
+    """The last reported value of each setting as ``instance, name, running, recommended``; a value
+    that is not known to run counts as configured."""
+    value = F.struct(F.coalesce("running", "configured").alias("running"), "recommended")
+    return (reported.groupBy("instance", "name").agg(F.max_by(value, F.struct("collected_at", value)).alias("s"))
+            .select("instance", "name", "s.*"))
+
+
+OBSERVED = ("tempdb_data_files", "tempdb_uniform", "max_file_growth", "files_on_system_drive", "hours_since_full_backup",
+            "hours_since_integrity_check")
+
+
 def observed_settings(files: DataFrame, history: DataFrame, log: DataFrame, as_of: str) -> DataFrame:
     """Configuration facts observed per instance from the fleet tables, as
     ``instance, name, running, recommended`` rows.
@@ -94,13 +106,11 @@ def observed_settings(files: DataFrame, history: DataFrame, log: DataFrame, as_o
     check = (log.filter((F.col("command_type") == "DBCC_CHECKDB") & (F.col("error_number") == 0))
              .groupBy("instance").agg(F.round((F.unix_seconds(a) - F.unix_seconds(F.max("start_time"))) / 3600.0, 1)
                                       .cast("string").alias("hours_since_integrity_check")))
-    names = ["tempdb_data_files", "tempdb_uniform", "max_file_growth", "files_on_system_drive",
-             "hours_since_full_backup", "hours_since_integrity_check"]
     wide = (files.select("instance").distinct().join(tempdb, "instance", "left").join(growth, "instance", "left")
             .join(full, "instance", "left").join(check, "instance", "left"))
     recommended = {"tempdb_uniform": "true", "files_on_system_drive": "false"}
     rows = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).alias("running"),
-                              F.lit(recommended.get(n)).cast("string").alias("recommended")) for n in names])
+                              F.lit(recommended.get(n)).cast("string").alias("recommended")) for n in OBSERVED])
     return wide.select("instance", F.inline(rows)).filter(F.col("running").isNotNull())
 
 

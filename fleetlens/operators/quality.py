@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import label_entries, utc_date
+from fleetlens.functions.columns import label_entries, utc_date, utc_ts
+from fleetlens.session import path_exists
 
 
 def inequality_pair_sum(df: DataFrame, value: str) -> DataFrame:
@@ -56,6 +58,55 @@ def column_statistics(df: DataFrame, columns: Sequence[str], fraction: float | N
         F.count("value").alias("n_distinct"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
 
 
+# Registers (as a power of two) of the distinct-count sketches, and the accuracy parameter of the quantile ones.
+DISTINCT_LG_K = 14
+QUANTILE_K = 400
+SKETCH_SCHEMA = ("column string, n bigint, n_null bigint, min_value bigint, max_value bigint, distinct_sketch binary, "
+                 "quantile_sketch binary")
+
+
+def column_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Mergeable statistics of each column per group of ``by``: rows, nulls, extremes, and sketches of
+    the distinct values and the quantiles (null if the column has no value)."""
+    value = F.col("value")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("value")) for c in columns])
+    return df.select(*by, F.inline(pairs)).groupBy(*by, "column").agg(
+        F.count("*").alias("n"), F.count_if(value.isNull()).alias("n_null"), F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.when(F.count(value) > 0, F.hll_sketch_agg(value, F.lit(DISTINCT_LG_K))).alias("distinct_sketch"),
+        F.when(F.count(value) > 0, F.kll_sketch_agg_bigint(value, F.lit(QUANTILE_K))).alias("quantile_sketch"))
+
+
+def update_column_sketches(df: DataFrame, columns: Sequence[str], path: str, since: dt.date | None = None) -> DataFrame:
+    """Bring the table of :func:`column_sketches` per UTC day of ``ts`` under ``path`` up to date and return it.
+
+    Rows are read from ``since`` on; by default from the last day that the table has, as that day may
+    have grown.  Name an earlier day if rows came late.  Days are replaced as a whole, so a call that
+    breaks off is made good by the next.  Rows without a time are in no day.
+    """
+    spark, schema = df.sparkSession, SKETCH_SCHEMA + ", day date"
+    if since is None and path_exists(spark, path):
+        since = spark.read.schema(schema).parquet(path).agg(F.max("day")).first()[0]
+    new = df.filter(F.col("ts").isNotNull() if since is None else F.col("ts") >= utc_ts(f"{since} 00:00:00"))
+    (column_sketches(new.withColumn("day", utc_date(F.col("ts"))), columns, ["day"]).repartition("day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return spark.read.schema(schema).parquet(path)
+
+
+def merged_statistics(sketches: DataFrame) -> DataFrame:
+    """Statistics of each column over all groups of :func:`column_sketches`: exact counts and extremes,
+    estimated distinct values and quantiles."""
+    merged = sketches.groupBy("column").agg(
+        F.sum("n").alias("n"), F.sum("n_null").alias("n_null"), F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"), F.hll_union_agg("distinct_sketch").alias("d"),
+        F.kll_merge_agg_bigint("quantile_sketch").alias("q"))
+    filled = F.col("n") > F.col("n_null")
+    quantiles = [F.when(filled, F.kll_sketch_get_quantile_bigint("q", F.lit(p))).alias(name)
+                 for name, p in (("median", 0.5), ("p95", 0.95), ("p99", 0.99))]
+    return merged.select("column", "n", "n_null", F.when(filled, F.hll_sketch_estimate("d")).otherwise(0).alias("n_distinct"),
+                         "min_value", "max_value", *quantiles)
+
+
 def sample_integrity(samples: DataFrame) -> DataFrame:
     """Data-quality problems of the samples table per metric: repeated rows,
     conflicting readings, null and NaN values, out-of-domain values and label

@@ -8,14 +8,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from fleetlens.functions.columns import utc_ts
 
 
-def _row_hash(cols: Sequence[str]) -> Column:
-    return F.xxhash64(*[F.col(c) for c in cols])
+# Buckets that a saved version is cut into.  Only their digests, one small row each, are compared as a whole.
+N_BUCKETS = 256
+BUCKET = "key_bucket"
+
+
+def _row_hash(schema: StructType, seed: int) -> Column:
+    """Hash of a row that tells nulls from missing places, which plain hashes pass over."""
+    parts = [F.lit(seed)]
+    for field in schema:
+        value = F.col(field.name)
+        if isinstance(field.dataType, MapType):
+            value = F.array_sort(F.map_entries(value))
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        parts += [value, F.to_json(F.struct(value), {"ignoreNullFields": "false"}) if nested else value.isNull()]
+    return F.xxhash64(*parts)
+
+
+def save_version(df: DataFrame, path: str, keys: Sequence[str], n_buckets: int = N_BUCKETS) -> None:
+    """Write a version of a table in buckets of its keys (``rows/``), with a digest of each (``digests/``).
+
+    A digest holds the number of rows and the sums of two row hashes, so it does not depend on their
+    order, and repeated rows count.  Large buckets are written by several tasks.
+    """
+    filed = df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int"))
+    filed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{path}/rows")
+    (df.sparkSession.read.schema(filed.schema).parquet(f"{path}/rows").groupBy(BUCKET)
+     .agg(F.count("*").alias("n"), *[F.sum(_row_hash(df.schema, seed).cast("decimal(38,0)")).alias(f"h{seed}") for seed in (1, 2)])
+     .coalesce(1).write.parquet(f"{path}/digests"))
+
+
+def changed_buckets(spark: SparkSession, base: str, current: str) -> list[int]:
+    """Buckets of two saved versions whose rows differ; reads their digests only."""
+    old, new = (spark.read.parquet(f"{p}/digests") for p in (base, current))
+    same = old.join(new, old.columns, "left_semi").select(BUCKET)
+    every = old.select(BUCKET).union(new.select(BUCKET)).distinct()
+    return sorted(r[0] for r in every.join(same, BUCKET, "left_anti").collect())
+
+
+def version_diff(spark: SparkSession, base: str, current: str, keys: Sequence[str]) -> DataFrame:
+    """:func:`table_diff` of two versions written by :func:`save_version` with the same keys and
+    number of buckets; only the buckets that differ are read and joined."""
+    changed = F.col(BUCKET).isin(changed_buckets(spark, base, current))
+    old, new = (spark.read.parquet(f"{p}/rows").filter(changed).drop(BUCKET) for p in (base, current))
+    return table_diff(old, new, keys)
 
 
 def table_diff(base: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:

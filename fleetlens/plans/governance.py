@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import utc_ts
 from fleetlens.operators import quality, tables
 from fleetlens.operators.diagnostics import FILE_KEY, IO_COUNTERS
-from fleetlens.operators.policy import Rule, compliance_check as check_rules, observed_settings, stripe_targets
+from fleetlens.operators.policy import (OBSERVED, Rule, compliance_check as check_rules, latest_settings, observed_settings,
+                                        stripe_targets)
+from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
 AS_OF = "2026-02-09 00:00:00"
@@ -22,20 +24,29 @@ FLEET_RULES = [
     Rule("tempdb data file count is 4 or 8", "tempdb_data_files", "in_set", ["4", "8"]),
     Rule("tempdb data files are uniform", "tempdb_uniform", "equals_recommended"),
     Rule("no database file on the system drive", "files_on_system_drive", "equals", "false"),
-    Rule("file growth is a fixed size", "max_file_growth", "pattern", r"[0-9]+"),
+    Rule("largest file growth is at most 1 GB", "max_file_growth", "at_most", "131072"),
     Rule("full backup within a day", "hours_since_full_backup", "at_most", "24"),
     Rule("integrity check within a week", "hours_since_integrity_check", "at_most", "168"),
-    Rule("tempdb uniformity was observed", "tempdb_uniform", "contains", "true"),
+    Rule("memory limit is as recommended", "max_server_memory_mb", "equals_recommended"),
+    Rule("parallelism is as recommended", "max_dop", "equals_recommended"),
+    Rule("backups are compressed", "backup_compression", "equals", "1"),
+    Rule("remote administration is on", "remote_admin_connections", "equals", "1"),
+    Rule("job history keeps 1000 rows a job", "job_history_rows_per_job", "at_least", "1000"),
+    Rule("failed logins stay out of the log", "trace_flags", "contains", "3226"),
+    Rule("operator has a mail address", "operator_email", "pattern", r"[^@\s]+@[^@\s]+\.[^@\s]+"),
 ]
 
 
 def compliance_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail per instance and post-install rule over the settings observed in
-    the fleet tables; a setting not observed on an instance fails."""
-    files = read_table(spark, data_dir, "db_files")
-    settings = observed_settings(files, read_table(spark, data_dir, "backup_history"),
+    """Pass or fail per instance and post-install rule over the settings that servers report
+    and those observed in the fleet tables; a setting missing on an instance fails."""
+    files, reported = read_table(spark, data_dir, "db_files"), read_table(spark, data_dir, "server_settings")
+    observed = observed_settings(files, read_table(spark, data_dir, "backup_history"),
                                  read_table(spark, data_dir, "command_log"), AS_OF)
-    return check_rules(settings, FLEET_RULES, files.select("instance"))
+    # What can be observed is not taken from a server's report.
+    own = [r.setting for r in FLEET_RULES if r.setting not in OBSERVED]
+    settings = observed.unionByName(latest_settings(reported.filter(F.col("name").isin(own))))
+    return check_rules(settings, FLEET_RULES, files.select("instance").union(reported.select("instance")))
 
 
 def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +60,16 @@ def _counters_at(stats: DataFrame, at: str | None) -> DataFrame:
     return latest.select(*FILE_KEY, "s.*")
 
 
-def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Differential export of the per-file I/O counter table: files added, changed or
-    gone since the version of 5 February."""
+    gone since the version of 5 February.  Both versions are saved in buckets with digests,
+    so that only buckets with changes are read again."""
     stats = read_table(spark, data_dir, "file_stats")
-    return tables.table_diff(_counters_at(stats, BASE_VERSION_AT), _counters_at(stats, None), FILE_KEY)
+    out = out_dir or scratch_path(spark, "table-diff")
+    base, current = f"{out}/base", f"{out}/current"
+    tables.save_version(_counters_at(stats, BASE_VERSION_AT), base, FILE_KEY)
+    tables.save_version(_counters_at(stats, None), current, FILE_KEY)
+    return tables.version_diff(spark, base, current, FILE_KEY)
 
 
 def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetlens.functions.columns import star_pattern_to_like
 from fleetlens.operators import quality, storage
 from fleetlens.operators.relational import number_globally, wildcard_filter
 from fleetlens.plans.ingest import VALID
+from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
 AS_OF = "2026-02-09 00:00:00"
@@ -89,6 +90,15 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_statistics(_t(spark, data_dir, "volume_perf"), PERF_NUMERIC)
 
 
+def column_statistics_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statistics of every numeric column of volume performance from sketches kept per day:
+    exact counts and extremes, estimated distinct values, median and upper quantiles.
+
+    With an ``out_dir`` of an earlier call, only the days since then are read."""
+    out = out_dir or scratch_path(spark, "column-sketches")
+    return quality.merged_statistics(quality.update_column_sketches(_t(spark, data_dir, "volume_perf"), PERF_NUMERIC, out))
+
+
 _PERF = "(SELECT DISTINCT ON (id, ts) * FROM volume_perf)"
 _HOST = "CASE WHEN contains(name, '-') THEN regexp_extract(name, '^(.*)-[^-]*$', 1) ELSE name END"
 

@@ -36,7 +36,7 @@ from fleetlens.operators.ingest import (CLEAN_SCHEMA, clean_for_table, ingest_co
                                         write_clean)
 from fleetlens.operators.timeseries import (ENTRIES, SERIES, Span, bad_row_reason, bucket_floor, clean_samples,
                                             counter_delta)
-from fleetlens.session import ship_library_to_workers
+from fleetlens.session import path_exists, ship_library_to_workers
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.batches import BATCH, read_batches, write_batch
 
@@ -76,12 +76,6 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _last_batch(spark: SparkSession, path: str) -> int:
     return read_batches(spark, path, PROGRESS_SCHEMA).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
 
@@ -135,7 +129,7 @@ def publish_clean(spark: SparkSession, out_dir: str, valid: Span) -> DataFrame:
     if days:
         write_clean(clean_for_table(accepted.filter(F.col("day").isin(days)), valid), clean)
         write_batch(spark.sql("SELECT CAST(NULL AS TIMESTAMP) AS max_ts"), published, last)
-    return read_clean(spark, clean) if _exists(spark, clean) else spark.createDataFrame([], CLEAN_SCHEMA)
+    return read_clean(spark, clean) if path_exists(spark, clean) else spark.createDataFrame([], CLEAN_SCHEMA)
 
 
 def stream_ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str,
