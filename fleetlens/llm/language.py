@@ -1,8 +1,8 @@
 """Language identification in two steps: the language family, then the language in it.
 
 Linear support vector machines over hashed character trigrams tell the families
-apart; within a family, one-versus-rest machines learn only the differences
-between its languages.
+apart; within a family, a machine for each pair of languages learns only what
+separates the two, and the languages are chosen by vote.
 """
 
 from __future__ import annotations
@@ -51,19 +51,28 @@ def features(text: str | None) -> np.ndarray:
     return counts / np.linalg.norm(counts)
 
 
-def train_svm(x: np.ndarray, y: np.ndarray, n_classes: int, steps: int = 150, decay: float = 1e-4) -> np.ndarray:
-    """One-versus-rest linear machines (squared hinge loss) by accelerated gradient descent.
+def one_against_rest(y: np.ndarray, n_classes: int) -> np.ndarray:
+    """A machine for each class: 1 for its rows, -1 for all others."""
+    return np.where(y[:, None] == np.arange(n_classes), 1.0, -1.0).astype(np.float32)
 
-    Each class weighs the same, whatever its number of rows.  Rows of the result
-    are classes; the last column is the bias.
+
+def one_against_one(y: np.ndarray, n_classes: int) -> np.ndarray:
+    """A machine for each pair of classes: 1 for rows of the first, -1 for the second; 0 rows take no part."""
+    first, second = np.triu_indices(n_classes, 1)
+    return (y[:, None] == first).astype(np.float32) - (y[:, None] == second)
+
+
+def train_svm(x: np.ndarray, sign: np.ndarray, steps: int = 150, decay: float = 1e-4) -> np.ndarray:
+    """Linear machines (squared hinge loss) by accelerated gradient descent.
+
+    ``sign`` has a column for each machine: 1 and -1 for the rows of its two sides, which
+    weigh the same whatever their numbers of rows, and 0 for the rest.  Rows of the
+    result are machines; the last column is the bias.
     """
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    sign = np.where(y[:, None] == np.arange(n_classes), 1.0, -1.0).astype(np.float32)
-    weight = np.zeros_like(sign)
-    for c in range(n_classes):
-        own = sign[:, c] > 0
-        weight[own, c], weight[~own, c] = 0.5 / max(1, own.sum()), 0.5 / max(1, (~own).sum())
-    w = np.zeros((n_classes, x.shape[1]), np.float32)
+    sides = [(side, 0.5 / np.maximum(1, side.sum(axis=0))) for side in (sign > 0, sign < 0)]
+    weight = sum(side * share for side, share in sides).astype(np.float32)
+    w = np.zeros((sign.shape[1], x.shape[1]), np.float32)
     ahead, rate = w.copy(), 0.25
     for t in range(steps):
         slack = np.maximum(0, 1 - sign * (x @ ahead.T))
@@ -73,8 +82,28 @@ def train_svm(x: np.ndarray, y: np.ndarray, n_classes: int, steps: int = 150, de
     return w
 
 
+def margins(machines: np.ndarray, x: np.ndarray) -> np.ndarray:
+    return x @ machines[:, :-1].T + machines[:, -1]
+
+
+def vote(machines: np.ndarray, x: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class of each row that wins most of its pairs, and a confidence from its closest pair.
+
+    Equal votes are decided by the sum of the margins, then by the order of the classes.
+    """
+    first, second = np.triu_indices(n_classes, 1)
+    lead = np.zeros((len(x), n_classes, n_classes), np.float32)
+    lead[:, first, second] = margins(machines, x)
+    lead -= lead.transpose(0, 2, 1)
+    # The margins of a class add less than one vote.
+    best = ((lead > 0).sum(axis=2) + np.tanh(lead).sum(axis=2) / (2 * n_classes)).argmax(axis=1)
+    own = lead[np.arange(len(x)), best]
+    own[np.arange(len(x)), best] = np.inf
+    return best, 1 / (1 + np.exp(-3 * own.min(axis=1)))
+
+
 class LanguageModel:
-    """``families`` machines choose a family, ``members[family]`` a language in it."""
+    """``families`` machines choose a family, the pairs of ``members[family]`` a language in it."""
 
     def __init__(self, x: np.ndarray, langs: list[str]):
         langs_of = {}
@@ -82,31 +111,31 @@ class LanguageModel:
             langs_of.setdefault(family_of(lang), []).append(lang)
         self.names, self.langs_of = sorted(langs_of), langs_of
         family = np.array([self.names.index(family_of(lang)) for lang in langs])
-        self.families = train_svm(x, family, len(self.names)) if len(self.names) > 1 else None
+        self.families = train_svm(x, one_against_rest(family, len(self.names))) if len(self.names) > 1 else None
         self.members = {}
         for f, own in langs_of.items():
             if len(own) > 1:
                 rows = np.array([family_of(lang) == f for lang in langs])
                 y = np.array([own.index(lang) for lang, r in zip(langs, rows) if r])
-                self.members[f] = train_svm(x[rows], y, len(own))
+                self.members[f] = train_svm(x[rows], one_against_one(y, len(own)))
 
-    @staticmethod
-    def _choose(machines: np.ndarray | None, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best class of each row, and a confidence from the lead over the second."""
-        if machines is None:
+    def _families(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Best family of each row, and a confidence from the lead over the second."""
+        if self.families is None:
             return np.zeros(len(x), int), np.ones(len(x))
-        margins = x @ machines[:, :-1].T + machines[:, -1]
-        order = np.sort(margins, axis=1)
-        return margins.argmax(axis=1), 1 / (1 + np.exp(-3 * (order[:, -1] - order[:, -2])))
+        found = margins(self.families, x)
+        order = np.sort(found, axis=1)
+        return found.argmax(axis=1), 1 / (1 + np.exp(-3 * (order[:, -1] - order[:, -2])))
 
     def predict(self, x: np.ndarray) -> tuple[list[str], np.ndarray]:
-        family, sure = self._choose(self.families, x)
+        family, sure = self._families(x)
         out = np.empty(len(x), object)
         for k, name in enumerate(self.names):
-            rows = np.flatnonzero(family == k)
-            if len(rows):
-                own, within = self._choose(self.members.get(name), x[rows])
-                out[rows] = np.array(self.langs_of[name], object)[own]
+            rows, langs = np.flatnonzero(family == k), np.array(self.langs_of[name], object)
+            out[rows] = langs[0]
+            if len(rows) and name in self.members:
+                own, within = vote(self.members[name], x[rows], len(langs))
+                out[rows] = langs[own]
                 sure[rows] *= within
         return list(out), sure
 
@@ -131,7 +160,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     """Per row of ``docs`` (doc_id, text): doc_id, ``lang_pred`` and its confidence ``score`` (0 to 1).
 
     A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if there is no model.
+    text if there is no model.  Repeated rows give repeated results.
     """
     @F.pandas_udf("struct<lang_pred:string,score:double>")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
