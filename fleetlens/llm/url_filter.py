@@ -30,6 +30,13 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def address_of(url: Column) -> Column:
+    """The url without scheme and fragment: host, path (``/`` if empty) and query; empty without a host."""
+    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1), F.lit(""))
+    host = host_of(url)
+    return F.when(host == "", "").otherwise(F.concat(host, F.when(rest.startswith("/"), "").otherwise("/"), rest))
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
     """Text and action of the longest of ``rules`` (action, host, path) that fits, else nulls.
 
@@ -45,20 +52,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def alias_links(pages: DataFrame, mirrors: Sequence[str] = MIRRORS) -> DataFrame:
-    """``(address, alias)`` pairs from ``pages`` (host, path, html): declared canonical links,
+    """``(address, alias)`` pairs from ``pages`` (host, address, html): declared canonical links,
     refresh redirects, and mirror hosts (``www.``, ``m.``) of the same site."""
-    address = F.concat("host", "path")
-    named = pages.filter(F.col("host") != "")
+    named = pages.filter(F.col("address") != "")
     targets = F.array(*[F.regexp_extract(F.coalesce("html", F.lit("")), p, 1) for p in (CANONICAL, REFRESH)])
     declared = (named.filter(F.col("html").rlike(r"(?i)canonical|http-equiv"))
-                .select("host", address.alias("address"), F.explode(targets).alias("to")).filter("to != ''"))
-    to = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")) \
-        .when(F.col("to").startswith("/"), F.concat(F.lit("http://"), "host", "to")).otherwise(F.col("to"))
-    declared = declared.select("address", F.concat(host_of(to), path_of(to)).alias("alias")).filter("alias != ''")
-    links = declared
+                .select("host", "address", F.explode(targets).alias("to")).filter("to != ''"))
+    to = F.replace("to", F.lit("&amp;"), F.lit("&"))
+    to = F.when(to.startswith("//"), F.concat(F.lit("http:"), to)) \
+        .when(to.startswith("/"), F.concat(F.lit("http://"), "host", to)).otherwise(to)
+    links = declared.select("address", address_of(to).alias("alias")).filter("alias != ''")
     for prefix in mirrors:
         own = named.filter(F.col("host").startswith(prefix))
-        links = links.union(own.select(address, F.expr(f"substring(concat(host, path), {len(prefix) + 1})")))
+        links = links.union(own.select("address", F.expr(f"substring(address, {len(prefix) + 1})")))
     return links
 
 
@@ -69,19 +75,20 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], mirrors:
 
     Without a rule of its own (``rule`` is null), a page is allowed if an alias
     is allowed by a rule, else blocked if an alias is blocked, else allowed.
+    Urls that differ in more than scheme and fragment are different pages.
     ``redirects`` (from, to) adds known redirects between urls.  A url that is null or
     has no ``://`` has empty host and path and no aliases.  Repeated rows give
     repeated results; other columns are ignored.
     """
     base = pages.select("page_id", "url", "html")
-    base = base.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
+    base = base.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html",
+                       address_of(F.col("url")).alias("address"))
     rule, action = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = base.select("page_id", "host", "path", rule.alias("rule"), action.alias("action"),
-                         F.concat("host", "path").alias("address"))
+    judged = base.select("page_id", "host", "path", rule.alias("rule"), action.alias("action"), "address")
     links = alias_links(base, mirrors)
     if redirects is not None:
         old, new = (F.col(c) for c in redirects.columns)
-        links = links.union(redirects.select(F.concat(host_of(old), path_of(old)), F.concat(host_of(new), path_of(new)))
+        links = links.union(redirects.select(address_of(old), address_of(new))
                             .toDF("address", "alias").filter("address != '' and alias != ''"))
     members = connected_components(links).toDF("address", "component")
     # The node that names a component belongs to it too.
