@@ -1,14 +1,14 @@
 """Link quotations in chat messages to the messages they come from.
 
-Messages quote line by line with leading ``>`` marks, nested as deep as there are
-marks.  Each quoted line, normalised and hashed, is looked up among the lines
-that earlier messages of the conversation wrote themselves; a message answers
-the one whose lines it quotes at the first level.
+Messages quote with leading ``>`` marks, nested as deep as there are marks.  A
+passage is a run of lines of one level.  Passages and their lines, normalised and
+hashed, are looked up in what earlier messages of the conversation wrote
+themselves.  Lines are there for passages that quote a message in part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import saved
@@ -21,10 +21,40 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", ""))
 
 
-def normal_hash(line: Column) -> Column:
-    """Hash of a line without its marks, ignoring case and white space; null for a blank line."""
-    text = F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", "")
-    return F.when(text != "", F.xxhash64(text))
+def normal_text(line: Column) -> Column:
+    """A line without its marks, case and white space."""
+    return F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", "")
+
+
+def passages(messages: DataFrame) -> DataFrame:
+    """Every passage of ``messages`` (conv, turn, message, text) and every line of one, as conv,
+    turn, ``level`` (0: the message's own words), ``hash`` and ``size``.  Blank ones are left out."""
+    lines = (messages.select("conv", "turn", "message", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .select("conv", "turn", "message", "at", quote_level(F.col("line")).alias("level"), normal_text(F.col("line")).alias("line")))
+    # Blank lines without marks, which often stand between quotations, end no passage of the message's own words.
+    lines = lines.filter("line != '' or level > 0")
+    order = Window.partitionBy("conv", "turn", "message").orderBy("at")
+    starts = (F.col("level") != F.lag("level", 1, -1).over(order)).cast("int")
+    runs = lines.withColumn("starts", starts).withColumn("run", F.sum("starts").over(order))
+    parts = F.transform(F.array_sort(F.collect_list(F.struct("at", "line"))), lambda x: x.line)
+    whole = runs.groupBy("conv", "turn", "message", "run", "level").agg(parts.alias("parts"))
+    pieces = F.explode(F.concat(F.array(F.array_join("parts", "")), "parts"))
+    return (whole.select("conv", "turn", "level", pieces.alias("piece")).filter("piece != ''")
+            .select("conv", "turn", "level", F.xxhash64("piece").alias("hash"), F.length("piece").alias("size")))
+
+
+def answered(pieces: DataFrame) -> DataFrame:
+    """``(conv, turn, reply_to)``: the message that each quoting message answers.
+
+    A piece comes from the latest earlier message with the same words of its own.  Of a
+    message's pieces with an origin, those of the lowest level count; the origin of
+    most of their text is answered, the latest of equals.
+    """
+    earlier = Window.partitionBy("conv", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    origin = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
+    quoted = pieces.withColumn("origin", origin).filter("level > 0 and origin is not null")
+    return (quoted.groupBy("conv", "turn", "level", "origin").agg(F.sum("size").alias("size"))
+            .groupBy("conv", "turn").agg(F.max_by("origin", F.struct(-F.col("level"), "size", "origin")).alias("reply_to")))
 
 
 def thread_roots(answers: DataFrame) -> DataFrame:
@@ -57,13 +87,7 @@ def order_by_replies(messages: DataFrame) -> DataFrame:
     lines = F.split("text", "\n")
     own = F.filter(lines, lambda x: ~x.rlike(MARKS))
     base = base.select("*", conv.alias("conv"), F.xxhash64("conv_id", "turn", "role", "text").alias("message"))
-    split = (base.filter("conv_id is not null and turn is not null").select("conv", "turn", F.explode(lines).alias("line"))
-             .select("conv", "turn", quote_level(F.col("line")).alias("level"), normal_hash(F.col("line")).alias("hash"))
-             .filter("hash is not null"))
-    # The first message with a line is its origin, so each quoted line finds one row at most.
-    origins = split.filter("level = 0").groupBy("conv", "hash").agg(F.min("turn").alias("origin"))
-    answers = (split.filter("level = 1").select("conv", "turn", "hash").distinct().join(origins, ["conv", "hash"])
-               .filter("origin < turn").groupBy("conv", "turn").agg(F.max("origin").alias("reply_to")))
+    answers = answered(passages(base.filter("conv_id is not null and turn is not null")))
     answers = saved(answers, "answers")
     roots = thread_roots(answers)
     text = F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")

@@ -217,3 +217,38 @@ def test_replies_follow_what_they_quote(spark):
     assert len(got) == 6
     assert [(r.turn, r.reply_to, r.text) for r in sorted((r for r in got if r.conv_id == 1), key=lambda r: r.position)] == [
         (1, None, "How are you?\nFine day."), (3, 1, "Indeed"), (4, 3, "Bye"), (2, None, "Another topic")]
+
+
+def _replies(spark, texts):
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts, 1)]
+    got = quotations.order_by_replies(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"))
+    return {r.turn: r.reply_to for r in got.collect() if r.reply_to}
+
+
+def test_quotations_lead_to_the_latest_origin_at_any_level(spark):
+    # Chat turns made up for the test.
+    assert _replies(spark, ["Tea?", "Yes.", "Cake?", "Yes.", "> Yes.\nGood"]) == {5: 4}
+    assert _replies(spark, ["One\n\ntwo", "Other", "> > one\n> >\n> > Two\nDeep only"]) == {3: 1}
+    # The whole passage is from turn 1, though turn 2 has one of its lines, too.
+    assert _replies(spark, ["Same\nand a long second line", "Same", "> same\n> and a long second line\nSo"]) == {3: 1}
+    assert _replies(spark, ["a b", "> a b\nc", "> > a b\n> c\nd", "> never said\ne", "> f\nf"]) == {2: 1, 3: 2}
+
+
+def test_pages_with_other_queries_are_no_aliases(spark):
+    link = '<link rel="canonical" href="http://bad.net/x">'
+    pages = spark.createDataFrame([(1, "http://forum.org/show?id=1", link), (2, "http://forum.org/show?id=2", None), (3, "http://bad.net/x#top", None),
+                                   (4, "https://www.forum.org/show?id=1#end", None)], "page_id int, url string, html string")
+    got = url_filter.judge_urls(pages, [("block", "bad.net", "/")])
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
+def test_related_languages_are_told_apart_by_pairs(spark):
+    # Three made-up languages of one family; each shares half of its letters with either of the others.
+    alphabets = {"da": "abcdefgh", "nb": "abcdijkl", "sv": "efghijkl", "fr": "mnopqrst"}
+    rng, names = random.Random(5), ["da", "nb", "sv", "fr"]
+    rows = [(k, "".join(rng.choices(alphabets[names[k % 4]] + " ", k=200)), names[k % 4], "a") for k in range(240)]
+    docs = table(spark, rows)
+    model = learn_languages(docs.filter("doc_id < 160"))
+    assert set(model.members) == {"germanic"} and len(model.members["germanic"]) == 3
+    got = identify_languages(docs.filter("doc_id >= 160"), model).collect()
+    assert len(got) == 80 and all(r.lang_pred == names[r.doc_id % 4] and 0 <= r.score <= 1 for r in got)
