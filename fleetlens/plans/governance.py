@@ -60,6 +60,10 @@ def _counters_at(stats: DataFrame, at: str | None) -> DataFrame:
     return latest.select(*FILE_KEY, "s.*")
 
 
+# A version has one row for each database file of the fleet, so few buckets do.
+VERSION_BUCKETS = 16
+
+
 def table_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Differential export of the per-file I/O counter table: files added, changed or
     gone since the version of 5 February.  Both versions are saved in buckets with digests,
@@ -67,8 +71,8 @@ def table_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     stats = read_table(spark, data_dir, "file_stats")
     out = out_dir or scratch_path(spark, "table-diff")
     base, current = f"{out}/base", f"{out}/current"
-    tables.save_version(_counters_at(stats, BASE_VERSION_AT), base, FILE_KEY)
-    tables.save_version(_counters_at(stats, None), current, FILE_KEY)
+    for at, path in ((BASE_VERSION_AT, base), (None, current)):
+        tables.save_version(_counters_at(stats, at), path, FILE_KEY, VERSION_BUCKETS)
     return tables.version_diff(spark, base, current, FILE_KEY)
 
 
