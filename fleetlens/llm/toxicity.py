@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -209,27 +209,39 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2_500, s
         return None
     model = Classifier()
     model.fit([r.text for r in rows], y)
-    score = toxicity_score(model)("text")
-    logit = F.round(F.log(score / (1 - score)) / BIN).cast("int")
-    counts = texts.join(known.filter("apart"), "doc_id").groupBy("lang", logit.alias("bin"), "toxic").agg(F.count("*").alias("n"))
+    counts = (texts.join(known.filter("apart"), "doc_id").groupBy("lang", logit_bin(model)("text").alias("bin"), "toxic")
+              .agg(F.count("*").alias("n")))
     model.calibrate(counts.toPandas())
     return model
 
 
-def toxicity_score(model: Classifier | None):
-    """A column function from a text column to its score; 0 without a model.  Null counts as empty."""
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def per_text(measure: Callable[[Corpus], np.ndarray] | None, kind: str):
+    """A column function from a text column to ``measure`` of each text, of the Spark type ``kind``; 0 without
+    a measure.  Null counts as empty."""
+    @F.pandas_udf(kind)
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             out = np.zeros(len(texts))
             sizes = texts.map(lambda t: len(t or "") + 1).to_numpy()
             # About a million characters at a time bound the memory.
             for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(np.cumsum(sizes) // 1_000_000)) + 1):
-                if model and len(rows):
-                    out[rows] = model.score(Corpus(texts.iloc[rows]))
+                if measure and len(rows):
+                    out[rows] = measure(Corpus(texts.iloc[rows]))
             yield pd.Series(out)
 
-    return score
+    return measured
+
+
+def toxicity_score(model: Classifier | None):
+    """A column function from a text column to its score; 0 without a model.  Null counts as empty."""
+    return per_text(model and model.score, "double")
+
+
+def logit_bin(model: Classifier):
+    """A column function from a text column to the text's logit in steps of :data:`BIN`.
+
+    It is taken from the network's answer, as the score of a very sure answer is rounded to 1 and has no logit."""
+    return per_text(lambda corpus: np.rint(np.clip(model.logits(corpus), -40, 40) / BIN), "double")
 
 
 def score_toxicity(docs: DataFrame, model: Classifier | None) -> DataFrame:

@@ -75,3 +75,14 @@ def test_sieve_keeps_every_wanted_row_and_few_others(spark):
     left = common.sieved(rows, "doc", wanted)
     assert left.join(wanted, left.doc == wanted.x).count() == wanted.count() <= left.count() < 1.01 * wanted.count()
     assert common.sieved(rows, "doc", wanted.limit(0)).count() == 0
+
+
+def test_very_sure_answers_count_for_the_thresholds(spark, monkeypatch):
+    def fit(self, texts, y):
+        self.offset = np.float32(60)  # so far out, a score is rounded to 1
+
+    monkeypatch.setattr(toxicity.Classifier, "fit", fit)
+    prepare(spark)
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(200)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id bigint, toxic int")
+    assert 0 < toxicity.toxicity_score(toxicity.learn_toxicity(docs, labels)).func(iter([docs.toPandas().text])).__next__().min() < 1
