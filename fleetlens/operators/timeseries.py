@@ -11,6 +11,8 @@ bucket.  De-duplication, ordered windows and aggregates all reuse that
 partitioning, so a report costs one shuffle of the raw rows.  Operators that
 compare neighbouring readings (:func:`with_neighbor`) hold one series in a
 window, which the scrape interval bounds.
+
+The number of partitions follows the number of readings (:func:`spread_readings`).
 """
 
 from __future__ import annotations
@@ -89,6 +91,18 @@ def label_filter(samples: DataFrame, metric: str | None = None,
     return df
 
 
+# Readings that one task takes.  Label sets compress so well in a shuffle that its bytes, by which
+# adaptive execution sizes tasks, say little about their memory: 64 MB can hold millions of readings.
+READINGS_PER_TASK = 250_000
+
+
+def spread_readings(readings: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """``readings``, of which there are up to ``n_rows``, hash-partitioned on ``keys`` so that a task's
+    memory stays the same however many there are."""
+    tasks = -(-n_rows // READINGS_PER_TASK)
+    return readings.repartition(tasks, *keys) if tasks > 1 else readings.repartition(*keys)
+
+
 def keyed_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *, valid: Span) -> DataFrame:
     """Valid raw rows (any value) with their sorted label entries attached; bad rows removed."""
     df = samples
@@ -107,8 +121,9 @@ def clean_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *,
     hash-partitioned on metric, instance and the sorted label entries plus that
     bucket (column ``chunk``), which is what the caller's windows and aggregates
     (keyed on :data:`KEYS`) need, so no further shuffle follows.  Without
-    ``chunk`` the partitioning is the series alone.
+    ``chunk`` the partitioning is the series alone.  The raw rows are counted first.
     """
+    n_rows = (samples if metrics is None else samples.filter(F.col("metric").isin(list(metrics)))).count()
     df = keyed_samples(samples, metrics, valid=valid).filter(is_finite("value"))
     keys = ["metric", "instance", ENTRIES]
     if chunk is not None:
@@ -117,7 +132,7 @@ def clean_samples(samples: DataFrame, metrics: Sequence[str] | None = None, *,
     # The shuffle key uses the sorted entries (no per-row lambda before the
     # shuffle); the series text and the sorted label map are built after the
     # de-duplication, once per kept reading, in the parallel post-shuffle tasks.
-    df = df.repartition(*keys)
+    df = spread_readings(df, keys, n_rows)
     return (df.groupBy(*keys, "ts").agg(F.max("value").alias("value"))
               .withColumn("series", series_from_entries(ENTRIES))
               .withColumn("labels", F.map_from_entries(ENTRIES)))
@@ -134,12 +149,13 @@ def from_clean_table(clean_table: DataFrame, metrics: Sequence[str] | None = Non
     the same way as clean samples, so every operator works unchanged.
     """
     df = clean_table if metrics is None else clean_table.filter(F.col("metric").isin(list(metrics)))
+    n_rows = df.count()
     df = df.withColumn(ENTRIES, label_entries("labels"))
     keys = ["metric", "instance", ENTRIES]
     if chunk is not None:
         df = df.withColumn("chunk", chunk(F.col("ts")))
         keys.append("chunk")
-    return df.repartition(*keys).select(*keys, "ts", "value", "series", "labels")
+    return spread_readings(df, keys, n_rows).select(*keys, "ts", "value", "series", "labels")
 
 
 def by_day(ts: Column) -> Column:
@@ -323,7 +339,7 @@ __all__ = [
     "ENTRIES", "KEYS", "SERIES", "bad_row_reason", "series_keys", "bucket_mean_by", "by_bucket", "by_day", "by_step",
     "clean_samples", "counter_delta", "counter_resets", "downsample", "epoch_seconds",
     "instant_rate", "instant_values", "keyed_samples", "label_values", "scrape_gaps",
-    "series_summary", "window_rate", "with_neighbor",
+    "series_summary", "spread_readings", "window_rate", "with_neighbor",
 ]
 
 

@@ -109,3 +109,14 @@ def test_hot_series_is_spread_over_day_partitions(spark):
     finally:
         spark.conf.set(key, before)
     assert per_task.days == 5 and per_task.tasks > 1
+
+
+def test_tasks_follow_the_number_of_readings(spark, monkeypatch):
+    """However few bytes the readings take in a shuffle."""
+    monkeypatch.setattr(ts_ops, "READINGS_PER_TASK", 100, raising=False)
+    t0 = dt.datetime(2026, 2, 1)
+    df = spark.createDataFrame([("m_total", f"i{k % 50}", {"s": "1"}, t0 + dt.timedelta(seconds=k), float(k)) for k in range(2000)],
+                               "metric string, instance string, labels map<string,string>, ts timestamp, value double")
+    for rows in (ts_ops.clean_samples(df, valid=VALID), ts_ops.clean_samples(df, ["m_total"], chunk=ts_ops.by_day, valid=VALID)):
+        per_task = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert len(per_task) > 10 and sum(r["count"] for r in per_task) == 2000
