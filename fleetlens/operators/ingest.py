@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.columns import is_finite, utc_date
-from fleetlens.operators.timeseries import Span, bad_row_reason, by_day, clean_samples
+from fleetlens.operators.timeseries import Span, bad_row_reason, by_day, clean_samples, spread_readings
 from fleetlens.session import scratch_path
 
 CLEAN_COLUMNS = ["metric", "instance", "series", "labels", "ts", "value", "day"]
@@ -104,7 +104,8 @@ def ingest_samples(samples: DataFrame, paths: IngestPaths, valid: Span) -> DataF
     staged = scratch_path(spark, "samples-staged")
     merged = with_earlier_rows(samples, paths.clean, valid)
     write_clean(clean_for_table(merged, valid), staged)
-    write_clean(read_clean(spark, staged), paths.clean)
+    ready = read_clean(spark, staged)
+    write_clean(spread_readings(ready, ["metric", "instance", "series", "day"], ready.count()), paths.clean)
     return read_clean(spark, paths.clean)
 
 
