@@ -59,7 +59,7 @@ def best_in_shard(query_id: int, query: np.ndarray, to_pivots: np.ndarray, ids:
 
 
 def top_k_inner(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256, n_pivots: int = 24,
-                shard_rows: int = 4096, block_rows: int = 256) -> DataFrame:
+                shard_rows: int = 4096, block_rows: int = 2048) -> DataFrame:
     """The ``k`` highest inner products of each query with all vectors but those of its own id.
 
     ``vectors`` and ``queries`` hold (vec_id, embedding); components are turned
@@ -70,7 +70,9 @@ def top_k_inner(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float
     padded with zeros.
 
     Vectors are packed into shards and queries into blocks of bounded size, and
-    each pair of a block and a shard is one piece of work.
+    each pair of a block and a shard is one piece of work.  Blocks, by far the smaller
+    side, are copied to every shard.  The copies are shuffled, never broadcast: Spark
+    judges their size without the copying, and all of them would meet in the driver.
     """
     spark = vectors.sparkSession
     usable = vectors.filter("vec_id is not null and embedding is not null").select("vec_id", "embedding")
@@ -95,9 +97,9 @@ def top_k_inner(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float
         return (df.select(part, "vec_id", "embedding").groupBy("part")
                 .applyInPandas(pack, f"part bigint, {PACK}").withColumnRenamed("part", name))
 
-    shards = packed(usable, n_shards, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)).cast("array<bigint>")))
+    shards = packed(usable, n_shards, "shard")
     blocks = packed(asking, n_blocks, "block").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<bigint>")))
-    blocks = blocks.select("block", "shard", F.struct("ids", "vectors", "distances").alias("asking"))
+    blocks = blocks.select("shard", F.struct("ids", "vectors", "distances").alias("asking"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = len(table.value)
@@ -112,7 +114,7 @@ def top_k_inner(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float
                                     "vec_id": np.concatenate([f for f, _ in found]),
                                     "score": np.concatenate([s for _, s in found]).astype(np.int64)})
 
-    found = shards.join(blocks, ["block", "shard"]).select("ids", "vectors", "distances", "asking") \
+    found = shards.join(blocks.hint("merge"), "shard").select("ids", "vectors", "distances", "asking") \
         .mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")
     best = top_k_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -9,6 +9,7 @@ import numpy as np
 
 from fleetlens.llm import common, near_duplicates, secret_scan, toxicity
 from fleetlens.llm.common import prepare
+from fleetlens.llm.vector_search import top_k_inner
 
 
 def test_long_words_and_unspaced_languages_are_read_to_their_end():
@@ -86,3 +87,13 @@ def test_very_sure_answers_count_for_the_thresholds(spark, monkeypatch):
     docs = spark.createDataFrame([(k, f"text {k}") for k in range(200)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id bigint, toxic int")
     assert 0 < toxicity.toxicity_score(toxicity.learn_toxicity(docs, labels)).func(iter([docs.toPandas().text])).__next__().min() < 1
+
+
+def test_vectors_meet_their_queries_without_a_broadcast(spark):
+    prepare(spark)
+    rng = np.random.default_rng(3)
+    rows = [(k, [float(x) for x in rng.normal(size=4)]) for k in range(300)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = top_k_inner(vectors, vectors.filter("vec_id % 50 = 0"), 5, shard_rows=40, block_rows=2)
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
