@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import label_entries, utc_date, utc_ts
+from fleetlens.operators.timeseries import spread_readings
 from fleetlens.session import path_exists
 
 
@@ -113,8 +114,8 @@ def sample_integrity(samples: DataFrame) -> DataFrame:
     values with leading or trailing blanks."""
     # One shuffle on (label entries, day); both per-reading aggregations below group by
     # supersets of those keys and run inside it.  The day splits hot series.
-    keyed = (samples.withColumn("entries", label_entries("labels")).withColumn("day", utc_date(F.col("ts")))
-             .repartition("metric", "instance", "entries", "day"))
+    keyed = samples.withColumn("entries", label_entries("labels")).withColumn("day", utc_date(F.col("ts")))
+    keyed = spread_readings(keyed, ["metric", "instance", "entries", "day"], samples.count())
     v = F.col("value")
     finite = v.isNotNull() & ~F.isnan(v)
     bad_domain = finite & ((v < 0) | (F.col("metric").endswith("_percent") & (v > 100)))

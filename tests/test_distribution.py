@@ -5,9 +5,12 @@ hot series spread over many tasks."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import timeseries as ts_ops
+from fleetlens.operators.ingest import IngestPaths, ingest_samples
+from fleetlens.operators.quality import sample_integrity
 from fleetlens.operators.relational import number_globally, top_k, top_k_per_group
 from fleetlens.plans.ingest import VALID
 
@@ -111,12 +114,29 @@ def test_hot_series_is_spread_over_day_partitions(spark):
     assert per_task.days == 5 and per_task.tasks > 1
 
 
-def test_tasks_follow_the_number_of_readings(spark, monkeypatch):
-    """However few bytes the readings take in a shuffle."""
+@pytest.fixture
+def readings(spark, monkeypatch):
+    """2,000 readings, of which a task takes 100, however few bytes they have in a shuffle."""
     monkeypatch.setattr(ts_ops, "READINGS_PER_TASK", 100, raising=False)
     t0 = dt.datetime(2026, 2, 1)
-    df = spark.createDataFrame([("m_total", f"i{k % 50}", {"s": "1"}, t0 + dt.timedelta(seconds=k), float(k)) for k in range(2000)],
-                               "metric string, instance string, labels map<string,string>, ts timestamp, value double")
-    for rows in (ts_ops.clean_samples(df, valid=VALID), ts_ops.clean_samples(df, ["m_total"], chunk=ts_ops.by_day, valid=VALID)):
+    return spark.createDataFrame([("m_total", f"i{k % 50}", {"s": "1"}, t0 + dt.timedelta(seconds=k), float(k)) for k in range(2000)],
+                                 "metric string, instance string, labels map<string,string>, ts timestamp, value double")
+
+
+def test_tasks_follow_the_number_of_readings(readings):
+    for rows in (ts_ops.clean_samples(readings, valid=VALID),
+                 ts_ops.clean_samples(readings, ["m_total"], chunk=ts_ops.by_day, valid=VALID)):
         per_task = rows.groupBy(F.spark_partition_id().alias("task")).count().collect()
         assert len(per_task) > 10 and sum(r["count"] for r in per_task) == 2000
+
+
+def test_final_write_of_the_ingest_is_spread(readings, tmp_path):
+    paths = IngestPaths(*(str(tmp_path / name) for name in ("clean", "quarantine", "counts")))
+    assert ingest_samples(readings, paths, VALID).count() == 2000
+    assert len(list((tmp_path / "clean").glob("day=*/*.parquet"))) > 10
+
+
+def test_integrity_counts_are_spread(readings):
+    found = sample_integrity(readings)
+    assert found.first().n_rows == 2000
+    assert ", 20), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
