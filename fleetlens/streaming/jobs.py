@@ -96,11 +96,11 @@ def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60, *, valid: Spa
 
     Each batch adds its clean readings to ``accepted/`` (by day), its bad rows to
     ``quarantine/``, its counts of dropped values to ``counts/`` and its largest
-    ts to ``progress/``.  Readings older than the watermark -- the largest ts of
+    ts to ``progress/``.  The batch is read anew for each of them: its rows take far more room in a cache
+    than in their files.  Readings older than the watermark -- the largest ts of
     earlier batches less ``watermark_seconds`` -- are listed in ``late/`` as well.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         for name, rows in (("quarantine", quarantine_rows(batch, valid)),
                            ("counts", ingest_counts(batch, valid))):
             write_batch(rows, os.path.join(out_dir, name), batch_id)
@@ -110,7 +110,6 @@ def ingest_batch_writer(out_dir: str, watermark_seconds: int = 60, *, valid: Spa
             write_batch(good.filter(F.col("ts") < F.lit(mark)), os.path.join(out_dir, "late"), batch_id)
         write_batch(clean_for_table(batch, valid), os.path.join(out_dir, "accepted"), batch_id, ("day",))
         write_batch(good.agg(F.max("ts").alias("max_ts")), os.path.join(out_dir, "progress"), batch_id)
-        batch.unpersist()
 
     return step
 

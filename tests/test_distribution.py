@@ -13,6 +13,7 @@ from fleetlens.operators.ingest import IngestPaths, ingest_samples
 from fleetlens.operators.quality import sample_integrity
 from fleetlens.operators.relational import number_globally, top_k, top_k_per_group
 from fleetlens.plans.ingest import VALID
+from fleetlens.streaming import jobs
 
 
 def test_global_numbering_spans_partitions(spark):
@@ -140,3 +141,10 @@ def test_integrity_counts_are_spread(readings):
     found = sample_integrity(readings)
     assert found.first().n_rows == 2000
     assert ", 20), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ingested_batches_are_not_cached(readings, tmp_path, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(readings), "persist", lambda df, *level: cached.append(df) or df)
+    jobs.ingest_batch_writer(str(tmp_path), valid=VALID)(readings, 0)
+    assert not cached
