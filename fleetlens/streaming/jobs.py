@@ -35,7 +35,7 @@ from fleetlens.operators import replication as rep
 from fleetlens.operators.ingest import (CLEAN_SCHEMA, clean_for_table, ingest_counts, quarantine_rows, read_clean,
                                         write_clean)
 from fleetlens.operators.timeseries import (ENTRIES, SERIES, Span, bad_row_reason, bucket_floor, clean_samples,
-                                            counter_delta)
+                                            counter_delta, spread_readings)
 from fleetlens.session import path_exists, ship_library_to_workers
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.streaming.batches import BATCH, read_batches, write_batch
@@ -162,7 +162,9 @@ def in_windows(readings: DataFrame) -> DataFrame:
 def rollup_windows(accepted: DataFrame) -> DataFrame:
     """Mean and count of the accepted readings per window and instance; a reading that
     several batches brought counts once, with its largest value."""
-    once = accepted.groupBy("metric", "instance", label_entries("labels"), "ts").agg(F.max("value").alias("value"))
+    keys = ["metric", "instance", ENTRIES, "day"]
+    readings = spread_readings(accepted.withColumn(ENTRIES, label_entries("labels")), keys, accepted.count())
+    once = readings.groupBy(*keys, "ts").agg(F.max("value").alias("value"))
     return in_windows(once).groupBy(*ROLLUP_KEY).agg(F.avg("value").alias("avg_cpu"), F.count("*").alias("n"))
 
 

@@ -143,6 +143,12 @@ def test_integrity_counts_are_spread(readings):
     assert ", 20), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rollups_are_spread(readings):
+    found = jobs.rollup_windows(readings.withColumn("day", ts_ops.by_day(F.col("ts"))))
+    assert found.filter("size = 'tumbling_5m'").agg(F.sum("n")).first()[0] == 2000
+    assert ", 20), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ingested_batches_are_not_cached(readings, tmp_path, monkeypatch):
     cached = []
     monkeypatch.setattr(type(readings), "persist", lambda df, *level: cached.append(df) or df)
