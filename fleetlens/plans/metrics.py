@@ -272,9 +272,9 @@ SELECT metric, instance, series, ts, prev_ts, prev_value, value FROM p WHERE val
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in every series: consecutive readings (any value) more than 90 s apart."""
     shuffle_keys = ["metric", "instance", ts_ops.ENTRIES]
-    keyed = (_samples(spark, data_dir)
-             .select("metric", "instance", "ts", label_entries("labels").alias(ts_ops.ENTRIES))
-             .repartition(*shuffle_keys)
+    samples = _samples(spark, data_dir)
+    readings = samples.select("metric", "instance", "ts", label_entries("labels").alias(ts_ops.ENTRIES))
+    keyed = (ts_ops.spread_readings(readings, shuffle_keys, samples.count())
              .groupBy(*shuffle_keys, "ts").agg(F.count("*").alias("_n"))
              .withColumn("series", series_from_entries(ts_ops.ENTRIES)))
     return ts_ops.scrape_gaps(keyed, 90.0)

@@ -12,6 +12,7 @@ from fleetlens.operators import timeseries as ts_ops
 from fleetlens.operators.ingest import IngestPaths, ingest_samples
 from fleetlens.operators.quality import sample_integrity
 from fleetlens.operators.relational import number_globally, top_k, top_k_per_group
+from fleetlens.plans import metrics
 from fleetlens.plans.ingest import VALID
 from fleetlens.streaming import jobs
 
@@ -143,6 +144,12 @@ def test_integrity_counts_are_spread(readings):
     assert ", 20), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_search_for_gaps_is_spread(spark, readings, tmp_path):
+    readings.write.parquet(str(tmp_path / "samples.parquet"))
+    found = metrics.scrape_gaps(spark, str(tmp_path))
+    assert ", 20), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rollups_are_spread(readings):
     found = jobs.rollup_windows(readings.withColumn("day", ts_ops.by_day(F.col("ts"))))
     assert found.filter("size = 'tumbling_5m'").agg(F.sum("n")).first()[0] == 2000
