@@ -162,14 +162,20 @@ def _chunk_anchors(n_parts: int):
 
 
 def _shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each chunk, its anchors that another document has too."""
-    keys = [np.frombuffer(k, np.uint32) for k in rows["keys"]]
-    every = np.sort(np.concatenate(keys))
+    """For each chunk, its anchors that another document has too.
+
+    All chunks are looked up in one pass: a search for each would go through the part's anchors as
+    often as there are chunks."""
+    keys = np.concatenate([np.frombuffer(k, np.uint32) for k in rows["keys"]])
+    order = np.argsort(keys, kind="stable")
+    every = keys[order]
     first = np.flatnonzero(np.append(True, every[1:] >> 1 != every[:-1] >> 1))
     last = np.append(first[1:], len(every)) - 1
-    shared = every[first][(last > first) | (every[last] & 1 == 1)] & ~np.uint32(1)
+    shared = np.empty(len(keys), bool)
+    shared[order] = np.repeat((last > first) | (every[last] & 1 == 1), last - first + 1)
+    cuts = np.cumsum([len(k) // keys.itemsize for k in rows["keys"]])[:-1]
     return pd.DataFrame({"chunk": rows.chunk, "part": rows.part,
-                         "keys": [own[np.isin(own, shared)].tobytes() for own in (k & ~np.uint32(1) for k in keys)]})
+                         "keys": [(own[of] & ~np.uint32(1)).tobytes() for own, of in zip(np.split(keys, cuts), np.split(shared, cuts))]})
 
 
 def _chunk_passages(n_parts: int):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 
-from fleetlens.llm import common, near_duplicates, secret_scan, toxicity
+from fleetlens.llm import common, near_duplicates, repeated_passages, secret_scan, toxicity
 from fleetlens.llm.common import prepare
 from fleetlens.llm.vector_search import top_k_inner
 
@@ -97,3 +99,18 @@ def test_vectors_meet_their_queries_without_a_broadcast(spark):
     found = top_k_inner(vectors, vectors.filter("vec_id % 50 = 0"), 5, shard_rows=40, block_rows=2)
     assert len(found.collect()) == 30
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shared_anchors_cost_no_more_in_many_chunks():
+    keys = np.random.default_rng(1).integers(0, 150_000, 300_000).astype(np.uint32) << np.uint32(1)
+    took = {}
+    for n_chunks in (3, 3000):
+        own = [np.unique(k) for k in np.split(keys, n_chunks)]
+        rows = pd.DataFrame({"chunk": range(n_chunks), "part": 0, "keys": [k.tobytes() for k in own]})
+        began = time.process_time()
+        found = repeated_passages._shared_anchors(rows)
+        took[n_chunks] = time.process_time() - began
+        values, times = np.unique(np.concatenate(own), return_counts=True)
+        several = set(values[times > 1].tolist())
+        assert [np.frombuffer(k, np.uint32).tolist() for k in found["keys"]] == [[x for x in k.tolist() if x in several] for k in own]
+    assert took[3000] < 20 * took[3] + 0.5
