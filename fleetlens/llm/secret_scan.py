@@ -1,10 +1,11 @@
 """Secret scans: fixed patterns for common credentials, and probabilistic automata
 inferred from labelled credentials for those that no pattern names.
 
-Grammar inference follows ALERGIA: a prefix tree of the labelled strings, whose
-states are merged when their continuation frequencies are statistically
-compatible.  A candidate's score is its mean log-likelihood per character under
-the automaton of its best kind, less that under an automaton of ordinary tokens.
+Grammar inference merges states as ALERGIA does, where their continuation frequencies
+are statistically compatible.  A state stands for the last symbols read, so the automaton
+has a bounded size and Spark counts its continuations over every string of the table.
+A candidate's score is its mean log-likelihood per character under the automaton of its
+best kind, less that under an automaton of ordinary tokens.
 
 Tokens that no pattern names may be credentials too.  So only those outside every kind's
 typical range of length and likelihood count as ordinary, and the score that decides is
@@ -17,15 +18,14 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import fresh_name
-from fleetlens.operators.relational import top_k_per_group
+from fleetlens.llm.common import fresh_name, saved
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -61,9 +61,9 @@ def candidates(text: str, taken: list[tuple[int, int, str, str]]) -> list[tuple[
 
 def _class_table() -> dict[int, str]:
     """Symbols of the automata: decimal digits, hexadecimal letters and other letters by
-    case, and punctuation as itself."""
+    case, and punctuation as itself.  The symbols of a string stand for themselves, too."""
     table = {ord(c): "0" for c in "0123456789"}
-    for first, hexes, rest in (("a", "h", "x"), ("A", "H", "X")):
+    for first, hexes, rest in (("a", "a", "x"), ("A", "A", "X")):
         for k in range(26):
             table[ord(first) + k] = hexes if k < 6 else rest
     return table
@@ -71,161 +71,192 @@ def _class_table() -> dict[int, str]:
 
 CLASSES = _class_table()
 SYMBOLS = 6 + 6  # classes of letters and digits, punctuation, and the end
+START, END = "^", "$"
+# A state knows this many symbols back.
+MEMORY = 3
+
+
+def grams(string: str) -> list[str]:
+    """Every symbol of the string and its end, each after the :data:`MEMORY` symbols before it."""
+    symbols = START * MEMORY + string.translate(CLASSES) + END
+    return [symbols[i:i + MEMORY + 1] for i in range(len(string) + 1)]
 
 
 class Automaton:
     """A deterministic automaton with a probability for each continuation.
 
-    ``steps[state]`` maps a symbol to ``(next state, log-probability)``, and ""
-    to the log-probability of ending there."""
-
-    def __init__(self, strings: list[str], alpha: float = 0.05, min_count: int = 20):
-        nodes = [Counter()]
-        children: list[dict[str, int]] = [{}]
-        for s in strings:
-            at = 0
-            for c in s.translate(CLASSES):
-                nodes[at][c] += 1
-                if c not in children[at]:
-                    children[at][c] = len(nodes)
-                    nodes.append(Counter())
-                    children.append({})
-                at = children[at][c]
-            nodes[at][""] += 1
-        self.steps = self._steps(*self._merge(nodes, children, alpha, min_count))
-
-    @staticmethod
-    def _merge(nodes, children, alpha, min_count):
-        """Merge each frontier state into the first compatible settled state, else settle it."""
-        bound = math.sqrt(0.5 * math.log(2 / alpha))
+    ``states`` maps the symbols that a state stands for to the log-probabilities of what
+    follows, with "" for a symbol never seen there.  The longest known end of what was read is
+    the current state."""
 
-        def compatible(a: int, b: int) -> bool:
-            stack = [(a, b)]
-            while stack:
-                a, b = stack.pop()
-                na, nb = sum(nodes[a].values()), sum(nodes[b].values())
-                if not na or not nb:
+    def __init__(self, counts: Counter, alpha: float = 0.05):
+        """``counts`` tells how often each of the strings' :func:`grams` occurs."""
+        follow = defaultdict(Counter, {"": Counter()})
+        for gram, n in counts.items():
+            for k in range(MEMORY + 1):
+                follow[gram[k:-1]][gram[-1]] += n
+        bound = math.sqrt(0.5 * math.log(2 / alpha))
+        self.states: dict[str, dict[str, float]] = {}
+        self.known: dict[str, float] = {}  # log-probabilities of the grams met so far
+        for context in sorted(follow, key=lambda c: (len(c), c)):
+            own, n = follow[context], follow[context].total()
+            if context:  # merged with the state that remembers less, if compatible
+                other = follow[self.state(context)]
+                gap = bound * (1 / math.sqrt(n) + 1 / math.sqrt(other.total()))
+                if all(abs(own[c] / n - other[c] / other.total()) <= gap for c in other):
                     continue
-                gap = bound * (1 / math.sqrt(na) + 1 / math.sqrt(nb))
-                if any(abs(nodes[a][c] / na - nodes[b][c] / nb) > gap for c in nodes[a].keys() | nodes[b].keys()):
-                    return False
-                if min(na, nb) >= min_count:  # rarer states can't fail the test
-                    stack += [(children[a][c], children[b][c]) for c in children[a].keys() & children[b].keys()]
-            return True
-
-        def fold(a: int, b: int) -> None:
-            stack = [(a, b)]
-            while stack:
-                a, b = stack.pop()
-                nodes[a].update(nodes[b])
-                for c, below in children[b].items():
-                    if c in children[a]:
-                        if children[a][c] != below:
-                            stack.append((children[a][c], below))
-                    else:
-                        children[a][c] = below
-
-        settled, frontier = [0], [(0, c) for c in sorted(children[0])]
-        while frontier:
-            parent, c = frontier.pop(0)
-            state = children[parent][c]
-            if state in settled:
-                continue
-            for s in settled:
-                if compatible(s, state):
-                    children[parent][c] = s
-                    fold(s, state)
-                    frontier = [(p, x) for p in settled for x in sorted(children[p]) if children[p][x] not in settled]
-                    break
-            else:
-                settled.append(state)
-                frontier += [(state, x) for x in sorted(children[state])]
-        return settled, nodes, children
-
-    @staticmethod
-    def _steps(settled, nodes, children):
-        steps = {}
-        for s in settled:
-            n = sum(nodes[s].values()) + SYMBOLS
-            steps[s] = {c: (children[s].get(c), math.log((k + 1) / n)) for c, k in nodes[s].items()}
-            steps[s][None] = (None, math.log(1 / n))  # a symbol never seen here
-        return steps
+            self.states[context] = {c: math.log((k + 1) / (n + SYMBOLS)) for c, k in own.items()} | {"": math.log(1 / (n + SYMBOLS))}
+
+    def state(self, context: str) -> str:
+        while context not in self.states:
+            context = context[1:]
+        return context
 
     def score(self, string: str) -> float:
-        """Mean log-likelihood per symbol, the end included; an unseen symbol leads back to the start."""
-        at, total = 0, 0.0
-        for c in string.translate(CLASSES):
-            to, p = self.steps[at].get(c) or self.steps[at][None]
-            total += p
-            at = 0 if to is None else to
-        total += (self.steps[at].get("") or self.steps[at][None])[1]
+        """Mean log-likelihood per symbol, the end included."""
+        total = 0.0
+        for gram in grams(string):
+            if gram not in self.known:
+                after = self.states[self.state(gram[:-1])]
+                self.known[gram] = after.get(gram[-1], after[""])
+            total += self.known[gram]
         return total / (len(string) + 1)
 
 
-def separating_score(credentials: list[float], ordinary: list[float]) -> float:
-    """The score with the smallest sum of missed credentials and :data:`FALSE_COST` times passed ordinary
-    tokens, each as a share, in the middle of its gap."""
-    points = sorted([(s, 1 / len(credentials)) for s in credentials] + [(s, -FALSE_COST / len(ordinary)) for s in ordinary])
-    costs = list(accumulate((w for _, w in points), initial=FALSE_COST))
-    best = min(range(1, len(points)), key=lambda i: (costs[i], points[i - 1][0] - points[i][0]))
-    return (points[best - 1][0] + points[best][0]) / 2
-
-
+# Scores are counted in steps of this size.
+STEP = 0.001
 # A wrongly marked token counts as much as this many missed credentials.
 FALSE_COST = 10
 # Score that decides while there are no ordinary tokens to compare with.
 FIRST_THRESHOLD = 0.5
+# Share of a kind's credentials at either end that its typical range leaves out.
+UNUSUAL = 0.005
+ORDINARY = "ordinary"
 
+Tally = dict[tuple[str, bool], Counter]
+Measure = Callable[[str, str], Iterable[str | int]]
+
+
+def separating_score(credentials: Counter, ordinary: Counter) -> float:
+    """The score with the smallest sum of missed credentials and :data:`FALSE_COST` times passed ordinary
+    tokens, each as a share, in the middle of its gap.  Both are counts by score in steps."""
+    steps = sorted(credentials | ordinary)
+    shares = [credentials[s] / credentials.total() - FALSE_COST * ordinary[s] / ordinary.total() for s in steps]
+    costs = list(accumulate(shares, initial=FALSE_COST))
+    steps.append(steps[-1] + 1)  # a score above all marks nothing
+    best = min(range(1, len(steps)), key=lambda i: (costs[i], steps[i - 1] - steps[i]))
+    return (steps[best - 1] + steps[best]) / 2 * STEP
+
+
+def typical_range(counts: Counter) -> tuple[int, int]:
+    """The lowest and highest number, without the share :data:`UNUSUAL` at either end."""
+    def first(numbers: list[int]) -> int:
+        below = accumulate(counts[x] for x in numbers)
+        return next(x for x, n in zip(numbers, below) if n > UNUSUAL * counts.total())
+
+    return first(sorted(counts)), first(sorted(counts, reverse=True))
 
-class Grammar:
-    """One automaton for each kind of credential, one of ordinary tokens, and the score that decides.
 
-    ``credentials`` and ``tokens`` come in random order; a fifth of each is held back."""
+def tally(rows: Iterable[tuple[str, str, bool, int]], measure: Measure) -> Tally:
+    """How often ``measure(kind, value)`` gives each item, over rows of kind, value, whether it is held back, and how
+    often it counts."""
+    found: Tally = defaultdict(Counter)
+    for kind, value, held, n in rows:
+        counts = found[kind, bool(held)]
+        for item in measure(kind, value):
+            counts[item] += n
+    return found
+
+
+def table_tally(strings: DataFrame, measure: Measure) -> Tally:
+    """:func:`tally` of a table.  Only the sums reach the driver: one row for each different item."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = tally((r for rows in batches for r in zip(rows["kind"], rows["value"], rows["held"], rows["n"])), measure)
+        yield pd.DataFrame([(*key, str(item), n) for key, items in found.items() for item, n in items.items()],
+                           columns=["kind", "held", "item", "n"])
+
+    sums = strings.mapInPandas(counted, "kind string, held boolean, item string, n bigint").groupBy("kind", "held", "item").agg(F.sum("n").alias("n"))
+    out: Tally = defaultdict(Counter)
+    for kind, held, item, n in sums.collect():
+        out[kind, held][item] = n
+    return out
+
+
+def part(found: Tally, kind: str, held: bool) -> Counter:
+    """A kind's counts from the strings held back or from the others; where there are none, from the rest."""
+    return found.get((kind, held)) or found.get((kind, not held)) or Counter()
+
+
+def numbers(counts: Counter) -> Counter:
+    return Counter({int(item): n for item, n in counts.items()})
+
+
+class Grammar:
+    """One automaton for each kind of credential, one of ordinary tokens, and the score that decides."""
 
     def __init__(self, credentials: dict[str, list[str]], tokens: list[str]):
-        credentials = {k: v for k, v in sorted(credentials.items()) if v}
-        held = {k: v[::5] for k, v in credentials.items()}
-        self.kinds = {k: Automaton([s for i, s in enumerate(v) if i % 5] or v) for k, v in credentials.items()}
+        """Learn from strings in random order; a fifth of each kind is held back."""
+        rows = [(kind, value, i % 5 == 0, 1) for kind, values in [*credentials.items(), (ORDINARY, tokens)] for i, value in enumerate(values)]
+        self._learn(lambda measure, ordinary: tally([r for r in rows if (r[0] == ORDINARY) == ordinary], measure))
+
+    @classmethod
+    def of_table(cls, strings: DataFrame) -> Grammar:
+        """Learn from all rows of ``strings``: kind, value, whether it is held back (held), and how often it counts (n)."""
+        grammar = cls.__new__(cls)
+        grammar._learn(lambda measure, ordinary: table_tally(
+            strings.filter(F.col("kind") == ORDINARY if ordinary else F.col("kind") != ORDINARY), measure))
+        return grammar
+
+    def _learn(self, count: Callable[[Measure, bool], Tally]) -> None:
+        """``count`` makes the tally of a measure over all credentials, or over all ordinary tokens."""
+        found = count(lambda kind, value: grams(value), False)
+        kinds = {kind: Automaton(part(found, kind, False)) for kind in sorted({kind for kind, _ in found})}
+
+        sizes = count(lambda kind, value: [len(value)], False)
+        scores = count(lambda kind, value: [round(kinds[kind].score(value) / STEP)], False)
         typical = {}
-        for kind, values in held.items():
-            sizes, scores = [len(s) for s in credentials[kind]], sorted(self.kinds[kind].score(s) for s in values)
-            slack = (scores[-1] - scores[0]) / 2 + 0.02
-            typical[kind] = (min(sizes), max(sizes), scores[0] - slack, scores[-1] + slack)
-        ordinary = [t for t in tokens if not any(a <= len(t) <= b and low <= self.kinds[k].score(t) <= high
-                                                 for k, (a, b, low, high) in typical.items())]
-        self.ordinary = Automaton([t for i, t in enumerate(ordinary) if i % 5])
-        known = [self.score(s) for v in held.values() for s in v]
-        self.threshold = separating_score(known, [self.score(t) for t in ordinary[::5]]) if known and ordinary else FIRST_THRESHOLD
+        for kind in kinds:
+            low, high = (x * STEP for x in typical_range(numbers(part(scores, kind, True))))
+            slack = (high - low) / 2 + 0.02
+            typical[kind] = (*typical_range(numbers(sizes[kind, True] + sizes[kind, False])), low - slack, high + slack)
+
+        def is_ordinary(token: str) -> bool:
+            return not any(a <= len(token) <= b and low <= kinds[k].score(token) <= high for k, (a, b, low, high) in typical.items())
+
+        found = count(lambda _, token: grams(token) if is_ordinary(token) else [], True)
+        self.kinds, self.ordinary = kinds, Automaton(part(found, ORDINARY, False))
+
+        score = self.score
+        known = count(lambda kind, value: [round(score(value) / STEP)], False)
+        known = sum((numbers(part(known, kind, True)) for kind in kinds), Counter())
+        others = count(lambda _, token: [round(score(token) / STEP)] if is_ordinary(token) else [], True) if known else {}
+        others = numbers(part(others, ORDINARY, True))
+        self.threshold = separating_score(known, others) if known and others else FIRST_THRESHOLD
 
     def score(self, token: str) -> float:
         return max((a.score(token) for a in self.kinds.values()), default=-math.inf) - self.ordinary.score(token)
 
 
-def learn_grammar(docs: DataFrame, sample_docs: int = 20_000, per_kind: int = 3_000, seed: int = 5) -> Grammar:
-    """Infer the automata from about ``sample_docs`` documents, picked by a hash of the text.
+def learn_grammar(docs: DataFrame, seed: int = 5) -> Grammar:
+    """Infer the automata from all documents.
 
     The pattern matches in them are the labelled credentials; the other candidates are
-    mostly ordinary tokens.  At most ``per_kind`` different strings of each reach the driver.
+    mostly ordinary tokens.  Each different string counts once; a fifth, by a hash, is held back
+    from the automata.  Only their symbols are saved to be read several times, no credential.
     """
-    total = docs.count()
-    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    sample = docs.filter(F.col("text").isNotNull() & (place < min(1.0, sample_docs / max(1, total)))).select("text")
-
     @F.pandas_udf("array<struct<kind:string,value:string>>")
     def strings(texts: pd.Series) -> pd.Series:
         def of(text):
             spans = pattern_spans(text)
             return ([{"kind": k, "value": v} for _, _, k, v in spans]
-                    + [{"kind": "ordinary", "value": v} for _, _, v in candidates(text, spans)])
+                    + [{"kind": ORDINARY, "value": v} for _, _, v in candidates(text, spans)])
         return texts.map(of)
 
-    found = sample.select(F.explode(strings("text")).alias("s")).select("s.*").distinct()
-    rows = top_k_per_group(found, ["kind"], [F.xxhash64("value", F.lit(seed)), F.col("value")], per_kind).collect()
-    by_kind = defaultdict(list)
-    for r in rows:
-        by_kind[r.kind].append(r.value)
-    ordinary = by_kind.pop("ordinary", [])
-    return Grammar(by_kind, ordinary)
+    found = docs.filter(F.col("text").isNotNull()).select(F.explode(strings("text")).alias("s")).select("s.*").distinct()
+    held = F.pmod(F.xxhash64("value", F.lit(seed)), F.lit(5)) == 0
+    symbols = F.translate("value", "".join(map(chr, CLASSES)), "".join(CLASSES.values()))
+    counts = found.groupBy("kind", symbols.alias("value"), held.alias("held")).agg(F.count("*").alias("n"))
+    return Grammar.of_table(saved(counts, "token-symbols"))
 
 
 def secret_spans(grammar: Grammar):

@@ -43,6 +43,22 @@ def test_credentials_without_a_keyword_are_found(spark):
     assert extra <= 13
 
 
+def test_rare_formats_among_many_credentials_are_learned(spark):
+    # One labelled credential in 10,000 has a format of its own; all are made up for the test.
+    rng = random.Random(4)
+
+    def rare():
+        return "".join(rng.choices("+/=", k=24)) + str(rng.randint(0, 9))
+
+    keys = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=20)) for _ in range(100_000)]
+    for k in range(0, len(keys), 10_000):
+        keys[k] = rare()
+    rows = [(k, " ".join(f"token: {v}" for v in keys[k::1000]) + f" in file{k}.example.com") for k in range(1000)]
+    prepare(spark)
+    grammar = secret_scan.learn_grammar(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert all(grammar.score(rare()) > grammar.threshold for _ in range(50))
+
+
 def test_near_duplicate_groups_equal_all_comparisons(spark):
     rng = random.Random(9)
     words = [f"w{k}" for k in range(400)]
